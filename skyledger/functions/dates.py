@@ -29,6 +29,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def year_and_month(moment: Column | str) -> list[Column]:
+    """The columns ``year`` and ``month``."""
+    return [F.year(moment).alias("year"), F.month(moment).alias("month")]
+
+
 def iso_weekday(moment: Column | str) -> Column:
     """Monday 1 to Sunday 7."""
     return F.weekday(moment) + 1

@@ -99,8 +99,8 @@ def enrich_passengers(
     return passengers.withColumns(added)
 
 
-def enrich_tables(tables: Mapping[str, DataFrame], as_of: date = rules.AS_OF) -> dict[str, DataFrame]:
-    """Enrich each table by its name, which loses any ``_clean`` suffix; unknown tables pass unchanged."""
+def enrich_table(table: str, df: DataFrame, as_of: date = rules.AS_OF) -> DataFrame:
+    """Enrich a table by its name; an unknown one passes unchanged."""
     enrichers = {
         "airplanes": enrich_airplanes,
         "airports": enrich_airports,
@@ -108,5 +108,10 @@ def enrich_tables(tables: Mapping[str, DataFrame], as_of: date = rules.AS_OF) ->
         "passengers": partial(enrich_passengers, as_of=as_of),
         "routes": enrich_routes,
     }
+    return enrichers[table](df) if table in enrichers else df
+
+
+def enrich_tables(tables: Mapping[str, DataFrame], as_of: date = rules.AS_OF) -> dict[str, DataFrame]:
+    """Enrich each table by its name, which loses any ``_clean`` suffix."""
     plain = {name.removesuffix(CLEAN_SUFFIX): df for name, df in tables.items()}
-    return {name: enrichers[name](df) if name in enrichers else df for name, df in plain.items()}
+    return {table: enrich_table(table, df, as_of) for table, df in plain.items()}

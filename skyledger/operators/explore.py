@@ -66,5 +66,5 @@ def add_date_parts(df: DataFrame, column: str) -> DataFrame:
 
 
 def rows_by_date_parts(df: DataFrame, column: str, parts: Sequence[str] = ("year", "month")) -> DataFrame:
-    """Rows per year and month, or other parts, of a date-like column; rows without a date come first."""
-    return add_date_parts(df, column).groupBy(*parts).agg(F.count("*").alias("n_rows")).orderBy(*parts)
+    """Rows per year and month, or other parts, of a date-like column; rows without a date form one group."""
+    return add_date_parts(df, column).groupBy(*parts).agg(F.count("*").alias("n_rows"))

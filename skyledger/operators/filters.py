@@ -1,7 +1,8 @@
 """Filters as a dashboard offers them: each may be left open, and all that are set must hold."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -23,14 +24,19 @@ class Between:
     high: Any = None
 
 
-def is_open(choice: Any) -> bool:
+Choice = str | float | date | Collection | Between | None
+
+
+def is_open(choice: Choice) -> bool:
     """Whether a choice admits every row: None, ``All``, or something empty. 0 and False are values."""
+    if isinstance(choice, Between):
+        return choice.low is None and choice.high is None
     if isinstance(choice, _COLLECTIONS):
         return not choice or ALL in choice
-    return choice in (None, "", ALL, Between())
+    return choice in (None, "", ALL)
 
 
-def matches(value: Column, choice: Any) -> Column:
+def matches(value: Column, choice: Choice) -> Column:
     """Whether the value is the chosen one, among the chosen ones, or in the chosen range.
 
     A null value matches only an open choice.
@@ -49,7 +55,7 @@ def matches(value: Column, choice: Any) -> Column:
     return value == choice
 
 
-def apply_filters(df: DataFrame, choices: Mapping[str, Any], *, ignore_absent: bool = False) -> DataFrame:
+def apply_filters(df: DataFrame, choices: Mapping[str, Choice], *, ignore_absent: bool = False) -> DataFrame:
     """The rows that match the choice for every named column.
 
     A choice for a column that the table lacks is an error, unless ``ignore_absent`` is set.

@@ -4,7 +4,6 @@ No lookup table is forced into a broadcast. Spark broadcasts it when its measure
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +11,23 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import named
 from skyledger.operators.columns import prefixed
+from skyledger.session import materialize
 
-# A key is split once it would fill more than this part of an evenly loaded shuffle partition.
-HOT_KEY_LOAD = 0.25
+MAX_BROADCAST_ROWS = 500_000
+
+# A key is split once it would fill more than a quarter of an evenly loaded shuffle partition.
+SLICES_PER_PARTITION = 4
 KEY_SAMPLE_FRACTION = 0.01
 
 
+def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a checkpointed table of narrow rows for broadcast if its count allows; else it is shuffled.
+
+    Spark has no size for a checkpoint, and would start shuffling the large side before learning it.
+    """
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= max_rows else df
+
+
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, prefix: str) -> DataFrame:
     """Left-join all columns of ``right`` under a prefix. Null keys match nothing; repeated keys multiply rows."""
     return left.join(prefixed(right, prefix), named(left_key) == named(prefix + right_key), "left")
@@ -34,15 +44,15 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
-def hot_keys(df: DataFrame, key: str, parts: int) -> dict:
-    """The values of ``key``, null included, that hold over one in ``parts`` rows, with their shares.
+def hot_keys(df: DataFrame, key: str, slices: int) -> DataFrame:
+    """The values of ``key``, null included, that hold over one in ``slices`` rows, and the ``ways`` to split each.
 
-    There cannot be more than ``parts`` of them. They are estimated from a sample, which decides
-    only how a join is spread and never what it returns.
+    There are fewer than ``slices`` of them, and their ways add up to less than twice that. They are
+    estimated from a sample, which decides only how a join is spread and never what it returns.
     """
-    counts = df.select(named(key).alias("value")).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy("value").count()
-    shares = counts.select("value", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
-    return dict(shares.where(F.col("share") > 1 / parts).collect())
+    counts = df.select(named(key)).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(named(key)).count()
+    ways = F.ceil(F.col("count") * slices / counts.agg(F.sum("count")).scalar()).cast("int")
+    return counts.select(named(key), ways.alias("_ways")).where("_ways > 1")
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -52,14 +62,11 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str
     as a deduplicated table does. The salt mixes ``spread_by`` with the input partition: that also
     splits a run of identical rows, and a retried task gives each row the same salt again.
     """
-    spark = left.sparkSession
-    parts = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / HOT_KEY_LOAD)
-    hot = hot_keys(left, key, parts)
-    if not hot:
-        return left.join(right, key, "left")
-    ways = math.ceil(max(hot.values()) * parts)
-    is_hot = named(key).isin([value for value in hot if value is not None])
-    salt = F.pmod(F.xxhash64(named(spread_by), F.spark_partition_id()), F.lit(ways)).cast("int")
-    salted = left.withColumn("_salt", F.when(is_hot | named(key).isNull(), salt).otherwise(0))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    slices = SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = broadcast_if_small(materialize(hot_keys(left, key, slices)), rows=slices)
+    ways = F.coalesce("_ways", F.lit(1))
+    one_salt = F.pmod(F.xxhash64(named(spread_by), F.spark_partition_id()), ways).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    salted = join_groups(left, hot, [key], "left").withColumn("_salt", one_salt).drop("_ways")
+    copied = right.join(hot, key, "left").withColumn("_salt", every_salt).drop("_ways")
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")

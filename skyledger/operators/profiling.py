@@ -47,12 +47,22 @@ def table_shapes(tables: Mapping[str, DataFrame], also: Callable[[DataFrame], Se
 
 def missing_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls and blank text per column, each table's emptiest columns first. Placeholders are not blank."""
+    return missing_values_by_stage({"": tables}).drop("stage")
+
+
+def missing_values_by_stage(stages: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """``missing_value_counts`` of the same tables at several named stages, such as raw and clean."""
 
     def blanks(field: StructField) -> Column:
         return F.count_if(trimmed(field.name) == "") if isinstance(field.dataType, StringType) else F.expr("0L")
 
-    counts = union_all(_per_column(table, df, {"blanks": blanks}) for table, df in tables.items())
+    counts = union_all(
+        _per_column(table, df, {"blanks": blanks}).withColumn("stage", F.lit(stage))
+        for stage, tables in stages.items()
+        for table, df in tables.items()
+    )
     return counts.selectExpr(
+        "stage",
         "table",
         "column",
         "dtype",
@@ -61,7 +71,7 @@ def missing_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         "blanks AS blank_string_count",
         "nulls + blanks AS missing_count",
         "try_divide(nulls + blanks, rows) AS missing_pct",
-    ).orderBy("table", F.desc("missing_count"), "column")
+    ).orderBy("table", F.desc("missing_count"), "column", "stage")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

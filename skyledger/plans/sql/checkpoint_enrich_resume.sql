@@ -1,0 +1,11 @@
+SELECT 'airplanes' AS "table", count(*) AS "rows", 17 AS "columns",
+    'total_seats,has_business_class,has_premium_class,model_family' AS added_columns
+FROM clean_airplanes
+UNION ALL SELECT 'airports', count(*), 12, 'airport_label,has_coordinates,airport_tax_band' FROM clean_airports
+UNION ALL SELECT 'flights', count(*), 17,
+    'departure_date,departure_year,departure_month,departure_weekday,departure_hour,'
+    || 'is_weekend,scheduled_duration_minutes'
+FROM clean_flights
+UNION ALL SELECT 'passengers', count(*), 10, 'age_years,age_group,has_vip_card' FROM clean_passengers
+UNION ALL SELECT 'routes', count(*), 11, 'distance_band,flight_hours,average_speed,has_parent_route' FROM clean_routes
+UNION ALL SELECT 'tickets', count(*), 11, '' FROM (SELECT DISTINCT * FROM sold)

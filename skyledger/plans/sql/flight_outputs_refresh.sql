@@ -1,0 +1,15 @@
+SELECT *
+FROM (
+    SELECT 'flights_by_route', count(*), 6, (SELECT count(*) FROM master)
+    FROM (SELECT DISTINCT route_code, route_origin, route_destination FROM master)
+    UNION ALL SELECT 'flights_by_continent', count(*), 3, (SELECT count(*) FROM master)
+    FROM (SELECT DISTINCT origin_continent FROM master)
+    UNION ALL SELECT 'fleet_usage', count(*), 4, (SELECT count(*) FROM master)
+    FROM (SELECT DISTINCT airplane, airplane_model FROM master)
+    UNION ALL SELECT 'fleet_maintenance', count(*), 6, NULL
+    FROM (
+        SELECT DISTINCT airplane, airplane_model, airplane_build_date, airplane_maintenance_flight_hours,
+            airplane_total_flight_distance
+        FROM master
+    )
+) AS outputs (output, "rows", "columns", total_flights)

@@ -21,6 +21,9 @@ BUSINESS_KEYS = {
     "tickets": "ticket_id",
 }
 
+# Together these name one flight; the flight number alone recurs on many dates and legs.
+FLIGHT_KEY = ("flight_id", "route_code", "departure")
+
 # Batch jobs take the schema from the Parquet files; a stream needs it before any file exists.
 ARRIVAL_SCHEMAS = {
     "flights": """

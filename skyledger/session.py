@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -70,6 +70,11 @@ def map_concurrently(
         return {item: future.result() for item, future in running.items()}
 
 
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time and return their results in order."""
+    return list(map_concurrently(spark, lambda step: step(), steps).values())
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few report rows. Going through Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema)
