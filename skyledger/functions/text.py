@@ -1,6 +1,7 @@
 """Trimming text and recognising placeholders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from skyledger.rules import PLACEHOLDERS
 
 # The characters with the Unicode White_Space property. Zero-width spaces are not among them.
 WHITE_SPACE = (
-    "\t\n\v\f\r \u0085  "
-    "           "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
+    + "".join(map(chr, range(0x2000, 0x200B)))
+    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
+    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
+MAX_SPELT_OUT_LETTERS = 8
 
 
 def quoted(name: str) -> str:
@@ -29,35 +32,30 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _has_plain_ends(column: str) -> str:
-    """SQL that is true when text starts and ends with visible ASCII, and so needs no trimming.
+def trimmed(name: str) -> Column:
+    """The text column without Unicode white space at either end.
 
-    Nearly all values pass, and the test costs a quarter of a trim over the Unicode spaces.
+    Nearly all values start and end with visible ASCII, and testing that is far cheaper than a trim.
     """
-    return f"({column} >= '!' AND {column} < '~' AND substr(binary({column}), -1) BETWEEN X'21' AND X'7E')"
-
-
-def _trim(column: str) -> str:
-    return f"btrim({column}, {_literal(WHITE_SPACE)})"
+    text = quoted(name)
+    plain_ends = f"{text} >= '!' AND {text} < '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
+    return F.expr(f"if({plain_ends}, {text}, btrim({text}, {_literal(WHITE_SPACE)}))")
 
 
-def trimmed(name: str) -> Column:
-    """The text column without Unicode white space at either end."""
-    column = quoted(name)
-    return F.expr(f"if({_has_plain_ends(column)}, {column}, {_trim(column)})")
-
+def unless_placeholder(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
+    """The text column, or null where it is one of the placeholders in any case.
 
-def clean_text(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
-    """The text column trimmed, or null where only a placeholder, in any case, remains."""
+    Short words are looked up in all their spellings, which is faster than upper-casing every value.
+    """
+    text = quoted(name)
     if not placeholders:
-        return trimmed(name)
-    column = quoted(name)
-    words = ", ".join(_literal(word.upper()) for word in placeholders)
-    longest = max(len(word.encode()) for word in placeholders)
+        return F.col(text)
+    if max(map(len, placeholders)) <= MAX_SPELT_OUT_LETTERS:
+        tested, words = text, {spelling for word in placeholders for spelling in _spellings(word)}
+    else:
+        tested, words = f"upper({text})", {word.upper() for word in placeholders}
+    return F.expr(f"if({tested} IN ({', '.join(map(_literal, sorted(words)))}), NULL, {text})")
 
-    def unless_placeholder(text: str) -> str:
-        return f"if(octet_length({text}) > {longest} OR upper({text}) NOT IN ({words}), {text}, NULL)"
 
-    return F.expr(
-        f"if({_has_plain_ends(column)}, {unless_placeholder(column)}, {unless_placeholder(_trim(column))})"
-    )
+def _spellings(word: str) -> Iterator[str]:
+    return map("".join, product(*({letter.lower(), letter.upper()} for letter in word)))
