@@ -1,6 +1,7 @@
-"""Comparing a DataFrame with what DuckDB makes of the same tables."""
+"""Comparing a DataFrame with literal rows, or with what DuckDB makes of the same tables."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -18,19 +19,35 @@ def run_sql(folder: str | Path, query: str) -> pa.Table:
 
 
 def assert_matches_sql(df: DataFrame, folder: str | Path, query: str) -> None:
+    assert_same_rows(df.toArrow(), run_sql(folder, query))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows, in any row order; doubles may differ in their last digits."""
-    actual, expected = df.toArrow(), run_sql(folder, query)
-    assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     inexact = [name for name in actual.column_names if name not in exact]
     order = [(name, "ascending") for name in exact + inexact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
-    for name in actual.column_names:
-        if actual[name].equals(expected[name]):
-            continue
-        for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _same(got, wanted), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+    differing = [name for name in actual.column_names if not actual[name].equals(expected[name])]
+    if differing:
+        for got, wanted in zip(actual.to_pylist(), expected.to_pylist()):
+            assert all(_same(got[name], wanted[name]) for name in differing), f"{got} != {wanted}"
+
+
+def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, in the order that Spark returns them."""
+    return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
+
+
+def values_of(df: DataFrame, column: str) -> list:
+    return [row[column] for row in df.collect()]
+
+
+def bag_of(df: DataFrame, *columns: str) -> Counter:
+    """The rows with their multiplicities, for results without an order."""
+    return Counter(rows_of(df, *columns))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
