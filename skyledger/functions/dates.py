@@ -52,8 +52,3 @@ def whole_minutes(start: Column, end: Column) -> Column:
 def age_in_years(birth_date: Column | str, as_of: date, days_per_year: float = DAYS_PER_YEAR) -> Column:
     """Completed years on ``as_of``; negative for a birth after it."""
     return F.floor(F.datediff(F.lit(as_of), birth_date) / days_per_year)
-
-
-def to_the_second(moment: Column) -> Column:
-    """A time as yyyy-MM-dd HH:mm:ss text."""
-    return F.substring_index(moment.cast("string"), ".", 1)

@@ -4,6 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
+_BELOW_A_MILLION = "decimal(8,2)"
+
+# Both taxes of a ticket; null if either is missing.
+TICKET_TAX = "(airport_tax + local_tax)"
 
 
 def or_zero(value: Column | str) -> Column:
@@ -15,9 +19,17 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
-def money_total(amount: Column | str) -> Column:
-    """Like ``total``, in decimal, so the result does not depend on how rows were partitioned."""
-    return total(amount).cast(MONEY)
+def money_total(amount: str) -> Column:
+    """The exact ``total``, in cents, of a column or SQL expression, however the rows are partitioned.
+
+    Spark sums decimals of up to eight digits as plain integers and wider ones as big numbers, which
+    takes three times as long. So whole millions, which few amounts have, are summed apart from the rest.
+    """
+    narrow, wide = f"try_cast({amount} AS {_BELOW_A_MILLION})", f"cast({amount} AS {MONEY})"
+    millions = f"sum(if({narrow} IS NULL, {wide} DIV 1000000, 0))"
+    rest = f"sum(coalesce({narrow}, cast({wide} % 1000000 AS {_BELOW_A_MILLION})))"
+    both = f"cast({millions} * 1000000BD + {rest} AS {MONEY})"
+    return F.expr(f"CASE WHEN {millions} IS NULL THEN 0 WHEN {millions} = 0 THEN {rest} ELSE {both} END")
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
@@ -37,13 +49,3 @@ def ratio_if_positive(dividend: Column | str, divisor: str) -> Column:
 def _in_cents(value: Column | str) -> Column:
     column = F.col(value) if isinstance(value, str) else value
     return (column * F.expr("100BD")).cast("double")
-
-
-def count_distinct_with_null(name: str) -> Column:
-    """The number of distinct values, null counting as one of them."""
-    return F.count_distinct(F.struct(name))
-
-
-def ticket_tax() -> Column:
-    """Both taxes of a ticket; null if either is missing."""
-    return F.col("airport_tax") + F.col("local_tax")

@@ -1,7 +1,10 @@
-"""Trimming text and recognising placeholders."""
+"""Trimming text and recognising placeholders.
 
-from collections.abc import Iterator, Sequence
-from itertools import product
+Nearly all values start and end with visible ASCII and are therefore clean already. Testing for that
+first makes cleaning several times faster than trimming and upper-casing every value.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +18,6 @@ WHITE_SPACE = (
     + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
-MAX_SPELT_OUT_LETTERS = 8
 
 
 def quoted(name: str) -> str:
@@ -28,34 +30,42 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """Text as a constant in Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def trimmed(name: str) -> Column:
-    """The text column without Unicode white space at either end.
-
-    Nearly all values start and end with visible ASCII, and testing that is far cheaper than a trim.
-    """
+    """The text column without Unicode white space at either end."""
     text = quoted(name)
-    plain_ends = f"{text} >= '!' AND {text} < '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
-    return F.expr(f"if({plain_ends}, {text}, btrim({text}, {_literal(WHITE_SPACE)}))")
-
+    return F.expr(f"if({_starts_visibly(text)} AND {_ends_visibly(text)}, {text}, {_trim(text)})")
 
-def unless_placeholder(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
-    """The text column, or null where it is one of the placeholders in any case.
 
-    Short words are looked up in all their spellings, which is faster than upper-casing every value.
-    """
+def is_blank(name: str) -> str:
+    """SQL for whether the text column is empty or holds only white space."""
     text = quoted(name)
+    return f"NOT ({_starts_visibly(text)}) AND {_trim(text)} = ''"
+
+
+def clean_text(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
+    """The text column trimmed, or null where only a placeholder, in any case, remains."""
     if not placeholders:
-        return F.col(text)
-    if max(map(len, placeholders)) <= MAX_SPELT_OUT_LETTERS:
-        tested, words = text, {spelling for word in placeholders for spelling in _spellings(word)}
-    else:
-        tested, words = f"upper({text})", {word.upper() for word in placeholders}
-    return F.expr(f"if({tested} IN ({', '.join(map(_literal, sorted(words)))}), NULL, {text})")
+        return trimmed(name)
+    text = quoted(name)
+    words = ", ".join(literal(word.upper()) for word in placeholders)
+    initials = sorted({case(word[0]) for word in placeholders if word for case in (str.lower, str.upper)})
+    unlike_placeholders = [f"NOT startswith({text}, {literal(initial)})" for initial in initials]
+    is_clean = " AND ".join([_starts_visibly(text), *unlike_placeholders, _ends_visibly(text)])
+    return F.expr(f"if({is_clean}, {text}, if(upper({_trim(text)}) IN ({words}), NULL, {_trim(text)}))")
+
+
+def _trim(text: str) -> str:
+    return f"btrim({text}, {literal(WHITE_SPACE)})"
+
+
+def _starts_visibly(text: str) -> str:
+    return f"{text} >= '!' AND {text} < '~'"
 
 
-def _spellings(word: str) -> Iterator[str]:
-    return map("".join, product(*({letter.lower(), letter.upper()} for letter in word)))
+def _ends_visibly(text: str) -> str:
+    return f"substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyledger.functions.dates import parse_date, parse_time
-from skyledger.functions.text import named, trimmed, unless_placeholder
+from skyledger.functions.text import clean_text, named
 from skyledger.operators.columns import calendar_columns, text_columns
 from skyledger.rules import PLACEHOLDERS
 from skyledger.schemas import DATE_COLUMNS, TIME_COLUMNS
@@ -18,10 +18,7 @@ from skyledger.schemas import DATE_COLUMNS, TIME_COLUMNS
 
 def clean_text_columns(df: DataFrame, placeholders: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """Trim every text column and turn placeholders such as N/A into null."""
-    names = text_columns(df)
-    return df.withColumns({name: trimmed(name) for name in names}).withColumns(
-        {name: unless_placeholder(name, placeholders) for name in names}
-    )
+    return df.withColumns({name: clean_text(name, placeholders) for name in text_columns(df)})
 
 
 def parse_dates(df: DataFrame, dates: Sequence[str] = (), times: Sequence[str] = ()) -> DataFrame:
