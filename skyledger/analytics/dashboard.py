@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from skyledger.analytics import fleet, traffic
 from skyledger.analytics.traffic import MASTER_ROUTE
 from skyledger.functions.labels import compact_number, route_ends, route_label
-from skyledger.functions.measures import money_total, or_zero, total
+from skyledger.functions.measures import money_total, total
 from skyledger.functions.text import named
 from skyledger.operators.filters import ALL, Choice, apply_filters
-from skyledger.operators.joins import join_groups
+from skyledger.operators.joins import among, join_groups
 from skyledger.operators.ranking import highest_first, top_n
 
 FILTER_COLUMNS = ("origin_continent", "route_distance_band", "airplane_model_family")
@@ -53,7 +53,7 @@ def filter_options(master: DataFrame, columns: Sequence[str] = FILTER_COLUMNS) -
 
 def visible_revenue(view: DataFrame, route_revenue: DataFrame) -> DataFrame:
     """The rows of the route revenue output whose route has a flight in view."""
-    return route_revenue.join(view.select("route_code").distinct(), "route_code")
+    return among(route_revenue, "route_code", view)
 
 
 def kpis(view: DataFrame, route_revenue: DataFrame) -> DataFrame:
@@ -92,24 +92,22 @@ def kpi_cards(figures: DataFrame) -> DataFrame:
 def kpis_for_all_filters(master: DataFrame, route_revenue: DataFrame) -> DataFrame:
     """Flights, aircraft, tickets and revenue for every setting of the filters; an open filter is null.
 
-    The master is reduced to its distinct aircraft and routes before these are spread over the up
-    to eight settings that admit each.
+    The master is reduced to its pairs of aircraft and route before these are spread over the up to
+    eight settings that admit each.
     """
-    flights = (
-        _under_each_setting(traffic.count_flights(master, *FILTER_COLUMNS, "airplane"))
-        .groupBy(*FILTER_COLUMNS)
-        .agg(F.expr("sum(total_flights) AS flights"), F.expr("count(DISTINCT struct(airplane)) AS aircraft"))
+    flown = _under_each_setting(traffic.count_flights(master, *FILTER_COLUMNS, "airplane", "route_code"))
+    flights = flown.groupBy(*FILTER_COLUMNS).agg(
+        F.expr("sum(total_flights) AS flights"),
+        F.expr("count(DISTINCT airplane) + int(bool_or(airplane IS NULL)) AS aircraft"),
     )
     sales = (
-        _under_each_setting(master.select(*FILTER_COLUMNS, "route_code").distinct())
+        flown.select(*FILTER_COLUMNS, "route_code")
         .distinct()
-        .join(route_revenue, "route_code")
+        .join(route_revenue, "route_code", "left")
         .groupBy(*FILTER_COLUMNS)
         .agg(total("n_tickets").alias("n_tickets"), money_total("total_revenue").alias("total_revenue"))
     )
-    return join_groups(flights, sales, FILTER_COLUMNS, "left").withColumns(
-        {name: or_zero(name) for name in ("n_tickets", "total_revenue")}
-    )
+    return join_groups(flights, sales, FILTER_COLUMNS)
 
 
 def top_routes(view: DataFrame, n: int = 10) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import MONTHS
 from skyledger.functions.measures import or_zero, total
-from skyledger.operators.joins import broadcast_if_small, join_groups
-from skyledger.operators.quantiles import interpolated, value_ranges, with_quantiles
+from skyledger.operators.joins import broadcast_if_small, join_groups, with_totals
+from skyledger.operators.quantiles import group_quantiles, interpolated
 from skyledger.operators.ranking import subtotals
 from skyledger.session import materialize
 
 BOX_PLOT = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
+# 2^13 registers give a standard error of 1.2% in 4 kB per route and year.
+SKETCH_SIZE_BITS = 13
 
 
 def twelve_months(count: str, condition: str = "true") -> Column:
@@ -36,14 +38,12 @@ def seasonal_index(tickets: DataFrame) -> DataFrame:
         .agg(twelve_months("count").alias("by_month"), F.sum("count").alias("route_tickets"))
         .selectExpr("*", "posexplode(by_month) AS (position, n_tickets)")
     )
-    same_month = Window.partitionBy("position")
-    network_share = F.sum("n_tickets").over(same_month) / F.sum("route_tickets").over(same_month)
-    return months.select(
+    return with_totals(months, "position", network_index=F.expr("12 * sum(n_tickets) / sum(route_tickets)")).select(
         "route_code",
         F.expr("position + 1 AS month"),
         "n_tickets",
         F.expr("12 * n_tickets / route_tickets AS seasonal_index"),
-        (12 * network_share).alias("network_index"),
+        "network_index",
         F.expr("position + 1 = array_position(by_month, array_max(by_month)) AS is_peak"),
     )
 
@@ -54,8 +54,7 @@ def ticket_value_quartiles(tickets: DataFrame) -> DataFrame:
     Tickets are read once, into a count per cabin and amount; every later pass reads those counts.
     """
     amounts = materialize(tickets.where("total_amount IS NOT NULL").groupBy("class", "total_amount").count())
-    ranges = value_ranges(amounts, ["class"], "total_amount", weight="count")
-    boxes = with_quantiles(ranges, amounts, ["class"], "total_amount", BOX_PLOT, weight="count").select(
+    boxes = group_quantiles(amounts, ["class"], "total_amount", BOX_PLOT).select(
         "class", *(interpolated(name).alias(name) for name in BOX_PLOT)
     )
     inside = "total_amount BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"
@@ -86,10 +85,14 @@ def approx_ticket_value_percentiles(
     )
 
 
-def approx_route_passengers(tickets: DataFrame) -> DataFrame:
-    """Estimated distinct passengers per route and year, per route, and for the network."""
+def approx_route_passengers(tickets: DataFrame, size_bits: int = SKETCH_SIZE_BITS) -> DataFrame:
+    """Estimated distinct passengers per route and year, per route, and for the network.
+
+    The coarser levels merge the yearly sketches. Each sketch is also merged with itself before it is
+    read, because the estimate of an unmerged one depends on the order in which it saw its values.
+    """
     yearly = tickets.groupBy("route_code", F.year("departure").alias("year")).agg(
-        F.count("*").alias("n_tickets"), F.expr("hll_sketch_agg(passenger_id, 14) AS sketch")
+        F.count("*").alias("n_tickets"), F.expr(f"hll_sketch_agg(passenger_id, {size_bits:d}) AS sketch")
     )
     levels = {"route_year": ["route_code", "year"], "route": ["route_code"], "network": []}
     merged = subtotals(yearly, levels, total("n_tickets").alias("n_tickets"), F.expr("hll_union_agg(sketch) AS sketch"))

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.sales import sales_by
 from skyledger.analytics.traffic import count_flights
 from skyledger.functions.measures import total
 from skyledger.operators.filters import Choice, apply_filters, matches
+from skyledger.operators.joins import with_totals
 from skyledger.operators.ranking import subtotals
 from skyledger.rules import AS_OF
 from skyledger.schemas import FLIGHT_KEY
@@ -125,8 +126,6 @@ def fuel_estimate(flights: DataFrame, routes: DataFrame, airplanes: DataFrame) -
 
 def review_list(airplanes: DataFrame, flights: DataFrame, limits: FleetLimits = FleetLimits()) -> DataFrame:
     """The aircraft that have reached any of the limits, with a flag for each."""
-    fleet = Window.partitionBy()
-    use_ratio = F.try_divide(F.col("total_flights") * F.count("*").over(fleet), F.sum("total_flights").over(fleet))
     reached = {
         "high_hours": F.col("maintenance_flight_hours") >= limits.hours,
         "high_takeoffs": F.col("maintenance_takeoffs") >= limits.takeoffs,
@@ -136,7 +135,9 @@ def review_list(airplanes: DataFrame, flights: DataFrame, limits: FleetLimits =
     return (
         with_flight_counts(airplanes, flights)
         .select("aircraft_registration", "model", "maintenance_flight_hours", "maintenance_takeoffs", "total_flights")
-        .withColumn("use_ratio", use_ratio)
+        .transform(with_totals, fleet_size=F.count("*"), fleet_flights=F.sum("total_flights"))
+        .withColumn("use_ratio", F.expr("try_divide(total_flights * fleet_size, fleet_flights)"))
+        .drop("fleet_size", "fleet_flights")
         .withColumns(flags)
         .where(" OR ".join(flags))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.graph import follow_parents, page_rank, shortest_paths
+from skyledger.operators.joins import among
 
 
 def leg_chains(routes: DataFrame) -> DataFrame:
@@ -23,8 +24,7 @@ def leg_chains(routes: DataFrame) -> DataFrame:
 
 def connections(routes: DataFrame, flights: DataFrame) -> DataFrame:
     """The fewest legs and the shortest distance between airports, over routes that some flight uses."""
-    flown = routes.where("distance > 0").join(flights.select("route_code").distinct(), "route_code")
-    return shortest_paths(flown.select("origin", "destination", "distance"))
+    return shortest_paths(among(routes.where("distance > 0"), "route_code", flights))
 
 
 def hub_rank(tickets: DataFrame, routes: DataFrame, damping: float = 0.85) -> DataFrame:

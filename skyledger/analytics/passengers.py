@@ -15,7 +15,7 @@ from skyledger.analytics.sales import regroup, sales_by
 from skyledger.functions.measures import money_total, or_zero, ratio
 from skyledger.operators.columns import prefixed
 from skyledger.operators.filters import Choice, apply_filters
-from skyledger.operators.joins import salted_left_join
+from skyledger.operators.joins import salted_left_join, with_totals
 from skyledger.operators.ranking import highest_first, top_n
 from skyledger.rules import CABINS
 
@@ -70,7 +70,7 @@ def revenue_by_country(tickets: DataFrame, passengers: DataFrame) -> DataFrame:
         "country",
         n_passengers=F.count("passenger_id"),
         own_tickets=F.expr("sum(if(passenger_id IS NULL, 0, n_tickets))"),
-        own_spend=money_total(F.expr("if(passenger_id IS NULL, 0, total_revenue)")),
+        own_spend=money_total("if(passenger_id IS NULL, 0, total_revenue)"),
     )
     return countries.select(
         "country",
@@ -161,7 +161,6 @@ def market_cabin_index(tickets: DataFrame, passengers: DataFrame) -> DataFrame:
     per_passenger = tickets.groupBy("passenger_id").agg(
         *(F.count_if(F.col("class") == cabin).alias(cabin) for cabin in CABINS)
     )
-    same_cabin = Window.partitionBy("class")
     return (
         _with_profiles(per_passenger, passengers, "inner")
         .groupBy("country")
@@ -169,13 +168,8 @@ def market_cabin_index(tickets: DataFrame, passengers: DataFrame) -> DataFrame:
         .withColumn("country_tickets", F.expr(" + ".join(CABINS)))
         .where("country IS NOT NULL AND country_tickets > 0")
         .unpivot(["country", "country_tickets"], list(CABINS), "class", "n_tickets")
-        .select(
-            "country",
-            "class",
-            "n_tickets",
-            F.expr("n_tickets / country_tickets AS country_share"),
-            (F.sum("n_tickets").over(same_cabin) / F.sum("country_tickets").over(same_cabin)).alias("overall_share"),
-        )
+        .transform(with_totals, "class", overall_share=F.expr("sum(n_tickets) / sum(country_tickets)"))
+        .selectExpr("country", "class", "n_tickets", "n_tickets / country_tickets AS country_share", "overall_share")
         .withColumn("cabin_index", F.try_divide("country_share", "overall_share"))
     )
 

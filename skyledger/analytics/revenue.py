@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics.sales import regroup, sales_by
 from skyledger.functions.dates import week_start, year_and_month
-from skyledger.functions.measures import MONEY, money_total, or_zero, ratio, ticket_tax
+from skyledger.functions.measures import MONEY, TICKET_TAX, money_total, or_zero, ratio, total
 from skyledger.operators.filters import Between, Choice, apply_filters, matches
 from skyledger.operators.joins import lookup
-from skyledger.operators.quantiles import MEDIAN, interpolated, value_ranges, with_quantiles
-from skyledger.operators.ranking import highest_first, top_n_per_group
+from skyledger.operators.quantiles import MEDIAN, interpolated, series_quantiles
+from skyledger.operators.ranking import highest_first, subtotals, top_n_per_group
 from skyledger.rules import CABINS, UPPER_CABINS
 from skyledger.schemas import OUTPUT_COLUMNS
 from skyledger.session import materialize
@@ -52,7 +52,7 @@ class RevenueFilters:
         paid = F.col("total_amount")
         limits = (self.tax_share.low, self.tax_share.high)
         taxes = Between(*(None if limit is None else paid * Decimal(str(limit)) for limit in limits))
-        return chosen.where((paid > 0) & matches(ticket_tax(), taxes))
+        return chosen.where((paid > 0) & matches(F.expr(TICKET_TAX), taxes))
 
     def on_routes(self, routes_with_airports: DataFrame) -> DataFrame:
         places = (f"{end}{part}" for end in ("origin", "destination") for part in ("", "_country", "_continent"))
@@ -121,10 +121,7 @@ def month_trend(monthly: DataFrame) -> DataFrame:
 def route_cabin_matrix(tickets: DataFrame) -> DataFrame:
     """Each route's revenue with one column per cabin, and the share that the upper cabins earn."""
     cabin = F.when(F.col("class").isin(*CABINS), F.col("class")).otherwise("other")
-    columns = {
-        f"{name}_revenue": money_total(F.when(F.col("cabin") == name, F.col("total_revenue")))
-        for name in (*CABINS, "other")
-    }
+    columns = {f"{name}_revenue": money_total(f"if(cabin = '{name}', total_revenue, 0)") for name in (*CABINS, "other")}
     upper = F.expr(" + ".join(f"{name}_revenue" for name in UPPER_CABINS))
     return regroup(sales_by(tickets, "route_code", cabin.alias("cabin")), "route_code", **columns).select(
         "route_code", "n_tickets", *columns, "total_revenue", ratio(upper, "total_revenue").alias("upper_cabin_share")
@@ -151,7 +148,7 @@ def place_matrix(
         .withColumn("reached", F.when(reached.isin(*destinations), reached).otherwise("elsewhere"))
         .groupBy(f"origin_{place}")
         .pivot("reached", [*destinations, "elsewhere"])
-        .agg(money_total("total_revenue"))
+        .agg(F.sum("total_revenue").cast(MONEY))
         .fillna(0)
     )
 
@@ -166,7 +163,7 @@ def by_airport(tickets: DataFrame, routes: DataFrame, airports: DataFrame) -> Da
     figures = {}
     for side in ("departing", "arriving"):
         figures[f"{side}_tickets"] = F.expr(f"sum(if(side = '{side}', n_tickets, 0))")
-        figures[f"{side}_revenue"] = money_total(F.expr(f"if(side = '{side}', total_revenue, 0)"))
+        figures[f"{side}_revenue"] = money_total(f"if(side = '{side}', total_revenue, 0)")
     per_airport = ends.groupBy("iata_code").agg(*(figure.alias(name) for name, figure in figures.items()))
     return airports.join(per_airport, "iata_code", "left").select(
         "iata_code", "city", "latitude", "longitude", *(or_zero(name).alias(name) for name in figures)
@@ -188,34 +185,44 @@ def filtered_summary(
 
 
 def top_routes_per_continent(tickets: DataFrame, routes: DataFrame, airports: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` highest-revenue routes out of each continent, with their share of all its revenue."""
+    """The ``n`` highest-revenue routes out of each continent, with their share of all its revenue.
+
+    The continent's total is ranked ahead of its routes, so that it is at hand once they are cut to ``n``.
+    """
     route = ("route_code", "origin", "destination")
-    sales = lookup(_route_sales(tickets, routes), airports, "origin", "iata_code", "origin_")
-    continent_revenue = F.sum("total_revenue").over(Window.partitionBy("origin_continent"))
-    shares = regroup(sales, "origin_continent", *route).withColumn(
-        "revenue_share", ratio("total_revenue", continent_revenue)
+    totals = subtotals(
+        lookup(_route_sales(tickets, routes), airports, "origin", "iata_code", "origin_"),
+        {"continent": ["origin_continent"], "route": ["origin_continent", *route]},
+        total("n_tickets").alias("n_tickets"),
+        money_total("total_revenue").alias("total_revenue"),
     )
-    return top_n_per_group(shares, ["origin_continent"], n, highest_first("total_revenue", *route)).select(
-        "origin_continent", "rank", *route, "n_tickets", "total_revenue", "revenue_share"
+    order = [F.expr("level = 'route'"), *highest_first("total_revenue", *route)]
+    continent_revenue = F.first("total_revenue").over(Window.partitionBy("origin_continent").orderBy("rank"))
+    return (
+        top_n_per_group(totals, ["origin_continent"], n + 1, order)
+        .withColumn("revenue_share", ratio("total_revenue", continent_revenue))
+        .where("level = 'route'")
+        .selectExpr("origin_continent", "rank - 1 AS rank", *route, "n_tickets", "total_revenue", "revenue_share")
     )
 
 
 def premium_routes(tickets: DataFrame) -> DataFrame:
     """Flag routes above the median in revenue but not in tickets as premium, and the reverse as low-yield."""
-    routes = materialize(
-        sales_by(tickets, "route_code").where("route_code IS NOT NULL").select("route_code", *VALUE_FIGURES)
-    )
-    figures = routes.selectExpr(
-        f"stack(2, 'tickets', CAST(n_tickets AS {MONEY}), 'revenue', total_revenue) AS (figure, value)"
-    )
-    medians = with_quantiles(value_ranges(figures, ["figure"], "value"), figures, ["figure"], "value", MEDIAN)
-    middle = medians.agg(F.map_from_entries(F.collect_list(F.struct("figure", interpolated("median"))))).scalar()
-    return routes.withColumn("middle", middle).selectExpr(
-        *routes.columns,
-        "double(middle.tickets) AS median_tickets",
-        "double(middle.revenue) AS median_revenue",
-        "total_revenue > middle.revenue AND n_tickets <= middle.tickets AS is_premium",
-        "n_tickets > middle.tickets AND total_revenue <= middle.revenue AS is_low_yield",
+    sales = materialize(sales_by(tickets, "route_code").select("route_code", *VALUE_FIGURES))
+    routes = sales.where("route_code IS NOT NULL")
+    figures = routes.selectExpr(f"posexplode(array(cast(n_tickets AS {MONEY}), total_revenue)) AS (series, value)")
+    ranges = figures.groupBy("series").agg(*map(F.expr, ("count(*) AS n", "min(value) AS min", "max(value) AS max")))
+    middles = series_quantiles(ranges, lambda _: figures, MEDIAN)
+    medians = dict(middles.select("series", interpolated("median")).collect())
+    median_tickets, median_revenue = F.lit(medians.get(0)), F.lit(medians.get(1))
+    busy, earning = F.col("n_tickets") > median_tickets, F.col("total_revenue") > median_revenue
+    return routes.withColumns(
+        {
+            "median_tickets": median_tickets.cast("double"),
+            "median_revenue": median_revenue.cast("double"),
+            "is_premium": earning & ~busy,
+            "is_low_yield": busy & ~earning,
+        }
     )
 
 

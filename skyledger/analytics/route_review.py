@@ -6,15 +6,17 @@ distance band, because a short route always earns more per kilometre than a long
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.fleet import with_aircraft
 from skyledger.analytics.sales import sales_by
 from skyledger.functions.labels import band
-from skyledger.functions.measures import money_total, ratio, ratio_if_positive, ticket_tax
+from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive
+from skyledger.operators.joins import with_totals
 from skyledger.rules import DISTANCE_BANDS
 from skyledger.schemas import FLIGHT_KEY
+from skyledger.session import materialize
 
 
 @dataclass(frozen=True)
@@ -39,19 +41,20 @@ def route_indicators(
     sales = sales_by(
         tickets,
         "route_code",
-        total_tax=money_total(F.when(F.isnotnull("total_amount"), ticket_tax())),
-        taxed_revenue=money_total(F.when(ticket_tax().isNotNull(), F.col("total_amount"))),
+        total_tax=money_total(f"if(total_amount IS NULL, NULL, {TICKET_TAX})"),
+        taxed_revenue=money_total(f"if({TICKET_TAX} IS NULL, NULL, total_amount)"),
     )
-    network, peers = Window.partitionBy(), Window.partitionBy("distance_band")
-    seated_tickets = F.expr("if(seats_offered > 0, n_tickets, NULL)")
-    network_load = F.try_divide(F.sum(seated_tickets).over(network), F.sum("seats_offered").over(network))
-    peer_yield = ratio(F.sum("total_price").over(peers), F.sum("priced_km").over(peers))
-    return (
+    figures = materialize(
         sales.join(_capacity(flights, airplanes), "route_code", "full")
         .where("route_code IS NOT NULL")
         .fillna(0, ["total_flights", "n_tickets", "total_revenue"])
         .join(_route_facts(routes, airports), "route_code", "left")
         .withColumn("priced_km", F.expr("double(n_prices) * distance"))
+    )
+    network_load = F.expr("try_divide(sum(if(seats_offered > 0, n_tickets, NULL)), sum(seats_offered))")
+    return (
+        figures.transform(with_totals, "distance_band", peer_yield=ratio(F.sum("total_price"), F.sum("priced_km")))
+        .withColumn("network_load", figures.agg(network_load).scalar())
         .withColumns(
             {
                 "load_factor": ratio_if_positive("n_tickets", "seats_offered"),
@@ -68,9 +71,9 @@ def route_indicators(
             "n_tickets",
             "total_revenue",
             "load_factor",
-            F.try_divide("load_factor", network_load).alias("load_index"),
+            F.expr("try_divide(load_factor, network_load) AS load_index"),
             "fare_per_km",
-            F.when(peer_yield > 0, F.col("fare_per_km") / peer_yield).alias("yield_index"),
+            F.expr("if(peer_yield > 0, fare_per_km / peer_yield, NULL) AS yield_index"),
             ratio_if_positive("total_tax", "taxed_revenue").alias("tax_share"),
             "origin_airport_tax",
         )

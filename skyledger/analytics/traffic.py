@@ -1,11 +1,14 @@
 """Flights by route, continent and time, and what each route earns for the distance flown."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.sales import sales_by
 from skyledger.functions.measures import ratio_if_positive, total
-from skyledger.operators.joins import lookup
+from skyledger.operators.filters import Choice, apply_filters, is_open
+from skyledger.operators.joins import among, lookup
 
 MASTER_ROUTE = ("route_code", "route_origin", "route_destination")
 
@@ -18,6 +21,29 @@ TIME_SLOTS = {
 }
 
 
+@dataclass(frozen=True)
+class NetworkFilters:
+    """The filters of the network view. Each takes a value, a list or a ``Between``; unset, it is open.
+
+    They choose routes: ``frequency`` admits a route that has any flight of that frequency.
+    """
+
+    route_code: Choice = None
+    distance: Choice = None
+    origin_continent: Choice = None
+    destination_continent: Choice = None
+    frequency: Choice = None
+
+    def on_routes(self, routes: DataFrame, airports: DataFrame, flights: DataFrame) -> DataFrame:
+        chosen = apply_filters(routes, {"route_code": self.route_code, "distance": self.distance})
+        for end, continent in (("origin", self.origin_continent), ("destination", self.destination_continent)):
+            if not is_open(continent):
+                chosen = among(chosen, end, apply_filters(airports, {"continent": continent}), "iata_code")
+        if is_open(self.frequency):
+            return chosen
+        return among(chosen, "route_code", apply_filters(flights, {"frequency": self.frequency}))
+
+
 def count_flights(flights: DataFrame, *keys: str) -> DataFrame:
     """``total_flights`` per group."""
     return flights.groupBy(*keys).agg(F.expr("count(*) AS total_flights"))

@@ -1,15 +1,15 @@
 """What a ticket usually costs: a straight line over distance, and a fuller model to hold actual fares against."""
 
 import logging
-import math
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.sales import sales_by
 from skyledger.functions.dates import MONTHS, year_and_month
+from skyledger.operators.joins import with_totals
 from skyledger.rules import CABINS
 from skyledger.session import materialize
 
@@ -30,7 +30,7 @@ def distance_trend(tickets: DataFrame, routes: DataFrame) -> DataFrame:
     All tickets of a route share one distance, so the fit needs only each route's count, mean and
     variance. Sums of squares are taken around the cabin's means, which keeps their precision.
     """
-    per_route = (
+    per_route = materialize(
         tickets.where("total_amount > 0")
         .selectExpr("route_code", "class", "double(total_amount) AS amount")
         .groupBy("route_code", "class")
@@ -43,13 +43,9 @@ def distance_trend(tickets: DataFrame, routes: DataFrame) -> DataFrame:
         )
         .join(routes.where("distance > 0"), "route_code")
     )
-    cabin = Window.partitionBy("class")
-    means = {
-        f"mean_{name}": F.sum(F.expr(f"double(n) * {name}")).over(cabin) / F.sum("n").over(cabin)
-        for name in ("distance", "amount")
-    }
+    means = {f"mean_{name}": F.expr(f"sum(double(n) * {name}) / sum(n)") for name in ("distance", "amount")}
     return (
-        per_route.withColumns(means)
+        with_totals(per_route, "class", **means)
         .groupBy("class", *means)
         .agg(
             F.expr("sum(n) AS n_tickets"),

@@ -1,10 +1,11 @@
 """Next year's monthly ticket demand per route, from the two years before."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.demand import twelve_months
 from skyledger.functions.dates import year_and_month
+from skyledger.operators.joins import with_totals
 from skyledger.session import materialize
 
 # A change beyond these factors is more likely a partly recorded year than a trend that will last.
@@ -19,8 +20,6 @@ def route_demand(tickets: DataFrame, year: int) -> DataFrame:
     mixed in as far as such patterns proved to repeat from the first year to the second.
     """
     counts = {"first": year - 2, "second": year - 1, "actual": year}
-    same_month = Window.partitionBy("month")
-    season = F.sum(F.expr("first + second")).over(same_month) / F.sum("both_years").over(same_month)
     months = materialize(
         tickets.groupBy("route_code", *year_and_month("departure"))
         .count()
@@ -34,7 +33,7 @@ def route_demand(tickets: DataFrame, year: int) -> DataFrame:
         .where("both_years > 0")
         .withColumn("month", F.expr("sequence(1, 12)"))
         .selectExpr("route_code", "first_year", "both_years", "inline(arrays_zip(month, first, second, actual))")
-        .withColumn("season", season)
+        .transform(with_totals, "month", season=F.expr("sum(first + second) / sum(both_years)"))
     )
     scale, own_weight = _network_parameters(months)
     forecast = scale * (own_weight * F.expr("first + second") + (1 - own_weight) * F.expr("both_years * season"))

@@ -17,8 +17,8 @@ from skyledger import rules
 from skyledger.functions.dates import age_in_years, iso_weekday, whole_minutes
 from skyledger.functions.labels import band, model_family
 from skyledger.functions.measures import or_zero
-from skyledger.operators.columns import TIME_TYPES, columns_of_type
-from skyledger.schemas import CLEAN_SUFFIX
+from skyledger.operators.columns import TIME_TYPES, columns_of_type, select_existing
+from skyledger.schemas import BUSINESS_COLUMNS, CLEAN_SUFFIX
 
 SATURDAY = 6
 
@@ -115,3 +115,8 @@ def enrich_tables(tables: Mapping[str, DataFrame], as_of: date = rules.AS_OF) ->
     """Enrich each table by its name, which loses any ``_clean`` suffix."""
     plain = {name.removesuffix(CLEAN_SUFFIX): df for name, df in tables.items()}
     return {table: enrich_table(table, df, as_of) for table, df in plain.items()}
+
+
+def business_columns(table: str, enriched: DataFrame) -> DataFrame:
+    """Only what enrichment added to a table, for a look at it that shows no personal details."""
+    return select_existing(enriched, BUSINESS_COLUMNS.get(table, ()))

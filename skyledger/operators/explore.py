@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from skyledger.functions.dates import iso_weekday, parse_date
-from skyledger.functions.measures import ratio
+from skyledger.functions.measures import money_total, ratio
 from skyledger.functions.text import named, trimmed
 from skyledger.operators.columns import calendar_columns, text_columns
-from skyledger.operators.quantiles import MEDIAN, interpolated, value_ranges, with_quantiles
+from skyledger.operators.joins import broadcast_if_small, join_groups
+from skyledger.operators.profiling import as_number
+from skyledger.operators.quantiles import MEDIAN, interpolated, series_quantiles
 from skyledger.operators.ranking import highest_first, top_n, top_n_per_group
+from skyledger.session import materialize
 
 
 def top_categories(df: DataFrame, columns: Sequence[str] | None = None, n: int = 10) -> DataFrame:
@@ -33,23 +37,23 @@ def numeric_summary_by_category(df: DataFrame, category: str, value: str, n: int
     Categories without any value lead the list, since they point to a gap in the data. Medians are
     worked out only for the categories that are returned.
     """
-    rows = df.select(named(category).alias("category"), named(value).alias("value"))
-    mean = ratio(F.sum("value"), F.count("value"))
-    ranges = value_ranges(rows, ["category"], "value", F.count("*").alias("n_rows"), mean.alias("mean"))
-    best = top_n(ranges, n, [F.desc_nulls_first("mean"), F.asc_nulls_last("category")])
-    return (
-        with_quantiles(best, rows, ["category"], "value", MEDIAN)
-        .select(
-            "rank",
-            F.col("category").alias(category),
-            "n_rows",
-            F.col("mean").alias(f"avg_{value}"),
-            interpolated("median").cast("double").alias(f"median_{value}"),
-            F.col("min").alias(f"min_{value}"),
-            F.col("max").alias(f"max_{value}"),
-        )
-        .orderBy("rank")
-        .limit(n)
+    field = df.schema[value]
+    rows = df.select(named(category).alias("category"), F.expr(as_number(field)).alias("value"))
+    in_cents = isinstance(field.dataType, DecimalType) and field.dataType.scale == 2
+    mean = ratio(money_total("value"), F.count("value")) if in_cents else F.expr("avg(double(value))")
+    figures = ("count(*) AS n_rows", "count(value) AS n", "min(value) AS min", "max(value) AS max")
+    ranges = rows.groupBy("category").agg(*map(F.expr, figures), mean.alias("mean"))
+    order = [F.desc_nulls_first("mean"), F.asc_nulls_last("category")]
+    best = materialize(top_n(ranges, n, order).withColumnRenamed("rank", "series"))
+    cells = join_groups(rows, broadcast_if_small(best, rows=n), ["category"])
+    return series_quantiles(best, lambda _: cells, MEDIAN).select(
+        F.col("series").alias("rank"),
+        F.col("category").alias(category),
+        "n_rows",
+        F.col("mean").alias(f"avg_{value}"),
+        interpolated("median").cast("double").alias(f"median_{value}"),
+        F.col("min").alias(f"min_{value}"),
+        F.col("max").alias(f"max_{value}"),
     )
 
 

@@ -1,20 +1,23 @@
 """Walks over a network: chains of parents, shortest paths and PageRank.
 
-Each step is a join whose result is checkpointed, so plans stay short and a lost executor costs one
-step at most. All three run until the answer stops changing; none has a limit on path length.
+Each step is a join. The result is checkpointed every few steps, so plans stay short and a lost
+executor costs only those. All three run until the answer stops changing; none limits path length.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import materialize
 
-MAX_BROADCAST_LINKS = 1_000_000
-MAX_LOCAL_LINKS = 100_000
+PATH_STEPS_PER_CHECKPOINT = 4
+LINKS_PER_BLOCK = 1_000_000
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
@@ -54,96 +57,115 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     )
 
 
-def shortest_paths(links: DataFrame, max_broadcast_links: int = MAX_BROADCAST_LINKS) -> DataFrame:
+def shortest_paths(links: DataFrame) -> DataFrame:
     """For (``origin``, ``destination``, positive ``distance``) links, the best of each reachable pair.
 
     ``min_legs`` and ``min_distance`` may come from different paths. Only pairs that were found or
-    shortened in one step are extended by a link in the next.
+    shortened in one step are extended in the next; a link of no legs from each origin to itself
+    keeps them. Paths are partitioned by origin, so while the links are few enough to broadcast the
+    steps between two checkpoints need no shuffle.
     """
-    paths = materialize(
+    onward_links = materialize(
         links.where("origin != destination")
-        .groupBy("origin", "destination")
-        .agg(F.expr("1 AS min_legs"), F.expr("bigint(min(distance)) AS min_distance"), F.expr("true AS improved"))
+        .selectExpr("origin AS via", "stack(2, destination, 1, bigint(distance), origin, 0, 0L) AS (onward, legs, km)")
+        .groupBy("via", "onward", "legs")
+        .agg(F.expr("min(km) AS km"))
     )
-    improved = paths.count()
-    legs = paths.selectExpr("origin AS via", "destination AS onward", "min_distance AS leg_distance")
-    if improved <= max_broadcast_links:
-        legs = F.broadcast(legs)
-    while improved:
-        longer = (
-            paths.where("improved")
-            .join(legs, F.expr("destination = via AND origin != onward"))
-            .selectExpr("origin", "onward", "min_legs + 1", "min_distance + leg_distance", "true")
-        )
-        paths = materialize(
-            paths.withColumn("improved", F.lit(False))
-            .union(longer)
-            .groupBy("origin", "destination")
-            .agg(
-                F.expr("min(min_legs) AS min_legs"),
-                F.expr("min(min_distance) AS min_distance"),
-                F.expr("coalesce(min(min_distance) < min(if(improved, NULL, min_distance)), true) AS improved"),
+    paths = onward_links.selectExpr(
+        "via AS origin", "onward AS destination", "legs AS min_legs", "km AS min_distance", "legs = 1 AS improved"
+    )
+    onward_links = broadcast_if_small(onward_links)
+    best, known = "min(min_distance + coalesce(km, 0))", "min(if(legs = 1, NULL, min_distance))"
+    while not paths.where("improved").isEmpty():
+        paths = paths.repartition("origin")
+        for _ in range(PATH_STEPS_PER_CHECKPOINT):
+            paths = (
+                paths.join(onward_links, F.expr("improved AND destination = via"), "left")
+                .groupBy("origin", F.expr("coalesce(onward, destination) AS destination"))
+                .agg(
+                    F.expr("min(min_legs + coalesce(legs, 0)) AS min_legs"),
+                    F.expr(f"{best} AS min_distance"),
+                    F.expr(f"{best} IS DISTINCT FROM {known} AS improved"),
+                )
             )
-        )
-        improved = paths.where("improved").count()
-    return paths.drop("improved")
+        paths = materialize(paths)
+    return paths.where("origin != destination").drop("improved")
 
 
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_local_links: int = MAX_LOCAL_LINKS
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, links_per_block: int = LINKS_PER_BLOCK
 ) -> DataFrame:
-    """Weighted PageRank of distinct (``origin``, ``destination``, ``weight``) links.
+    """Weighted PageRank of (``origin``, ``destination``, positive whole ``weight``) links.
 
-    Returns ``node``, ``weight_out``, ``weight_in`` and a ``score`` that sums to 1. Letting a node
-    without outgoing links spread its score evenly only rescales the result, so the iteration
-    leaves that share out and the scores are normalised at the end.
+    Returns ``node``, ``weight_out``, ``weight_in`` and a ``score`` that sums to 1; the errors of
+    all scores add up to about ``tolerance`` at most. Letting a node without outgoing links spread
+    its score evenly only rescales the result, so that share is left out until the scores are
+    normalised at the end.
 
-    Convergence takes around a hundred steps. For a network counted to have at most
-    ``max_local_links`` links these are microseconds in NumPy; a larger one is iterated with joins.
+    Convergence takes over a hundred steps, and a shuffle for each would be wasted on links that lie
+    together. So the nodes are hashed into blocks of limited size. A join carries the scores from
+    block to block, and then each block takes all steps along its inner links within its task.
     """
+    if not 0 < damping < 1:
+        raise ValueError(f"The damping must lie between 0 and 1, not at {damping}.")
     links = materialize(links)
-    nodes = (
+    blocks = max(1, math.ceil(links.count() / links_per_block))
+    scores = (
         links.selectExpr("stack(2, origin, weight, 0L, destination, 0L, weight) AS (node, leaving, entering)")
         .groupBy("node")
-        .agg(F.sum("leaving").alias("weight_out"), F.sum("entering").alias("weight_in"))
+        .agg(F.expr("sum(leaving) AS weight_out"), F.expr("sum(entering) AS weight_in"))
+        .selectExpr("*", "double(NULL) AS earlier", "1D AS score")
     )
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    if 0 < links.count() <= max_local_links:
-        scores = links.sparkSession.createDataFrame(_scores_in_memory(links.toArrow(), damping, steps))
-    else:
-        scores = _scores_by_joins(links, materialize(nodes), damping, steps, tolerance)
-    return nodes.join(scores, "node")
-
-
-def _scores_in_memory(links: pa.Table, damping: float, steps: int) -> pa.Table:
-    links = links.sort_by([("origin", "ascending"), ("destination", "ascending")])
-    ends = np.concatenate([links["origin"].to_numpy(), links["destination"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    origin, destination = np.split(numbers, 2)
-    weight = links["weight"].to_numpy().astype(float)
-    passed_on = damping * weight / np.bincount(origin, weight)[origin]
-    score = np.ones(len(nodes))
-    for _ in range(steps):
-        score = 1 + np.bincount(destination, score[origin] * passed_on, minlength=len(nodes))
-    return pa.table({"node": nodes, "score": score / score.sum()})
-
-
-def _scores_by_joins(links: DataFrame, nodes: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
-    shares = materialize(
-        links.join(nodes, F.expr("origin = node")).select(
-            "origin", "destination", (damping * F.col("weight") / F.col("weight_out")).alias("passed_on")
+    schema = scores.schema.toNullable()
+    settle = _block_solver(steps=math.ceil(math.log(tolerance * (1 - damping), damping)))
+    while True:
+        terms = _score_terms(links, scores, damping, blocks)
+        scores = materialize(terms.groupBy("block").applyInArrow(settle, schema))
+        change, overall = scores.selectExpr("sum(abs(score - earlier))", "sum(score)").first()
+        if blocks == 1 or change * damping / (1 - damping) <= tolerance * overall:
+            return scores.drop("earlier").withColumn("score", F.col("score") / F.lit(overall))
+
+
+def _score_terms(links: DataFrame, scores: DataFrame, damping: float, blocks: int) -> DataFrame:
+    """What each node's next score consists of.
+
+    An inner term is the ``amount`` by which to multiply the score of a ``source`` in the same block.
+    The node's one other term is a fixed amount: 1 plus all that flows to it from other blocks.
+    """
+
+    def block_of(node: str) -> str:
+        return f"pmod(xxhash64({node}), {blocks:d})"
+
+    flows = (
+        links.join(scores, F.expr("origin = node"))
+        .withColumn("is_inner", F.expr(f"{block_of('origin')} = {block_of('destination')}"))
+        .select(
+            F.expr("destination AS node"),
+            "is_inner",
+            F.expr("if(is_inner, origin, NULL) AS source"),
+            (damping * F.expr("weight / weight_out * if(is_inner, 1, score)")).alias("amount"),
         )
     )
-    scores = nodes.selectExpr("node", "1D AS score")
-    for _ in range(steps):
-        inflow = shares.join(scores, F.expr("origin = node")).selectExpr("destination", "score * passed_on", "0D")
-        scores = materialize(
-            scores.selectExpr("node", "1D AS part", "score AS earlier")
-            .union(inflow)
-            .groupBy("node")
-            .agg(F.sum("part").alias("score"), F.sum("earlier").alias("earlier"))
-        )
-        change, overall = scores.selectExpr("sum(abs(score - earlier))", "sum(score)").first()
-        if not change or change <= tolerance * overall:
-            break
-    return scores.select("node", (F.col("score") / F.lit(overall)).alias("score"))
+    return (
+        scores.selectExpr("node", "false AS is_inner", "1D AS amount", "weight_out", "weight_in", "score AS earlier")
+        .unionByName(flows, allowMissingColumns=True)
+        .groupBy("node", "is_inner", "source")
+        .agg(*(F.sum(name).alias(name) for name in ("amount", "weight_out", "weight_in", "earlier")))
+        .withColumn("block", F.expr(block_of("node")))
+    )
+
+
+def _block_solver(steps: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from one block's ``_score_terms`` to its scores. As a closure it needs no package on the executors."""
+
+    def settle(terms: pa.Table) -> pa.Table:
+        terms = terms.sort_by([("node", "ascending"), ("source", "ascending")])
+        inner, nodes = terms.filter(terms["is_inner"]), terms.filter(pc.invert(terms["is_inner"]))
+        source, target = (pc.index_in(inner[end], nodes["node"]).to_numpy() for end in ("source", "node"))
+        score = fixed = nodes["amount"].to_numpy()
+        shares = inner["amount"].to_numpy()
+        for _ in range(steps):
+            score = fixed + np.bincount(target, shares * score[source], minlength=len(fixed))
+        return nodes.select(["node", "weight_out", "weight_in", "earlier"]).append_column("score", pa.array(score))
+
+    return settle

@@ -8,28 +8,33 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import total
 from skyledger.functions.text import named
 from skyledger.operators.columns import union_all
-from skyledger.schemas import BUSINESS_KEYS
+from skyledger.schemas import BUSINESS_KEYS, FLIGHT_KEY
 
 
 def check_join(
-    name: str, left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str] | None = None
+    name: str,
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: Sequence[str],
+    right_keys: Sequence[str] | None = None,
+    *,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row on what a left join of the two tables would do, without running it.
 
     Both sides are counted per key in a single aggregation, so a join that would explode costs no
     more to check than a sound one. A key with a null in it matches nothing, but it does count as
-    one value among the repeated keys of the right table.
+    one value among the repeated keys of the right table. ``weight`` names a column that says how
+    many rows a row of ``left`` stands for.
     """
     keys = [f"key_{position}" for position in range(len(left_keys))]
-
-    def tagged(df: DataFrame, names: Sequence[str], is_left: bool) -> DataFrame:
-        return df.select(*map(named, names), F.lit(is_left)).toDF(*keys, "is_left")
-
+    left_rows = left.select(*map(named, left_keys), named(weight) if weight else F.lit(1), F.lit(0))
+    right_rows = right.select(*map(named, right_keys or left_keys), F.lit(0), F.lit(1))
     per_key = (
-        tagged(left, left_keys, True)
-        .union(tagged(right, right_keys or left_keys, False))
+        left_rows.union(right_rows)
+        .toDF(*keys, "n_left", "n_right")
         .groupBy(*keys)
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        .agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))
     )
     partners = f"if({' AND '.join(f'{key} IS NOT NULL' for key in keys)}, n_right, 0)"
     return per_key.agg(
@@ -65,14 +70,16 @@ def check_ticket_joins(tickets: DataFrame, routes: DataFrame, passengers: DataFr
     """One row for each link out of tickets.
 
     A flight number recurs on many dates, so the join on it alone is listed to show how far it
-    would multiply tickets compared with the full flight key.
+    would multiply tickets compared with the full flight key. Three of the checks share one count
+    of tickets per flight, so no ticket column is read twice.
     """
+    per_flight = tickets.groupBy(*FLIGHT_KEY).count()
     return union_all(
         [
-            check_join("tickets to routes", tickets, routes, ["route_code"]),
+            check_join("tickets to routes", per_flight, routes, ["route_code"], weight="count"),
             check_join("tickets to passengers", tickets, passengers, ["passenger_id"], ["id"]),
-            check_join("tickets to flight numbers", tickets, flights, ["flight_id"]),
-            check_join("tickets to flights", tickets, flights, ["flight_id", "route_code", "departure"]),
+            check_join("tickets to flight numbers", per_flight, flights, ["flight_id"], weight="count"),
+            check_join("tickets to flights", per_flight, flights, FLIGHT_KEY, weight="count"),
         ]
     )
 

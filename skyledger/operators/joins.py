@@ -20,12 +20,13 @@ SLICES_PER_PARTITION = 4
 KEY_SAMPLE_FRACTION = 0.01
 
 
-def broadcast_if_small(df: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a checkpointed table of narrow rows for broadcast if its count allows; else it is shuffled.
 
     Spark has no size for a checkpoint, and would start shuffling the large side before learning it.
+    ``rows`` is a known upper limit, which saves counting.
     """
-    return F.broadcast(df) if (df.count() if rows is None else rows) <= max_rows else df
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= MAX_BROADCAST_ROWS else df
 
 
 def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, prefix: str) -> DataFrame:
@@ -33,6 +34,12 @@ def lookup(left: DataFrame, right: DataFrame, left_key: str, right_key: str, pre
     return left.join(prefixed(right, prefix), named(left_key) == named(prefix + right_key), "left")
 
 
+def among(df: DataFrame, key: str, other: DataFrame, other_key: str | None = None) -> DataFrame:
+    """The rows of ``df`` whose key occurs in ``other``, which may be far larger: only its distinct keys are joined."""
+    keys = other.select(named(other_key or key).alias("_key")).distinct()
+    return df.join(keys, named(key) == F.col("_key")).drop("_key")
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
 ) -> DataFrame:
@@ -44,6 +51,18 @@ def join_groups(
     return left.join(right.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def with_totals(df: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, or of all rows if there are no keys.
+
+    A window would gather a whole group in one task. This reads ``df`` twice instead, so it should
+    be stored, or come out of a shuffle that Spark can reuse.
+    """
+    figures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    if keys:
+        return join_groups(df, df.groupBy(*map(named, keys)).agg(*figures), keys, "left")
+    return df.withColumn("_totals", df.agg(F.struct(*figures)).scalar()).select("*", "_totals.*").drop("_totals")
+
+
 def hot_keys(df: DataFrame, key: str, slices: int) -> DataFrame:
     """The values of ``key``, null included, that hold over one in ``slices`` rows, and the ``ways`` to split each.
 

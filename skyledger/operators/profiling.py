@@ -1,7 +1,7 @@
 """Profiles of any set of tables, driven by their schemas.
 
 Every function covers all columns of a table in one scan or a fixed few, never one job per column,
-and returns one row per table or column.
+and returns one row per table or column. Statistics of numbers skip NaN as they skip null.
 """
 
 from collections import defaultdict
@@ -9,21 +9,24 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StringType, StructField
 
-from skyledger.functions.dates import to_the_second
 from skyledger.functions.measures import or_zero
-from skyledger.functions.text import named, quoted, trimmed
-from skyledger.operators.columns import TIME_TYPES, calendar_columns, numeric_columns, text_columns, union_all
-from skyledger.operators.quantiles import MEDIAN, interpolated, nearest, value_ranges, with_quantiles
-from skyledger.session import small_table
+from skyledger.functions.text import is_blank, literal, quoted
+from skyledger.operators.columns import TIME_TYPES, numeric_columns, select_existing, union_all
+from skyledger.operators.quantiles import MEDIAN, interpolated, nearest, series_quantiles
+from skyledger.session import map_concurrently, small_table
 
 # 2^14 registers give a standard error of 0.8%; small counts come out all but exact.
 SKETCH_SIZE_BITS = 14
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+Tables = Mapping[str, DataFrame]
+# Gives named SQL aggregates for a column.
+Measures = Callable[[StructField], Mapping[str, str]]
 
-def table_shapes(tables: Mapping[str, DataFrame], also: Callable[[DataFrame], Sequence[Column]] | None = None) -> DataFrame:
+
+def table_shapes(tables: Tables, also: Callable[[DataFrame], Sequence[Column]] | None = None) -> DataFrame:
     """Per table its rows, columns, column names and types, and null cells.
 
     ``also`` gives further aggregates for a table. Unless ``null_cells`` is selected, counting
@@ -31,33 +34,33 @@ def table_shapes(tables: Mapping[str, DataFrame], also: Callable[[DataFrame], Se
     """
 
     def shape(table: str, df: DataFrame) -> DataFrame:
-        nulls = " + ".join(f"(count(*) - count({quoted(name)}))" for name in df.columns)
-        return df.agg(
-            F.lit(table).alias("table"),
-            F.expr("count(*) AS rows"),
-            F.expr(f"{len(df.columns)} AS columns"),
-            F.lit(",".join(df.columns)).alias("column_names"),
-            F.lit(",".join(dtype for _, dtype in df.dtypes)).alias("column_types"),
-            F.expr(f"{nulls} AS null_cells"),
-            *(also(df) if also else ()),
+        figures = (
+            f"{literal(table)} AS table",
+            "count(*) AS rows",
+            f"{len(df.columns)} AS columns",
+            f"{literal(','.join(df.columns))} AS column_names",
+            f"{literal(','.join(dtype for _, dtype in df.dtypes))} AS column_types",
+            " + ".join(f"(count(*) - count({quoted(name)}))" for name in df.columns) + " AS null_cells",
         )
+        return df.agg(*map(F.expr, figures), *(also(df) if also else ()))
 
     return union_all(shape(table, df) for table, df in tables.items())
 
 
-def missing_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def missing_value_counts(tables: Tables) -> DataFrame:
     """Nulls and blank text per column, each table's emptiest columns first. Placeholders are not blank."""
     return missing_values_by_stage({"": tables}).drop("stage")
 
 
-def missing_values_by_stage(stages: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+def missing_values_by_stage(stages: Mapping[str, Tables]) -> DataFrame:
     """``missing_value_counts`` of the same tables at several named stages, such as raw and clean."""
 
-    def blanks(field: StructField) -> Column:
-        return F.count_if(trimmed(field.name) == "") if isinstance(field.dataType, StringType) else F.expr("0L")
+    def blanks(field: StructField) -> dict[str, str]:
+        is_text = isinstance(field.dataType, StringType)
+        return {"blanks": f"count(*) FILTER (WHERE {is_blank(field.name)})" if is_text else "0L"}
 
     counts = union_all(
-        _per_column(table, df, {"blanks": blanks}).withColumn("stage", F.lit(stage))
+        _per_column(df, blanks, stage=stage, table=table)
         for stage, tables in stages.items()
         for table, df in tables.items()
     )
@@ -74,7 +77,7 @@ def missing_values_by_stage(stages: Mapping[str, Mapping[str, DataFrame]]) -> Da
     ).orderBy("table", F.desc("missing_count"), "column", "stage")
 
 
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+def column_profile(tables: Tables) -> DataFrame:
     """Nulls and exact distinct values per column, null being a value; the highest null rate first.
 
     Columns of one type are stacked and counted together. That shuffles narrow rows, and takes less
@@ -82,23 +85,22 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     fields = [(table, field) for table, df in tables.items() for field in df.schema]
     alike = defaultdict(dict)
-    for position, (table, field) in enumerate(fields):
-        alike[table, field.dataType][position] = quoted(field.name)
-    counts = union_all(
+    for series, (table, field) in enumerate(fields):
+        alike[table, field.dataType][series] = quoted(field.name)
+    frequencies = union_all(
         _stacked(tables[table], columns)
-        .groupBy("position", "value")
-        .count()
-        .groupBy("position")
-        .agg(
-            F.expr("sum(count) AS rows"),
-            F.expr("sum(if(value IS NULL, count, 0)) AS nulls"),
-            F.expr("count(*) AS n_unique"),
-        )
+        .groupBy("series", "value")
+        .agg(F.expr("count(*) AS rows"), F.expr("if(value IS NULL, count(*), 0) AS nulls"))
+        .drop("value")
         for (table, _), columns in alike.items()
     )
+    counts = frequencies.groupBy("series").agg(
+        F.expr("sum(rows) AS rows"), F.expr("sum(nulls) AS nulls"), F.expr("count(*) AS n_unique")
+    )
+    labels = [(at, table, field.name, field.dataType.simpleString()) for at, (table, field) in enumerate(fields)]
     return (
-        _labels(tables, fields)
-        .join(counts, "position", "left")
+        small_table(counts.sparkSession, labels, "series int, table string, column string, dtype string")
+        .join(counts, "series", "left")
         .select(
             "table",
             "column",
@@ -111,22 +113,24 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_column_profile(tables: Mapping[str, DataFrame], size_bits: int = SKETCH_SIZE_BITS) -> DataFrame:
+def approx_column_profile(tables: Tables, size_bits: int = SKETCH_SIZE_BITS) -> DataFrame:
     """Exact rows and nulls and estimated distinct values per column, shuffling only one sketch per task.
 
     Sketching the hash of each value covers every type, and counts null and empty text as values.
     """
 
-    def distinct(field: StructField) -> Column:
-        return F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted(field.name)}), {size_bits}))")
+    def distinct(field: StructField) -> dict[str, str]:
+        return {"approx_unique": f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted(field.name)}), {size_bits:d}))"}
 
-    return union_all(_per_column(table, df, {"approx_unique": distinct}) for table, df in tables.items()).drop("dtype")
+    return union_all(_per_column(df, distinct, table=table) for table, df in tables.items()).drop("dtype")
 
 
-def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+def numeric_summary(tables: Tables) -> DataFrame:
     """Minimum, mean, exact median and maximum of every numeric column, as doubles."""
+    numbers = {table: select_existing(df, numeric_columns(df)) for table, df in tables.items() if numeric_columns(df)}
     return (
-        _numeric_statistics(tables, MEDIAN)
+        _statistics(numbers or tables, MEDIAN)
+        .where("is_numeric")
         .select("table", "column", "min", "mean", interpolated("median").alias("median"), "max")
         .orderBy("table", "column")
     )
@@ -135,23 +139,27 @@ def numeric_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
 def describe(df: DataFrame) -> DataFrame:
     """Counts for every column; spread and exact quartiles for numbers; extremes for text, dates and times.
 
-    A quartile is the stored value nearest to its position, never one in between.
+    A quartile is the stored value nearest to its position, never one in between. Times are cut to the
+    second. Numbers are scanned apart from text, whose extremes would keep Spark from compiling the rest.
     """
-    ordered = {*text_columns(df), *calendar_columns(df)}
+    numeric = numeric_columns(df)
+    other = [name for name in df.columns if name not in numeric]
 
-    def extreme(aggregate: Callable[[Column], Column]) -> Callable[[StructField], Column]:
-        def as_text(field: StructField) -> Column:
-            if field.name not in ordered:
-                return F.expr("string(NULL)")
-            value = aggregate(named(field.name))
-            return to_the_second(value) if isinstance(field.dataType, TIME_TYPES) else value.cast("string")
+    def extremes(field: StructField) -> dict[str, str]:
+        is_ordered = isinstance(field.dataType, (StringType, DateType, *TIME_TYPES))
+        ends = {end: f"string({end}({quoted(field.name)}))" if is_ordered else "string(NULL)" for end in ("min", "max")}
+        cut = "substring_index({}, '.', 1)" if isinstance(field.dataType, TIME_TYPES) else "{}"
+        return {f"{end}_text": cut.format(text) for end, text in ends.items()}
 
-        return as_text
+    def spread(field: StructField) -> dict[str, str]:
+        return {"std": f"stddev_samp({as_number(field)})", **extremes(field)}
 
-    counts = _per_column("", df, {"min_text": extreme(F.min), "max_text": extreme(F.max)})
-    numbers = _numeric_statistics({"": df}, QUARTILES, F.stddev_samp("value").alias("std"))
+    def statistics(names: Sequence[str]) -> DataFrame:
+        return _statistics({"": select_existing(df, names)}, QUARTILES, spread)
+
+    parts = map_concurrently(df.sparkSession, statistics, [tuple(names) for names in (numeric, other) if names])
     return (
-        counts.join(numbers, "column", "left")
+        union_all(parts.values())
         .select(
             "column",
             F.expr("rows - nulls AS count"),
@@ -164,44 +172,59 @@ def describe(df: DataFrame) -> DataFrame:
             "min_text",
             "max_text",
         )
-        .orderBy(F.array_position(F.lit(df.columns), F.col("column")))
+        .orderBy(F.expr(f"array_position(array({', '.join(map(literal, df.columns))}), column)"))
     )
 
 
-def _per_column(table: str, df: DataFrame, measures: Mapping[str, Callable[[StructField], Column]]) -> DataFrame:
-    """One row per column with its type, rows, nulls and the given measures, from a single aggregation."""
-    entries = [
-        F.struct(
-            F.lit(field.name).alias("column"),
-            F.lit(field.dataType.simpleString()).alias("dtype"),
-            F.expr("count(*) AS rows"),
-            F.expr(f"count(*) - count({quoted(field.name)}) AS nulls"),
-            *(measure(field).alias(name) for name, measure in measures.items()),
-        )
-        for field in df.schema
-    ]
-    return df.agg(F.array(*entries).alias("entries")).select(F.lit(table).alias("table"), F.inline("entries"))
+def as_number(field: StructField) -> str:
+    """SQL for a column's numbers in their own type: null for NaN, and throughout if it holds something else."""
+    if isinstance(field.dataType, (FloatType, DoubleType)):
+        return f"if(isnan({quoted(field.name)}), NULL, {quoted(field.name)})"
+    return quoted(field.name) if isinstance(field.dataType, NumericType) else "double(NULL)"
+
+
+def _per_column(df: DataFrame, measures: Measures, **labels: str) -> DataFrame:
+    """One row per column with the labels, its type, rows, nulls and measures, from a single aggregation."""
+
+    def entry(field: StructField) -> str:
+        texts = {**labels, "column": field.name, "dtype": field.dataType.simpleString()}
+        figures = {name: literal(text) for name, text in texts.items()}
+        figures |= {"rows": "count(*)", "nulls": f"count(*) - count({quoted(field.name)})", **measures(field)}
+        return "named_struct({})".format(", ".join(f"'{name}', {figure}" for name, figure in figures.items()))
+
+    return df.selectExpr(f"inline(array({', '.join(map(entry, df.schema))}))")
 
 
 def _stacked(df: DataFrame, values: Mapping[int, str]) -> DataFrame:
-    """One (position, value) row per cell. A number is cheaper to group on than a column's name."""
-    pairs = ", ".join(f"{position}, {value}" for position, value in values.items())
-    return df.selectExpr(f"stack({len(values)}, {pairs}) AS (position, value)")
-
-
-def _labels(tables: Mapping[str, DataFrame], fields: Sequence[tuple[str, StructField]]) -> DataFrame:
-    spark = next(iter(tables.values())).sparkSession
-    rows = [(position, table, field.name, field.dataType.simpleString()) for position, (table, field) in enumerate(fields)]
-    return small_table(spark, rows, "position int, table string, column string, dtype string")
-
-
-def _numeric_statistics(tables: Mapping[str, DataFrame], fractions: Mapping[str, float], *also: Column) -> DataFrame:
-    fields = [(table, df.schema[name]) for table, df in tables.items() for name in numeric_columns(df)]
-    labels = _labels(tables, fields)
-    per_table = defaultdict(dict)
-    for position, (table, field) in enumerate(fields):
-        per_table[table][position] = f"double({quoted(field.name)})"
-    stacks = [_stacked(tables[table], values) for table, values in per_table.items()]
-    cells = union_all(stacks or [labels.selectExpr("position", "double(NULL) AS value")])
-    ranges = value_ranges(cells, ["position"], "value", F.avg("value").alias("mean"), *also)
-    return labels.join(with_quantiles(ranges, cells, ["position"], "value", fractions), "position", "left")
+    """One (series, value) row per cell. A number is cheaper to group on than a column's name."""
+    pairs = ", ".join(f"{series}, {value}" for series, value in values.items())
+    return df.selectExpr(f"stack({len(values)}, {pairs}) AS (series, value)")
+
+
+def _statistics(tables: Tables, fractions: Mapping[str, float], also: Measures | None = None) -> DataFrame:
+    """``_per_column`` with the extremes, mean and quantiles of the numbers in each column, as doubles."""
+    fields = [(table, field) for table, df in tables.items() for field in df.schema]
+
+    def ranges_of(table: str) -> DataFrame:
+        def measures(field: StructField) -> dict[str, str]:
+            number = as_number(field)
+            return {
+                "series": str(fields.index((table, field))),
+                "is_numeric": str(isinstance(field.dataType, NumericType)),
+                "n": f"count({number})",
+                "min": f"double(min({number}))",
+                "max": f"double(max({number}))",
+                "mean": f"avg(double({number}))",
+                **(also(field) if also else {}),
+            }
+
+        return _per_column(tables[table], measures, table=table)
+
+    def cells_of(wanted: set[int]) -> DataFrame:
+        per_table = defaultdict(dict)
+        for series in sorted(wanted):
+            table, field = fields[series]
+            per_table[table][series] = f"double({as_number(field)})"
+        return union_all(_stacked(tables[table], values) for table, values in per_table.items())
+
+    return series_quantiles(union_all(map(ranges_of, tables)), cells_of, fractions)

@@ -1,95 +1,46 @@
 """Exact quantiles of groups of any size.
 
 Spark's ``percentile`` and ``median`` hold all distinct values of a group in one task, which fails
-for a column of ids. Here the values stay where they are. Each pass counts them into a histogram
-over the intervals known to hold a wanted rank, and keeps only the bins that hold one. When every
-interval is down to one value, or to few enough rows to sort, the ranks are read off. A pass cuts
-an interval to one part in ``BINS``, so trillions of rows take three or four scans.
+for a column of ids. Neither function here does. ``series_quantiles`` suits a few long series, such
+as the columns of a table, and never shuffles their values. ``group_quantiles`` suits any number of
+groups whose values repeat, such as amounts.
+
+Both give a struct per quantile for ``interpolated`` or ``nearest``: the values ``lower`` and
+``upper`` on either side of position fraction * (n - 1), and how far ``between`` them it lies.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
+from itertools import zip_longest
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from skyledger.functions.measures import total
 from skyledger.functions.text import named
 from skyledger.operators.joins import join_groups
-from skyledger.session import materialize
+from skyledger.operators.ranking import magnitude_slice, sum_of_earlier
 
+# A histogram has about this many bins. One of no more rows than that gets bins so narrow that
+# each value has its own, since the empty ones cost nothing.
 BINS = 16_384
-MAX_SORTED_ROWS = 500_000
-MAX_BROADCAST_INTERVALS = 100_000
+NARROW_BINS = 2**50
 
 MEDIAN = {"median": 0.5}
 
-
-def value_ranges(
-    df: DataFrame, keys: Sequence[str], value: str, *also: Column, weight: str | None = None
-) -> DataFrame:
-    """Per group the number ``n`` of non-null values, their ``min`` and ``max``, and any further aggregates."""
-    column = named(value)
-    n = F.count(column) if weight is None else total(F.when(column.isNotNull(), named(weight)))
-    return df.groupBy(*map(named, keys)).agg(n.alias("n"), F.min(column).alias("min"), F.max(column).alias("max"), *also)
-
-
-def with_quantiles(
-    ranges: DataFrame,
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    *,
-    weight: str | None = None,
-    max_sorted_rows: int = MAX_SORTED_ROWS,
-) -> DataFrame:
-    """Add one column per named fraction to the rows of ``value_ranges``, or to a choice of them.
-
-    Each new column is a struct for ``interpolated`` or ``nearest``: the values ``lower`` and
-    ``upper`` on either side of position fraction * (n - 1), and how far ``between`` them it lies.
-    ``weight`` names a column saying how many rows a row of ``df`` stands for.
-    """
-    ranges = materialize(ranges)
-    rows = df.select(
-        *map(named, keys), named(value).alias("_value"), (named(weight) if weight else F.lit(1)).alias("_weight")
-    )
-    positions = {name: (F.col("n") - 1) * F.lit(Decimal(str(fraction))) for name, fraction in fractions.items()}
-    ranks = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
-    intervals = ranges.where("n > 0").select(
-        *map(named, keys), "n", F.expr("0L AS before"), F.expr("n AS size"), F.expr("min AS low"), F.expr("max AS high")
-    )
-    while True:
-        count, unsettled, largest = intervals.selectExpr(
-            "count(*)", "count_if(low < high)", f"max(if({_WIDTH} > 0, size, 0))"
-        ).first()
-        if not unsettled:
-            break
-        known = F.broadcast(intervals) if count <= MAX_BROADCAST_INTERVALS else intervals
-        if largest <= max_sorted_rows:
-            intervals = _narrowed(rows, known, keys, ranks, F.col("_value"))
-            break
-        intervals = materialize(_narrowed(rows, known, keys, ranks, F.expr(_BIN)))
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(_holds(rank), F.col("low")))
-
-    found = intervals.groupBy(*map(named, keys), "n").agg(
-        *(
-            F.struct(
-                value_at(F.floor(position)).alias("lower"),
-                value_at(F.ceil(position)).alias("upper"),
-                (position % 1).alias("between"),
-            ).alias(name)
-            for name, position in positions.items()
-        )
-    )
-    return join_groups(ranges, found.drop("n"), keys, "left")
+Number = int | float | Decimal
+CellsOf = Callable[[set[int]], DataFrame]
 
 
 def interpolated(quantile: str) -> Column:
     """The quantile on the straight line between its two neighbours; exact for decimal values."""
-    return F.expr(f"{quantile}.lower + ({quantile}.upper - {quantile}.lower) * {quantile}.between")
+    lower, upper = f"{quantile}.lower", f"{quantile}.upper"
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {quantile}.between)")
 
 
 def nearest(quantile: str) -> Column:
@@ -97,32 +48,148 @@ def nearest(quantile: str) -> Column:
     return F.expr(f"if({quantile}.between < 0.5, {quantile}.lower, {quantile}.upper)")
 
 
-# Halving first keeps the width of any finite interval finite. An infinite or NaN end is split off
-# into a bin of its own, after which the rest is finite.
-_WIDTH = "if(low < high, double(high) / 2 - double(low) / 2, 0)"
-_BIN = f"""
-    CASE WHEN _value = low THEN -1
-         WHEN _value = high THEN {BINS + 1}
-         WHEN {_WIDTH} < double('inf') THEN floor(try_divide(double(_value) / 2 - double(low) / 2, {_WIDTH}) * {BINS})
-         ELSE 0
-    END
-"""
+def group_quantiles(counts: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """One row per group, from a stored ``count`` of each distinct non-null ``value`` in it.
 
+    Values are cut into thin slices. The slices' sizes tell which of them hold a wanted rank, and
+    only those are sorted.
+    """
+    group = [named(key) for key in keys]
+    positions = {name: (F.col("n") - 1) * F.lit(Decimal(str(fraction))) for name, fraction in fractions.items()}
+    ranks = [side(position) for position in positions.values() for side in (F.floor, F.ceil)]
 
-def _holds(rank: Column) -> Column:
-    return (rank >= F.col("before")) & (rank < F.expr("before + size"))
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("before")) & (rank < F.expr("before + count"))
+
+    def neighbours(position: Column) -> Column:
+        lower, upper = (F.max(F.when(holds(side(position)), named(value))) for side in (F.floor, F.ceil))
+        return F.struct(lower.alias("lower"), upper.alias("upper"), (position % 1).alias("between"))
+
+    sliced = counts.withColumn("_slice", magnitude_slice(named(value)))
+    in_group, in_slice = Window.partitionBy(*group), Window.partitionBy(*group, "_slice")
+    wanted = (
+        sliced.groupBy(*group, "_slice")
+        .agg(F.expr("sum(count) AS count"))
+        .withColumn("before", sum_of_earlier("count", in_group.orderBy("_slice")))
+        .withColumn("n", F.sum("count").over(in_group))
+        .where(F.exists(F.array(*ranks), holds))
+        .drop("count")
+    )
+    return (
+        join_groups(sliced, wanted, [*keys, "_slice"])
+        .withColumn("before", F.col("before") + sum_of_earlier("count", in_slice.orderBy(named(value))))
+        .groupBy(*group, "n")
+        .agg(*(neighbours(position).alias(name) for name, position in positions.items()))
+    )
 
 
-def _narrowed(
-    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], ranks: Sequence[Column], bin_of_value: Column
+def series_quantiles(
+    ranges: DataFrame, cells_of: CellsOf, fractions: Mapping[str, float], bins: int = BINS
 ) -> DataFrame:
-    """Split each interval into bins, and return those bins that hold a wanted rank as the new intervals."""
-    interval = [*map(named, keys), "n", "before"]
-    histogram = (
-        join_groups(rows, intervals, keys, also=F.expr("_value BETWEEN low AND high"))
-        .groupBy(*interval, bin_of_value.alias("bin"))
-        .agg(F.sum("_weight").alias("size"), F.min("_value").alias("low"), F.max("_value").alias("high"))
+    """Add the quantiles to ``ranges``, which has a row for each of a few numbered series.
+
+    That row holds the ``series`` number, the count ``n`` of its values and their ``min`` and ``max``.
+    ``cells_of`` gives the (``series``, ``value``) rows of the series asked for; none may be NaN.
+
+    Each pass counts the values into a histogram over every interval known to hold a wanted rank,
+    and the bin that holds the rank becomes the next interval, until that is a single value. Two
+    passes usually settle amounts, and trillions of distinct ids take three or four.
+    """
+    summary = ranges.toArrow()
+    wholes = [_Interval(row["series"], 0, row["n"], row["min"], row["max"]) for row in summary.to_pylist()]
+    positions = {
+        (whole, name): (whole.size - 1) * Decimal(str(fraction))
+        for whole in wholes
+        if whole.size
+        for name, fraction in fractions.items()
+    }
+    wanted = {(whole, side(position)) for (whole, _), position in positions.items() for side in (math.floor, math.ceil)}
+    found = _values_at(wanted, cells_of, bins)
+
+    def neighbours(whole: _Interval, name: str) -> tuple | None:
+        at = positions.get((whole, name))
+        return None if at is None else (found[whole, math.floor(at)], found[whole, math.ceil(at)], round(at % 1, 6))
+
+    kind, arrow_kind = ranges.schema["min"].dataType.simpleString(), summary["min"].type
+    struct = StructType.fromDDL(f"lower {kind}, upper {kind}, between decimal(7,6)")
+    arrow_struct = pa.struct([("lower", arrow_kind), ("upper", arrow_kind), ("between", pa.decimal128(7, 6))])
+    for name in fractions:
+        summary = summary.append_column(name, pa.array([neighbours(whole, name) for whole in wholes], arrow_struct))
+    schema = StructType([*ranges.schema, *(StructField(name, struct) for name in fractions)])
+    return ranges.sparkSession.createDataFrame(summary.combine_chunks(), schema)
+
+
+class _Interval(NamedTuple):
+    """The ``size`` values of a series that lie from ``low`` to ``high``; ``before`` are smaller."""
+
+    series: int
+    before: int
+    size: int
+    low: Number
+    high: Number
+
+    def scale(self, bins: int) -> tuple[float, float]:
+        """Start and width of the bins, for halved values so that no difference overflows.
+
+        An interval that doubles cannot divide has one bin for all that lies between its two ends.
+        """
+        start = float(self.low) / 2
+        width = (float(self.high) / 2 - start) / (bins if self.size > bins else NARROW_BINS)
+        return (start, width) if 0 < width < math.inf else (0.0, math.inf)
+
+    def narrowed(self, histogram: pa.Table, rank: int) -> "_Interval":
+        """The bin of this interval's sorted histogram that holds the rank."""
+        ends = self.before + np.cumsum(histogram["size"].to_numpy())
+        if not len(ends) or ends[-1] != self.before + self.size:
+            raise RuntimeError("The data changed between two passes over it.")
+        position = int(np.searchsorted(ends, rank, side="right"))
+        size, low, high = (histogram[name][position].as_py() for name in ("size", "low", "high"))
+        return _Interval(self.series, int(ends[position]) - size, size, low, high)
+
+
+def _values_at(wanted: set[tuple[_Interval, int]], cells_of: CellsOf, bins: int) -> dict[tuple[_Interval, int], Number]:
+    """The value at each zero-based rank of a whole series."""
+    holding = {(whole, rank): whole for whole, rank in wanted}
+    while unsettled := sorted({interval for interval in holding.values() if interval.low < interval.high}):
+        histograms = _histograms(cells_of({interval.series for interval in unsettled}), unsettled, bins)
+        for (whole, rank), interval in holding.items():
+            if interval in histograms:
+                holding[whole, rank] = interval.narrowed(histograms[interval], rank)
+    return {key: interval.low for key, interval in holding.items()}
+
+
+def _histograms(cells: DataFrame, intervals: Sequence[_Interval], bins: int) -> dict[_Interval, pa.Table]:
+    """The occupied bins of every interval in ascending order, from one scan.
+
+    The limits are looked up in constant arrays, which is several times faster than a join and lets
+    Spark reuse its generated code from pass to pass. Each end of an interval has a bin to itself,
+    so every pass narrows it.
+    """
+    kind = cells.schema["value"].dataType.simpleString()
+    lows = _constants((each.low for each in intervals), kind)
+    highs = _constants((each.high for each in intervals), kind)
+    starts, widths = (_constants(part, "double") for part in zip(*(each.scale(bins) for each in intervals)))
+    per_series = [
+        [number for number, each in enumerate(intervals) if each.series == series]
+        for series in range(intervals[-1].series + 1)
+    ]
+    candidates = [f"get({_constants(numbers, 'int')}, series)" for numbers in zip_longest(*per_series)]
+    cases = " ".join(f"WHEN value >= {lows}[{at}] AND value <= {highs}[{at}] THEN {at}" for at in candidates)
+    bin_of_value = f"""
+        CASE value WHEN {lows}[number] THEN -1 WHEN {highs}[number] THEN {2 * NARROW_BINS}
+        ELSE floor((double(value) / 2 - {starts}[number]) / {widths}[number]) END AS bin
+    """
+    occupied = (
+        cells.selectExpr(f"CASE {cases} END AS number", "value")
+        .where("number IS NOT NULL")
+        .groupBy("number", F.expr(bin_of_value))
+        .agg(F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        .toArrow()
+        .sort_by("bin")
     )
-    so_far = Window.partitionBy(*interval).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = histogram.withColumn("before", F.expr("before - size") + F.sum("size").over(so_far)).drop("bin")
-    return placed.where(F.exists(F.array(*ranks), _holds))
+    return {each: occupied.filter(pc.equal(occupied["number"], number)) for number, each in enumerate(intervals)}
+
+
+def _constants(values: Iterable[Number | None], kind: str) -> str:
+    spelt = ", ".join("NULL" if value is None else f"'{value}'" for value in values)
+    return f"cast(array({spelt}) AS array<{kind}>)"

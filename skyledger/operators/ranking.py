@@ -2,14 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import named
 from skyledger.operators.columns import union_all
 
-# Values whose magnitudes lie within about this fraction of each other are ranked by one task.
-RANK_SLICE_WIDTH = 1 / 256
+# Values whose magnitudes lie within about this fraction of each other are sorted by one task.
+SLICE_WIDTH = 1 / 256
 
 
 def highest_first(measure: str, *tie_breakers: str) -> list[Column]:
@@ -29,19 +29,26 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], n: int, order: Sequence[
     return df.withColumn("rank", position).where(F.col("rank") <= n)
 
 
+def magnitude_slice(value: Column) -> Column:
+    """A number that rises with the value on a logarithmic scale; all amounts have about 30,000 between them."""
+    number = value.cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) / SLICE_WIDTH)
+
+
+def sum_of_earlier(count: str, ordered: WindowSpec) -> Column:
+    """The sum of a count over the rows before this one."""
+    return F.sum(count).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(count)
+
+
 def with_rank(df: DataFrame, value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher value; null for a null value.
 
-    The values are cut into slices on a logarithmic scale. Each slice is ranked by itself and moved
-    up by the sizes of the slices above it, so only one count per slice meets in a single task.
-    ``df`` is read twice.
+    Each ``magnitude_slice`` is ranked by itself and moved up by the sizes of the slices above it,
+    so only one count per slice meets in a single task. ``df`` is read twice.
     """
-    number = named(value).cast("double")
-    sliced = df.withColumn("_slice", F.rint(F.signum(number) * F.log1p(F.abs(number)) / RANK_SLICE_WIDTH))
-    above = Window.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (
-        sliced.groupBy("_slice").count().select("_slice", (F.sum("count").over(above) - F.col("count")).alias("_above"))
-    )
+    sliced = df.withColumn("_slice", magnitude_slice(named(value)))
+    above = sum_of_earlier("count", Window.orderBy(F.desc("_slice")))
+    offsets = sliced.groupBy("_slice").count().select("_slice", above.alias("_above"))
     within = F.rank().over(Window.partitionBy("_slice").orderBy(named(value).desc()))
     return (
         sliced.join(offsets, "_slice", "left")

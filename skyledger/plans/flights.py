@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.analytics import fleet, network, route_review, traffic
 from skyledger.analytics.fleet import FleetFilters, FleetLimits
 from skyledger.analytics.route_review import ReviewLimits
+from skyledger.analytics.traffic import NetworkFilters
 from skyledger.jobs.outputs import publish
 from skyledger.operators.filters import Between
 from skyledger.plans.airline import Airline
@@ -12,6 +13,9 @@ from skyledger.plans.airline import Airline
 OLDER_LARGE_AIRCRAFT = FleetFilters(
     total_seats=Between(low=60), build_year=Between(high=2015), maintenance_flight_hours=Between(low=1000)
 )
+FREQUENT_LONGER_ROUTES_FROM_EUROPE = NetworkFilters(
+    origin_continent="Europe", distance=Between(low=1000), frequency=("daily", "weekdays")
+)
 
 
 def flights_by_route(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -53,6 +57,14 @@ def route_yield(spark: SparkSession, raw_dir: str) -> DataFrame:
     return traffic.route_yield(*Airline(spark, raw_dir).tables("routes", "flights", "tickets"))
 
 
+def route_filtered_yield(
+    spark: SparkSession, raw_dir: str, filters: NetworkFilters = FREQUENT_LONGER_ROUTES_FROM_EUROPE
+) -> DataFrame:
+    """The yield of the routes that pass the network view's filters on continents, distance and frequency."""
+    routes, airports, flights, tickets = Airline(spark, raw_dir).tables("routes", "airports", "flights", "tickets")
+    return traffic.route_yield(filters.on_routes(routes, airports, flights), flights, tickets)
+
+
 def route_network_map(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The flown network as lines between airports, with coordinates and flight counts."""
     return traffic.network_map(*Airline(spark, raw_dir).tables("flights", "routes", "airports"))

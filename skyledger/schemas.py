@@ -38,6 +38,23 @@ ARRIVAL_SCHEMAS = {
     """,
 }
 
+# The columns that enrichment adds to a table that has all their inputs.
+BUSINESS_COLUMNS = {
+    "airplanes": ("total_seats", "has_business_class", "has_premium_class", "model_family"),
+    "airports": ("airport_label", "has_coordinates", "airport_tax_band"),
+    "flights": (
+        "departure_date",
+        "departure_year",
+        "departure_month",
+        "departure_weekday",
+        "departure_hour",
+        "is_weekend",
+        "scheduled_duration_minutes",
+    ),
+    "passengers": ("age_years", "age_group", "has_vip_card"),
+    "routes": ("distance_band", "flight_hours", "average_speed", "has_parent_route"),
+}
+
 CLEAN_SUFFIX = "_clean"
 MASTER = "master_flight_dashboard"
 MASTER_INPUTS = ("flights", "routes", "airplanes", "airports")
