@@ -1,21 +1,20 @@
 """A relational database as the source, read over JDBC by many tasks at once."""
 
-import math
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from decimal import Decimal
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from skyledger.operators.columns import lower_case_names
+from skyledger.operators.columns import lower_case_names, text_columns
 from skyledger.sources.source import Source
 
 USER_VARIABLE = "SKYLEDGER_DB_USER"
 PASSWORD_VARIABLE = "SKYLEDGER_DB_PASSWORD"
 
-# The tables that grow, and the number or time by whose ranges each is read in parallel.
+# The tables that grow, and the number, time or time text by whose ranges each is read in parallel.
 SPLIT_COLUMNS = {"tickets": "ticket_id", "passengers": "id", "flights": "departure"}
 
 # How Db2 lists its objects and describes a session. Other databases pass their own queries.
@@ -50,12 +49,15 @@ class DatabaseSource(Source):
     context_query: str = DB2_CONTEXT_QUERY
 
     def table(self, name: str) -> DataFrame:
-        reader = self._reader().option("dbtable", self._qualified(name))
-        whole = reader.load()
+        table = self._qualified(name)
+        whole = self._reader().jdbc(self.url, table)
         split_by = self.split_columns.get(name.lower())
         column = next((column for column in whole.columns if column.strip().lower() == split_by), None)
-        ranges = self._ranges(name, column) if column and self.connections > 1 else {}
-        return reader.options(**ranges).load() if ranges else whole
+        if column is None or self.connections < 2:
+            return whole
+        key = _delimited(column)
+        cuts = self._month_cuts(table, key) if column in text_columns(whole) else self._even_cuts(table, key)
+        return self._reader().jdbc(self.url, table, predicates=_ranges(key, cuts)) if cuts else whole
 
     def native_query(self, text: str) -> DataFrame:
         """Have the database itself run a query in its own dialect, over one connection."""
@@ -81,18 +83,28 @@ class DatabaseSource(Source):
         parts = (part for part in (self.schema, name) if part)
         return ".".join(part if part.isidentifier() and part.islower() else _delimited(part) for part in parts)
 
-    def _ranges(self, name: str, column: str) -> dict:
-        """Reader options that split the table on the column; none if it is empty or holds text.
-
-        Spark leaves the first and last range open and puts nulls in the first, so no row is lost.
-        """
-        key = _delimited(column)
-        low, high = self.native_query(f"SELECT MIN({key}) AS a, MAX({key}) AS b FROM {self._qualified(name)}").first()
-        if isinstance(low, (int, float, Decimal)):
-            low, high = math.floor(low), math.ceil(high)
-        elif not isinstance(low, date):
-            return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+    def _even_cuts(self, table: str, key: str) -> list[str]:
+        """Ascending SQL constants that divide a column of numbers, dates or times into equally long ranges."""
+        low, high = self.native_query(f"SELECT MIN({key}) AS a, MAX({key}) AS b FROM {table}").first()
+        if low == high:
+            return []
+        cuts = sorted({low + (high - low) * part // self.connections for part in range(1, self.connections)})
+        return [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
+
+    def _month_cuts(self, table: str, key: str) -> list[str]:
+        """Ascending yyyy-MM constants that divide a column of time text into ranges of similar size."""
+        start = f"SUBSTR({key}, 1, 7)"
+        query = f"SELECT {start} AS a, COUNT(*) AS n FROM {table} WHERE {key} LIKE '____-__%' GROUP BY {start}"
+        months = dict(sorted(self.native_query(query).where("a RLIKE '^[0-9]{4}-[01][0-9]$'").collect()))
+        rows, rows_before = sum(months.values()), accumulate(months.values(), initial=0)
+        parts = [(before * self.connections // rows, month) for month, before in zip(months, rows_before)]
+        return [f"'{month}'" for (earlier, _), (part, month) in pairwise(parts) if part != earlier]
+
+
+def _ranges(key: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions that together admit every row exactly once: both ends are open, and nulls go with the first."""
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
 
 def _delimited(identifier: str) -> str:

@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 
 EXTENSION = ".parquet"
 SUCCESS_MARKER = "_SUCCESS"
+WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 UNCOMMITTED_FILES = "_temporary"
 
 
@@ -57,15 +58,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """The datasets present, whatever their state, in order of name."""
-        if not self._holds(self.root):
-            return []
-        entries = (status.getPath().getName() for status in self._files.listStatus(self._location(self.root)))
         return sorted(
             entry.removesuffix(EXTENSION)
-            for entry in entries
+            for entry in self._entries()
             if entry.endswith(EXTENSION) and not entry.startswith((".", "_"))
         )
 
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or holds nothing at all."""
+        return not self._entries()
+
     def exists(self, name: str) -> bool:
         return self._holds(self.path(name))
 
@@ -114,7 +116,7 @@ class Folder:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` in place of any earlier dataset of that name, and return it as read back."""
         path = self.path(name)
-        df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+        df.write.option(WRITE_SUCCESS_MARKER, True).parquet(path, mode="overwrite")
         log.info("Wrote %s", path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -166,8 +168,16 @@ class Folder:
     def _holds(self, path: str) -> bool:
         return self._files.exists(self._location(path))
 
+    def _entries(self) -> list[str]:
+        listed = self._files.listStatus(self._location(self.root)) if self._holds(self.root) else ()
+        return [status.getPath().getName() for status in listed]
+
 
 def _reason(error: Exception) -> str:
-    """The first line of an error, without the stack trace that Spark appends."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else f"{type(error).__name__}: {error}"
-    return text.splitlines()[0]
+    """The first line of an error's root cause, without the job failure that Spark wraps it in."""
+    if not isinstance(error, Py4JJavaError):
+        return f"{type(error).__name__}: {error}".splitlines()[0]
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString().splitlines()[0]

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.cleaning import clean_table
 from skyledger.schemas import ARRIVAL_SCHEMAS
+from skyledger.sources.folder import Folder
 
 # State lives on disk instead of the heap, and each batch uploads only what it changed.
 STATE_SETTINGS = {
@@ -19,6 +21,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -38,15 +41,15 @@ class Feed:
     state_partitions: int | None = None
 
     def cleaned(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows of the named table, cleaned but with their repeats."""
-        reader = spark.readStream.schema(ARRIVAL_SCHEMAS[table])
-        arriving = reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, maxFileAge="36500d")
-        return clean_table(table, arriving.parquet(self.arrivals), drop_repeats=False)
+        """The arriving rows of the named table, cleaned but with their repeats. No file is too old to be read."""
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        arriving = spark.readStream.schema(ARRIVAL_SCHEMAS[table]).options(**options).parquet(self.arrivals)
+        return clean_table(table, arriving, drop_repeats=False)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _settings(spark, {**STATE_SETTINGS, **partitions}):
+        with _STARTING, _settings(spark, {**STATE_SETTINGS, **partitions}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
@@ -61,8 +64,9 @@ class LiveTable:
     layout_columns: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """The table as it stands, without columns that serve only to partition it."""
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        """The table as it stands, empty before the first rows, and without columns that serve only to partition it."""
+        paths = [] if Folder(self.spark, self.path).is_empty() else [self.path]
+        stored = self.spark.read.schema(self.schema).parquet(*paths)
         return stored.select(*self.schema.names).drop(*self.layout_columns)
 
     def read_when_done(self) -> DataFrame:

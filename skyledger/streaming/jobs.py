@@ -2,15 +2,18 @@
 
 Tickets come in over a year late and repeats at any distance, so no job has a watermark: it would
 drop rows. The revenue jobs keep one state row per month, or per route and day, whatever the number
-of tickets. Dropping repeats keeps a 16-byte digest of every distinct row.
+of tickets. Dropping repeats keeps every distinct row, on disk and spread over the state partitions,
+so a batch costs one lookup per arriving row however large the stored table has grown.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics import revenue
 from skyledger.analytics.sales import regroup, sales_by
-from skyledger.functions.text import quoted
 from skyledger.operators.master import flight_master
 from skyledger.schemas import CLEAN_SUFFIX, MASTER
 from skyledger.sources.folder import Folder
@@ -36,7 +39,7 @@ def extend_flight_master(
 
 def monthly_revenue(feed: Feed, output: Folder) -> LiveTable:
     """Keep the output ``revenue_by_month`` current; a batch replaces the months it has tickets for."""
-    spark, path = output.spark, output.path("revenue_by_month")
+    spark, path = output.spark, _own_path(feed, output, "revenue_by_month")
     months = revenue.by_month(feed.cleaned(spark, "tickets"))
 
     def store(changes: DataFrame, _batch_id: int) -> None:
@@ -48,7 +51,8 @@ def monthly_revenue(feed: Feed, output: Folder) -> LiveTable:
 
 def route_daily_revenue(feed: Feed, output: Folder, routes: DataFrame) -> LiveTable:
     """Keep tickets, revenue and mean fare per route and departure day current, labelled from cleaned routes."""
-    spark, keys, period = output.spark, ["route_code", "departure_date"], "departure_month"
+    spark, path = output.spark, _own_path(feed, output, ROUTE_DAILY_REVENUE)
+    keys, period = ["route_code", "departure_date"], "departure_year"
     days = sales_by(feed.cleaned(spark, "tickets").withColumn("departure_date", F.to_date("departure")), *keys)
     upsert = Upsert(output, ROUTE_DAILY_REVENUE, keys, period, staging=Folder(spark, feed.checkpoint))
 
@@ -59,30 +63,44 @@ def route_daily_revenue(feed: Feed, output: Folder, routes: DataFrame) -> LiveTa
             "n_tickets",
             "total_revenue",
             "avg_ticket_price",
-            F.trunc("departure_date", "month").alias(period),
+            F.year("departure_date").alias(period),
         )
 
     def store(changes: DataFrame, batch_id: int) -> None:
         upsert(labelled(changes), batch_id)
 
     query = feed.start(spark, days.writeStream.outputMode("update").foreachBatch(store))
-    return LiveTable(spark, query, output.path(ROUTE_DAILY_REVENUE), labelled(days).schema, [period])
+    return LiveTable(spark, query, path, labelled(days).schema, [period])
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Drop every row that equals an earlier one, remembering 128 bits of its SHA-256 instead of the row."""
-    cells = ", ".join(f"string({quoted(name)})" for name in stream.columns)
-    digest = F.expr(f"unhex(left(sha2(to_json(array({cells})), 256), 32))")
-    return stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    """Drop every row that equals an earlier one."""
+    return distinct_within_batches(stream).dropDuplicates()
 
 
-def _append(feed: Feed, rows: DataFrame, folder: Folder, name: str) -> LiveTable:
-    """Append through Spark's file sink, whose log hides the files of a batch until it has finished.
+def distinct_within_batches(df: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle.
 
-    That log would also hide whatever a batch job stored there, so such a dataset is refused.
+    On a stream Spark does not combine copies before it shuffles them, so a much repeated row would
+    otherwise overload one task.
     """
-    path = folder.path(name)
-    if folder.is_committed(name):
-        raise FileExistsError(f"{path} was written by a batch job; give the stream a folder of its own.")
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct, df.schema)
+
+
+def _append(feed: Feed, rows: DataFrame, folder: Folder, name: str) -> LiveTable:
+    """Append through Spark's file sink, whose log hides the files of a batch until it has finished."""
+    path = _own_path(feed, folder, name)
     query = feed.start(folder.spark, rows.writeStream.format("parquet").option("path", path))
     return LiveTable(folder.spark, query, path, rows.schema)
+
+
+def _own_path(feed: Feed, folder: Folder, name: str) -> str:
+    """The path of the job's dataset. One that another job wrote is refused, since mixing them would lose rows."""
+    if folder.is_committed(name) or (folder.exists(name) and Folder(folder.spark, feed.checkpoint).is_empty()):
+        raise FileExistsError(f"{folder.path(name)} was written by another job; give this stream a folder of its own.")
+    return folder.path(name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_groups
-from skyledger.sources.folder import Folder
+from skyledger.sources.folder import WRITE_SUCCESS_MARKER, Folder
 
 STAGED = "merged_partitions"
 
@@ -15,7 +15,7 @@ STAGED = "merged_partitions"
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Store ``rows`` in place of the partitions they fall in, leaving the other partitions as they are."""
     writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer.option(WRITE_SUCCESS_MARKER, False).parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 @dataclass(frozen=True)
@@ -36,10 +36,9 @@ class Upsert:
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         changes.persist()
         try:
-            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
             merged = self._staged(batch_id)
             if merged is None:
-                merged = self.staging.write(STAGED, self._merged(changes, touched).withColumn("_batch", F.lit(batch_id)))
+                merged = self.staging.write(STAGED, self._merged(changes).withColumn("_batch", F.lit(batch_id)))
             replace_partitions(merged.drop("_batch"), self.folder.path(self.name), [self.partition_by])
         finally:
             changes.unpersist()
@@ -51,10 +50,11 @@ class Upsert:
         staged = self.staging.read(STAGED)
         return None if staged.where(F.col("_batch") == batch_id).isEmpty() else staged
 
-    def _merged(self, changes: DataFrame, touched: list) -> DataFrame:
+    def _merged(self, changes: DataFrame) -> DataFrame:
         if not self.folder.exists(self.name):
             return changes
         period = F.col(self.partition_by)
+        touched = [row[0] for row in changes.select(period).distinct().collect()]
         stored = changes.sparkSession.read.schema(changes.schema).parquet(self.folder.path(self.name))
         nearby = stored.where(period.isin(touched) | (period.isNull() & F.lit(None in touched)))
         return join_groups(nearby, changes, self.keys, "left_anti").unionByName(changes)
