@@ -32,15 +32,22 @@ class Build:
     missing_outputs: list[str]
 
 
-def build_dashboard_data(raw: Folder, processed: Folder, output: Folder, as_of: date = AS_OF) -> Build:
+def build_dashboard_data(
+    raw: Folder, processed: Folder, output: Folder, as_of: date = AS_OF, *, strict: bool = False
+) -> Build:
     """Write five clean checkpoints, the flight master and the seven outputs, replacing earlier ones.
 
     All six raw tables are opened before anything is replaced. Tickets, by far the largest, are
     read once and never stored or shuffled; that scan runs beside the work on the other tables.
+    A join that multiplies rows draws a warning; with ``strict`` it stops the build before it writes.
     """
     tables = raw.load(RAW_TABLES).done
     tickets = clean_table("tickets", tables.pop("tickets"), drop_repeats=False)
     cleaned = {table: clean_table(table, df) for table, df in tables.items()}
+    if strict:
+        checks = _checked_joins(cleaned, join_master(cleaned))
+        if multiplying := [check["join"] for check in checks if not check.row_count_ok]:
+            raise ValueError(f"Repeated keys would multiply the rows of: {', '.join(multiplying)}.")
 
     def flight_side() -> tuple[dict[str, DataFrame], dict[str, DataFrame], list[Row]]:
         checkpoints = processed.write_all({table + CLEAN_SUFFIX: df for table, df in cleaned.items()})
@@ -84,9 +91,9 @@ def flight_outputs(master: DataFrame, as_of: date = AS_OF) -> dict[str, DataFram
     }
 
 
-def _checked_joins(enriched: Mapping[str, DataFrame], master: DataFrame) -> list[Row]:
+def _checked_joins(tables: Mapping[str, DataFrame], master: DataFrame) -> list[Row]:
     """The five join checks, with a warning for each join that changed the number of rows."""
-    checks = check_master_joins(*(enriched[name] for name in MASTER_INPUTS), master).collect()
+    checks = check_master_joins(*(tables[name] for name in MASTER_INPUTS), master).collect()
     for check in checks:
         if not check.row_count_ok:
             log.warning("Join '%s' turns %d rows into %d.", check["join"], check.left_rows, check.joined_rows)

@@ -14,6 +14,8 @@ from skyledger.sources.source import Source
 
 log = logging.getLogger(__name__)
 
+EXPORT_NAME = "main_clean"
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -50,7 +52,7 @@ def export_table(
     *,
     columns: Sequence[str] = (),
     where: Column | str | None = None,
-    name: str = "main_clean",
+    name: str = EXPORT_NAME,
 ) -> DataFrame:
     """Store chosen columns and rows of a source table, by default all, under standard column names.
 
