@@ -17,7 +17,7 @@ MONEY, TIME = pa.decimal128(18, 2), pa.timestamp("us")
 PADDING = (" ", "\t", "\r\n", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}")
 MISSING = (None, "", "  ", "NA", "n/a", " Null ", "none", "NaN")
 BAD_DATES = ("30/01/2020", "20200130", "2021-02-30", "2020-13-01", "2020-01-30 00:00:00", "2020-1-3", "soon")
-BAD_TIMES = ("2024-03-01", "2024-03-01T10:00:00", "2024-03-01 25:00:00", "2024-03-01 10:00:00+01:00", "2024-03-01 10:00")
+BAD_TIMES = ("2024-03-01", "2024-03-01T10:00:00", "2024-03-01 25:00:00", "2024-03-01 10:00:00+01", "2024-03-01 10:00")
 
 AIRPORTS = ("MAD", "BCN", "LHR", "LGW", "JFK", "NRT", "SYD", "GRU", "NAN", "mad")
 ROUTES = tuple(f"R{number:02}" for number in range(30))

@@ -1,7 +1,9 @@
 """Comparing a DataFrame with literal rows, or with what DuckDB makes of the same tables."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -50,6 +52,12 @@ def bag_of(df: DataFrame, *columns: str) -> Counter:
     return Counter(rows_of(df, *columns))
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
