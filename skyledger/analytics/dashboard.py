@@ -18,6 +18,7 @@ from skyledger.functions.text import named
 from skyledger.operators.filters import ALL, Choice, apply_filters
 from skyledger.operators.joins import among, join_groups
 from skyledger.operators.ranking import highest_first, top_n
+from skyledger.rules import AS_OF
 
 FILTER_COLUMNS = ("origin_continent", "route_distance_band", "airplane_model_family")
 TOP_N_CHOICES = range(5, 31)
@@ -38,6 +39,15 @@ class DashboardFilters:
         return apply_filters(master, choices, ignore_absent=True)
 
 
+def condensed(master: DataFrame) -> DataFrame:
+    """Flights counted per route and aircraft, with all that the panels show of them.
+
+    It serves in place of the master, and does not grow with the number of flights.
+    """
+    shown = (*FILTER_COLUMNS, *MASTER_ROUTE, "route_distance", "route_flight_minutes", *fleet.MASTER_AIRCRAFT)
+    return traffic.count_flights(master, *(name for name in shown if name in master.columns))
+
+
 def filter_options(master: DataFrame, columns: Sequence[str] = FILTER_COLUMNS) -> DataFrame:
     """The values each filter can take, numbered in sorted order; none for a column the master lacks."""
     values = [(named(name) if name in master.columns else F.lit(None)).cast("string") for name in columns]
@@ -116,11 +126,11 @@ def top_routes(view: DataFrame, n: int = 10) -> DataFrame:
     return _with_route_ends(busiest)
 
 
-def top_aircraft(view: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` aircraft with most flights in view, with their age and hours since overhaul."""
+def top_aircraft(view: DataFrame, n: int = 10, year: int = AS_OF.year) -> DataFrame:
+    """The ``n`` aircraft with most flights in view, with their age in ``year`` and hours since overhaul."""
     aircraft = fleet.usage(
         view,
-        aircraft_age_years=F.max(fleet.aircraft_age("airplane_build_date")),
+        aircraft_age_years=F.max(fleet.aircraft_age("airplane_build_date", year)),
         maintenance_flight_hours=F.max("airplane_maintenance_flight_hours"),
     )
     return top_n(aircraft, _offered(n), highest_first("total_flights", "airplane", "airplane_model"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.sales import sales_by
-from skyledger.analytics.traffic import count_flights
+from skyledger.analytics.traffic import count_flights, distance_flown
 from skyledger.functions.measures import total
 from skyledger.operators.filters import Choice, apply_filters, matches
 from skyledger.operators.joins import with_totals
@@ -14,6 +14,15 @@ from skyledger.operators.ranking import subtotals
 from skyledger.rules import AS_OF
 from skyledger.schemas import FLIGHT_KEY
 
+# The columns of the master that describe an aircraft's wear.
+MASTER_AIRCRAFT = (
+    "airplane",
+    "airplane_model",
+    "airplane_build_date",
+    "airplane_maintenance_flight_hours",
+    "airplane_total_flight_distance",
+)
+
 
 @dataclass(frozen=True)
 class FleetFilters:
@@ -47,17 +56,12 @@ def aircraft_age(build_date: Column | str, year: int = AS_OF.year) -> Column:
 
 def usage(master: DataFrame, **also: Column) -> DataFrame:
     """Flights and kilometres per aircraft, and any further aggregates."""
-    return master.groupBy("airplane", "airplane_model").agg(
-        F.expr("count(*) AS total_flights"),
-        total("route_distance").alias("total_distance_km"),
-        *(measure.alias(name) for name, measure in also.items()),
-    )
+    return count_flights(master, "airplane", "airplane_model", total_distance_km=distance_flown(master), **also)
 
 
 def maintenance(master: DataFrame, year: int = AS_OF.year) -> DataFrame:
     """The aircraft that fly, with hours since overhaul, lifetime distance and their age in ``year``."""
-    facts = ("model", "build_date", "maintenance_flight_hours", "total_flight_distance")
-    aircraft = master.select("airplane", *(f"airplane_{fact}" for fact in facts)).distinct()
+    aircraft = master.select(*MASTER_AIRCRAFT).distinct()
     return aircraft.withColumn("aircraft_age_years", aircraft_age("airplane_build_date", year))
 
 

@@ -1,8 +1,11 @@
-"""Flights by route, continent and time, and what each route earns for the distance flown."""
+"""Flights by route, continent and time, and what each route earns for the distance flown.
+
+A function of the master also takes the result of ``count_flights`` on it, and gives the same figures.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.sales import sales_by
@@ -44,25 +47,37 @@ class NetworkFilters:
         return among(chosen, "route_code", apply_filters(flights, {"frequency": self.frequency}))
 
 
-def count_flights(flights: DataFrame, *keys: str) -> DataFrame:
-    """``total_flights`` per group."""
-    return flights.groupBy(*keys).agg(F.expr("count(*) AS total_flights"))
+def flights_per_row(flights: DataFrame) -> str:
+    """SQL for the number of flights that a row stands for."""
+    return "total_flights" if "total_flights" in flights.columns else "1L"
+
+
+def count_flights(flights: DataFrame, *keys: Column | str, **also: Column) -> DataFrame:
+    """``total_flights`` per group, and any further aggregates."""
+    counted = F.expr(f"sum({flights_per_row(flights)}) AS total_flights")
+    return flights.groupBy(*keys).agg(counted, *(measure.alias(name) for name, measure in also.items()))
+
+
+def distance_flown(master: DataFrame) -> Column:
+    """The aggregate of kilometres flown."""
+    return total(F.expr(f"{flights_per_row(master)} * route_distance"))
 
 
 def flights_by_route(master: DataFrame) -> DataFrame:
     """Flights per route, with its mean distance and planned duration."""
-    return master.groupBy(*MASTER_ROUTE).agg(
-        F.expr("count(*) AS total_flights"),
-        F.expr("avg(route_distance) AS avg_distance_km"),
-        F.expr("avg(route_flight_minutes) AS avg_duration_min"),
+    times = flights_per_row(master)
+
+    def mean(name: str) -> Column:
+        return F.expr(f"double(sum({times} * {name}) / sum(if({name} IS NULL, NULL, {times})))")
+
+    return count_flights(
+        master, *MASTER_ROUTE, avg_distance_km=mean("route_distance"), avg_duration_min=mean("route_flight_minutes")
     )
 
 
 def flights_by_continent(master: DataFrame) -> DataFrame:
     """Flights and kilometres flown out of each continent."""
-    return master.groupBy("origin_continent").agg(
-        F.expr("count(*) AS total_flights"), total("route_distance").alias("total_distance_km")
-    )
+    return count_flights(master, "origin_continent", total_distance_km=distance_flown(master))
 
 
 def route_mix(master: DataFrame) -> DataFrame:
@@ -70,9 +85,8 @@ def route_mix(master: DataFrame) -> DataFrame:
 
     The shares are taken over the result itself, which has at most nine rows per band.
     """
-    mix = master.groupBy(
-        F.col("route_distance_band").alias("distance_band"), "is_domestic_route", "is_same_continent_route"
-    ).agg(F.expr("count(*) AS total_flights"), F.expr("count(DISTINCT route_code) AS n_routes"))
+    kind = (F.col("route_distance_band").alias("distance_band"), "is_domestic_route", "is_same_continent_route")
+    mix = count_flights(master, *kind, n_routes=F.count_distinct("route_code"))
     return mix.withColumn("flight_share", F.col("total_flights") / F.sum("total_flights").over(Window.partitionBy()))
 
 

@@ -139,9 +139,9 @@ def _check_outputs(spark: SparkSession, arguments: Arguments) -> bool:
 
 def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Serve the dashboard's panels for one choice of filters from the prepared data."""
-    prepared = PreparedData.open(Folder(spark, arguments.processed), Folder(spark, arguments.output))
+    prepared = PreparedData.open(Folder(spark, arguments.processed), Folder(spark, arguments.output)).condensed()
     filters = DashboardFilters(arguments.continent, arguments.distance_band, arguments.model_family)
-    panels = prepared.page(filters, arguments.top)
+    panels = prepared.page(filters, arguments.top, arguments.as_of)
     if unknown := [name for name in arguments.panels if name not in panels]:
         raise ValueError(f"There is no panel {', '.join(unknown)}; the panels are: {', '.join(panels)}.")
     if filters.view(prepared.master).isEmpty():
@@ -260,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh, ["processed", "output"], dated)
     command(_check_outputs, ["output"])
 
-    serving = command(_dashboard, ["processed", "output"], shown)
+    serving = command(_dashboard, ["processed", "output"], shown, dated)
     for choice in ("--continent", "--distance-band", "--model-family"):
         serving.add_argument(choice, default=ALL)
     serving.add_argument("--top", type=int, default=10, help="bars per chart, from 5 to 30")

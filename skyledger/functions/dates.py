@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.rules import DAYS_PER_YEAR
 
-# yyyy-MM-dd, and yyyy-MM-dd HH:mm:ss with up to six digits of a second.
+# yyyy-MM-dd, and yyyy-MM-dd HH:mm:ss with up to nine digits of a second, of which six are kept.
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 MONTHS = range(1, 13)
 

@@ -1,9 +1,12 @@
-"""Looking at a folder before trusting it. Nothing here writes."""
+"""Looking at datasets before trusting them. Nothing here writes."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.functions.measures import MONEY, total
+from skyledger.operators.enrichment import business_columns
 from skyledger.operators.profiling import table_shapes
 from skyledger.schemas import RAW_TABLES
 from skyledger.session import small_table
@@ -38,5 +41,32 @@ def check_raw_files(raw: Folder, tables: Sequence[str] = RAW_TABLES) -> DataFram
 def describe_previews(folder: Folder, previews: Mapping[str, DataFrame]) -> DataFrame:
     """Set the size and schema of previews from ``Folder.load`` beside the row counts of the whole tables."""
     totals = folder.for_each(previews, lambda table: folder.read(table).count()).done
-    loaded = table_shapes(previews).withColumnRenamed("rows", "loaded_rows").drop("null_cells")
-    return small_table(folder.spark, list(totals.items()), "table string, total_rows bigint").join(loaded, "table")
+    shapes = table_shapes(previews, lambda table, _: [F.expr(f"{totals[table]:d}L AS total_rows")])
+    return shapes.selectExpr("table", "total_rows", "rows AS loaded_rows", "columns", "column_names", "column_types")
+
+
+def describe_enriched(enriched: Mapping[str, DataFrame]) -> DataFrame:
+    """Per enriched table its rows, its columns and the ``added_columns`` among them."""
+
+    def added(table: str, df: DataFrame) -> list[Column]:
+        return [F.lit(",".join(business_columns(table, df).columns)).alias("added_columns")]
+
+    return table_shapes(enriched, added).select("table", "rows", "columns", "added_columns")
+
+
+def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dataset its size, the flights or tickets it has ``counted`` and its ``revenue``, where it has any.
+
+    Outputs that break down the same flights or tickets must agree in these.
+    """
+
+    def totals(_name: str, df: DataFrame) -> list[Column]:
+        def of_first(*candidates: str) -> Column:
+            return next((total(name) for name in candidates if name in df.columns), F.lit(None))
+
+        return [
+            of_first("total_flights", "n_tickets").cast("bigint").alias("counted"),
+            of_first("total_revenue").cast(MONEY).alias("revenue"),
+        ]
+
+    return table_shapes(datasets, totals).selectExpr("table AS dataset", "rows", "columns", "counted", "revenue")

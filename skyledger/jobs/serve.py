@@ -1,6 +1,7 @@
 """Serving the dashboard from prepared data, without touching the source or the tickets."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,9 @@ from skyledger.analytics import dashboard, fleet, revenue, traffic
 from skyledger.analytics.dashboard import DashboardFilters
 from skyledger.jobs.outputs import load_outputs
 from skyledger.operators.ranking import highest_first
+from skyledger.rules import AS_OF
 from skyledger.schemas import MASTER, REVENUE_OUTPUTS
+from skyledger.session import materialize
 from skyledger.sources.folder import Folder, MissingDatasetError
 
 
@@ -29,14 +32,16 @@ class PreparedData:
             raise MissingDatasetError(f"The dashboard cannot be served without {', '.join(missing)}; run the build.")
         return cls(processed.read(MASTER), **load_outputs(output, REVENUE_OUTPUTS))
 
-    def cache(self) -> Self:
-        """Keep the datasets on the executors, for a process that serves many pages."""
-        return type(self)(*(df.cache() for df in vars(self).values()))
+    def condensed(self) -> Self:
+        """Scan the master once, after which a page costs the same for any number of flights."""
+        return replace(self, master=materialize(dashboard.condensed(self.master)))
 
     def kpis(self, filters: DashboardFilters = DashboardFilters()) -> DataFrame:
         return dashboard.kpis(filters.view(self.master), self.revenue_by_route)
 
-    def page(self, filters: DashboardFilters = DashboardFilters(), top_n: int = 10) -> dict[str, DataFrame]:
+    def page(
+        self, filters: DashboardFilters = DashboardFilters(), top_n: int = 10, as_of: date = AS_OF
+    ) -> dict[str, DataFrame]:
         """Every panel by name; each is computed only when it is read.
 
         The options and the monthly and cabin revenue describe all data, whatever the filters.
@@ -50,8 +55,8 @@ class PreparedData:
             "kpi_cards": dashboard.kpi_cards(kpis),
             "top_routes": dashboard.top_routes(view, top_n),
             "continent_volume": continents.orderBy(*highest_first("total_flights", "origin_continent")),
-            "top_aircraft": dashboard.top_aircraft(view, top_n),
-            "aircraft_maintenance": fleet.maintenance(view),
+            "top_aircraft": dashboard.top_aircraft(view, top_n, as_of.year),
+            "aircraft_maintenance": fleet.maintenance(view, as_of.year),
             "top_revenue_routes": dashboard.top_revenue_routes(view, self.revenue_by_route, top_n),
             "monthly_revenue": revenue.dated_months(self.revenue_by_month).orderBy("period"),
             "cabin_revenue": self.revenue_by_class.orderBy(*highest_first("total_revenue", "class")),

@@ -26,10 +26,10 @@ Tables = Mapping[str, DataFrame]
 Measures = Callable[[StructField], Mapping[str, str]]
 
 
-def table_shapes(tables: Tables, also: Callable[[DataFrame], Sequence[Column]] | None = None) -> DataFrame:
+def table_shapes(tables: Tables, also: Callable[[str, DataFrame], Sequence[Column]] | None = None) -> DataFrame:
     """Per table its rows, columns, column names and types, and null cells.
 
-    ``also`` gives further aggregates for a table. Unless ``null_cells`` is selected, counting
+    ``also`` gives further aggregates for a named table. Unless ``null_cells`` is selected, counting
     reads no column at all.
     """
 
@@ -42,7 +42,7 @@ def table_shapes(tables: Tables, also: Callable[[DataFrame], Sequence[Column]] |
             f"{literal(','.join(dtype for _, dtype in df.dtypes))} AS column_types",
             " + ".join(f"(count(*) - count({quoted(name)}))" for name in df.columns) + " AS null_cells",
         )
-        return df.agg(*map(F.expr, figures), *(also(df) if also else ()))
+        return df.agg(*map(F.expr, figures), *(also(table, df) if also else ()))
 
     return union_all(shape(table, df) for table, df in tables.items())
 

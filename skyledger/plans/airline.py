@@ -4,10 +4,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.jobs.clean import clean_folder
 from skyledger.operators.cleaning import clean_table
 from skyledger.operators.enrichment import enrich_table
 from skyledger.operators.master import join_master
-from skyledger.schemas import MASTER, MASTER_INPUTS
+from skyledger.schemas import MASTER, MASTER_INPUTS, RAW_TABLES
 from skyledger.session import new_work_folder
 from skyledger.sources.folder import Folder
 
@@ -47,3 +48,7 @@ class Airline:
     def stored_master(self) -> DataFrame:
         """Store the flight master in the processed folder and read it back."""
         return self.processed.write(MASTER, self.master())
+
+    def stored_checkpoints(self) -> dict[str, DataFrame]:
+        """Clean the raw folder into the processed one, passing over datasets that are not the airline's tables."""
+        return clean_folder(self.raw, self.processed, exclude=set(self.raw.names()) - set(RAW_TABLES)).done

@@ -2,16 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import MONEY, total
-from skyledger.jobs.build import build_dashboard_data, refresh_flight_outputs, resume_from_checkpoints
-from skyledger.jobs.clean import clean_folder
+from skyledger.jobs.build import build_dashboard_data
 from skyledger.jobs.extract import extract
+from skyledger.jobs.inspection import control_totals
 from skyledger.operators.profiling import table_shapes
 from skyledger.plans.airline import Airline
-from skyledger.schemas import RAW_TABLES
 from skyledger.session import new_work_folder
 from skyledger.sources import catalog
 from skyledger.sources.folder import Folder
@@ -57,7 +55,7 @@ def source_extract(spark: SparkSession, source_dir: str, work_dir: str | None =
 def raw_folder_clean(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean the airline's raw tables into checkpoints and show each one's rows before and after."""
     airline = Airline(spark, raw_dir, work_dir)
-    checkpoints = _store_checkpoints(airline)
+    checkpoints = airline.stored_checkpoints()
     before = table_shapes(airline.raw.load(checkpoints).done).selectExpr("table", "rows AS raw_rows")
     return before.join(table_shapes(checkpoints).select("table", "rows", "columns", "null_cells"), "table")
 
@@ -66,45 +64,7 @@ def dashboard_data_build(spark: SparkSession, raw_dir: str, work_dir: str | None
     """Run the whole build and give the size and control totals of the thirteen datasets it wrote."""
     airline = Airline(spark, raw_dir, work_dir)
     build = build_dashboard_data(airline.raw, airline.processed, airline.output)
-
-    def control_totals(df: DataFrame) -> list[Column]:
-        return [
-            _total_if_present(df, "total_flights", "n_tickets").cast("bigint").alias("counted"),
-            _total_if_present(df, "total_revenue").cast(MONEY).alias("revenue"),
-        ]
-
-    tier = F.when(F.col("table").isin(*build.outputs), "output").otherwise("processed")
-    return table_shapes({**build.processed, **build.outputs}, control_totals).select(
-        F.col("table").alias("dataset"), tier.alias("tier"), "rows", "columns", "counted", "revenue"
+    tier = F.when(F.col("dataset").isin(*build.outputs), "output").otherwise("processed")
+    return control_totals({**build.processed, **build.outputs}).select(
+        "dataset", tier.alias("tier"), "rows", "columns", "counted", "revenue"
     )
-
-
-def checkpoint_enrich_resume(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Clean, then rebuild the master from the checkpoints alone, and list what enrichment adds to each."""
-    airline = Airline(spark, raw_dir, work_dir)
-    checkpoints = _store_checkpoints(airline)
-    enriched = resume_from_checkpoints(airline.processed)
-    added = [
-        ",".join(name for name in df.columns if name not in checkpoints[table].columns)
-        for table, df in enriched.items()
-    ]
-    added_to = F.map_from_arrays(F.lit(list(enriched)), F.lit(added))
-    return table_shapes(enriched).select("table", "rows", "columns", added_to[F.col("table")].alias("added_columns"))
-
-
-def flight_outputs_refresh(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the master, then write the four route and fleet outputs from it alone and measure them."""
-    airline = Airline(spark, raw_dir, work_dir)
-    airline.stored_master()
-    outputs = refresh_flight_outputs(airline.processed, airline.output)
-    shapes = table_shapes(outputs, lambda df: [_total_if_present(df, "total_flights").alias("total_flights")])
-    return shapes.selectExpr("table AS output", "rows", "columns", "total_flights")
-
-
-def _store_checkpoints(airline: Airline) -> dict[str, DataFrame]:
-    """Clean the raw folder, passing over any datasets in it that are not the airline's tables."""
-    return clean_folder(airline.raw, airline.processed, exclude=set(airline.raw.names()) - set(RAW_TABLES)).done
-
-
-def _total_if_present(df: DataFrame, *candidates: str) -> Column:
-    return next((total(name) for name in candidates if name in df.columns), F.lit(None))

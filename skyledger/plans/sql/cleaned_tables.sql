@@ -12,9 +12,9 @@ WITH sold AS (
 ),
 clean_flights AS (
     SELECT DISTINCT t_flight_id AS flight_id, flight_leg, t_frequency AS frequency, t_route_code AS route_code,
-        if(t_departure SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?',
+        if(t_departure SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,9})?',
             try_cast(t_departure AS TIMESTAMP), NULL) AS departure,
-        if(t_arrival SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,6})?',
+        if(t_arrival SIMILAR TO '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,9})?',
             try_cast(t_arrival AS TIMESTAMP), NULL) AS arrival,
         t_airplane AS airplane, price_economy, price_premium, price_business
     FROM (

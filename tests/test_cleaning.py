@@ -48,6 +48,7 @@ def test_times_are_wall_clock_and_keep_microseconds(table):
         "2024-03-31 02:30:00": datetime(2024, 3, 31, 2, 30),
         "2024-01-05 23:59:59.5": datetime(2024, 1, 5, 23, 59, 59, 500_000),
         "2024-01-05 00:00:00.000001": datetime(2024, 1, 5, microsecond=1),
+        "2024-01-05 00:00:00.000002999": datetime(2024, 1, 5, microsecond=2),
     }
     bad = ["2024-01-05", "2024-01-05 10:00", "2024-01-05T10:00:00", "2024-01-05 25:00:00", "2024-01-05 10:00:00+01:00"]
     parsed = parse_dates(table("at string", *good, *bad), times=["at"])

@@ -179,10 +179,17 @@ def test_a_page_is_served_from_prepared_data_alone(built, awkward_dir):
         assert_matches_sql(page[panel], awkward_dir, report_sql(f"dashboard_{panel}"))
 
 
-def test_an_empty_view_leaves_only_the_unfiltered_panels(spark, built):
-    page = PreparedData.open(*built[:2]).cache().page(DashboardFilters(continent="Antarctica"))
+def test_a_condensed_master_serves_the_same_page(built):
+    prepared = PreparedData.open(*built[:2])
+    condensed = prepared.condensed()
+    assert condensed.master.count() < prepared.master.count()
+    for quick, plain in zip(condensed.page().values(), prepared.page().values()):
+        assert bag_of(quick) == bag_of(plain)
+
+
+def test_an_empty_view_leaves_only_the_unfiltered_panels(built):
+    page = PreparedData.open(*built[:2]).page(DashboardFilters(continent="Antarctica"))
     filled = [name for name, panel in page.items() if rows_of(panel)]
-    spark.catalog.clearCache()
     assert filled == ["filter_options", "monthly_revenue", "cabin_revenue"]
 
 
