@@ -1,9 +1,10 @@
 """Trimming text and recognising placeholders.
 
 Nearly all values start and end with visible ASCII and are therefore clean already. Testing for that
-first makes cleaning several times faster than trimming and upper-casing every value.
+first makes cleaning several times faster than matching a pattern against every value.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,13 +12,9 @@ from pyspark.sql import functions as F
 
 from skyledger.rules import PLACEHOLDERS
 
-# The characters with the Unicode White_Space property. Zero-width spaces are not among them.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
-    + "".join(map(chr, range(0x2000, 0x200B)))
-    + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
-    + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
-)
+# With the flag U, \s is any character with the Unicode White_Space property; zero-width spaces lack it.
+_LEADING_SPACE = r"(?sU)^\s*+"
+_CONTENT = r"(.*\S|)"
 
 
 def quoted(name: str) -> str:
@@ -37,30 +34,24 @@ def literal(text: str) -> str:
 
 def trimmed(name: str) -> Column:
     """The text column without Unicode white space at either end."""
-    text = quoted(name)
-    return F.expr(f"if({_starts_visibly(text)} AND {_ends_visibly(text)}, {text}, {_trim(text)})")
+    return clean_text(name, placeholders=())
 
 
 def is_blank(name: str) -> str:
     """SQL for whether the text column is empty or holds only white space."""
-    text = quoted(name)
-    return f"NOT ({_starts_visibly(text)}) AND {_trim(text)} = ''"
+    text, only_space = quoted(name), literal(_LEADING_SPACE + r"\z")
+    return f"NOT ({_starts_visibly(text)}) AND {text} RLIKE {only_space}"
 
 
 def clean_text(name: str, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
     """The text column trimmed, or null where only a placeholder, in any case, remains."""
-    if not placeholders:
-        return trimmed(name)
     text = quoted(name)
-    words = ", ".join(literal(word.upper()) for word in placeholders)
     initials = sorted({case(word[0]) for word in placeholders if word for case in (str.lower, str.upper)})
     unlike_placeholders = [f"NOT startswith({text}, {literal(initial)})" for initial in initials]
     is_clean = " AND ".join([_starts_visibly(text), *unlike_placeholders, _ends_visibly(text)])
-    return F.expr(f"if({is_clean}, {text}, if(upper({_trim(text)}) IN ({words}), NULL, {_trim(text)}))")
-
-
-def _trim(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    no_placeholder = rf"(?!(?i:{'|'.join(map(re.escape, placeholders))})\s*\z)" if placeholders else ""
+    content = literal(_LEADING_SPACE + no_placeholder + _CONTENT)
+    return F.expr(f"if({is_clean}, {text}, get(regexp_extract_all({text}, {content}), 0))")
 
 
 def _starts_visibly(text: str) -> str:

@@ -8,6 +8,7 @@ a frequent key nor a much repeated row can overload a task.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_date, parse_time
 from skyledger.functions.text import clean_text, named
@@ -33,6 +34,11 @@ def parse_dates(df: DataFrame, dates: Sequence[str] = (), times: Sequence[str] =
     return df.withColumns(parsed) if parsed else df
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """``distinct``, but on the row as one value, which spares Spark unpacking every column at each step."""
+    return df.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def clean(
     df: DataFrame,
     *,
@@ -46,7 +52,7 @@ def clean(
     Repeats are judged after cleaning, so rows that differ only in padding count once.
     """
     cleaned = parse_dates(clean_text_columns(df, placeholders), dates, times)
-    return cleaned.distinct() if drop_repeats else cleaned
+    return distinct_rows(cleaned) if drop_repeats else cleaned
 
 
 def clean_table(table: str, df: DataFrame, *, drop_repeats: bool = True) -> DataFrame:

@@ -14,8 +14,8 @@ STAGED = "merged_partitions"
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Store ``rows`` in place of the partitions they fall in, leaving the other partitions as they are."""
-    writer = rows.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.option(WRITE_SUCCESS_MARKER, False).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").option(WRITE_SUCCESS_MARKER, False)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
 @dataclass(frozen=True)
@@ -34,27 +34,30 @@ class Upsert:
     staging: Folder
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        rows = self._staged(changes, batch_id) if self.folder.exists(self.name) else changes
+        replace_partitions(rows.hint("rebalance", self.partition_by), self.folder.path(self.name), [self.partition_by])
+
+    def _staged(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The merged partitions as committed by an earlier attempt at this batch, or else by this one.
+
+        The changes are computed in either case, because that is what commits the stream's state.
+        """
         changes.persist()
         try:
-            merged = self._staged(batch_id)
-            if merged is None:
-                merged = self.staging.write(STAGED, self._merged(changes).withColumn("_batch", F.lit(batch_id)))
-            replace_partitions(merged.drop("_batch"), self.folder.path(self.name), [self.partition_by])
+            touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
+            if self._is_staged(batch_id):
+                return self.staging.read(STAGED).drop("_batch")
+            merged = self._merged(changes, touched).withColumn("_batch", F.lit(batch_id))
+            return self.staging.write(STAGED, merged).drop("_batch")
         finally:
             changes.unpersist()
 
-    def _staged(self, batch_id: int) -> DataFrame | None:
-        """The merged partitions that an earlier attempt at this batch committed, if any."""
-        if not self.staging.is_committed(STAGED):
-            return None
-        staged = self.staging.read(STAGED)
-        return None if staged.where(F.col("_batch") == batch_id).isEmpty() else staged
+    def _is_staged(self, batch_id: int) -> bool:
+        of_this_batch = F.col("_batch") == batch_id
+        return self.staging.is_committed(STAGED) and not self.staging.read(STAGED).where(of_this_batch).isEmpty()
 
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        if not self.folder.exists(self.name):
-            return changes
+    def _merged(self, changes: DataFrame, touched: list) -> DataFrame:
         period = F.col(self.partition_by)
-        touched = [row[0] for row in changes.select(period).distinct().collect()]
         stored = changes.sparkSession.read.schema(changes.schema).parquet(self.folder.path(self.name))
         nearby = stored.where(period.isin(touched) | (period.isNull() & F.lit(None in touched)))
         return join_groups(nearby, changes, self.keys, "left_anti").unionByName(changes)

@@ -5,18 +5,14 @@ from itertools import product
 
 import pytest
 
-from skyledger.functions.text import WHITE_SPACE
 from skyledger.operators.cleaning import clean, clean_table, clean_text_columns, parse_dates
 from skyledger.rules import PLACEHOLDERS
 from skyledger.schemas import RAW_TABLES
 from skyledger.sources.folder import Folder
 from tests.comparison import bag_of, rows_of, values_of
 
-
-def test_white_space_is_what_unicode_calls_so():
-    separators_that_only_python_counts = set("\x1c\x1d\x1e\x1f")
-    spaces = {chr(code) for code in range(0x110000) if chr(code).isspace()}
-    assert set(WHITE_SPACE) == spaces - separators_that_only_python_counts
+# Python also counts four separator codes as spaces, which Unicode does not.
+WHITE_SPACE = "".join(chr(code) for code in range(0x110000) if chr(code).isspace() and not 0x1C <= code <= 0x1F)
 
 
 def test_text_is_cleaned_as_plain_python_would(table):
@@ -28,6 +24,11 @@ def test_text_is_cleaned_as_plain_python_would(table):
     assert values_of(clean_text_columns(table("text string", *texts, None)), "text") == [*expected, None]
 
 
+def test_long_text_is_trimmed_whole(table):
+    note = "é" + " " * 300_000 + "line\n" * 50_000 + "end"
+    assert values_of(clean_text_columns(table("text string", f"\t{note}" + " " * 300_000)), "text") == [note]
+
+
 @pytest.mark.parametrize(
     ("placeholders", "expected"),
     [(("unknown", "?", "'"), [None, None, None, "NA", ""]), ((), ["Unknown", "?", "'", "NA", ""])],

@@ -76,7 +76,7 @@ def test_a_table_is_empty_until_rows_arrive(awkward_dir, empty_dir, feed, run, j
 
 @pytest.mark.parametrize("job", [jobs.monthly_revenue, jobs.route_daily_revenue])
 def test_a_batch_that_stops_while_swapping_partitions_is_replayed(awkward_dir, feed, run, monkeypatch, job):
-    first, second = shuffled_parts(awkward_dir, "tickets", 2)
+    first, second, third = shuffled_parts(awkward_dir, "tickets", 3)
     deliver(feed, first)
     run(job)
     replace = sinks.replace_partitions
@@ -90,6 +90,7 @@ def test_a_batch_that_stops_while_swapping_partitions_is_replayed(awkward_dir, f
         for module in (sinks, jobs):
             patched.setattr(module, "replace_partitions", lose_rows_and_stop)
         run(job)
+    deliver(feed, third)
     assert_matches_sql(run(job), awkward_dir, JOBS[job][2])
 
 
