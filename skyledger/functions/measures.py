@@ -23,7 +23,8 @@ def money_total(amount: str) -> Column:
     """The exact ``total``, in cents, of a column or SQL expression, however the rows are partitioned.
 
     Spark sums decimals of up to eight digits as plain integers and wider ones as big numbers, which
-    takes three times as long. So whole millions, which few amounts have, are summed apart from the rest.
+    takes three times as long. So whole millions, which few amounts have, are summed apart from the
+    rest. That rest overflows only beyond 10^16 in one group.
     """
     narrow, wide = f"try_cast({amount} AS {_BELOW_A_MILLION})", f"cast({amount} AS {MONEY})"
     millions = f"sum(if({narrow} IS NULL, {wide} DIV 1000000, 0))"

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import total
 from skyledger.functions.text import named
+from skyledger.operators.cleaning import distinct_rows
 from skyledger.operators.columns import union_all
+from skyledger.operators.joins import broadcast_if_small, join_groups
 from skyledger.schemas import BUSINESS_KEYS, FLIGHT_KEY
+from skyledger.session import map_concurrently, materialize
 
 
 def check_join(
@@ -104,11 +107,20 @@ def unmatched_flights(flights: DataFrame, routes: DataFrame, airplanes: DataFram
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = BUSINESS_KEYS) -> DataFrame:
-    """Each table's key values, null included, that occur in more than one row."""
-    return union_all(
-        df.groupBy(named(keys[table]).alias("key"))
-        .agg(F.count("*").alias("key_count"))
-        .where("key_count > 1")
-        .select(F.lit(table).alias("table"), F.col("key").cast("string").alias("key_value"), "key_count")
-        for table, df in tables.items()
-    )
+    """Each table's key values, null included, that occur in more than one distinct row.
+
+    The keys are counted first, so that whole rows are compared only for the few keys that repeat at all.
+    """
+
+    def of_table(table: str) -> DataFrame:
+        df, key = tables[table], keys[table]
+        suspects = broadcast_if_small(materialize(_repeated(df, key).drop("key_count")))
+        conflicts = _repeated(distinct_rows(join_groups(df, suspects, [key], "semi")), key)
+        return conflicts.select(F.lit(table).alias("table"), named(key).cast("string").alias("key_value"), "key_count")
+
+    spark = next(iter(tables.values())).sparkSession
+    return union_all(map_concurrently(spark, of_table, tables).values())
+
+
+def _repeated(df: DataFrame, key: str) -> DataFrame:
+    return df.groupBy(named(key)).agg(F.expr("count(*) AS key_count")).where("key_count > 1")

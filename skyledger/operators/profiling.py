@@ -9,7 +9,17 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    NumericType,
+    StringType,
+    StructField,
+)
 
 from skyledger.functions.measures import or_zero
 from skyledger.functions.text import is_blank, literal, quoted
@@ -86,16 +96,12 @@ def column_profile(tables: Tables) -> DataFrame:
     fields = [(table, field) for table, df in tables.items() for field in df.schema]
     alike = defaultdict(dict)
     for series, (table, field) in enumerate(fields):
-        alike[table, field.dataType][series] = quoted(field.name)
-    frequencies = union_all(
-        _stacked(tables[table], columns)
-        .groupBy("series", "value")
-        .agg(F.expr("count(*) AS rows"), F.expr("if(value IS NULL, count(*), 0) AS nulls"))
-        .drop("value")
-        for (table, _), columns in alike.items()
-    )
-    counts = frequencies.groupBy("series").agg(
-        F.expr("sum(rows) AS rows"), F.expr("sum(nulls) AS nulls"), F.expr("count(*) AS n_unique")
+        whole_number = _as_whole_number(field)
+        alike[table, LongType() if whole_number else field.dataType][series] = whole_number or quoted(field.name)
+    counts = (
+        union_all(_distinct_values(_stacked(tables[table], columns)) for (table, _), columns in alike.items())
+        .groupBy("series")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("rows", "nulls", "n_unique")))
     )
     labels = [(at, table, field.name, field.dataType.simpleString()) for at, (table, field) in enumerate(fields)]
     return (
@@ -201,6 +207,30 @@ def _stacked(df: DataFrame, values: Mapping[int, str]) -> DataFrame:
     return df.selectExpr(f"stack({len(values)}, {pairs}) AS (series, value)")
 
 
+def _as_whole_number(field: StructField) -> str | None:
+    """SQL for a bigint that stands for the column's value, if its type allows one."""
+    kind = field.dataType
+    if isinstance(kind, DecimalType) and kind.precision <= 18:
+        return f"bigint({quoted(field.name)} * {10**kind.scale}BD)"
+    return f"bigint({quoted(field.name)})" if isinstance(kind, IntegralType) else None
+
+
+def _distinct_values(cells: DataFrame) -> DataFrame:
+    """The rows, nulls and distinct values of disjoint parts of each series.
+
+    Sixty-four neighbouring whole numbers share a row, with a bit for each. Ids and amounts lie close
+    together, so that shrinks their shuffle many times over.
+    """
+    part, n_unique = "value", "1"
+    if isinstance(cells.schema["value"].dataType, LongType):
+        part, n_unique = "shiftright(value, 6)", "coalesce(bit_count(bit_or(shiftleft(1L, int(value & 63)))), 1)"
+    return (
+        cells.groupBy("series", F.expr(f"{part} AS part"))
+        .agg(F.expr("count(*) AS rows"), F.expr(f"{n_unique} AS n_unique"))
+        .selectExpr("series", "rows", "if(part IS NULL, rows, 0) AS nulls", "n_unique")
+    )
+
+
 def _statistics(tables: Tables, fractions: Mapping[str, float], also: Measures | None = None) -> DataFrame:
     """``_per_column`` with the extremes, mean and quantiles of the numbers in each column, as doubles."""
     fields = [(table, field) for table, df in tables.items() for field in df.schema]

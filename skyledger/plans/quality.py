@@ -101,4 +101,4 @@ def unmatched_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The keys that cleaning leaves in more than one row, and that would multiply joined rows."""
     raw = Folder(spark, raw_dir).load(BUSINESS_KEYS).done
-    return integrity.duplicate_keys({table: clean_table(table, df) for table, df in raw.items()})
+    return integrity.duplicate_keys({table: clean_table(table, df, drop_repeats=False) for table, df in raw.items()})

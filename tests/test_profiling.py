@@ -2,11 +2,12 @@
 
 import math
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
 from skyledger.operators import explore, profiling
-from tests.comparison import bag_of, rows_of
+from tests.comparison import bag_of, rows_of, values_of
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,13 @@ def test_null_counts_as_a_distinct_value(crew):
     assert dict(rows_of(profiling.approx_column_profile({"crew": crew}), "column", "approx_unique")) == expected
 
 
+def test_whole_numbers_are_told_apart_across_the_whole_range(table):
+    numbers = [*range(-130, 130), 64, 63, -(2**63), 2**63 - 1, 2**63 - 2]
+    rows = [(number, Decimal(number % 10**18).scaleb(-2), Decimal(number % 10**18).scaleb(-18)) for number in numbers]
+    profile = profiling.column_profile({"t": table("a bigint, b decimal(18,2), c decimal(18,18)", *rows)})
+    assert values_of(profile, "n_unique") == [len(set(numbers))] * 3
+
+
 def test_numeric_summary_skips_nan_and_tables_without_numbers(crew):
     words = crew.select("`base name`")
     assert rows_of(profiling.numeric_summary({"words": words, "crew": crew})) == [
