@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.fleet import with_aircraft
 from skyledger.analytics.sales import sales_by
 from skyledger.functions.labels import band
-from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive
+from skyledger.functions.measures import TICKET_TAX, ratio, ratio_if_positive, ticket_total
 from skyledger.operators.joins import with_totals
 from skyledger.rules import DISTANCE_BANDS
 from skyledger.schemas import FLIGHT_KEY
@@ -41,8 +41,8 @@ def route_indicators(
     sales = sales_by(
         tickets,
         "route_code",
-        total_tax=money_total(f"if(total_amount IS NULL, NULL, {TICKET_TAX})"),
-        taxed_revenue=money_total(f"if({TICKET_TAX} IS NULL, NULL, total_amount)"),
+        total_tax=ticket_total(f"if(total_amount IS NULL, NULL, {TICKET_TAX})"),
+        taxed_revenue=ticket_total(f"if({TICKET_TAX} IS NULL, NULL, total_amount)"),
     )
     figures = materialize(
         sales.join(_capacity(flights, airplanes), "route_code", "full")

@@ -10,7 +10,7 @@ a report does not select, down to the columns it reads.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import money_total, ratio
+from skyledger.functions.measures import money_total, ratio, ticket_total
 
 COUNTS = ("n_tickets", "n_amounts", "n_prices")
 AMOUNTS = ("total_revenue", "total_price")
@@ -24,7 +24,7 @@ def sales_by(tickets: DataFrame, *keys: Column | str, **also: Column) -> DataFra
     totals = tickets.groupBy(*keys).agg(
         F.expr("count(*) AS n_tickets"),
         F.expr("count(total_amount) AS n_amounts"),
-        money_total("total_amount").alias("total_revenue"),
+        ticket_total("total_amount").alias("total_revenue"),
         *_fare_totals(tickets),
         *(measure.alias(name) for name, measure in also.items()),
     )
@@ -44,7 +44,7 @@ def regroup(sales: DataFrame, *keys: Column | str, **also: Column) -> DataFrame:
 def _fare_totals(tickets: DataFrame) -> list[Column]:
     if "price" not in tickets.columns:
         return []
-    return [F.expr("count(price) AS n_prices"), money_total("price").alias("total_price")]
+    return [F.expr("count(price) AS n_prices"), ticket_total("price").alias("total_price")]
 
 
 def _with_means(totals: DataFrame) -> DataFrame:

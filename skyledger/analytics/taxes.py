@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.sales import regroup, sales_by
-from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive, total
+from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive, ticket_total, total
 from skyledger.operators.ranking import subtotals, with_rank
 from skyledger.session import materialize
 
@@ -20,7 +20,7 @@ def by_geography(tickets: DataFrame, routes: DataFrame, airports: DataFrame) ->
     departures = (
         tickets.withColumn("tax", F.expr(TICKET_TAX))
         .groupBy("route_code")
-        .agg(F.expr("count(*) AS sold"), F.expr("count(tax) AS taxed"), money_total("tax").alias("tax"))
+        .agg(F.expr("count(*) AS sold"), F.expr("count(tax) AS taxed"), ticket_total("tax").alias("tax"))
         .join(routes, "route_code")
         .groupBy(F.col("origin").alias("iata_code"))
         .agg(F.expr("sum(sold) AS sold"), F.expr("sum(taxed) AS taxed"), money_total("tax").alias("tax"))
@@ -39,7 +39,7 @@ def route_burden(tickets: DataFrame, routes: DataFrame) -> DataFrame:
     """Routes ranked by the share of revenue that is tax, over tickets with both taxes and an amount."""
     route = ("route_code", "origin", "destination")
     complete = tickets.dropna(subset=["airport_tax", "local_tax", "total_amount"])
-    sales = sales_by(complete, "route_code", total_tax=money_total(TICKET_TAX)).join(routes, "route_code", "left")
+    sales = sales_by(complete, "route_code", total_tax=ticket_total(TICKET_TAX)).join(routes, "route_code", "left")
     burdens = regroup(sales, *route, total_tax=money_total("total_tax")).select(
         *route,
         "n_tickets",

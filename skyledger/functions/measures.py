@@ -20,17 +20,20 @@ def total(value: Column | str) -> Column:
 
 
 def money_total(amount: str) -> Column:
-    """The exact ``total``, in cents, of a column or SQL expression, however the rows are partitioned.
+    """The ``total`` of a column or SQL expression in decimal, so that partitioning cannot change it."""
+    return F.expr(f"cast(coalesce(sum({amount}), 0) AS {MONEY})")
 
-    Spark sums decimals of up to eight digits as plain integers and wider ones as big numbers, which
-    takes three times as long. So whole millions, which few amounts have, are summed apart from the
-    rest. That rest overflows only beyond 10^16 in one group.
+
+def ticket_total(amount: str) -> Column:
+    """The same as ``money_total``, and several times faster on amounts of the size that single tickets have.
+
+    Spark sums decimals of up to eight digits as plain integers and wider ones as big numbers. So whole
+    millions, which few amounts have, are summed apart from the rest. That rest holds up to 10^16 per group.
     """
     narrow, wide = f"try_cast({amount} AS {_BELOW_A_MILLION})", f"cast({amount} AS {MONEY})"
     millions = f"sum(if({narrow} IS NULL, {wide} DIV 1000000, 0))"
     rest = f"sum(coalesce({narrow}, cast({wide} % 1000000 AS {_BELOW_A_MILLION})))"
-    both = f"cast({millions} * 1000000BD + {rest} AS {MONEY})"
-    return F.expr(f"CASE WHEN {millions} IS NULL THEN 0 WHEN {millions} = 0 THEN {rest} ELSE {both} END")
+    return F.expr(f"cast(if(count({amount}) = 0, 0, {millions} * 1000000BD + {rest}) AS {MONEY})")
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """The dashboard build, and the ways to restart it from what an earlier run stored."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,8 +49,11 @@ def build_dashboard_data(
         if multiplying := [check["join"] for check in checks if not check.row_count_ok]:
             raise ValueError(f"Repeated keys would multiply the rows of: {', '.join(multiplying)}.")
 
+    def stored(names: Iterable[str]) -> dict[str, DataFrame]:
+        return processed.write_all({table + CLEAN_SUFFIX: cleaned[table] for table in names})
+
     def flight_side() -> tuple[dict[str, DataFrame], dict[str, DataFrame], list[Row]]:
-        checkpoints = processed.write_all({table + CLEAN_SUFFIX: df for table, df in cleaned.items()})
+        checkpoints = stored(MASTER_INPUTS)
         enriched = enrich_tables(checkpoints, as_of)
         master = processed.write(MASTER, join_master(enriched))
         outputs, checks = run_concurrently(
@@ -63,10 +66,12 @@ def build_dashboard_data(
     def revenue_side() -> dict[str, DataFrame]:
         return publish_all(output, revenue.dashboard_outputs(tickets, enrich_routes(cleaned["routes"])))
 
-    (stored, outputs, checks), revenue_outputs = run_concurrently(raw.spark, flight_side, revenue_side)
+    (flight_tables, outputs, checks), revenue_outputs, other_tables = run_concurrently(
+        raw.spark, flight_side, revenue_side, lambda: stored(cleaned.keys() - MASTER_INPUTS)
+    )
     if missing := output.missing(OUTPUT_COLUMNS):
         log.warning("The build ended without these outputs: %s", ", ".join(missing))
-    return Build(stored, {**outputs, **revenue_outputs}, checks, missing)
+    return Build({**flight_tables, **other_tables}, {**outputs, **revenue_outputs}, checks, missing)
 
 
 def resume_from_checkpoints(processed: Folder, as_of: date = AS_OF) -> dict[str, DataFrame]:

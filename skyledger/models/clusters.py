@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import money_total
+from skyledger.functions.measures import ticket_total
 from skyledger.operators.kmeans import with_clusters
 from skyledger.rules import UPPER_CABINS
 
@@ -18,7 +18,7 @@ def passenger_clusters(tickets: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("passenger_id")
         .agg(
             F.count("*").alias("n_tickets"),
-            money_total("total_amount").alias("total_spend"),
+            ticket_total("total_amount").alias("total_spend"),
             (F.count_if(F.col("class").isin(*UPPER_CABINS)) / F.count("*")).alias("upper_cabin_share"),
         )
     )

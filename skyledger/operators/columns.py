@@ -1,13 +1,14 @@
-"""Renaming and choosing columns from a table's schema."""
+"""Renaming and choosing columns from a table's schema, and putting tables together by column name."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from skyledger.functions.text import named
+from skyledger.session import map_concurrently
 
 TIME_TYPES = (TimestampNTZType, TimestampType)
 
@@ -71,3 +72,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     if not parts:
         raise ValueError("At least one table is needed.")
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+
+
+def union_by_table(tables: Mapping[str, DataFrame], part_of: Callable[[str], DataFrame]) -> DataFrame:
+    """``union_all`` of one part per named table, for parts that run jobs and so are best made side by side."""
+    spark = next((df.sparkSession for df in tables.values()), None)
+    return union_all(map_concurrently(spark, part_of, tables).values())

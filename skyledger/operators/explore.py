@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from skyledger.functions.dates import iso_weekday, parse_date
-from skyledger.functions.measures import money_total, ratio
+from skyledger.functions.measures import ratio, ticket_total
 from skyledger.functions.text import named, trimmed
 from skyledger.operators.columns import calendar_columns, text_columns
 from skyledger.operators.joins import broadcast_if_small, join_groups
@@ -40,7 +40,7 @@ def numeric_summary_by_category(df: DataFrame, category: str, value: str, n: int
     field = df.schema[value]
     rows = df.select(named(category).alias("category"), F.expr(as_number(field)).alias("value"))
     in_cents = isinstance(field.dataType, DecimalType) and field.dataType.scale == 2
-    mean = ratio(money_total("value"), F.count("value")) if in_cents else F.expr("avg(double(value))")
+    mean = ratio(ticket_total("value"), F.count("value")) if in_cents else F.expr("avg(double(value))")
     figures = ("count(*) AS n_rows", "count(value) AS n", "min(value) AS min", "max(value) AS max")
     ranges = rows.groupBy("category").agg(*map(F.expr, figures), mean.alias("mean"))
     order = [F.desc_nulls_first("mean"), F.asc_nulls_last("category")]

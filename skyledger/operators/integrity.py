@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import total
 from skyledger.functions.text import named
 from skyledger.operators.cleaning import distinct_rows
-from skyledger.operators.columns import union_all
+from skyledger.operators.columns import union_all, union_by_table
 from skyledger.operators.joins import broadcast_if_small, join_groups
 from skyledger.schemas import BUSINESS_KEYS, FLIGHT_KEY
-from skyledger.session import map_concurrently, materialize
+from skyledger.session import materialize
 
 
 def check_join(
@@ -118,8 +118,7 @@ def duplicate_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = BU
         conflicts = _repeated(distinct_rows(join_groups(df, suspects, [key], "semi")), key)
         return conflicts.select(F.lit(table).alias("table"), named(key).cast("string").alias("key_value"), "key_count")
 
-    spark = next(iter(tables.values())).sparkSession
-    return union_all(map_concurrently(spark, of_table, tables).values())
+    return union_by_table(tables, of_table)
 
 
 def _repeated(df: DataFrame, key: str) -> DataFrame:

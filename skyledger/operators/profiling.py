@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from skyledger.functions.measures import or_zero
 from skyledger.functions.text import is_blank, literal, quoted
-from skyledger.operators.columns import TIME_TYPES, numeric_columns, select_existing, union_all
+from skyledger.operators.columns import TIME_TYPES, numeric_columns, select_existing, union_all, union_by_table
 from skyledger.operators.quantiles import MEDIAN, interpolated, nearest, series_quantiles
 from skyledger.session import map_concurrently, small_table
 
@@ -133,13 +133,14 @@ def approx_column_profile(tables: Tables, size_bits: int = SKETCH_SIZE_BITS) ->
 
 def numeric_summary(tables: Tables) -> DataFrame:
     """Minimum, mean, exact median and maximum of every numeric column, as doubles."""
-    numbers = {table: select_existing(df, numeric_columns(df)) for table, df in tables.items() if numeric_columns(df)}
-    return (
-        _statistics(numbers or tables, MEDIAN)
-        .where("is_numeric")
-        .select("table", "column", "min", "mean", interpolated("median").alias("median"), "max")
-        .orderBy("table", "column")
-    )
+
+    def summary(table: str) -> DataFrame:
+        df = tables[table]
+        numbers = _statistics(select_existing(df, numeric_columns(df) or df.columns), MEDIAN).where("is_numeric")
+        return numbers.withColumns({"table": F.lit(table), "median": interpolated("median")})
+
+    summaries = union_by_table(tables, summary)
+    return summaries.select("table", "column", "min", "mean", "median", "max").orderBy("table", "column")
 
 
 def describe(df: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def describe(df: DataFrame) -> DataFrame:
         return {"std": f"stddev_samp({as_number(field)})", **extremes(field)}
 
     def statistics(names: Sequence[str]) -> DataFrame:
-        return _statistics({"": select_existing(df, names)}, QUARTILES, spread)
+        return _statistics(select_existing(df, names), QUARTILES, spread)
 
     parts = map_concurrently(df.sparkSession, statistics, [tuple(names) for names in (numeric, other) if names])
     return (
@@ -231,30 +232,22 @@ def _distinct_values(cells: DataFrame) -> DataFrame:
     )
 
 
-def _statistics(tables: Tables, fractions: Mapping[str, float], also: Measures | None = None) -> DataFrame:
+def _statistics(df: DataFrame, fractions: Mapping[str, float], also: Measures | None = None) -> DataFrame:
     """``_per_column`` with the extremes, mean and quantiles of the numbers in each column, as doubles."""
-    fields = [(table, field) for table, df in tables.items() for field in df.schema]
 
-    def ranges_of(table: str) -> DataFrame:
-        def measures(field: StructField) -> dict[str, str]:
-            number = as_number(field)
-            return {
-                "series": str(fields.index((table, field))),
-                "is_numeric": str(isinstance(field.dataType, NumericType)),
-                "n": f"count({number})",
-                "min": f"double(min({number}))",
-                "max": f"double(max({number}))",
-                "mean": f"avg(double({number}))",
-                **(also(field) if also else {}),
-            }
-
-        return _per_column(tables[table], measures, table=table)
+    def measures(field: StructField) -> dict[str, str]:
+        number = as_number(field)
+        return {
+            "series": str(df.columns.index(field.name)),
+            "is_numeric": str(isinstance(field.dataType, NumericType)),
+            "n": f"count({number})",
+            "min": f"double(min({number}))",
+            "max": f"double(max({number}))",
+            "mean": f"avg(double({number}))",
+            **(also(field) if also else {}),
+        }
 
     def cells_of(wanted: set[int]) -> DataFrame:
-        per_table = defaultdict(dict)
-        for series in sorted(wanted):
-            table, field = fields[series]
-            per_table[table][series] = f"double({as_number(field)})"
-        return union_all(_stacked(tables[table], values) for table, values in per_table.items())
+        return _stacked(df, {series: f"double({as_number(df.schema[series])})" for series in sorted(wanted)})
 
-    return series_quantiles(union_all(map(ranges_of, tables)), cells_of, fractions)
+    return series_quantiles(_per_column(df, measures), cells_of, fractions)
