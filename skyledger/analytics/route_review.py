@@ -84,7 +84,8 @@ def recommend(indicators: DataFrame, limits: ReviewLimits = ReviewLimits()) -> D
     """Add to ``route_indicators`` the first ``recommendation`` that applies and all ``reasons`` found.
 
     A route with fewer than ``min_tickets`` tickets is not judged on its fares or taxes, nor on its
-    load unless it offered at least that many seats.
+    load unless it offered at least that many seats. Where load or yield stands out, ``seat_change``
+    or the fraction ``fare_change`` would bring it to its benchmark if demand stayed the same.
     """
     has_sales = F.col("n_tickets") >= limits.min_tickets
     has_volume = F.greatest("n_tickets", "seats_offered") >= limits.min_tickets
@@ -104,7 +105,14 @@ def recommend(indicators: DataFrame, limits: ReviewLimits = ReviewLimits()) -> D
     )
     findings = {"high load": full, "low load": empty, "high yield": dear, "low yield": cheap, "high taxes": taxed}
     reasons = F.concat_ws(", ", *(F.when(found, reason) for reason, found in findings.items()))
-    return indicators.withColumns({"recommendation": recommendation, "reasons": reasons})
+    return indicators.withColumns(
+        {
+            "recommendation": recommendation,
+            "reasons": reasons,
+            "seat_change": F.when(full | empty, F.expr("bigint(rint(seats_offered * (load_index - 1)))")),
+            "fare_change": F.when(dear | cheap, F.expr("if(yield_index > 0, 1 / yield_index - 1, NULL)")),
+        }
+    )
 
 
 def _capacity(flights: DataFrame, airplanes: DataFrame) -> DataFrame:

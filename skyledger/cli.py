@@ -9,6 +9,7 @@ import ast
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 from typing import Any
 
@@ -155,7 +156,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     if lookups and not arguments.processed:
         raise ValueError(f"This job needs --processed, with the checkpoints of: {', '.join(lookups)}.")
     static = [Folder(spark, arguments.processed).read(table + CLEAN_SUFFIX) for table in lookups]
-    feed = Feed(arguments.arrivals, arguments.checkpoint, arguments.files_per_batch, arguments.interval)
+    feed = Feed(**{field.name: getattr(arguments, field.name) for field in fields(Feed)})
     start(feed, Folder(spark, arguments.to), *static).query.awaitTermination()
 
 
@@ -271,6 +272,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--processed", help=FOLDERS["processed"])
     streaming.add_argument("--interval", help="such as '5 minutes'; without it the job stops once it has caught up")
     streaming.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    streaming.add_argument("--state-partitions", type=int, help="fixed by the first start")
 
     reporting = command(_report, ["raw"], shown, bound)
     reporting.add_argument("name", choices=REPORTS, metavar="NAME")

@@ -31,6 +31,8 @@ def extract(source: Source, raw: Folder, tables: Iterable[str] = RAW_TABLES, *,
     A table that is already complete is left alone unless ``again`` is set, so a stopped extract
     continues where it was, and one with nothing left to do never contacts the source.
     """
+    if source.is_stored_in(raw):
+        raise ValueError(f"{raw.root} is the source itself; choose another raw folder.")
     spellings = {table.lower(): table for table in tables}
     complete = set() if again else complete_datasets(raw, spellings)
     wanted = [name for name in spellings if name not in complete]
@@ -58,6 +60,8 @@ def export_table(
 
     ``where`` uses the standard names. Spark hands it and the columns on to the source.
     """
+    if name.lower() == table.lower() and source.is_stored_in(destination):
+        raise ValueError(f"The export would replace the source table {table}; choose another folder or name.")
     chosen = standard_names(source.table(table))
     if where is not None:
         chosen = chosen.where(where)

@@ -62,11 +62,12 @@ def add_date_parts(df: DataFrame, column: str) -> DataFrame:
 
     Text must spell a real day as yyyy-MM-dd once trimmed; anything else becomes null.
     """
-    day = F.to_date(named(column)) if column in calendar_columns(df) else parse_date(trimmed(column))
-    dated = named(column)
-    return df.withColumn(column, day).withColumns(
-        {"year": F.year(dated), "month": F.month(dated), "weekday": iso_weekday(dated)}
-    )
+    day = named(column)
+    if column in calendar_columns(df):
+        dated = df.withColumn(column, F.to_date(day))
+    else:
+        dated = df.withColumn(column, day.cast("string")).withColumn(column, parse_date(trimmed(column)))
+    return dated.withColumns({"year": F.year(day), "month": F.month(day), "weekday": iso_weekday(day)})
 
 
 def rows_by_date_parts(df: DataFrame, column: str, parts: Sequence[str] = ("year", "month")) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.text import named
 from skyledger.operators.columns import prefixed
-from skyledger.session import materialize
+from skyledger.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -81,7 +81,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str
     as a deduplicated table does. The salt mixes ``spread_by`` with the input partition: that also
     splits a run of identical rows, and a retried task gives each row the same salt again.
     """
-    slices = SLICES_PER_PARTITION * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = SLICES_PER_PARTITION * shuffle_partitions(left.sparkSession)
     hot = broadcast_if_small(materialize(hot_keys(left, key, slices)), rows=slices)
     ways = F.coalesce("_ways", F.lit(1))
     one_salt = F.pmod(F.xxhash64(named(spread_by), F.spark_partition_id()), ways).cast("int")

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from os import PathLike, fspath
+from os.path import realpath
 from typing import Generic, TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -64,6 +65,10 @@ class Folder:
             if entry.endswith(EXTENSION) and not entry.startswith((".", "_"))
         )
 
+    def is_same_place(self, other: "Folder") -> bool:
+        """Whether both roots name one folder, however they are spelt."""
+        return self._address() == other._address()
+
     def is_empty(self) -> bool:
         """Whether the folder is absent or holds nothing at all."""
         return not self._entries()
@@ -165,6 +170,10 @@ class Folder:
     def _files(self):
         return self._location(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _address(self) -> str:
+        location = self._files.makeQualified(self._location(self.root)).toUri()
+        return realpath(location.getPath()) if location.getScheme() == "file" else location.toString()
+
     def _holds(self, path: str) -> bool:
         return self._files.exists(self._location(path))
 

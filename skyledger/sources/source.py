@@ -37,6 +37,10 @@ class Source(ABC):
     def session_context(self) -> DataFrame:
         """One row with the ``current_server``, ``current_schema`` and ``current_user``."""
 
+    def is_stored_in(self, folder: Folder) -> bool:
+        """Whether writing a table to the folder would replace the source's own."""
+        return False
+
     def tables(self, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
         """Several tables, with table and column names in lower case."""
         return {name.lower(): lower_case_names(self.table(name)) for name in names}
@@ -79,6 +83,9 @@ class FileSource(Source):
     def preview(self, name: str, rows: int = 10) -> DataFrame:
         return lower_case_names(self.folder.preview(self._stored_name(name), rows))
 
+    def is_stored_in(self, folder: Folder) -> bool:
+        return self.folder.is_same_place(folder)
+
     def catalog(self) -> DataFrame:
         return lower_case_names(self.table(CATALOG_EXPORT))
 

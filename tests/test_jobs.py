@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.dashboard import DashboardFilters, filter_options
 from skyledger.jobs.build import build_dashboard_data, refresh_flight_outputs, resume_from_checkpoints
 from skyledger.jobs.clean import clean_folder
-from skyledger.jobs.extract import extract
+from skyledger.jobs.extract import export_table, extract
 from skyledger.jobs.inspection import check_raw_files
 from skyledger.jobs.outputs import LEADING_MEASURES, check_outputs, load_outputs, publish_all, validate_output
 from skyledger.jobs.serve import PreparedData
@@ -70,6 +70,16 @@ def test_extract_resumes_and_then_needs_no_source(spark, damaged, awkward_dir, f
     assert not again.copied and tuple(again.paths) == RAW_TABLES
 
 
+def test_a_source_is_never_copied_onto_itself(spark, damaged, tmp_path):
+    (tmp_path / "link").symlink_to(damaged.root)
+    source, before = FileSource(spark, f"file://{tmp_path}/link/"), files_in(damaged.root)
+    with pytest.raises(ValueError, match="source itself"):
+        extract(source, damaged, again=True)
+    with pytest.raises(ValueError, match="replace the source"):
+        export_table(source, "TICKETS", damaged, name="tickets")
+    assert files_in(damaged.root) == before
+
+
 def test_a_copy_that_fails_never_looks_complete(spark, folder):
     class Failing(FileSource):
         def table(self, name):

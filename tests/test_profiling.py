@@ -90,7 +90,8 @@ def test_categories_without_values_lead_the_summary(crew):
     ]
 
 
-def test_date_parts_of_typed_and_text_columns(crew, table):
+def test_date_parts_of_typed_text_and_other_columns(crew, table):
     assert bag_of(explore.rows_by_date_parts(crew, "seen", ["weekday"])) == {(7, 2): 1, (None, 3): 1}
     texts = table("day string", " 2024-02-29\t", "2024-02-01", "2024-02-30")
     assert bag_of(explore.rows_by_date_parts(texts, "day")) == {(2024, 2, 2): 1, (None, None, 1): 1}
+    assert bag_of(explore.rows_by_date_parts(crew, "hours.flown")) == {(None, None, 5): 1}

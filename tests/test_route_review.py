@@ -55,6 +55,11 @@ def test_the_first_rule_that_applies_decides(table):
     assert rows_of(recommend(table(INDICATORS, *cases)), "recommendation", "reasons") == [*cases.values()]
 
 
+def test_changes_are_sized_only_where_a_route_stands_out(table):
+    routes = table(INDICATORS, (99, 100, 1.5, 0.5, 0.1), (40, 900, 0.2, 2.0, 0.1), (99, 200, 1.1, 0.9, 0.1))
+    assert rows_of(recommend(routes), "seat_change", "fare_change") == [(50, 1), (-720, -0.5), (None, None)]
+
+
 def test_limits_can_be_chosen(table):
     judged = recommend(table(INDICATORS, (5, 10, 2.0, 1.0, 0.1)), ReviewLimits(min_tickets=5))
     assert values_of(judged, "recommendation") == ["add capacity"]

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from skyledger.session import materialize, new_work_folder, shared_folder
+from skyledger.session import materialize, new_work_folder, shared_folder, shuffle_partitions
 from skyledger.sources.catalog import list_user_objects
 from skyledger.sources.folder import READ_ERRORS, MissingDatasetError, UnfinishedDatasetError
 from skyledger.sources.source import FileSource
@@ -101,6 +101,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert new_work_folder(spark, "test").startswith(shared)
 
 
+def test_the_initial_partition_count_takes_precedence(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "5000")
+    assert (shuffle_partitions(spark), shuffle_partitions(session)) == (8, 5000)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
