@@ -9,7 +9,7 @@ from skyledger.analytics.sales import sales_by
 from skyledger.analytics.traffic import count_flights, distance_flown
 from skyledger.functions.measures import total
 from skyledger.operators.filters import Choice, apply_filters, matches
-from skyledger.operators.joins import with_totals
+from skyledger.operators.joins import join_groups, with_totals
 from skyledger.operators.ranking import subtotals
 from skyledger.rules import AS_OF
 from skyledger.schemas import FLIGHT_KEY
@@ -93,10 +93,14 @@ def capacity_by_model_route(flights: DataFrame, airplanes: DataFrame) -> DataFra
 
 
 def load_factors(flights: DataFrame, airplanes: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Tickets against seats on every flight; without known seats a flight has no load factor."""
+    """Tickets against seats on every flight; without known seats a flight has no load factor.
+
+    Joining as groups shuffles the flights' totals once more. Without that shuffle after the
+    aggregation, Spark could not split a key under which very many flights are listed.
+    """
+    sales = sales_by(tickets, *FLIGHT_KEY).dropna(subset=list(FLIGHT_KEY))
     return (
-        with_aircraft(flights, airplanes)
-        .join(sales_by(tickets, *FLIGHT_KEY), list(FLIGHT_KEY), "left")
+        join_groups(with_aircraft(flights, airplanes), sales, FLIGHT_KEY, "left")
         .fillna(0, ["n_tickets", "total_revenue"])
         .selectExpr(
             *FLIGHT_KEY,

@@ -5,7 +5,7 @@ and returns one row per table or column. Statistics of numbers skip NaN as they
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from skyledger.session import map_concurrently, small_table
 
 # 2^14 registers give a standard error of 0.8%; small counts come out all but exact.
 SKETCH_SIZE_BITS = 14
+SKETCH_GROUPS = 1000
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 Tables = Mapping[str, DataFrame]
@@ -123,12 +124,30 @@ def approx_column_profile(tables: Tables, size_bits: int = SKETCH_SIZE_BITS) ->
     """Exact rows and nulls and estimated distinct values per column, shuffling only one sketch per task.
 
     Sketching the hash of each value covers every type, and counts null and empty text as values.
+    The sketches are merged in groups first, so that those of a million tasks do not meet in one.
     """
 
-    def distinct(field: StructField) -> dict[str, str]:
-        return {"approx_unique": f"hll_sketch_estimate(hll_sketch_agg(xxhash64({quoted(field.name)}), {size_bits:d}))"}
+    def profile(table: str, df: DataFrame) -> DataFrame:
+        sketches = (
+            f"struct(count({name}) AS n, hll_sketch_agg(xxhash64({name}), {size_bits:d}) AS sketch)"
+            for name in map(quoted, df.columns)
+        )
+        merged = df.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+            F.expr("count(*) AS n_rows"), F.expr(f"array({', '.join(sketches)}) AS seen")
+        )
+        entries = (
+            {
+                "table": literal(table),
+                "column": literal(name),
+                "rows": "coalesce(sum(n_rows), 0)",
+                "nulls": f"coalesce(sum(n_rows - seen[{at}].n), 0)",
+                "approx_unique": f"hll_sketch_estimate(hll_union_agg(seen[{at}].sketch))",
+            }
+            for at, name in enumerate(df.columns)
+        )
+        return _aggregated_rows(merged, entries)
 
-    return union_all(_per_column(df, distinct, table=table) for table, df in tables.items()).drop("dtype")
+    return union_all(profile(table, df) for table, df in tables.items())
 
 
 def numeric_summary(tables: Tables) -> DataFrame:
@@ -158,11 +177,10 @@ def describe(df: DataFrame) -> DataFrame:
         cut = "substring_index({}, '.', 1)" if isinstance(field.dataType, TIME_TYPES) else "{}"
         return {f"{end}_text": cut.format(text) for end, text in ends.items()}
 
-    def spread(field: StructField) -> dict[str, str]:
-        return {"std": f"stddev_samp({as_number(field)})", **extremes(field)}
-
     def statistics(names: Sequence[str]) -> DataFrame:
-        return _statistics(select_existing(df, names), QUARTILES, spread)
+        part = select_existing(df, names)
+        spreads = _standard_deviations(part)
+        return _statistics(part, QUARTILES, lambda field: {"std": spreads[field.name], **extremes(field)})
 
     parts = map_concurrently(df.sparkSession, statistics, [tuple(names) for names in (numeric, other) if names])
     return (
@@ -193,13 +211,18 @@ def as_number(field: StructField) -> str:
 def _per_column(df: DataFrame, measures: Measures, **labels: str) -> DataFrame:
     """One row per column with the labels, its type, rows, nulls and measures, from a single aggregation."""
 
-    def entry(field: StructField) -> str:
+    def entry(field: StructField) -> dict[str, str]:
         texts = {**labels, "column": field.name, "dtype": field.dataType.simpleString()}
-        figures = {name: literal(text) for name, text in texts.items()}
-        figures |= {"rows": "count(*)", "nulls": f"count(*) - count({quoted(field.name)})", **measures(field)}
-        return "named_struct({})".format(", ".join(f"'{name}', {figure}" for name, figure in figures.items()))
+        counts = {"rows": "count(*)", "nulls": f"count(*) - count({quoted(field.name)})"}
+        return {**{name: literal(text) for name, text in texts.items()}, **counts, **measures(field)}
+
+    return _aggregated_rows(df, map(entry, df.schema))
 
-    return df.selectExpr(f"inline(array({', '.join(map(entry, df.schema))}))")
+
+def _aggregated_rows(df: DataFrame, entries: Iterable[Mapping[str, str]]) -> DataFrame:
+    """One row for each entry of named SQL aggregates over the whole table."""
+    fields = (", ".join(f"'{name}', {figure}" for name, figure in entry.items()) for entry in entries)
+    return df.selectExpr("inline(array({}))".format(", ".join(f"named_struct({row})" for row in fields)))
 
 
 def _stacked(df: DataFrame, values: Mapping[int, str]) -> DataFrame:
@@ -232,6 +255,20 @@ def _distinct_values(cells: DataFrame) -> DataFrame:
     )
 
 
+def _standard_deviations(df: DataFrame) -> dict[str, str]:
+    """SQL for each column's sample standard deviation.
+
+    It is taken of the distances from the first row, as large values that lie close together, such as
+    ids, would otherwise lose most of their digits.
+    """
+    numbers = [f"double({as_number(field)})" for field in df.schema]
+    origins = df.selectExpr(*numbers).first() or [0] * len(numbers)
+    return {
+        name: f"stddev_samp({number} - double('{origin or 0}'))"
+        for name, number, origin in zip(df.columns, numbers, origins)
+    }
+
+
 def _statistics(df: DataFrame, fractions: Mapping[str, float], also: Measures | None = None) -> DataFrame:
     """``_per_column`` with the extremes, mean and quantiles of the numbers in each column, as doubles."""
 

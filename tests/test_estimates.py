@@ -5,8 +5,9 @@ import math
 import pytest
 
 from skyledger.analytics import demand
+from skyledger.operators.profiling import approx_column_profile
 from skyledger.plans.registry import REPORTS, report_sql, with_cleaned_tables
-from tests.comparison import run_sql
+from tests.comparison import rows_of, run_sql
 
 
 @pytest.fixture(params=["typical_dir", "awkward_dir", "empty_dir"])
@@ -34,6 +35,14 @@ def test_distinct_values_per_column(spark, raw_dir):
     }
 
 
+def test_column_sketches_from_many_tasks_are_merged(spark):
+    rows = spark.range(500_000, numPartitions=40).selectExpr("id", "string(nullif(id % 70000, 0)) AS code")
+    assert rows_of(approx_column_profile({"t": rows})) == [
+        ("t", "id", 500_000, 0, about(500_000)),
+        ("t", "code", 500_000, 8, about(70_000)),
+    ]
+
+
 def test_distinct_passengers_per_route(spark, raw_dir):
     query = """
         SELECT ['route_year', 'route', NULL, 'network'][grouping(route_code, year) + 1] AS level, route_code, year,

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from skyledger.analytics import revenue
+from skyledger.analytics import fleet, revenue
+from skyledger.operators.cleaning import distinct_rows
+from skyledger.operators.joins import lookup
 from skyledger.plans.airline import Airline
 from skyledger.plans.registry import REPORTS
 from tests.comparison import plan_of
@@ -63,6 +65,34 @@ def test_small_lookup_tables_are_broadcast_and_larger_ones_shuffled(spark, awkwa
     assert "Broadcast" not in final_plan(Airline(without_room, awkward_dir).master())[0]
 
 
+@pytest.fixture
+def crowded(spark):
+    """Flights of which a third share their key, on a session that broadcasts nothing and finds 8 kB large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    numbered = session.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS n")
+    return numbered.selectExpr(
+        "'F' || n AS flight_id",
+        "'R' || n AS route_code",
+        "make_timestamp_ntz(2000 + n, 1, 1, 0, 0, 0) AS departure",
+        "md5(string(id)) AS airplane",
+    )
+
+
+def test_a_frequent_route_is_split_when_routes_cannot_be_broadcast(crowded):
+    routes = distinct_rows(crowded.select("route_code"))
+    assert "skew=true" in final_plan(lookup(crowded, routes, "route_code", "route_code", "route_"))[0]
+
+
+def test_a_much_listed_flight_is_split_when_it_meets_its_tickets(crowded):
+    airplanes = crowded.sparkSession.range(1).selectExpr("'A' AS aircraft_registration", "100 AS total_seats")
+    loads = fleet.load_factors(crowded, airplanes, crowded.selectExpr("*", "1.00 AS total_amount"))
+    assert "skew=true" in final_plan(loads)[0]
+
+
 def test_tickets_are_totalled_in_integers_before_they_are_joined(spark, awkward_dir):
     tree, details = final_plan(revenue.by_route(*Airline(spark, awkward_dir).tables("tickets", "routes")))
     assert "Join" not in tree[tree.index("HashAggregate") : tree.index("Scan parquet")]

@@ -1,6 +1,7 @@
 """Profiles and first questions, on a table unlike any of the airline's."""
 
 import math
+import statistics
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -70,6 +71,12 @@ def test_describe_keeps_the_column_order(crew):
     ]
 
 
+def test_the_spread_of_large_close_values_keeps_its_digits(spark):
+    ids = spark.range(200_000, numPartitions=2).selectExpr("7000000000000 + id * 3 + id * id % 7 AS ticket_id")
+    exact = statistics.stdev(values_of(ids, "ticket_id"))
+    assert profiling.describe(ids).first().std == pytest.approx(exact, rel=1e-11)
+
+
 def test_top_categories_of_chosen_columns(crew):
     assert set(rows_of(explore.top_categories(crew, ["base name", "active"], n=1))) == {
         ("base name", 1, "Oslo", 2),
