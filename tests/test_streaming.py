@@ -1,6 +1,7 @@
 """Each streaming job gives the table of its batch twin, across batches, restarts and failures."""
 
 import random
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -52,8 +53,11 @@ def shuffled_parts(awkward_dir, table, parts):
 
 
 def deliver(feed, *parts):
+    """Write each file under a hidden name first, so that a running job never sees half of it."""
+    arrivals = Path(feed.arrivals)
     for rows in parts:
-        pq.write_table(rows, f"{feed.arrivals}/{len([*Path(feed.arrivals).iterdir()])}.parquet")
+        pq.write_table(rows, arrivals / "_unfinished")
+        (arrivals / "_unfinished").rename(arrivals / f"{len([*arrivals.iterdir()])}.parquet")
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -79,10 +83,10 @@ def test_a_batch_that_stops_while_swapping_partitions_is_replayed(awkward_dir, f
     first, second, third = shuffled_parts(awkward_dir, "tickets", 3)
     deliver(feed, first)
     run(job)
-    replace = sinks.replace_partitions
+    store = sinks.replace_partitions
 
     def lose_rows_and_stop(rows, *target):
-        replace(rows.where("n_tickets % 2 = 0"), *target)
+        store(rows.where("n_tickets % 2 = 0"), *target)
         raise OSError("stopped")
 
     deliver(feed, second)
@@ -94,6 +98,20 @@ def test_a_batch_that_stops_while_swapping_partitions_is_replayed(awkward_dir, f
     assert_matches_sql(run(job), awkward_dir, JOBS[job][2])
 
 
+def test_a_job_with_an_interval_keeps_running(awkward_dir, feed, folder):
+    live = jobs.monthly_revenue(replace(feed, interval="100 milliseconds"), folder("live"))
+    try:
+        for part in shuffled_parts(awkward_dir, "tickets", 2):
+            deliver(feed, part)
+            live.query.processAllAvailable()
+        assert live.query.isActive
+    finally:
+        live.query.stop()
+    caught_up = jobs.monthly_revenue(feed, folder("live")).read_when_done()
+    assert sum(progress.numInputRows for progress in live.query.recentProgress) > 0
+    assert_matches_sql(caught_up, awkward_dir, JOBS[jobs.monthly_revenue][2])
+
+
 def test_a_late_ticket_rewrites_only_its_own_month(awkward_dir, feed, run):
     tickets = pq.read_table(f"{awkward_dir}/tickets.parquet")
     deliver(feed, tickets)
