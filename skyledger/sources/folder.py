@@ -67,7 +67,7 @@ class Folder:
 
     def is_same_place(self, other: "Folder") -> bool:
         """Whether both roots name one folder, however they are spelt."""
-        return self._address() == other._address()
+        return self.address() == other.address()
 
     def is_empty(self) -> bool:
         """Whether the folder is absent or holds nothing at all."""
@@ -170,7 +170,8 @@ class Folder:
     def _files(self):
         return self._location(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _address(self) -> str:
+    def address(self) -> str:
+        """The root spelt out: an absolute path for a local folder, otherwise a full URI."""
         location = self._files.makeQualified(self._location(self.root)).toUri()
         return realpath(location.getPath()) if location.getScheme() == "file" else location.toString()
 
