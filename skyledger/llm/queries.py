@@ -8,13 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import sharding
+from skyledger.llm.decontamination import benchmark_overlaps
+from skyledger.llm.language import fit_language_model, with_language
+from skyledger.llm.licenses import with_licenses
+from skyledger.llm.near_duplicates import near_duplicate_groups
+from skyledger.llm.packing import pack_pieces, split_into_pieces
+from skyledger.llm.pivot_search import PivotIndex, quantized
+from skyledger.llm.quality import fit_quality_model, with_quality
 from skyledger.llm.repeats import cut_repeats
+from skyledger.llm.sampling import held_out
 from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.tokenizing import tokenizer_file
 from skyledger.session import new_work_folder
 from skyledger.sources.folder import Folder
 
 SHARD_BYTES = 8 << 20
+SEQUENCE_TOKENS = 2048
+GOOD_FROM = 0.7
 
 
 def hash_shards(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
@@ -27,6 +37,11 @@ def hash_shards(spark: SparkSession, folder: str, work_dir: str | None = None) -
     return placed.join(shards, "shard_id").select("doc_id", "n_bytes", *shards.columns)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose sets of word pairs are at least 80% alike, and keep the first of each group."""
+    return near_duplicate_groups(Folder(spark, folder).read("documents"), shingle_words=2, threshold=0.8)
+
+
 def seekable_tokens(
     spark: SparkSession, folder: str, work_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -37,6 +52,29 @@ def seekable_tokens(
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document with each licence wording in it, or once with nulls if it has none."""
+    scanned = with_licenses(Folder(spark, folder).read("documents"))
+    return scanned.select("doc_id", F.inline_outer("matches")).drop("template")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 2,048 tokens, and give each piece's place and checksum."""
+    return packing_layout(Folder(spark, folder).read("documents"), tokenizer_dir)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of any documents, with a checksum in place of their ids."""
+    pieces = split_into_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 0, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten highest inner products, among all embeddings, for each one whose id is a multiple of 100."""
+    vectors = quantized(Folder(spark, folder).read("embeddings"))
+    return PivotIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut runs of 13 or more words that an earlier document holds, and give a digest of the words left."""
     cut = cut_repeats(Folder(spark, folder).read("documents"), min_words=13)
@@ -44,3 +82,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"), F.size("repeats").alias("n_repeats")
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model that has not seen the held-out quarter."""
+    tables = Folder(spark, folder)
+    docs = tables.read("documents")
+    scored = with_quality(docs, fit_quality_model(docs, tables.read("labels").where(~held_out())))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Name every document's language with a model that has not seen the held-out quarter."""
+    docs = Folder(spark, folder).read("documents")
+    judged = with_language(docs, fit_language_model(docs.where(~held_out())))
+    return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the documents that hold a copy of a benchmark item, with the item and the aligned passage."""
+    tables = Folder(spark, folder)
+    return benchmark_overlaps(tables.read("documents"), tables.read("benchmark"))
