@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import bounds_of, owners, ranges
 from skyledger.llm.batches import Columns, as_binary, expose_package, identified, map_texts
 from skyledger.llm.packing_plan import Packs, plan_packs
-from skyledger.llm.tokenizing import ID_BYTES, ID_TYPE, encoder_for, share_vocabulary
+from skyledger.llm.tokenizing import encoder_for, share_vocabulary
 from skyledger.session import materialize
 
 # Longer sequences are planned on lengths rounded up to this many steps, which bounds the patterns.
@@ -34,11 +34,10 @@ def split_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacit
     if capacity < 1:
         raise ValueError("capacity must be positive.")
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
-    end = end_id.to_bytes(ID_BYTES, "little")
 
     def split(rows: pa.RecordBatch) -> Columns:
-        encoded = encoder_for(vocabulary.value).encode(rows["text"])
-        n_tokens = np.array([len(ids) // ID_BYTES + 1 for ids in encoded])
+        ids, bounds = encoder_for(vocabulary.value).encode(rows["text"], end_id)
+        n_tokens = np.diff(bounds)
         n_pieces = -(-n_tokens // capacity)
         row, piece = owners(bounds_of(n_pieces)), ranges(np.zeros_like(n_pieces), n_pieces)
         stop = n_tokens[row] - (n_pieces[row] - 1 - piece) * capacity
@@ -48,7 +47,7 @@ def split_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacit
             "piece": piece,
             "start": start,
             "length": stop - start,
-            "ids": as_binary(np.frombuffer(end.join([*encoded, b""]), ID_TYPE), bounds_of(stop - start)),
+            "ids": as_binary(ids, bounds_of(stop - start)),
         }
 
     return map_texts(identified(docs), split, "doc_id long, piece int, start long, length long, ids binary")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import bounds_of, ranges
 from skyledger.llm.batches import Columns, as_binary, identified, map_batches, map_partitions, slices, text_slices
 from skyledger.llm.seekable import FrameReader, FrameWriter
-from skyledger.llm.tokenizing import ID_BYTES, ID_TYPE, Encoder, encoder_for, share_vocabulary
+from skyledger.llm.tokenizing import ID_TYPE, Encoder, encoder_for, share_vocabulary
 from skyledger.session import shuffle_partitions
 from skyledger.sources.folder import Folder
 
@@ -101,12 +101,11 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    end = end_id.to_bytes(ID_BYTES, "little")
     for batch in batches:
         for part in text_slices(batch["text"]):
             rows = batch[part]
-            ids = (np.frombuffer(encoded + end, ID_TYPE) for encoded in encoder.encode(rows["text"]))
-            yield from zip(rows["range"].to_pylist(), rows["doc_id"].to_pylist(), ids)
+            ids, bounds = encoder.encode(rows["text"], end_id)
+            yield from zip(rows["range"].to_pylist(), rows["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]))
 
 
 def _documents(reader: FrameReader, start: int, wanted: list[int] | None) -> Iterator[Columns]:

@@ -1,25 +1,37 @@
-"""Token ids of whole texts from a ``tokenizers`` vocabulary file, remembering the ids of frequent words."""
+"""Token ids of whole texts from a ``tokenizers`` vocabulary file, remembering the ids of words already met."""
 
 import os
-import re
-from array import array
 from functools import lru_cache
-from itertools import chain, filterfalse, islice
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-ID_TYPE = "<u4"
-ID_BYTES = 4
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_WORD_BYTES = 48
+from skyledger.llm.arrays import bounds_of, mix, ranges
+from skyledger.llm.batches import from_binary
+from skyledger.llm.words import LOW_BYTES, integers_at
 
-# A space before a character that cannot be white space; all Unicode spaces begin with an excluded byte.
-_WORD_GAP = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
-_TRIAL_TEXT = "It's one of the  best,\n\n  in New York: 12 345 \u00a0 été ... (a) \t <b> ΟΔΟΣ 東京 \u0301x "
+ID_TYPE = np.dtype("<u4")
+MEMORY_SLOTS = 1 << 21
+MEMORY_IDS = 1 << 23
+
+_KEY_BYTES = 23
+_PIECES_PER_CALL = 4096
+_TRIAL_TEXT = "It's one of the  best,\n\n  in New York.\nSo: 12 345   été... (a) \t <b> e.g. ΟΔΟΣ 東京 ́x "
+
+# What a byte can be beside a cut. Every Unicode space outside ASCII begins with C2, E1, E2 or E3.
+_GAP, _INK, _LETTER, _MARK = 1, 2, 4, 8
+_BYTE_KINDS = bytes(
+    _GAP * (byte in b" \n")
+    | _INK * (byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3")
+    | _LETTER * bytes([byte]).isalpha()
+    | _MARK * (byte in b'.,;:!?"()#$%&*')
+    for byte in range(256)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,46 +47,88 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> "Encoder":
     """One encoder per Python worker, so that its words are remembered from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(vocabulary)
 
 
 class Encoder:
     """Encodes texts as the tokenizer does, adding no special tokens and taking their spellings as plain text.
 
-    The usual tokenizers never merge across the space before a word, so each distinct word is encoded
-    once and looked up afterwards. A tokenizer for which that changes a trial text gets whole texts.
+    The usual tokenizers never merge across the space before a word, or from a letter into punctuation.
+    Texts are cut there, and only pieces that are not in a fixed-size table go to the tokenizer. The table
+    is keyed by a piece's own bytes, so a hit is exact. A tokenizer for which cutting changes the ids of a
+    trial text is given whole texts instead.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, slots: int = MEMORY_SLOTS, max_ids: int = MEMORY_IDS):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        trial = [_TRIAL_TEXT.encode()]
-        self._splits_at_words = self._by_word(trial) == self._whole(trial)
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers. A null text has none."""
-        encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        return self._by_word(encoded) if self._splits_at_words else self._whole(encoded)
-
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        known = self._known
-        split = [_WORD_GAP.split(text) for text in texts]
-        openings = self._whole([words.pop(0) for words in split])
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._whole([b" " + word for word in new])))
-        encoded = [opening + b"".join(map(known.__getitem__, words)) for opening, words in zip(openings, split)]
-        for word in new:
-            if len(word) > MAX_REMEMBERED_WORD_BYTES:
-                del known[word]
-        if len(known) > MAX_REMEMBERED_WORDS:
-            # Frequent words are met early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(known.items(), MAX_REMEMBERED_WORDS * 2 // 3))
-        return encoded
+
+        # A slot has a piece's key in three words, then where its ids lie in the pool and how many they are.
+        self._table = np.zeros((slots, 4), np.uint64)
+        self._pool = np.empty(max_ids, ID_TYPE)
+        self._pooled = 0
+        self._cuts_at_words = True
+        cut, _ = self.encode(pa.array([_TRIAL_TEXT]), 0)
+        self._cuts_at_words = np.array_equal(cut[:-1], self._tokenized([_TRIAL_TEXT.encode()])[0])
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end_id``, and the bounds of each text among them."""
+        data, text_bounds = from_binary(texts.fill_null(""), np.uint8)
+        cuts = self._cuts(data, text_bounds)
+        ids, id_bounds = self._piece_ids(data, cuts[:-1], cuts[1:])
+        bounds = id_bounds[np.searchsorted(cuts, text_bounds)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _cuts(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_bounds] = True
+        if self._cuts_at_words and len(data):
+            kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+            is_cut[:-2] |= (kinds[:-1] & _GAP > 0) & (kinds[1:] & _INK > 0) & ~is_cut[1:-1]
+            is_cut[1:-1] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _MARK > 0)
+        return np.flatnonzero(is_cut)
+
+    def _piece_ids(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = _keys(data, starts, stops - starts)
+        slots = (mix(keys[0] + mix(keys[1] + 3 * keys[2])) % len(self._table)).view(np.int64)
+        entries = self._table.take(slots, axis=0).T
+        missed = np.flatnonzero((entries[0] != keys[0]) | (entries[1] != keys[1]) | (entries[2] != keys[2]))
+        firsts, counts = (entries[3] >> 32).view(np.int64), (entries[3] & 0xFFFFFFFF).view(np.int64)
+
+        raw, numbers = data.tobytes(), {}
+        pieces = (raw[start:stop] for start, stop in zip(starts[missed].tolist(), stops[missed].tolist()))
+        piece_of = np.array([numbers.setdefault(piece, len(numbers)) for piece in pieces], np.int64)
+        new_ids, new_bounds = self._tokenized(list(numbers))
+        firsts[missed], counts[missed] = self._pooled + new_bounds[piece_of], np.diff(new_bounds)[piece_of]
+
+        if self._pooled + len(new_ids) <= len(self._pool):
+            pool = self._pool
+            pool[self._pooled : self._pooled + len(new_ids)] = new_ids
+            self._pooled += len(new_ids)
+            short = missed[stops[missed] - starts[missed] <= _KEY_BYTES]
+            places = (firsts[short] << 32 | counts[short]).view(np.uint64)
+            self._table[slots[short]] = np.column_stack([*(key[short] for key in keys), places])
+        else:
+            pool = np.concatenate([self._pool[: self._pooled], new_ids])
+            self._table[:], self._pooled = 0, 0
+        return pool.take(ranges(firsts, counts)), bounds_of(counts)
+
+    def _tokenized(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = []
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            texts = [piece.decode() for piece in pieces[first : first + _PIECES_PER_CALL]]
+            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Three words that hold each piece's first 23 bytes and its length. No longer piece is ever stored."""
+    eight = integers_at(np.concatenate([data, np.zeros(16, np.uint8)]), "<u8")
+    kept = np.minimum(lengths, _KEY_BYTES)
+    keys = [eight[starts + done] & LOW_BYTES.take(kept - done, mode="clip") for done in (0, 8, 16)]
+    keys[2] |= np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64) << 56
+    return keys

@@ -13,7 +13,7 @@ from skyledger.llm.arrays import bounds_of, mix, owners, ranges
 SPACE = 0x20
 ROLLING_BASE = 0x9E3779B97F4A7C15
 _LONG_WORD_BYTES = 64
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _BLANK_PUNCTUATION = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256))
 
 
@@ -103,11 +103,11 @@ def integers_at(data: np.ndarray, dtype: str) -> np.ndarray:
 def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each whole word, taken eight bytes at a time."""
     eight = integers_at(data, "<u8")
-    hashes = mix(lengths.view(np.uint64) * ROLLING_BASE ^ eight[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = mix(lengths.view(np.uint64) * ROLLING_BASE ^ eight[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
         left = lengths[longer] - done
-        hashes[longer] = mix(hashes[longer] ^ eight[starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)])
+        hashes[longer] = mix(hashes[longer] ^ eight[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)])
         longer = longer[left > 8]
     for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
