@@ -4,12 +4,6 @@ Each step is a join. The result is checkpointed every few steps, so plans stay s
 executor costs only those. All three run until the answer stops changing; none limits path length.
 """
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +11,7 @@ from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import materialize
 
 PATH_STEPS_PER_CHECKPOINT = 4
-LINKS_PER_BLOCK = 1_000_000
+RANK_STEPS_PER_CHECKPOINT = 8
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
@@ -92,80 +86,45 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     return paths.where("origin != destination").drop("improved")
 
 
-def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, links_per_block: int = LINKS_PER_BLOCK
-) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank of (``origin``, ``destination``, positive whole ``weight``) links.
 
-    Returns ``node``, ``weight_out``, ``weight_in`` and a ``score`` that sums to 1; the errors of
-    all scores add up to about ``tolerance`` at most. Letting a node without outgoing links spread
-    its score evenly only rescales the result, so that share is left out until the scores are
-    normalised at the end.
+    Returns ``node``, ``weight_out``, ``weight_in`` and a ``score`` that sums to 1. It steps until the
+    last change proves that the errors of all scores add up to no more than about ``tolerance``.
 
-    Convergence takes over a hundred steps, and a shuffle for each would be wasted on links that lie
-    together. So the nodes are hashed into blocks of limited size. A join carries the scores from
-    block to block, and then each block takes all steps along its inner links within its task.
+    A step is one join and one aggregation; a link without weight from each node to itself keeps the node
+    and its earlier score. What all nodes get alike, from random jumps and from nodes without outgoing
+    links, only scales the result, so it is brought up to date at the checkpoints and not in every step.
     """
-    if not 0 < damping < 1:
-        raise ValueError(f"The damping must lie between 0 and 1, not at {damping}.")
+    if not 0 < damping < 1 or tolerance < 1e-13:
+        raise ValueError("The damping must lie between 0 and 1, and the tolerance be at least 1e-13.")
     links = materialize(links)
-    blocks = max(1, math.ceil(links.count() / links_per_block))
-    scores = (
+    nodes = materialize(
         links.selectExpr("stack(2, origin, weight, 0L, destination, 0L, weight) AS (node, leaving, entering)")
         .groupBy("node")
         .agg(F.expr("sum(leaving) AS weight_out"), F.expr("sum(entering) AS weight_in"))
-        .selectExpr("*", "double(NULL) AS earlier", "1D AS score")
-    )
-    schema = scores.schema.toNullable()
-    settle = _block_solver(steps=math.ceil(math.log(tolerance * (1 - damping), damping)))
-    while True:
-        terms = _score_terms(links, scores, damping, blocks)
-        scores = materialize(terms.groupBy("block").applyInArrow(settle, schema))
-        change, overall = scores.selectExpr("sum(abs(score - earlier))", "sum(score)").first()
-        if blocks == 1 or change * damping / (1 - damping) <= tolerance * overall:
-            return scores.drop("earlier").withColumn("score", F.col("score") / F.lit(overall))
-
-
-def _score_terms(links: DataFrame, scores: DataFrame, damping: float, blocks: int) -> DataFrame:
-    """What each node's next score consists of.
-
-    An inner term is the ``amount`` by which to multiply the score of a ``source`` in the same block.
-    The node's one other term is a fixed amount: 1 plus all that flows to it from other blocks.
-    """
-
-    def block_of(node: str) -> str:
-        return f"pmod(xxhash64({node}), {blocks:d})"
-
-    flows = (
-        links.join(scores, F.expr("origin = node"))
-        .withColumn("is_inner", F.expr(f"{block_of('origin')} = {block_of('destination')}"))
-        .select(
-            F.expr("destination AS node"),
-            "is_inner",
-            F.expr("if(is_inner, origin, NULL) AS source"),
-            (damping * F.expr("weight / weight_out * if(is_inner, 1, score)")).alias("amount"),
-        )
     )
-    return (
-        scores.selectExpr("node", "false AS is_inner", "1D AS amount", "weight_out", "weight_in", "score AS earlier")
-        .unionByName(flows, allowMissingColumns=True)
-        .groupBy("node", "is_inner", "source")
-        .agg(*(F.sum(name).alias(name) for name in ("amount", "weight_out", "weight_in", "earlier")))
-        .withColumn("block", F.expr(block_of("node")))
+    onward = links.join(nodes, F.expr("origin = node")).selectExpr(
+        "origin", "destination", "weight / weight_out AS share", "false AS is_dead_end"
     )
+    shares = broadcast_if_small(materialize(onward.union(nodes.selectExpr("node", "node", "0D", "weight_out = 0"))))
 
-
-def _block_solver(steps: int) -> Callable[[pa.Table], pa.Table]:
-    """A function from one block's ``_score_terms`` to its scores. As a closure it needs no package on the executors."""
-
-    def settle(terms: pa.Table) -> pa.Table:
-        terms = terms.sort_by([("node", "ascending"), ("source", "ascending")])
-        inner, nodes = terms.filter(terms["is_inner"]), terms.filter(pc.invert(terms["is_inner"]))
-        source, target = (pc.index_in(inner[end], nodes["node"]).to_numpy() for end in ("source", "node"))
-        score = fixed = nodes["amount"].to_numpy()
-        shares = inner["amount"].to_numpy()
-        for _ in range(steps):
-            score = fixed + np.bincount(target, shares * score[source], minlength=len(fixed))
-        return nodes.select(["node", "weight_out", "weight_in", "earlier"]).append_column("score", pa.array(score))
-
-    return settle
+    scores, even_share = nodes.selectExpr("node", "1D AS score"), 1 - damping
+    while True:
+        for _ in range(RANK_STEPS_PER_CHECKPOINT):
+            scores = _rank_step(scores, shares, damping, even_share)
+        scores = materialize(scores)
+        totals = "count(*)", "sum(score)", "sum(if(is_dead_end, score, 0))", "sum(abs(score - earlier))"
+        count, overall, stranded, change = scores.selectExpr(*totals).first()
+        if not count or change * damping / (1 - damping) <= tolerance * overall:
+            return nodes.join(scores.select("node", (F.col("score") / F.lit(overall)).alias("score")), "node")
+        even_share = ((1 - damping) * overall + damping * stranded) / count
+
+
+def _rank_step(scores: DataFrame, shares: DataFrame, damping: float, even_share: float) -> DataFrame:
+    flows = scores.select("node", "score").join(shares, F.expr("node = origin"))
+    return flows.groupBy(F.col("destination").alias("node")).agg(
+        (even_share + damping * F.expr("sum(score * share)")).alias("score"),
+        F.expr("sum(if(share = 0, score, 0)) AS earlier"),
+        F.expr("bool_or(is_dead_end) AS is_dead_end"),
+    )

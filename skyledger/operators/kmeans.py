@@ -1,117 +1,106 @@
 """Repeatable k-means on a few features.
 
 MLlib's k-means draws its starting points per partition, so a rerun may group rows differently, and
-it may leave a cluster empty. Here the start depends on the data alone: it is the best of several
-runs on a summary with one point per cell of a fixed grid. Spark then refines it on all rows.
+it may leave a cluster empty. Here the draws are hashes of the rows, so the result depends on the data
+alone. Several runs are made and the best is kept. They share their passes over the rows, each of which
+is one aggregation into a row per run and cluster.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import materialize
 
-MAX_GRID_CELLS = 32_768
-STARTS = 8
-MAX_STEPS = 50
-# Refinement ends once a step cuts the squared error by less than this fraction.
+RUNS = 6
+# A run has converged once a step cuts its squared error by less than this fraction.
 MIN_GAIN = 1e-3
 # Sums of doubles depend on their order in the last digits. Rounding them keeps reruns the same.
 DIGITS = 7
 
+Centres = list[list[float]]
 
-def with_clusters(df: DataFrame, features: Sequence[Column], k: int) -> DataFrame:
+
+def with_clusters(df: DataFrame, features: Sequence[Column], k: int, min_gain: float = MIN_GAIN) -> DataFrame:
     """Add a ``cluster`` number by finite, non-null features, each scaled to unit variance first.
 
     Equal features get the same cluster, and all ``k`` are used if there are that many distinct points.
+    There is no limit on the steps: every run goes on until it has converged.
     """
     axes = [f"_axis_{position}" for position in range(len(features))]
-    points = materialize(df.withColumns(dict(zip(axes, features))))
-    spreads = points.selectExpr(*(f"array(min({axis}), max({axis}), stddev_pop({axis}))" for axis in axes)).first()
-    if spreads[0][0] is None:
-        return points.drop(*axes).withColumn("cluster", F.lit(0))
-    low, high, deviation = np.array(spreads).T
-    unit = np.array([float(f"{value:.{DIGITS}g}") or 1.0 for value in deviation])
-    scaled = points.withColumns({axis: (F.col(axis) - float(a)) / float(b) for axis, a, b in zip(axes, low, unit)})
-    centres = _best_start(*_grid_summary(scaled, axes, (high - low) / unit, k), k)
-    return _assigned(scaled, axes, _refined(scaled, axes, centres)).drop(*axes)
-
-
-def _grid_summary(points: DataFrame, axes: Sequence[str], extents: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """One actual point and the number of rows for each occupied cell; at least ``k`` points if there are as many."""
-    per_axis = int(MAX_GRID_CELLS ** (1 / len(axes))) - 1
-    cell = [F.floor(F.col(axis) * float(per_axis / (extent or 1))) for axis, extent in zip(axes, extents)]
-    point = F.struct(*axes).alias("point")
-    cells = points.groupBy(*cell).agg(F.min_by(point, F.xxhash64(*axes)).alias("point"), F.count("*").alias("rows"))
-    weights = dict(cells.select("point", "rows").collect())
-    if len(weights) < k:
-        weights = {row.point: 1 for row in points.select(point).distinct().orderBy("point").take(k)} | weights
-    ordered = sorted(weights)
-    return np.array(ordered), np.array([weights[point] for point in ordered], dtype=float)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    if len(points) <= k:
-        return points
-    random = np.random.default_rng(0)
-    runs = (_settled(points, weights, _spread_out(points, weights, k, random)) for _ in range(STARTS))
-    best = min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The k-means++ choice: a point is picked the more likely the further it is from those picked before."""
-    picked, odds = [], weights
-    for _ in range(k):
-        picked.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[picked]).min(axis=1)
-    return points[picked]
-
-
-def _settled(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move centres to the means of their points until they rest, or until a move would leave one without any."""
-    nearest = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(MAX_STEPS):
-        sums = np.column_stack([np.bincount(nearest, weights * axis) for axis in points.T])
-        moved = sums / np.bincount(nearest, weights)[:, None]
-        nearest = _squared_distances(points, moved).argmin(axis=1)
-        if np.allclose(moved, centres) or len(np.unique(nearest)) < len(centres):
-            break
-        centres = moved
-    return centres
+    stored = materialize(df.withColumn("_draw", F.xxhash64("*")).withColumns(dict(zip(axes, features))))
+    deviations = stored.select(*map(F.stddev_pop, axes)).first()
+    if deviations[0] is None:
+        return stored.drop("_draw", *axes).withColumn("cluster", F.lit(0))
+    points = stored.withColumns({axis: F.col(axis) / (_rounded(unit) or 1.0) for axis, unit in zip(axes, deviations)})
+    _, best = min(_converged(points, axes, _spread_out(points, axes, k), min_gain))
+    return _assigned(points, axes, {0: sorted(best)}).drop("_run", "_error", "_draw", *axes)
 
 
-def _assigned(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFrame:
-    gaps = [[f"({axis} - {value!r}D)" for axis, value in zip(axes, centre)] for centre in centres.tolist()]
-    distances = "array({})".format(", ".join(" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps))
-    nearest = F.expr("int(array_position(_distances, array_min(_distances))) - 1")
-    return points.withColumn("_distances", F.expr(distances)).withColumn("cluster", nearest).drop("_distances")
-
+def _spread_out(points: DataFrame, axes: Sequence[str], k: int) -> dict[int, Centres]:
+    """The k-means++ start of each run: a row is the likelier to be picked the further it is from those before.
 
-def _refined(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """The same moves as ``_settled``, on all rows: each is one aggregation into a row per cluster."""
-    candidate = centres
-    for _ in range(MAX_STEPS):
-        clusters = sorted(
-            _assigned(points, axes, candidate)
-            .groupBy("cluster")
+    Every row draws an exponential waiting time at the rate of its squared distance, and the first one wins.
+    """
+    runs: dict[int, Centres] = {run: [] for run in range(RUNS)}
+    candidates = points.withColumn("_run", F.explode(F.lit(list(runs)))).withColumn("_error", F.lit(1.0))
+    for step in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64(_draw, _run, {step}), 12) + 0.5D) / {1 << 52}"
+        entry = f"struct(-ln({uniform}) / _error, array({', '.join(axes)}) AS point)"
+        winners = candidates.where("_error > 0").groupBy("_run").agg(F.expr(f"min({entry}).point")).collect()
+        if not winners:
+            break
+        for run, point in winners:
+            runs[run].append(point)
+        candidates = _assigned(points, axes, runs)
+    return runs
+
+
+def _converged(
+    points: DataFrame, axes: Sequence[str], starts: Mapping[int, Centres], min_gain: float
+) -> list[tuple[float, Centres]]:
+    """Each run's squared error and centres after Lloyd's steps. A step that would empty a cluster is not taken."""
+    reached, moving = {}, dict(starts)
+    while moving:
+        clusters = (
+            _assigned(points, axes, moving)
+            .groupBy("_run", "cluster")
             .agg(
-                F.expr("count(*) AS size"),
-                F.expr("array({}) AS mean".format(", ".join(f"round(avg({axis}), {DIGITS})" for axis in axes))),
-                F.expr("{} AS variance".format(" + ".join(f"var_pop({axis})" for axis in axes))),
+                F.expr("sum(_error) AS error"),
+                F.expr("count(*) * ({}) AS moved_error".format(" + ".join(f"var_pop({axis})" for axis in axes))),
+                F.array(*(F.round(F.avg(axis), DIGITS) for axis in axes)).alias("mean"),
             )
             .collect()
         )
-        if len(clusters) < len(centres):
-            break
-        _, sizes, means, variances = map(np.array, zip(*clusters))
-        centres, candidate = candidate, means
-        if sizes @ ((means - centres) ** 2).sum(axis=1) <= MIN_GAIN * (sizes @ variances) + 10**-DIGITS:
-            break
-    return centres
+        for run in list(moving):
+            centres, own = moving.pop(run), sorted(row for row in clusters if row["_run"] == run)
+            if len(own) == len(centres):
+                error, moved_error = (_rounded(sum(row[name] for row in own)) for name in ("error", "moved_error"))
+                reached[run] = error, centres
+                if error - moved_error > min_gain * error and centres != [row.mean for row in own]:
+                    moving[run] = [row.mean for row in own]
+    return list(reached.values())
+
+
+def _assigned(points: DataFrame, axes: Sequence[str], runs: Mapping[int, Centres]) -> DataFrame:
+    """Each row once per ``_run``, with the ``cluster`` of its nearest centre and its squared ``_error``.
+
+    The centres are one constant map, so that Spark can reuse its generated code from step to step.
+    """
+    centres = F.from_json(F.lit(json.dumps(runs)), "map<string, array<array<double>>>")
+    k = len(next(iter(runs.values())))
+    gaps = [[f"({axis} - _centres[{cluster}][{place}])" for place, axis in enumerate(axes)] for cluster in range(k)]
+    distances = "array({})".format(", ".join(" + ".join(f"{gap} * {gap}" for gap in centre) for centre in gaps))
+    return (
+        points.select("*", F.explode(centres.cast("map<int, array<array<double>>>")).alias("_run", "_centres"))
+        .withColumn("_distances", F.expr(distances))
+        .withColumn("_error", F.array_min("_distances"))
+        .withColumn("cluster", F.expr("int(array_position(_distances, _error)) - 1"))
+        .drop("_centres", "_distances")
+    )
+
+
+def _rounded(value: float) -> float:
+    return float(f"{value:.{DIGITS}g}")

@@ -101,8 +101,10 @@ def test_hub_rank(spark, raw_dir):
     assert {airport: tuple(figures) for airport, *figures in ranked} == solved_page_rank(sql_rows(raw_dir, query))
 
 
-def test_page_rank_over_several_blocks(table):
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_page_rank_with_many_dead_ends(table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     chance = random.Random(5)
     links = [(chance.randrange(8), chance.randrange(40), chance.randrange(1, 500)) for _ in range(90)]
-    ranked = page_rank(table("origin int, destination int, weight bigint", *links), tolerance=1e-10, links_per_block=30)
+    ranked = page_rank(table("origin int, destination int, weight bigint", *links), tolerance=1e-10)
     assert {node: tuple(figures) for node, *figures in rows_of(ranked)} == solved_page_rank(links)
