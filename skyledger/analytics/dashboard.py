@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import fleet, traffic
 from skyledger.analytics.traffic import MASTER_ROUTE
-from skyledger.functions.labels import compact_number, route_ends, route_label
+from skyledger.functions.labels import UNKNOWN_PART, compact_number, route_ends, route_label
 from skyledger.functions.measures import money_total, total
 from skyledger.functions.text import named
 from skyledger.operators.filters import ALL, Choice, apply_filters
 from skyledger.operators.joins import among, join_groups
-from skyledger.operators.ranking import highest_first, top_n
+from skyledger.operators.ranking import highest_first, subtotals, top_n
 from skyledger.rules import AS_OF
 
 FILTER_COLUMNS = ("origin_continent", "route_distance_band", "airplane_model_family")
@@ -68,35 +68,24 @@ def visible_revenue(view: DataFrame, route_revenue: DataFrame) -> DataFrame:
 
 def kpis(view: DataFrame, route_revenue: DataFrame) -> DataFrame:
     """The headline figures as one row, or no row when nothing is in view."""
-    sales = visible_revenue(view, route_revenue).agg(
-        F.struct(total("n_tickets").alias("n_tickets"), money_total("total_revenue").alias("total_revenue"))
-    )
-    return (
-        traffic.count_flights(view, "airplane")
-        .agg(F.expr("sum(total_flights) AS flights"), F.expr("count(*) AS aircraft"))
-        .where("flights > 0")
-        .withColumn("sales", sales.scalar())
-        .select(
-            "flights",
-            "aircraft",
-            "sales.*",
-            _busiest(view, MASTER_ROUTE, route_label(*MASTER_ROUTE)).alias("top_route"),
-            _busiest(view, ["origin_continent"], F.col("origin_continent")).alias("top_continent"),
-        )
-    )
+    return _headline(view, route_revenue).drop("top_route_ends")
 
 
-def kpi_cards(figures: DataFrame) -> DataFrame:
-    """The row of ``kpis`` as one row per card, with the ``text`` to show under its ``title``."""
+def kpi_cards(view: DataFrame, route_revenue: DataFrame) -> DataFrame:
+    """The ``kpis`` as one row per card: its ``title``, its ``text``, and the top route's full label as ``help``."""
     cards = {
         "Flights": compact_number(F.col("flights")),
         "Total revenue": compact_number(F.col("total_revenue"), "$"),
         "Tickets": compact_number(F.col("n_tickets")),
         "Aircraft in view": compact_number(F.col("aircraft")),
-        "Top route": F.col("top_route"),
+        "Top route": F.col("top_route_ends"),
     }
     texts = F.map_from_arrays(F.lit(list(cards)), F.array(*cards.values()))
-    return figures.select(F.posexplode(texts)).selectExpr("pos + 1 AS position", "key AS title", "value AS text")
+    return (
+        _headline(view, route_revenue)
+        .select("top_route", F.posexplode(texts).alias("place", "title", "text"))
+        .selectExpr("place + 1 AS position", "title", "text", "if(title = 'Top route', top_route, NULL) AS help")
+    )
 
 
 def kpis_for_all_filters(master: DataFrame, route_revenue: DataFrame) -> DataFrame:
@@ -120,31 +109,33 @@ def kpis_for_all_filters(master: DataFrame, route_revenue: DataFrame) -> DataFra
     return join_groups(flights, sales, FILTER_COLUMNS)
 
 
-def top_routes(view: DataFrame, n: int = 10) -> DataFrame:
+def top_routes(view: DataFrame, n: int = 10, lowest_first: bool = False) -> DataFrame:
     """The ``n`` routes with most flights in view."""
-    busiest = top_n(traffic.flights_by_route(view), _offered(n), highest_first("total_flights", *MASTER_ROUTE))
-    return _with_route_ends(busiest)
+    order = highest_first("total_flights", *MASTER_ROUTE)
+    return _with_route_ends(top_n(traffic.flights_by_route(view), _offered(n), order, lowest_first))
 
 
-def top_aircraft(view: DataFrame, n: int = 10, year: int = AS_OF.year) -> DataFrame:
+def top_aircraft(view: DataFrame, n: int = 10, year: int = AS_OF.year, lowest_first: bool = False) -> DataFrame:
     """The ``n`` aircraft with most flights in view, with their age in ``year`` and hours since overhaul."""
     aircraft = fleet.usage(
         view,
         aircraft_age_years=F.max(fleet.aircraft_age("airplane_build_date", year)),
         maintenance_flight_hours=F.max("airplane_maintenance_flight_hours"),
     )
-    return top_n(aircraft, _offered(n), highest_first("total_flights", "airplane", "airplane_model"))
+    return top_n(aircraft, _offered(n), highest_first("total_flights", "airplane", "airplane_model"), lowest_first)
 
 
-def route_revenue_detail(view: DataFrame, route_revenue: DataFrame, n: int = DETAIL_ROWS) -> DataFrame:
+def route_revenue_detail(
+    view: DataFrame, route_revenue: DataFrame, n: int = DETAIL_ROWS, lowest_first: bool = False
+) -> DataFrame:
     """The ``n`` highest-revenue routes among those in view."""
     order = highest_first("total_revenue", *MASTER_ROUTE, "distance_band")
-    return top_n(visible_revenue(view, route_revenue), n, order)
+    return top_n(visible_revenue(view, route_revenue), n, order, lowest_first)
 
 
-def top_revenue_routes(view: DataFrame, route_revenue: DataFrame, n: int = 10) -> DataFrame:
+def top_revenue_routes(view: DataFrame, route_revenue: DataFrame, n: int = 10, lowest_first: bool = False) -> DataFrame:
     """The head of ``route_revenue_detail``, labelled for a bar chart."""
-    return _with_route_ends(route_revenue_detail(view, route_revenue, _offered(n)))
+    return _with_route_ends(route_revenue_detail(view, route_revenue, _offered(n), lowest_first))
 
 
 def revenue_labels(route_revenue: DataFrame) -> DataFrame:
@@ -171,9 +162,32 @@ def _with_route_ends(ranked: DataFrame) -> DataFrame:
     return ranked.select(*leading, route_ends("route_origin", "route_destination").alias("route"), *rest)
 
 
-def _busiest(view: DataFrame, keys: Sequence[str], shown: Column) -> Column:
-    counts = traffic.count_flights(view, *keys)
-    return counts.orderBy(*highest_first("total_flights", *keys)).limit(1).select(shown).scalar()
+def _headline(view: DataFrame, route_revenue: DataFrame) -> DataFrame:
+    """All headline figures from one scan: the view is counted once, and those counts are totalled four ways."""
+    levels = {"aircraft": ["airplane"], "code": ["route_code"], "route": MASTER_ROUTE, "origin": ["origin_continent"]}
+    flown = traffic.count_flights(view, "airplane", *MASTER_ROUTE, "origin_continent")
+    sales = route_revenue.selectExpr("route_code AS sold_on", "n_tickets", "total_revenue")
+    code, *ends = (F.coalesce(f"top_route.{name}", F.lit(UNKNOWN_PART)) for name in MASTER_ROUTE)
+    return (
+        subtotals(flown, levels, F.expr("sum(total_flights) AS n"))
+        .join(sales, F.expr("level = 'code' AND route_code = sold_on"), "left")
+        .agg(
+            F.expr("sum(if(level = 'aircraft', n, 0)) AS flights"),
+            F.expr("count_if(level = 'aircraft') AS aircraft"),
+            total("n_tickets").alias("n_tickets"),
+            money_total("total_revenue").alias("total_revenue"),
+            _busiest("route", MASTER_ROUTE).alias("top_route"),
+            _busiest("origin", ["origin_continent"])["origin_continent"].alias("top_continent"),
+        )
+        .where("flights > 0")
+        .withColumns({"top_route": route_label(code, *ends), "top_route_ends": route_ends(*ends)})
+    )
+
+
+def _busiest(level: str, keys: Sequence[str]) -> Column:
+    """The aggregate of the keys of a level's row with most flights; ties go by those keys, nulls last."""
+    order = ", ".join(f"{key} IS NULL, {key}" for key in keys)
+    return F.expr(f"min(if(level = '{level}', struct(-n, {order}), NULL))")
 
 
 def _under_each_setting(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.fleet import with_aircraft
 from skyledger.analytics.sales import sales_by
 from skyledger.functions.labels import band
-from skyledger.functions.measures import TICKET_TAX, ratio, ratio_if_positive, ticket_total
+from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive
 from skyledger.operators.joins import with_totals
 from skyledger.rules import DISTANCE_BANDS
 from skyledger.schemas import FLIGHT_KEY
@@ -41,8 +41,8 @@ def route_indicators(
     sales = sales_by(
         tickets,
         "route_code",
-        total_tax=ticket_total(f"if(total_amount IS NULL, NULL, {TICKET_TAX})"),
-        taxed_revenue=ticket_total(f"if({TICKET_TAX} IS NULL, NULL, total_amount)"),
+        total_tax=money_total(f"if(total_amount IS NULL, NULL, {TICKET_TAX})"),
+        taxed_revenue=money_total(f"if({TICKET_TAX} IS NULL, NULL, total_amount)"),
     )
     figures = materialize(
         sales.join(_capacity(flights, airplanes), "route_code", "full")
@@ -116,14 +116,26 @@ def recommend(indicators: DataFrame, limits: ReviewLimits = ReviewLimits()) -> D
 
 
 def _capacity(flights: DataFrame, airplanes: DataFrame) -> DataFrame:
-    """Flights and seats per route. A flight listed twice counts once; an unknown aircraft as the route's usual size."""
+    """Flights and seats per route, an unknown aircraft counting as the route's usual size.
+
+    A flight listed twice counts once. Without its number or departure there is no telling that two rows
+    are one flight, so each of those counts.
+    """
     sizes = airplanes.where("total_seats > 0").groupBy("aircraft_registration").agg(F.expr("max(total_seats) AS seats"))
+    is_one_flight = " AND ".join(f"{part} IS NOT NULL" for part in FLIGHT_KEY)
     return (
         with_aircraft(flights, sizes)
         .groupBy(*FLIGHT_KEY)
-        .agg(F.expr("max(seats) AS seats"))
+        .agg(
+            F.expr(f"if({is_one_flight}, 1, count(*)) AS flights"),
+            F.expr(f"if({is_one_flight}, least(count(seats), 1), count(seats)) AS sized"),
+            F.expr(f"if({is_one_flight}, max(seats), sum(seats)) AS known_seats"),
+        )
         .groupBy("route_code")
-        .agg(F.expr("count(*) AS total_flights"), F.expr("sum(seats) * count(*) DIV count(seats) AS seats_offered"))
+        .agg(
+            F.expr("sum(flights) AS total_flights"),
+            F.expr("sum(known_seats) * sum(flights) DIV nullif(sum(sized), 0) AS seats_offered"),
+        )
     )
 
 

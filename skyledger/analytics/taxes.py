@@ -1,10 +1,15 @@
 """What airport and local taxes add to tickets, by place, by route and by cabin."""
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.analytics.revenue import RevenueFilters
 from skyledger.analytics.sales import regroup, sales_by
-from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive, ticket_total, total
+from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive, total
+from skyledger.operators.filters import Between, Choice, apply_filters, is_open
 from skyledger.operators.ranking import subtotals, with_rank
 from skyledger.session import materialize
 
@@ -15,12 +20,40 @@ GEOGRAPHY = {
 }
 
 
+@dataclass(frozen=True)
+class TaxFilters:
+    """The filters of the tax view. Each takes a value or a list; unset, it is open.
+
+    Continent and country are those of the origin, where the tax is levied. ``tax_percent`` is a range for
+    both taxes as a percentage of the amount paid, and admits only paid tickets.
+    """
+
+    continent: Choice = None
+    country: Choice = None
+    origin: Choice = None
+    destination: Choice = None
+    tax_percent: Between | None = None
+
+    def as_revenue_filters(self) -> RevenueFilters:
+        limits = () if is_open(self.tax_percent) else (self.tax_percent.low, self.tax_percent.high)
+        return RevenueFilters(
+            origin_continent=self.continent,
+            origin_country=self.country,
+            origin=self.origin,
+            destination=self.destination,
+            tax_share=Between(*(None if limit is None else Decimal(str(limit)) / 100 for limit in limits)),
+        )
+
+    def on_airports(self, airports: DataFrame) -> DataFrame:
+        return apply_filters(airports, {"continent": self.continent, "country": self.country, "iata_code": self.origin})
+
+
 def by_geography(tickets: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:
     """The mean listed airport tax beside the mean tax on departing tickets, at three levels."""
     departures = (
         tickets.withColumn("tax", F.expr(TICKET_TAX))
         .groupBy("route_code")
-        .agg(F.expr("count(*) AS sold"), F.expr("count(tax) AS taxed"), ticket_total("tax").alias("tax"))
+        .agg(F.expr("count(*) AS sold"), F.expr("count(tax) AS taxed"), money_total("tax").alias("tax"))
         .join(routes, "route_code")
         .groupBy(F.col("origin").alias("iata_code"))
         .agg(F.expr("sum(sold) AS sold"), F.expr("sum(taxed) AS taxed"), money_total("tax").alias("tax"))
@@ -39,7 +72,7 @@ def route_burden(tickets: DataFrame, routes: DataFrame) -> DataFrame:
     """Routes ranked by the share of revenue that is tax, over tickets with both taxes and an amount."""
     route = ("route_code", "origin", "destination")
     complete = tickets.dropna(subset=["airport_tax", "local_tax", "total_amount"])
-    sales = sales_by(complete, "route_code", total_tax=ticket_total(TICKET_TAX)).join(routes, "route_code", "left")
+    sales = sales_by(complete, "route_code", total_tax=money_total(TICKET_TAX)).join(routes, "route_code", "left")
     burdens = regroup(sales, *route, total_tax=money_total("total_tax")).select(
         *route,
         "n_tickets",

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(28,2)"
-_BELOW_A_MILLION = "decimal(8,2)"
 
 # Both taxes of a ticket; null if either is missing.
 TICKET_TAX = "(airport_tax + local_tax)"
@@ -24,18 +23,6 @@ def money_total(amount: str) -> Column:
     return F.expr(f"cast(coalesce(sum({amount}), 0) AS {MONEY})")
 
 
-def ticket_total(amount: str) -> Column:
-    """The same as ``money_total``, and several times faster on amounts of the size that single tickets have.
-
-    Spark sums decimals of up to eight digits as plain integers and wider ones as big numbers. So whole
-    millions, which few amounts have, are summed apart from the rest. That rest holds up to 10^16 per group.
-    """
-    narrow, wide = f"try_cast({amount} AS {_BELOW_A_MILLION})", f"cast({amount} AS {MONEY})"
-    millions = f"sum(if({narrow} IS NULL, {wide} DIV 1000000, 0))"
-    rest = f"sum(coalesce({narrow}, cast({wide} % 1000000 AS {_BELOW_A_MILLION})))"
-    return F.expr(f"cast(if(count({amount}) = 0, 0, {millions} * 1000000BD + {rest}) AS {MONEY})")
-
-
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """A quotient of counts or amounts as a double; null when the divisor is 0 or null.
 

@@ -40,24 +40,27 @@ class PreparedData:
         return dashboard.kpis(filters.view(self.master), self.revenue_by_route)
 
     def page(
-        self, filters: DashboardFilters = DashboardFilters(), top_n: int = 10, as_of: date = AS_OF
+        self,
+        filters: DashboardFilters = DashboardFilters(),
+        top_n: int = 10,
+        as_of: date = AS_OF,
+        lowest_first: bool = False,
     ) -> dict[str, DataFrame]:
         """Every panel by name; each is computed only when it is read.
 
         The options and the monthly and cabin revenue describe all data, whatever the filters.
         """
         view = filters.view(self.master)
-        kpis = self.kpis(filters)
         continents = traffic.flights_by_continent(view)
         return {
             "filter_options": dashboard.filter_options(self.master),
-            "kpis": kpis,
-            "kpi_cards": dashboard.kpi_cards(kpis),
-            "top_routes": dashboard.top_routes(view, top_n),
+            "kpis": self.kpis(filters),
+            "kpi_cards": dashboard.kpi_cards(view, self.revenue_by_route),
+            "top_routes": dashboard.top_routes(view, top_n, lowest_first),
             "continent_volume": continents.orderBy(*highest_first("total_flights", "origin_continent")),
-            "top_aircraft": dashboard.top_aircraft(view, top_n, as_of.year),
+            "top_aircraft": dashboard.top_aircraft(view, top_n, as_of.year, lowest_first),
             "aircraft_maintenance": fleet.maintenance(view, as_of.year),
-            "top_revenue_routes": dashboard.top_revenue_routes(view, self.revenue_by_route, top_n),
+            "top_revenue_routes": dashboard.top_revenue_routes(view, self.revenue_by_route, top_n, lowest_first),
             "monthly_revenue": revenue.dated_months(self.revenue_by_month).orderBy("period"),
             "cabin_revenue": self.revenue_by_class.orderBy(*highest_first("total_revenue", "class")),
             "route_revenue_detail": dashboard.route_revenue_detail(view, self.revenue_by_route),

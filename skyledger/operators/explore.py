@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from skyledger.functions.dates import iso_weekday, parse_date
-from skyledger.functions.measures import ratio, ticket_total
+from skyledger.functions.measures import money_total, ratio
 from skyledger.functions.text import named, trimmed
 from skyledger.operators.columns import calendar_columns, text_columns
 from skyledger.operators.joins import broadcast_if_small, join_groups
 from skyledger.operators.profiling import as_number
-from skyledger.operators.quantiles import MEDIAN, interpolated, series_quantiles
+from skyledger.operators.quantiles import MEDIAN, group_quantiles, interpolated
 from skyledger.operators.ranking import highest_first, top_n, top_n_per_group
 from skyledger.session import materialize
 
@@ -35,19 +35,21 @@ def numeric_summary_by_category(df: DataFrame, category: str, value: str, n: int
     """Rows, mean, exact median and extremes of a value for the ``n`` categories with the highest mean.
 
     Categories without any value lead the list, since they point to a gap in the data. Medians are
-    worked out only for the categories that are returned.
+    worked out only for the categories that are returned, and nothing is collected for any ``n``.
     """
     field = df.schema[value]
     rows = df.select(named(category).alias("category"), F.expr(as_number(field)).alias("value"))
     in_cents = isinstance(field.dataType, DecimalType) and field.dataType.scale == 2
-    mean = ratio(ticket_total("value"), F.count("value")) if in_cents else F.expr("avg(double(value))")
-    figures = ("count(*) AS n_rows", "count(value) AS n", "min(value) AS min", "max(value) AS max")
+    mean = ratio(money_total("value"), F.count("value")) if in_cents else F.expr("avg(double(value))")
+    figures = ("count(*) AS n_rows", "min(value) AS min", "max(value) AS max")
     ranges = rows.groupBy("category").agg(*map(F.expr, figures), mean.alias("mean"))
     order = [F.desc_nulls_first("mean"), F.asc_nulls_last("category")]
-    best = materialize(top_n(ranges, n, order).withColumnRenamed("rank", "series"))
-    cells = join_groups(rows, broadcast_if_small(best, rows=n), ["category"])
-    return series_quantiles(best, lambda _: cells, MEDIAN).select(
-        F.col("series").alias("rank"),
+    best = materialize(top_n(ranges, n, order))
+    values = join_groups(rows.dropna(subset="value"), broadcast_if_small(best, rows=n), ["category"], "semi")
+    medians = group_quantiles(materialize(values.groupBy("category", "value").count()), ["category"], "value", MEDIAN)
+    summary = join_groups(best, medians, ["category"], "left").orderBy("rank")
+    return summary.select(
+        "rank",
         F.col("category").alias(category),
         "n_rows",
         F.col("mean").alias(f"avg_{value}"),

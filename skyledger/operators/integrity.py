@@ -9,9 +9,7 @@ from skyledger.functions.measures import total
 from skyledger.functions.text import named
 from skyledger.operators.cleaning import distinct_rows
 from skyledger.operators.columns import union_all, union_by_table
-from skyledger.operators.joins import broadcast_if_small, join_groups
 from skyledger.schemas import BUSINESS_KEYS, FLIGHT_KEY
-from skyledger.session import materialize
 
 
 def check_join(
@@ -109,17 +107,13 @@ def unmatched_flights(flights: DataFrame, routes: DataFrame, airplanes: DataFram
 def duplicate_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str] = BUSINESS_KEYS) -> DataFrame:
     """Each table's key values, null included, that occur in more than one distinct row.
 
-    The keys are counted first, so that whole rows are compared only for the few keys that repeat at all.
+    A table is scanned once. Its rows are shuffled once, after each task has collapsed its own copies, and
+    then only the keys with their counts.
     """
 
     def of_table(table: str) -> DataFrame:
-        df, key = tables[table], keys[table]
-        suspects = broadcast_if_small(materialize(_repeated(df, key).drop("key_count")))
-        conflicts = _repeated(distinct_rows(join_groups(df, suspects, [key], "semi")), key)
-        return conflicts.select(F.lit(table).alias("table"), named(key).cast("string").alias("key_value"), "key_count")
+        key = named(keys[table])
+        counts = distinct_rows(tables[table]).groupBy(key).agg(F.expr("count(*) AS key_count")).where("key_count > 1")
+        return counts.select(F.lit(table).alias("table"), key.cast("string").alias("key_value"), "key_count")
 
     return union_by_table(tables, of_table)
-
-
-def _repeated(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(named(key)).agg(F.expr("count(*) AS key_count")).where("key_count > 1")

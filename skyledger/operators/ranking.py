@@ -17,10 +17,14 @@ def highest_first(measure: str, *tie_breakers: str) -> list[Column]:
     return [named(measure).desc(), *(named(name).asc_nulls_last() for name in tie_breakers)]
 
 
-def top_n(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
-    """The first ``n`` rows, led by a ``rank`` from 1. Each task passes on only its own best ``n``."""
+def top_n(df: DataFrame, n: int, order: Sequence[Column], lowest_first: bool = False) -> DataFrame:
+    """The first ``n`` rows, led by a ``rank`` from 1. Each task passes on only its own best ``n``.
+
+    ``lowest_first`` lists the same rows from the last rank up, as a horizontal bar chart draws them.
+    """
     best = df.orderBy(*order).limit(n)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    ranked = best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    return ranked.orderBy(F.desc("rank")) if lowest_first else ranked
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], n: int, order: Sequence[Column]) -> DataFrame:

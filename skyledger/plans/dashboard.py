@@ -41,7 +41,7 @@ def dashboard_kpi_cards(
 ) -> DataFrame:
     """The five headline cards as the dashboard words them."""
     master, route_revenue = _stored_master_and_route_revenue(Airline(spark, raw_dir, work_dir))
-    return dashboard.kpi_cards(dashboard.kpis(filters.view(master), route_revenue))
+    return dashboard.kpi_cards(filters.view(master), route_revenue)
 
 
 def dashboard_kpis_all_filters(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -51,10 +51,15 @@ def dashboard_kpis_all_filters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dashboard_top_routes(
-    spark: SparkSession, raw_dir: str, filters: DashboardFilters = FROM_EUROPE, n: int = 10, work_dir: str | None = None
+    spark: SparkSession,
+    raw_dir: str,
+    filters: DashboardFilters = FROM_EUROPE,
+    n: int = 10,
+    work_dir: str | None = None,
+    lowest_first: bool = False,
 ) -> DataFrame:
     """The busiest routes among the flights in view."""
-    return dashboard.top_routes(filters.view(Airline(spark, raw_dir, work_dir).stored_master()), n)
+    return dashboard.top_routes(filters.view(Airline(spark, raw_dir, work_dir).stored_master()), n, lowest_first)
 
 
 def dashboard_continent_volume(
@@ -70,9 +75,11 @@ def dashboard_top_aircraft(
     filters: DashboardFilters = MEDIUM_HAUL_FROM_EUROPE,
     n: int = 10,
     work_dir: str | None = None,
+    lowest_first: bool = False,
 ) -> DataFrame:
     """The aircraft with most flights in view, with their age and hours since overhaul."""
-    return dashboard.top_aircraft(filters.view(Airline(spark, raw_dir, work_dir).stored_master()), n)
+    view = filters.view(Airline(spark, raw_dir, work_dir).stored_master())
+    return dashboard.top_aircraft(view, n, lowest_first=lowest_first)
 
 
 def dashboard_aircraft_maintenance(
@@ -96,10 +103,11 @@ def dashboard_top_revenue_routes(
     filters: DashboardFilters = MEDIUM_HAUL_AIRBUS,
     n: int = 10,
     work_dir: str | None = None,
+    lowest_first: bool = False,
 ) -> DataFrame:
     """The highest-revenue routes in view, labelled for a bar chart."""
     master, route_revenue = _stored_master_and_route_revenue(Airline(spark, raw_dir, work_dir))
-    return dashboard.top_revenue_routes(filters.view(master), route_revenue, n)
+    return dashboard.top_revenue_routes(filters.view(master), route_revenue, n, lowest_first)
 
 
 def dashboard_revenue_labels(spark: SparkSession, raw_dir: str) -> DataFrame:

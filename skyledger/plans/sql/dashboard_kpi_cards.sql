@@ -12,11 +12,13 @@ SELECT position, title,
         WHEN abs(figure) >= 1e6 THEN printf('%.2fM', figure::DOUBLE / 1e6)
         WHEN abs(figure) >= 1e3 THEN printf('%.1fK', figure::DOUBLE / 1e3)
         ELSE replace(printf('%.0f', figure::DOUBLE), '1000', '1,000')
-    END AS text
+    END AS text,
+    NULL AS help
 FROM figures
 WHERE EXISTS (FROM master)
 UNION ALL (
-    SELECT 5, 'Top route', ifnull(route_code, 'None') || ' (' || ifnull(route_origin, 'None')
+    SELECT 5, 'Top route', ifnull(route_origin, 'None') || ' -> ' || ifnull(route_destination, 'None'),
+        ifnull(route_code, 'None') || ' (' || ifnull(route_origin, 'None')
         || ' -> ' || ifnull(route_destination, 'None') || ')'
     FROM master
     GROUP BY route_code, route_origin, route_destination

@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.analytics.sales import regroup, sales_by
 from skyledger.functions.labels import compact_number, route_ends, route_label
-from skyledger.functions.measures import money_total, ratio, ratio_if_positive, ticket_total
+from skyledger.functions.measures import money_total, ratio, ratio_if_positive
 from skyledger.session import small_table
 from tests.comparison import rows_of, values_of
 
@@ -15,8 +16,7 @@ LARGEST = Decimal("9999999999999999.99")
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("total_of", [money_total, ticket_total])
-def test_money_totals_are_exact_at_every_size(spark, total_of, ansi):
+def test_money_totals_are_exact_at_every_size(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     chance = random.Random(1)
@@ -28,15 +28,22 @@ def test_money_totals_are_exact_at_every_size(spark, total_of, ansi):
     }
     rows = [(name, amount) for name, amounts in groups.items() for amount in (*amounts, None)] + [("unpaid", None)]
     amounts = small_table(session, rows, "name string, amount decimal(18,2)").repartition(3)
-    totals = amounts.groupBy("name").agg(total_of("amount").alias("total"))
+    totals = amounts.groupBy("name").agg(money_total("amount").alias("total"))
     assert totals.dtypes[1] == ("total", "decimal(28,2)")
     assert dict(rows_of(totals)) == {"unpaid": 0} | {name: sum(values) for name, values in groups.items()}
-    assert rows_of(amounts.where("name = 'nobody'").agg(total_of("amount"))) == [(0,)]
+    assert rows_of(amounts.where("name = 'nobody'").agg(money_total("amount"))) == [(0,)]
 
 
-@pytest.mark.parametrize("total_of", [money_total, ticket_total])
-def test_amounts_stored_as_doubles_are_totalled_in_cents(table, total_of):
-    assert rows_of(table("amount double", 0.1, 0.2, 2.5e6).agg(total_of("amount"))) == [(Decimal("2500000.30"),)]
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_revenue_above_ten_to_the_sixteenth_survives_regrouping(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    tickets = session.range(3000).selectExpr("id % 3 AS route_code", f"cast({LARGEST} AS decimal(18,2)) AS total_amount")
+    assert values_of(regroup(sales_by(tickets, "route_code")), "total_revenue") == [3000 * LARGEST]
+
+
+def test_amounts_stored_as_doubles_are_totalled_in_cents(table):
+    assert rows_of(table("amount double", 0.1, 0.2, 2.5e6).agg(money_total("amount"))) == [(Decimal("2500000.30"),)]
 
 
 def test_equal_fractions_give_equal_ratios(table):

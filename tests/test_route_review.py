@@ -42,6 +42,19 @@ def test_indicators_count_nothing_twice(table):
     ]
 
 
+def test_two_undated_flights_count_as_two(table):
+    amounts = ", ".join(f"{name} decimal(18,2)" for name in ("price", "airport_tax", "local_tax", "total_amount"))
+    undated = [("F1", "A", None, "X"), ("F1", "A", None, "Y")]
+    indicators = route_indicators(
+        table(f"route_code string, {amounts}", *[("A", None, None, None, None)] * 8),
+        table("flight_id string, route_code string, departure timestamp_ntz, airplane string", *undated),
+        table("route_code string, origin string, destination string, distance int"),
+        table("aircraft_registration string, total_seats bigint", ("X", 10), ("Y", 6)),
+        table("iata_code string, airport_tax double"),
+    )
+    assert rows_of(indicators, "total_flights", "seats_offered", "load_factor") == [(2, 16, 0.5)]
+
+
 def test_the_first_rule_that_applies_decides(table):
     cases = {
         (5, 10, 2.0, 0.1, 0.9): ("too little data", ""),
@@ -69,8 +82,13 @@ def test_limits_can_be_chosen(table):
 def test_every_route_with_flights_or_tickets_is_judged_once(spark, request, tables):
     raw_dir = request.getfixturevalue(tables)
     query = """
-        SELECT route_code, count(DISTINCT flight) AS total_flights, count(ticket_id) AS n_tickets
-        FROM (FROM sold UNION ALL BY NAME SELECT route_code, (flight_id, departure) AS flight FROM clean_flights)
+        SELECT route_code, count(DISTINCT flight) FILTER (keyed) + count(*) FILTER (NOT keyed) AS total_flights,
+            count(ticket_id) AS n_tickets
+        FROM (
+            FROM sold UNION ALL BY NAME
+            SELECT route_code, (flight_id, departure) AS flight, flight_id NOTNULL AND departure NOTNULL AS keyed
+            FROM clean_flights
+        )
         WHERE route_code NOTNULL GROUP BY ALL
     """
     judged = route_review_recommendations(spark, raw_dir).where("recommendation IS NOT NULL")
