@@ -37,14 +37,17 @@ def extract(source: Source, raw: Folder, tables: Iterable[str] = RAW_TABLES, *,
     complete = set() if again else complete_datasets(raw, spellings)
     wanted = [name for name in spellings if name not in complete]
     log.info("Extracting %s; already complete: %s", wanted, sorted(complete))
-    copied = raw.for_each(wanted, lambda name: raw.write(name, lower_case_names(source.table(spellings[name]))))
-    return Extraction({name: raw.path(name) for name in spellings}, copied.done)
+
+    def copy(name: str) -> DataFrame:
+        return raw.write_parts(name, [lower_case_names(part) for part in source.parts(spellings[name])])
+
+    return Extraction({name: raw.path(name) for name in spellings}, raw.for_each(wanted, copy).done)
 
 
 def complete_datasets(folder: Folder, names: Iterable[str]) -> set[str]:
-    """Those of the named datasets that were committed and whose every file has an intact footer."""
+    """Those of the named datasets that were committed and can be read to the last value."""
     committed = [name for name in names if folder.is_committed(name)]
-    return set(folder.for_each(committed, lambda name: folder.read(name).count(), skip_unreadable=True).done)
+    return set(folder.for_each(committed, folder.count_readable, skip_unreadable=True).done)
 
 
 def export_table(

@@ -1,6 +1,7 @@
-"""Looking at datasets before trusting them. Nothing here writes."""
+"""Looking at datasets before trusting them. Nothing here changes them."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,21 +10,27 @@ from skyledger.functions.measures import MONEY, total
 from skyledger.operators.enrichment import business_columns
 from skyledger.operators.profiling import table_shapes
 from skyledger.schemas import RAW_TABLES
-from skyledger.session import small_table
-from skyledger.sources.folder import Folder
+from skyledger.session import materialize, small_table
+from skyledger.sources.folder import Folder, Outcome
 
 PREVIEW_ROWS = 10_000
 
 
+class Preview(NamedTuple):
+    """Some rows of a table, and the number that it has in all."""
+
+    rows: DataFrame
+    total_rows: int
+
+
 def check_raw_files(raw: Folder, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
     """One row per expected table: ``ok`` with its size, ``missing``, or ``needs_repull`` with the error.
 
-    Counting opens the footer of every file, so one cut-off part among thousands is found.
+    Every value is decoded, so one damaged page under an intact footer is found.
     """
 
     def size(table: str) -> tuple[int, int]:
-        df = raw.read(table)
-        return df.count(), len(df.columns)
+        return raw.count_readable(table), len(raw.read(table).columns)
 
     sizes = raw.for_each(filter(raw.exists, tables), size, skip_unreadable=True)
 
@@ -38,11 +45,32 @@ def check_raw_files(raw: Folder, tables: Sequence[str] = RAW_TABLES) -> DataFram
     return small_table(raw.spark, [finding(table) for table in tables], schema)
 
 
-def describe_previews(folder: Folder, previews: Mapping[str, DataFrame]) -> DataFrame:
-    """Set the size and schema of previews from ``Folder.load`` beside the row counts of the whole tables."""
-    totals = folder.for_each(previews, lambda table: folder.read(table).count()).done
-    shapes = table_shapes(previews, lambda table, _: [F.expr(f"{totals[table]:d}L AS total_rows")])
-    return shapes.selectExpr("table", "total_rows", "rows AS loaded_rows", "columns", "column_names", "column_types")
+def load_previews(
+    raw: Folder, tables: Sequence[str] = RAW_TABLES, rows: int = PREVIEW_ROWS, *, skip_unreadable: bool = False
+) -> Outcome[Preview]:
+    """A preview of each table by name, and the reason for each one skipped.
+
+    The rows are fetched and all files are counted here, so that a preview cannot fail once it is handed over.
+    """
+
+    def load(table: str) -> Preview:
+        return Preview(materialize(raw.preview(table, rows)), raw.read(table).count())
+
+    return raw.for_each(tables, load, skip_unreadable=skip_unreadable)
+
+
+def describe_previews(raw: Folder, previews: Outcome[Preview]) -> DataFrame:
+    """Per table the size and schema of its preview beside its full size, or the ``issue`` it was skipped for."""
+
+    def shape(table: str) -> tuple:
+        df, total_rows = previews.done[table]
+        names, types = zip(*df.dtypes)
+        return table, total_rows, df.count(), len(names), ",".join(names), ",".join(types), None
+
+    skipped = [(table, None, None, None, None, None, issue) for table, issue in previews.skipped.items()]
+    sizes = "table string, total_rows bigint, loaded_rows bigint, columns int"
+    findings = [*raw.for_each(previews.done, shape).done.values(), *skipped]
+    return small_table(raw.spark, findings, f"{sizes}, column_names string, column_types string, issue string")
 
 
 def describe_enriched(enriched: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from skyledger.plans.airline import Airline
 from skyledger.session import new_work_folder
 from skyledger.sources import catalog
 from skyledger.sources.folder import Folder
-from skyledger.sources.source import FileSource
+from skyledger.sources.source import FileSource, user_objects
 
 CABIN_REVENUE_QUERY = """
     SELECT route_code AS ROUTE_CODE, count(*) AS N_ROWS, sum(total_amount) AS REVENUE
@@ -30,7 +30,7 @@ def source_catalog_list(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_catalog_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many user tables and views each schema of the source holds."""
-    objects = catalog.user_objects(FileSource(spark, source_dir).catalog())
+    objects = user_objects(FileSource(spark, source_dir).catalog())
     return catalog.object_counts(objects).orderBy("schema_name", "table_type")
 
 

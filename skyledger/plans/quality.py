@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.jobs.inspection import PREVIEW_ROWS, describe_previews
+from skyledger.jobs.inspection import PREVIEW_ROWS, describe_previews, load_previews
 from skyledger.operators import explore, integrity, profiling
 from skyledger.operators.cleaning import clean_table
 from skyledger.operators.columns import union_all
@@ -24,7 +24,8 @@ def table_preview(
 ) -> DataFrame:
     """Load a preview of each raw table and show its size and schema beside the table's full size."""
     raw = Folder(spark, raw_dir)
-    return describe_previews(raw, raw.load(RAW_TABLES, preview_rows=rows, skip_unreadable=skip_unreadable).done)
+    described = describe_previews(raw, load_previews(raw, RAW_TABLES, rows, skip_unreadable=skip_unreadable))
+    return described if skip_unreadable else described.drop("issue")
 
 
 def numeric_summary_statistics(spark: SparkSession, raw_dir: str) -> DataFrame:

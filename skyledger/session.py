@@ -1,5 +1,6 @@
 """The Spark session, its shared work folder, and running independent jobs side by side."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -36,15 +37,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster is refused instead,
-    because a folder on one machine would be invisible to the others and lost with it.
+    A local session without the setting gets a temporary folder, which goes when the program ends. A cluster
+    is refused instead, because a folder on one machine would be invisible to the others and lost with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="skyledger-")
+        own = tempfile.TemporaryDirectory(prefix="skyledger-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

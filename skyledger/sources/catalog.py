@@ -5,27 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.sources.source import Source
+from skyledger.sources.source import Source, user_objects
 
 log = logging.getLogger(__name__)
 
-# Object types that can be read (table, view), and the schemas that belong to the database itself.
-READABLE_TYPES = ("T", "V")
-SYSTEM_SCHEMA_PREFIX = "SYS"
-SYSTEM_SCHEMAS = ("NULLID", "SQLJ")
-
-
-def user_objects(catalog: DataFrame) -> DataFrame:
-    """The tables and views outside the system schemas, without the blanks that pad catalog names."""
-    schema = F.col("schema_name")
-    return catalog.selectExpr(
-        "rtrim(tabschema) AS schema_name", "rtrim(tabname) AS table_name", "tabtype AS table_type"
-    ).where(
-        F.col("table_type").isin(*READABLE_TYPES)
-        & ~schema.startswith(SYSTEM_SCHEMA_PREFIX)
-        & ~schema.isin(*SYSTEM_SCHEMAS)
-    )
-
 
 def object_counts(objects: DataFrame) -> DataFrame:
     """The number of ``user_objects`` per schema and type."""

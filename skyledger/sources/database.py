@@ -1,15 +1,17 @@
 """A relational database as the source, read over JDBC by many tasks at once."""
 
+import math
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import accumulate, pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from skyledger.operators.columns import lower_case_names, text_columns
-from skyledger.sources.source import Source
+from skyledger.sources.source import Source, TableName
 
 USER_VARIABLE = "SKYLEDGER_DB_USER"
 PASSWORD_VARIABLE = "SKYLEDGER_DB_PASSWORD"
@@ -17,6 +19,11 @@ PASSWORD_VARIABLE = "SKYLEDGER_DB_PASSWORD"
 # The tables that grow, and the number, time or time text by whose ranges each is read in parallel.
 SPLIT_COLUMNS = {"tickets": "ticket_id", "passengers": "id", "flights": "departure"}
 
+# Rows are counted in this many bins per query, until no bin holds more than a fraction of a task.
+BINS_PER_COUNT = 64
+BINS_PER_TASK = 4
+EVERY_ROW = "1 = 1"
+
 # How Db2 lists its objects and describes a session. Other databases pass their own queries.
 DB2_CATALOG_QUERY = "SELECT tabschema, tabname, type AS tabtype FROM syscat.tables"
 DB2_CONTEXT_QUERY = "SELECT CURRENT SERVER AS a, CURRENT SCHEMA AS b, CURRENT USER AS c FROM sysibm.sysdummy1"
@@ -33,9 +40,10 @@ class DatabaseSource(Source):
     """The tables of one ``schema`` behind a JDBC ``url``.
 
     ``options`` go to Spark's JDBC reader and carry the credentials. A table named in
-    ``split_columns`` is read over up to ``connections`` connections, each fetching ``fetch_rows``
-    rows at a time. A name written wholly in lower case is left for the database to fold, as in
-    SQL; any other is taken letter for letter.
+    ``split_columns`` is cut into ranges of about ``rows_per_task`` rows, or into one per connection if
+    that gives smaller ones. At most ``connections`` ranges of a table are read at once, each
+    ``fetch_rows`` rows at a time. A name written wholly in lower case is left for the database to
+    fold, as in SQL; any other is taken letter for letter.
     """
 
     spark: SparkSession
@@ -44,27 +52,36 @@ class DatabaseSource(Source):
     options: Mapping[str, str] = field(default_factory=credentials_from_environment, repr=False)
     split_columns: Mapping[str, str] = field(default_factory=SPLIT_COLUMNS.copy)
     connections: int = 16
+    rows_per_task: int = 2_000_000
     fetch_rows: int = 50_000
     catalog_query: str = DB2_CATALOG_QUERY
     context_query: str = DB2_CONTEXT_QUERY
 
     def table(self, name: str) -> DataFrame:
+        return self._whole(self._qualified(name), name)
+
+    def listed_table(self, table: TableName) -> DataFrame:
+        return self._whole(_exactly(table), table.name)
+
+    def is_default(self, table: TableName) -> bool:
+        return self.schema in (table.schema, table.schema.lower())
+
+    def parts(self, name: str) -> list[DataFrame]:
+        """The table in waves of one task per connection, so that a failed task repeats only its own range."""
         table = self._qualified(name)
-        whole = self._reader().jdbc(self.url, table)
-        split_by = self.split_columns.get(name.lower())
-        column = next((column for column in whole.columns if column.strip().lower() == split_by), None)
-        if column is None or self.connections < 2:
-            return whole
-        key = _delimited(column)
-        cuts = self._month_cuts(table, key) if column in text_columns(whole) else self._even_cuts(table, key)
-        return self._reader().jdbc(self.url, table, predicates=_ranges(key, cuts)) if cuts else whole
+        ranges = self._ranges(table, name)
+        waves = (ranges[first : first + self.connections] for first in range(0, len(ranges), self.connections))
+        return [self._reader().jdbc(self.url, table, predicates=wave) for wave in waves]
 
     def native_query(self, text: str) -> DataFrame:
         """Have the database itself run a query in its own dialect, over one connection."""
         return lower_case_names(self._reader().option("query", text).load())
 
     def count_rows(self, name: str) -> int:
-        return int(self.native_query(f"SELECT COUNT(*) AS n FROM {self._qualified(name)}").first()[0])
+        return self._count(self._qualified(name))
+
+    def count_listed(self, table: TableName) -> int:
+        return self._count(_exactly(table))
 
     def preview(self, name: str, rows: int = 10) -> DataFrame:
         return self.native_query(f"SELECT * FROM {self._qualified(name)} FETCH FIRST {rows:d} ROWS ONLY")
@@ -83,28 +100,66 @@ class DatabaseSource(Source):
         parts = (part for part in (self.schema, name) if part)
         return ".".join(part if part.isidentifier() and part.islower() else _delimited(part) for part in parts)
 
-    def _even_cuts(self, table: str, key: str) -> list[str]:
-        """Ascending SQL constants that divide a column of numbers, dates or times into equally long ranges."""
-        low, high = self.native_query(f"SELECT MIN({key}) AS a, MAX({key}) AS b FROM {table}").first()
-        if low == high:
-            return []
-        cuts = sorted({low + (high - low) * part // self.connections for part in range(1, self.connections)})
-        return [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
-
-    def _month_cuts(self, table: str, key: str) -> list[str]:
-        """Ascending yyyy-MM constants that divide a column of time text into ranges of similar size."""
-        start = f"SUBSTR({key}, 1, 7)"
-        query = f"SELECT {start} AS a, COUNT(*) AS n FROM {table} WHERE {key} LIKE '____-__%' GROUP BY {start}"
-        months = dict(sorted(self.native_query(query).where("a RLIKE '^[0-9]{4}-[01][0-9]$'").collect()))
-        rows, rows_before = sum(months.values()), accumulate(months.values(), initial=0)
-        parts = [(before * self.connections // rows, month) for month, before in zip(months, rows_before)]
-        return [f"'{month}'" for (earlier, _), (part, month) in pairwise(parts) if part != earlier]
-
-
-def _ranges(key: str, cuts: Sequence[str]) -> list[str]:
-    """Conditions that together admit every row exactly once: both ends are open, and nulls go with the first."""
-    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-    return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+    def _count(self, table: str) -> int:
+        return int(self.native_query(f"SELECT COUNT(*) AS n FROM {table}").first()[0])
+
+    def _whole(self, table: str, name: str) -> DataFrame:
+        return self._reader().jdbc(self.url, table, predicates=self._ranges(table, name)).coalesce(self.connections)
+
+    def _ranges(self, table: str, name: str) -> list[str]:
+        """Conditions that admit every row exactly once and about equally many each. Nulls go with the first."""
+        whole = self._reader().jdbc(self.url, table)
+        split_by = self.split_columns.get(name.lower())
+        column = next((column for column in whole.columns if column.strip().lower() == split_by), None)
+        if column is None:
+            return [EVERY_ROW]
+        key = _delimited(column)
+        bins = self._days(table, key) if column in text_columns(whole) else self._narrow_bins(table, key)
+        rows = sum(bins.values())
+        tasks = [before * self._tasks(rows) // max(rows, 1) for before in accumulate(bins.values(), initial=0)]
+        cuts = [_constant(low) for (earlier, _), (task, low) in pairwise(zip(tasks, bins)) if task != earlier]
+        if not cuts:
+            return [EVERY_ROW]
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def _tasks(self, rows: int) -> int:
+        return max(math.ceil(rows / self.rows_per_task), self.connections)
+
+    def _narrow_bins(self, table: str, key: str) -> dict[Any, int]:
+        """The rows from each of some ascending numbers, dates or times up to the next.
+
+        The database counts them in bins of equal width, and then again inside every bin that is too full.
+        An outlying value therefore costs one more query, and does not skew the ranges.
+        """
+        extent = "MIN(k) AS a, MAX(k) AS b, COUNT(k) AS n"
+        pending = self.native_query(f"SELECT {extent} FROM (SELECT {key} AS k FROM {table}) t").where("n > 0").collect()
+        rows, bins = sum(int(count) for _, _, count in pending), {}
+        while pending:
+            low, high, count = pending.pop()
+            if low == high or count * BINS_PER_TASK * self._tasks(rows) <= rows:
+                bins[low] = int(count)
+                continue
+            edges = sorted({high, *(low + (high - low) * part // BINS_PER_COUNT for part in range(1, BINS_PER_COUNT))})
+            cases = " ".join(f"WHEN {key} < {_constant(edge)} THEN {number}" for number, edge in enumerate(edges))
+            inside = f"{key} BETWEEN {_constant(low)} AND {_constant(high)}"
+            binned = f"SELECT {key} AS k, CASE {cases} ELSE -1 END AS bin FROM {table} WHERE {inside}"
+            pending += self.native_query(f"SELECT {extent} FROM ({binned}) t GROUP BY bin").collect()
+        return dict(sorted(bins.items()))
+
+    def _days(self, table: str, key: str) -> dict[str, int]:
+        """The rows per yyyy-MM-dd with which a column of time text begins, in ascending order."""
+        day = f"SUBSTR({key}, 1, 10)"
+        query = f"SELECT {day} AS a, COUNT(*) AS n FROM {table} WHERE {key} LIKE '____-__-__%' GROUP BY {day}"
+        return dict(sorted(self.native_query(query).where("a RLIKE '^[0-9]{4}-[01][0-9]-[0-3][0-9]$'").collect()))
+
+
+def _constant(value: Any) -> str:
+    return f"'{value}'" if isinstance(value, (date, str)) else str(value)
+
+
+def _exactly(table: TableName) -> str:
+    return ".".join(map(_delimited, table))
 
 
 def _delimited(identifier: str) -> str:

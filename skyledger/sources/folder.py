@@ -1,11 +1,14 @@
 """A folder of named Parquet datasets, on any file system that Spark can reach.
 
 The dataset ``routes`` lives at ``<folder>/routes.parquet``, which may be one file or a directory
-of part files.
+of part files. Before writing it, the folder leaves an empty ``_routes.begun`` beside it, and from then
+on counts it as unfinished whenever it lacks ``_SUCCESS``. A committer may clear away its own traces of
+a failed job and still leave some of the rows.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from os import PathLike, fspath
@@ -14,7 +17,8 @@ from typing import Generic, TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.session import map_concurrently
 
@@ -26,6 +30,7 @@ EXTENSION = ".parquet"
 SUCCESS_MARKER = "_SUCCESS"
 WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 UNCOMMITTED_FILES = "_temporary"
+VERIFY_PAGES = "parquet.page.verify-checksum.enabled"
 
 
 class MissingDatasetError(FileNotFoundError):
@@ -59,11 +64,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """The datasets present, whatever their state, in order of name."""
-        return sorted(
-            entry.removesuffix(EXTENSION)
-            for entry in self._entries()
-            if entry.endswith(EXTENSION) and not entry.startswith((".", "_"))
-        )
+        return sorted(entry.removesuffix(EXTENSION) for entry in self.entries() if entry.endswith(EXTENSION))
+
+    def entries(self) -> list[str]:
+        """The names of the files and folders here, other than the hidden ones."""
+        return [name for name in (status.getPath().getName() for status in self._listing()) if _is_visible(name)]
+
+    def subfolders(self) -> list[str]:
+        """The names of the folders here that are neither hidden nor datasets."""
+        names = (status.getPath().getName() for status in self._listing() if status.isDirectory())
+        return sorted(name for name in names if _is_visible(name) and not name.endswith(EXTENSION))
 
     def is_same_place(self, other: "Folder") -> bool:
         """Whether both roots name one folder, however they are spelt."""
@@ -71,7 +81,7 @@ class Folder:
 
     def is_empty(self) -> bool:
         """Whether the folder is absent or holds nothing at all."""
-        return not self._entries()
+        return not self._listing()
 
     def exists(self, name: str) -> bool:
         return self._holds(self.path(name))
@@ -82,8 +92,12 @@ class Folder:
         return self._holds(f"{path}/{SUCCESS_MARKER}") or self._files.isFile(self._location(path))
 
     def is_unfinished(self, name: str) -> bool:
-        """Whether a writer began the dataset and has not committed it."""
-        return self._holds(f"{self.path(name)}/{UNCOMMITTED_FILES}") and not self.is_committed(name)
+        """Whether a writer began the dataset and has not committed it, or left nothing but its folder."""
+        path = self.path(name)
+        if self.is_committed(name) or not self.exists(name):
+            return False
+        traces = (self._begun_marker(name), f"{path}/{UNCOMMITTED_FILES}")
+        return any(map(self._holds, traces)) or not Folder(self.spark, path).entries()
 
     def missing(self, names: Iterable[str]) -> list[str]:
         """Those of the named datasets that are absent or unfinished."""
@@ -94,13 +108,20 @@ class Folder:
         if missing := self.missing(names):
             raise MissingDatasetError(f"These datasets are missing from {self.root}: {', '.join(missing)}.")
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
         """The dataset with its stored schema. Part of a stopped write is refused, not read as the whole."""
         if not self.exists(name):
             raise MissingDatasetError(f"The dataset {name} is missing from {self.root}.")
         if self.is_unfinished(name):
             raise UnfinishedDatasetError(f"The dataset {name} in {self.root} was not written to the end.")
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.options(**options or {}).parquet(_unglobbed(self.path(name)))
+
+    def count_readable(self, name: str) -> int:
+        """Count the rows while decoding every value. A plain count reads only the footers, and so misses damage."""
+        seen = Observation()
+        rows = self.read(name, {VERIFY_PAGES: True, "ignoreCorruptFiles": False})
+        rows.observe(seen, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+        return seen.get["rows"]
 
     def preview(self, name: str, rows: int) -> DataFrame:
         """Any ``rows`` rows of the dataset, or all if it has fewer, from as few files as hold them.
@@ -120,10 +141,17 @@ class Folder:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store ``df`` in place of any earlier dataset of that name, and return it as read back."""
+        return self.write_parts(name, [df])
+
+    def write_parts(self, name: str, parts: Sequence[DataFrame]) -> DataFrame:
+        """Like ``write``, one part after the other. The dataset counts as finished only after the last."""
         path = self.path(name)
-        df.write.option(WRITE_SUCCESS_MARKER, True).parquet(path, mode="overwrite")
+        self._files.create(self._location(self._begun_marker(name))).close()
+        for number, part in enumerate(parts, 1):
+            writer = part.write.option(WRITE_SUCCESS_MARKER, number == len(parts))
+            writer.parquet(path, mode="overwrite" if number == 1 else "append")
         log.info("Wrote %s", path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(parts[0].schema).parquet(_unglobbed(path))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store the tables side by side under their lower-case names."""
@@ -151,15 +179,14 @@ class Folder:
         results = map_concurrently(self.spark, attempt, names)
         return Outcome({name: result for name, result in results.items() if name not in skipped}, skipped)
 
-    def load(
-        self, names: Iterable[str], *, preview_rows: int | None = None, skip_unreadable: bool = False
-    ) -> Outcome[DataFrame]:
-        """Open several datasets by name, whole or as previews."""
+    def load(self, names: Iterable[str], *, skip_unreadable: bool = False) -> Outcome[DataFrame]:
+        """Open several datasets by name."""
+        return self.for_each(names, self.read, skip_unreadable=skip_unreadable)
 
-        def opened(name: str) -> DataFrame:
-            return self.read(name) if preview_rows is None else self.preview(name, preview_rows)
-
-        return self.for_each(names, opened, skip_unreadable=skip_unreadable)
+    def address(self) -> str:
+        """The root spelt out: an absolute path for a local folder, otherwise a full URI."""
+        location = self._files.makeQualified(self._location(self.root)).toUri()
+        return realpath(location.getPath()) if location.getScheme() == "file" else location.toString()
 
     @cached_property
     def _location(self):
@@ -170,17 +197,23 @@ class Folder:
     def _files(self):
         return self._location(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def address(self) -> str:
-        """The root spelt out: an absolute path for a local folder, otherwise a full URI."""
-        location = self._files.makeQualified(self._location(self.root)).toUri()
-        return realpath(location.getPath()) if location.getScheme() == "file" else location.toString()
+    def _begun_marker(self, name: str) -> str:
+        return f"{self.root}/_{name}.begun"
 
     def _holds(self, path: str) -> bool:
         return self._files.exists(self._location(path))
 
-    def _entries(self) -> list[str]:
-        listed = self._files.listStatus(self._location(self.root)) if self._holds(self.root) else ()
-        return [status.getPath().getName() for status in listed]
+    def _listing(self) -> list:
+        return list(self._files.listStatus(self._location(self.root))) if self._holds(self.root) else []
+
+
+def _unglobbed(path: str) -> str:
+    """A path that Spark's readers take letter for letter, and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
 
 
 def _reason(error: Exception) -> str:

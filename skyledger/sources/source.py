@@ -6,10 +6,11 @@ fetch only what they need.
 
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from os import PathLike
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,23 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import quoted
 from skyledger.operators.columns import lower_case_names
 from skyledger.schemas import RAW_TABLES
+from skyledger.session import small_table
 from skyledger.sources.folder import Folder
 
 CATALOG_EXPORT = "catalog_objects"
 
+# Object types that can be read (table, view), and the schemas that belong to the database itself.
+READABLE_TYPES = ("T", "V")
+SYSTEM_SCHEMA_PREFIX = "SYS"
+SYSTEM_SCHEMAS = ("NULLID", "SQLJ")
+
+
+class TableName(NamedTuple):
+    """A table as the source's own listing spells it."""
+
+    schema: str
+    name: str
+
 
 class Source(ABC):
     spark: SparkSession
@@ -29,6 +43,14 @@ class Source(ABC):
     def table(self, name: str) -> DataFrame:
         """A whole table, with column names as the source spells them."""
 
+    @abstractmethod
+    def listed_table(self, table: TableName) -> DataFrame:
+        """Like ``table``, for any of the ``user_tables``."""
+
+    @abstractmethod
+    def is_default(self, table: TableName) -> bool:
+        """Whether the table lies where ``table`` looks for a bare name."""
+
     @abstractmethod
     def catalog(self) -> DataFrame:
         """Every object of the source: ``tabschema``, ``tabname`` and ``tabtype``."""
@@ -41,6 +63,14 @@ class Source(ABC):
         """Whether writing a table to the folder would replace the source's own."""
         return False
 
+    def parts(self, name: str) -> list[DataFrame]:
+        """A whole table in parts that are meant to be copied one after the other."""
+        return [self.table(name)]
+
+    def user_tables(self) -> list[TableName]:
+        """The tables and views outside the system schemas that can be opened, in order of name."""
+        return sorted(TableName(schema, name) for schema, name, _ in user_objects(self._listing()).collect())
+
     def tables(self, names: Iterable[str] = RAW_TABLES) -> dict[str, DataFrame]:
         """Several tables, with table and column names in lower case."""
         return {name.lower(): lower_case_names(self.table(name)) for name in names}
@@ -48,30 +78,31 @@ class Source(ABC):
     def count_rows(self, name: str) -> int:
         return self.table(name).count()
 
+    def count_listed(self, table: TableName) -> int:
+        return self.listed_table(table).count()
+
     def preview(self, name: str, rows: int = 10) -> DataFrame:
         return lower_case_names(self.table(name)).limit(rows)
 
-    def query(
-        self, text: str, parameters: Mapping[str, Any] | None = None, tables: Iterable[str] = RAW_TABLES
-    ) -> DataFrame:
-        """Run a Spark SQL query over ``tables``; the result's column names are trimmed and lower-cased.
+    def query(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """Run ``bound_query`` over any of the ``user_tables``; only those that the text mentions are opened.
 
-        ``:name`` in the text stands for ``parameters[name]``, which is only ever taken as a value.
-        Only the tables that the text mentions are opened, and their names hold for this query
-        alone, so views of the session are neither used in their place nor replaced.
+        A table goes by `` `schema.name` `` as one quoted name. It also goes by its bare name if it lies in
+        the default schema, or if no other table has that name.
         """
-        mentioned = [name for name in tables if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", text, re.IGNORECASE)]
-        frames = {f"table_{position}": self.table(name) for position, name in enumerate(mentioned)}
-        if frames:
-            definitions = ", ".join(f"{quoted(name)} AS (TABLE {{{slot}}})" for name, slot in zip(mentioned, frames))
-            body = text.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-            text = f"WITH {definitions} (\n{body}\n)"
-        values = {name: _as_wall_clock(value) for name, value in (parameters or {}).items()}
-        return lower_case_names(self.spark.sql(text, values, **frames))
+        listed = self.user_tables()
+        uses = Counter(table.name.lower() for table in listed)
+        names = {f"{table.schema}.{table.name}": table for table in listed if table.schema}
+        names |= {table.name: table for table in listed if self.is_default(table) or uses[table.name.lower()] == 1}
+        mentioned = {name: self.listed_table(table) for name, table in names.items() if _mentions(text, name)}
+        return bound_query(self.spark, text, mentioned, parameters)
+
+    def _listing(self) -> DataFrame:
+        return self.catalog()
 
 
 class FileSource(Source):
-    """A folder with one Parquet dataset per table, whose names may be in any case."""
+    """A folder with one Parquet dataset per table, whose names may be in any case. Subfolders are schemas."""
 
     def __init__(self, spark: SparkSession, root: str | PathLike):
         self.spark = spark
@@ -80,6 +111,12 @@ class FileSource(Source):
     def table(self, name: str) -> DataFrame:
         return self.folder.read(self._stored_name(name))
 
+    def listed_table(self, table: TableName) -> DataFrame:
+        return self._schema_folder(table.schema).read(table.name)
+
+    def is_default(self, table: TableName) -> bool:
+        return not table.schema
+
     def preview(self, name: str, rows: int = 10) -> DataFrame:
         return lower_case_names(self.folder.preview(self._stored_name(name), rows))
 
@@ -87,7 +124,9 @@ class FileSource(Source):
         return self.folder.is_same_place(folder)
 
     def catalog(self) -> DataFrame:
-        return lower_case_names(self.table(CATALOG_EXPORT))
+        """The catalog that was exported with the files if there is one, and else the files themselves."""
+        exported = self.folder.exists(self._stored_name(CATALOG_EXPORT))
+        return lower_case_names(self.table(CATALOG_EXPORT)) if exported else self._listing()
 
     def session_context(self) -> DataFrame:
         return self.spark.sql(
@@ -95,12 +134,58 @@ class FileSource(Source):
             {"root": self.folder.root},
         )
 
+    def _listing(self) -> DataFrame:
+        schemas = ["", *self.folder.subfolders()]
+        found = [(schema, name, "T") for schema in schemas for name in self._schema_folder(schema).names()]
+        return small_table(self.spark, found, "tabschema string, tabname string, tabtype string")
+
+    def _schema_folder(self, schema: str) -> Folder:
+        return Folder(self.spark, f"{self.folder.root}/{schema}")
+
     def _stored_name(self, name: str) -> str:
         if self.folder.exists(name):
             return name
         return next((stored for stored in self.folder.names() if stored.lower() == name.lower()), name)
 
 
+def user_objects(catalog: DataFrame) -> DataFrame:
+    """The tables and views outside the system schemas, without the blanks that pad catalog names."""
+    schema = F.col("schema_name")
+    return catalog.selectExpr(
+        "rtrim(tabschema) AS schema_name", "rtrim(tabname) AS table_name", "tabtype AS table_type"
+    ).where(
+        F.col("table_type").isin(*READABLE_TYPES)
+        & ~schema.startswith(SYSTEM_SCHEMA_PREFIX)
+        & ~schema.isin(*SYSTEM_SCHEMAS)
+    )
+
+
+def bound_query(
+    spark: SparkSession, text: str, tables: Mapping[str, DataFrame], parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run a Spark SQL query over the named tables; the result's column names are trimmed and lower-cased.
+
+    ``:name`` in the text stands for ``parameters[name]``, which is only ever taken as a value. The tables'
+    names hold for this query alone, so views of the session are neither used in their place nor replaced.
+    """
+    frames = {f"table_{position}": df for position, df in enumerate(tables.values())}
+    if frames:
+        slots = zip(map(quoted, tables), frames)
+        definitions = ", ".join(f"{_unformatted(name)} AS (TABLE {{{slot}}})" for name, slot in slots)
+        body = _unformatted(text.rstrip("; \t\r\n"))
+        text = f"WITH {definitions} (\n{body}\n)"
+    values = {name: _as_wall_clock(value) for name, value in (parameters or {}).items()}
+    return lower_case_names(spark.sql(text, values, **frames))
+
+
+def _mentions(text: str, name: str) -> bool:
+    return bool(re.search(rf"(?<!\w){re.escape(quoted(name)[1:-1])}(?!\w)", text, re.IGNORECASE))
+
+
+def _unformatted(text: str) -> str:
+    return text.replace("{", "{{").replace("}", "}}")
+
+
 def _as_wall_clock(value: Any) -> Any:
     """Keep a datetime without a zone from being read in the machine's zone, as PySpark otherwise would."""
     if isinstance(value, datetime) and value.tzinfo is None:

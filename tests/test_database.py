@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.jobs.audit import inventory
 from skyledger.jobs.extract import export_table, extract
 from skyledger.operators.columns import standard_names
 from skyledger.sources.catalog import list_user_objects
@@ -15,6 +16,7 @@ from tests.comparison import bag_of, plan_of, rows_of, values_of
 URL = "jdbc:derby:memory:airline;create=true"
 CATALOG_QUERY = "SELECT schemaname, tablename, tabletype FROM sys.systables JOIN sys.sysschemas USING (schemaid)"
 CONTEXT_QUERY = "SELECT 'airline' AS a, CURRENT SCHEMA AS b, CURRENT_USER AS c FROM sysibm.sysdummy1"
+LISTED = ("BOOKINGS", 'Crew "B"', "FLIGHTS", "PASSENGERS", "TICKETS")
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +28,7 @@ def stored(table):
     tables = {
         "TICKETS": table("TICKET_ID bigint, PAID decimal(18,2)", *paid, (None, None)),
         "FLIGHTS": table("LEG int, DEPARTURE string", *enumerate(times)),
+        "BOOKINGS": table("NUMBER bigint", *range(400), 7 * 10**12, None),
         "PASSENGERS": table("ID bigint, BORN date"),
         '"Crew ""B"""': table("`Staff No` int, `Seen At` timestamp_ntz", *seen),
     }
@@ -52,10 +55,19 @@ def test_large_tables_are_read_whole_over_several_connections(database, stored,
     assert bag_of(read) == bag_of(stored[name])
 
 
+def test_an_outlying_id_leaves_even_tasks_and_more_of_them_than_connections(database, stored, folder):
+    database.split_columns, database.rows_per_task = {"bookings": "number"}, 40
+    waves = [values_of(wave.groupBy(F.spark_partition_id()).count(), "count") for wave in database.parts("bookings")]
+    assert [len(wave) for wave in waves] == [4, 4, 3]
+    assert all(25 <= size <= 50 for wave in waves for size in wave)
+    assert bag_of(extract(database, folder("raw"), ["bookings"]).copied["bookings"]) == bag_of(stored["BOOKINGS"])
+    assert folder("raw").is_committed("bookings")
+
+
 def test_a_quoted_table_can_be_split_by_time(database):
     database.split_columns = {'crew "b"': "seen at"}
     read = database.table('Crew "B"').select("`Staff No`", F.spark_partition_id())
-    assert rows_of(read) == [(1, 0), (6, 1), (12, 3)]
+    assert rows_of(read) == [(1, 0), (6, 1), (12, 2)]
 
 
 def test_extract_keeps_rows_and_the_types_of_an_empty_table(database, stored, folder):
@@ -78,7 +90,15 @@ def test_counts_previews_and_the_catalog_come_from_the_database(database, caplog
     with caplog.at_level("INFO", logger="skyledger"):
         listed = list_user_objects(database)
     assert "server airline, schema APP, as user APP" in caplog.text
-    assert rows_of(listed) == [("OPS", name, "T", 4) for name in ('Crew "B"', "FLIGHTS", "PASSENGERS", "TICKETS")]
+    assert rows_of(listed) == [("OPS", name, "T", 5) for name in LISTED]
+
+
+def test_every_listed_table_can_be_sized_and_queried(database):
+    question = "SELECT count(*) FROM each_table WHERE `staff no` > :least"
+    findings = inventory(database, question, {"least": 1}, needs=["staff no"])
+    expected = zip(LISTED, (402, 3, 66, 0, 101), (None, 2, None, None, None))
+    assert rows_of(findings, "table_name", "rows", "matching_rows") == [*expected]
+    assert rows_of(database.query('SELECT max(`Staff No`) FROM `OPS.Crew "B"`')) == [(12,)]
 
 
 def test_credentials_come_from_the_environment_and_are_never_shown(spark):
