@@ -32,6 +32,9 @@ class Feed:
     this job alone. Starting again with the same one resumes the job. Without an ``interval``, such
     as "5 minutes", the job stops once it has caught up. ``state_partitions`` is fixed by the first
     start, and defaults to the session's shuffle partitions.
+
+    The job remembers the name of every file, so that none is too old to be read. A ``file_horizon`` such
+    as "30d" bounds that memory, and ignores files that are so much older than the newest.
     """
 
     arrivals: str
@@ -39,10 +42,12 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
     state_partitions: int | None = None
+    file_horizon: str | None = None
 
     def cleaned(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows of the named table, cleaned but with their repeats. No file is too old to be read."""
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        """The arriving rows of the named table, cleaned but with their repeats."""
+        horizon = self.file_horizon or "36500d"
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": horizon}
         arriving = spark.readStream.schema(ARRIVAL_SCHEMAS[table]).options(**options).parquet(self.arrivals)
         return clean_table(table, arriving, drop_repeats=False)
 

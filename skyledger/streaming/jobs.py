@@ -2,13 +2,10 @@
 
 Tickets come in over a year late and repeats at any distance, so no job has a watermark: it would
 drop rows. The revenue jobs keep one state row per month, or per route and day, whatever the number
-of tickets. Dropping repeats keeps every distinct row, on disk and spread over the state partitions,
-so a batch costs one lookup per arriving row however large the stored table has grown.
+of tickets. The jobs that drop repeats keep no state at all: a batch is compared with the part of the
+stored table that its rows could be in.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,23 +15,29 @@ from skyledger.operators.master import flight_master
 from skyledger.schemas import CLEAN_SUFFIX, MASTER
 from skyledger.sources.folder import Folder
 from skyledger.streaming.feed import Feed, LiveTable
-from skyledger.streaming.sinks import Upsert, replace_partitions
+from skyledger.streaming.sinks import AppendNew, Upsert, replace_partitions
 
 ROUTE_DAILY_REVENUE = "route_daily_revenue"
+TICKET_IDS_PER_RANGE = 10_000_000
+
 
+def clean_tickets(feed: Feed, processed: Folder, ids_per_range: int = TICKET_IDS_PER_RANGE) -> LiveTable:
+    """Add each distinct cleaned ticket row to ``tickets_clean`` exactly once.
 
-def clean_tickets(feed: Feed, processed: Folder) -> LiveTable:
-    """Add each distinct cleaned ticket row to ``tickets_clean`` exactly once."""
-    tickets = first_occurrences(feed.cleaned(processed.spark, "tickets"))
-    return _append(feed, tickets, processed, "tickets" + CLEAN_SUFFIX)
+    The table is laid out by ranges of ``ticket_id``, whose width must stay the same for its whole life.
+    """
+    path = _own_path(feed, processed, "tickets" + CLEAN_SUFFIX)
+    sink = AppendNew(path, F.expr(f"ticket_id DIV {ids_per_range:d}"))
+    return _append(feed, feed.cleaned(processed.spark, "tickets"), sink)
 
 
 def extend_flight_master(
     feed: Feed, processed: Folder, routes: DataFrame, airplanes: DataFrame, airports: DataFrame
 ) -> LiveTable:
     """Add the master rows of each distinct flight exactly once; the three cleaned tables are static."""
-    flights = first_occurrences(feed.cleaned(processed.spark, "flights"))
-    return _append(feed, flight_master(flights, routes, airplanes, airports), processed, MASTER)
+    path, month = _own_path(feed, processed, MASTER), F.expr("12 * year(departure) + month(departure)")
+    sink = AppendNew(path, month, lambda flights: flight_master(flights, routes, airplanes, airports))
+    return _append(feed, feed.cleaned(processed.spark, "flights"), sink)
 
 
 def monthly_revenue(feed: Feed, output: Folder) -> LiveTable:
@@ -73,30 +76,9 @@ def route_daily_revenue(feed: Feed, output: Folder, routes: DataFrame) -> LiveTa
     return LiveTable(spark, query, path, labelled(days).schema, [period])
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Drop every row that equals an earlier one."""
-    return distinct_within_batches(stream).dropDuplicates()
-
-
-def distinct_within_batches(df: DataFrame) -> DataFrame:
-    """Drop the copies that lie in the same Arrow batch, without a shuffle.
-
-    On a stream Spark does not combine copies before it shuffles them, so a much repeated row would
-    otherwise overload one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return df.mapInArrow(distinct, df.schema)
-
-
-def _append(feed: Feed, rows: DataFrame, folder: Folder, name: str) -> LiveTable:
-    """Append through Spark's file sink, whose log hides the files of a batch until it has finished."""
-    path = _own_path(feed, folder, name)
-    query = feed.start(folder.spark, rows.writeStream.format("parquet").option("path", path))
-    return LiveTable(folder.spark, query, path, rows.schema)
+def _append(feed: Feed, rows: DataFrame, sink: AppendNew) -> LiveTable:
+    query = feed.start(rows.sparkSession, rows.writeStream.foreachBatch(sink))
+    return LiveTable(rows.sparkSession, query, sink.path, sink.expand(rows).schema)
 
 
 def _own_path(feed: Feed, folder: Folder, name: str) -> str:

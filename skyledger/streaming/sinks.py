@@ -1,15 +1,18 @@
 """Updating a partitioned Parquet table from a stream, such that replaying a batch does no harm."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.cleaning import distinct_rows
 from skyledger.operators.joins import join_groups
 from skyledger.sources.folder import WRITE_SUCCESS_MARKER, Folder
 
 STAGED = "merged_partitions"
+KEY_RANGE, BATCH = LAYOUT = ("key_range", "batch")
+MAX_KEY_RANGES = 1 << 16
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -18,6 +21,41 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
+@dataclass(frozen=True)
+class AppendNew:
+    """Appends the rows that the table does not hold yet, so that the table itself remembers what was seen.
+
+    Rows are stored by ``key_range``, a whole number that rows arriving together tend to share, and a batch
+    reads only the ranges that it has rows for. Within a range each batch has a folder of its own, and is
+    compared with the earlier ones alone. A replay therefore finds the same new rows and replaces its own.
+
+    ``expand`` turns new rows into those to store, and must keep all their columns.
+    """
+
+    path: str
+    key_range: Column
+    expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def __call__(self, arrived: DataFrame, batch_id: int) -> None:
+        rows = distinct_rows(arrived)
+        new = join_groups(rows, self.stored_near(arrived, batch_id), rows.columns, "left_anti")
+        laid_out = self.expand(new).withColumns({KEY_RANGE: self._range(), BATCH: F.lit(batch_id)})
+        replace_partitions(laid_out.hint("rebalance", KEY_RANGE), self.path, LAYOUT)
+
+    def stored_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored in the ranges of these rows. No other range is listed or opened."""
+        spark = arrived.sparkSession
+        touched = {f"{KEY_RANGE}={row[0]}" for row in arrived.select(self._range()).distinct().collect()}
+        paths = [f"{self.path}/{name}" for name in Folder(spark, self.path).entries() if name in touched]
+        reader = spark.read.schema(arrived.withColumn(BATCH, F.lit(0).cast("long")).schema)
+        stored = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+        return stored.where(F.col(BATCH) < batch_id).select(*arrived.columns)
+
+    def _range(self) -> Column:
+        """Ranges wrap around, which bounds their number. Rows without a key go with the first."""
+        return F.pmod(F.coalesce(self.key_range, F.lit(0)), F.lit(MAX_KEY_RANGES))
+
+
 @dataclass(frozen=True)
 class Upsert:
     """Inserts or replaces rows by ``keys``, rewriting only the partitions that a batch touches.

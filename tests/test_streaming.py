@@ -9,12 +9,13 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skyledger.plans.airline import Airline
 from skyledger.plans.registry import report_sql, with_cleaned_tables
 from skyledger.streaming import jobs, sinks
 from skyledger.streaming.feed import STATE_SETTINGS, Feed
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, bag_of
 
 ROUTE_DAILY_REVENUE = """
     SELECT route_code, origin, destination, departure::DATE AS departure_date, count(*) AS n_tickets,
@@ -121,10 +122,35 @@ def test_a_late_ticket_rewrites_only_its_own_month(awkward_dir, feed, run):
     assert "year=1970/month=1/" in rewritten
 
 
-def test_copies_are_combined_before_they_are_shuffled(spark):
-    rows = spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, NULL, id) AS n", "'x' AS text")
-    assert jobs.distinct_within_batches(rows).where("n IS NULL").count() <= 3
-    assert jobs.distinct_within_batches(rows).distinct().count() == 20_001
+@pytest.mark.parametrize("job", [jobs.clean_tickets, jobs.extend_flight_master])
+def test_a_batch_that_stops_while_appending_is_replayed(awkward_dir, feed, run, monkeypatch, job):
+    first, second, third = shuffled_parts(awkward_dir, JOBS[job][0], 3)
+    deliver(feed, first)
+    run(job)
+    store = sinks.replace_partitions
+
+    def store_some_and_stop(rows, *target):
+        store(rows.where("hash(*) % 2 = 0"), *target)
+        raise OSError("stopped")
+
+    deliver(feed, second)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(sinks, "replace_partitions", store_some_and_stop)
+        run(job)
+    deliver(feed, third, first)
+    assert_matches_sql(run(job), awkward_dir, JOBS[job][2])
+    assert not Path(feed.checkpoint, "state").exists()
+
+
+def test_a_batch_reads_only_the_ranges_it_touches_and_drops_a_very_late_repeat(spark, table, tmp_path):
+    sink = sinks.AppendNew(str(tmp_path / "live"), F.expr("id DIV 100"))
+    for batch in range(3):
+        sink(spark.range(300 * batch, 300 * batch + 300).selectExpr("id", "string(NULL) AS note"), batch)
+    late = table("id long, note string", (7, None), (7, "other"), (7, "other"), (899, None), (None, None))
+    assert {Path(file).parts[-3] for file in sink.stored_near(late, 3).inputFiles()} == {"key_range=0", "key_range=8"}
+    sink(late, 3)
+    added = spark.read.parquet(sink.path).where("batch = 3")
+    assert bag_of(added, "id", "note") == {(7, "other"): 1, (None, None): 1}
 
 
 @pytest.mark.parametrize("writer", ["batch", "stream"])
