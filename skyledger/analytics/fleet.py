@@ -1,6 +1,7 @@
 """How the aircraft are used: flights, seats, load, fuel and maintenance."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,6 +152,40 @@ def review_list(airplanes: DataFrame, flights: DataFrame, limits: FleetLimits =
     )
 
 
+def use_since_checks(airplanes: DataFrame, flights: DataFrame, routes: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Days, flights, hours and kilometres between each aircraft's last A and B check and ``as_of``.
+
+    Flights on either of those two days do not count, and without a check date the figures are null. Repeated
+    registrations take their latest dates and repeated routes their longest figures, so no flight counts twice.
+    """
+    checks = (
+        airplanes.where("aircraft_registration IS NOT NULL")
+        .groupBy("aircraft_registration")
+        .agg(F.expr("max(maintenance_last_acheck) AS A"), F.expr("max(maintenance_last_bcheck) AS B"))
+        .unpivot("aircraft_registration", ["A", "B"], "check_type", "last_check")
+    )
+    legs = routes.groupBy("route_code").agg(
+        F.expr("greatest(max(flight_minutes), 0) AS minutes"), F.expr("greatest(max(distance), 0) AS km")
+    )
+    days = (
+        count_flights(flights, "airplane", "route_code", F.to_date("departure").alias("day"))
+        .where(F.col("day") < as_of)
+        .join(legs, "route_code", "left")
+        .groupBy("airplane", "day")
+        .agg(
+            F.expr("sum(total_flights) AS n"),
+            F.expr("sum(total_flights * minutes) AS minutes"),
+            F.expr("sum(total_flights * km) AS km"),
+        )
+    )
+    figures = {"flights_since": total("n"), "hours_since": total("minutes") / 60, "distance_since_km": total("km")}
+    return (
+        checks.join(days, F.expr("aircraft_registration = airplane AND day > last_check"), "left")
+        .groupBy(*checks.columns, F.datediff(F.lit(as_of), "last_check").alias("days_since"))
+        .agg(*(F.when(F.isnotnull("last_check"), figure).alias(name) for name, figure in figures.items()))
+    )
+
+
 def seat_capacity_histogram(airplanes: DataFrame, flights: DataFrame, bin_width: int = 10) -> DataFrame:
     """Aircraft and their flights per model and bin of total seats."""
     seats = F.col("total_seats")

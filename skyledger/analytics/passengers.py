@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.analytics.sales import regroup, sales_by
 from skyledger.functions.measures import money_total, or_zero, ratio
 from skyledger.operators.columns import prefixed
-from skyledger.operators.filters import Choice, apply_filters
-from skyledger.operators.joins import salted_left_join, with_totals
+from skyledger.operators.filters import Choice, apply_filters, is_open
+from skyledger.operators.joins import among, salted_left_join, with_totals
 from skyledger.operators.ranking import highest_first, top_n
 from skyledger.rules import CABINS
 
@@ -26,16 +26,24 @@ TICKET_FACTS = ("ticket_id", "passenger_id", "route_code", "departure", "class",
 
 @dataclass(frozen=True)
 class PassengerFilters:
-    """The filters of the passenger view. Each takes a value or a list; unset, it is open."""
+    """The filters of the passenger view. Each takes a value or a list; unset, it is open.
+
+    ``continent`` admits the tickets of a route code that has any route out of that continent.
+    """
 
     country: Choice = None
     age_group: Choice = None
     has_vip_card: bool | None = None
     cabin: Choice = None
     route_code: Choice = None
+    continent: Choice = None
 
-    def on_tickets(self, tickets: DataFrame) -> DataFrame:
-        return apply_filters(tickets, {"class": self.cabin, "route_code": self.route_code})
+    def on_tickets(self, tickets: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:
+        chosen = apply_filters(tickets, {"class": self.cabin, "route_code": self.route_code})
+        if is_open(self.continent):
+            return chosen
+        origins = apply_filters(airports, {"continent": self.continent})
+        return among(chosen, "route_code", among(routes, "origin", origins, "iata_code"))
 
     def on_profiles(self, people: DataFrame) -> DataFrame:
         return apply_filters(people, {name: getattr(self, name) for name in SEGMENT})
@@ -139,10 +147,10 @@ def cabin_preference(tickets: DataFrame, passengers: DataFrame) -> DataFrame:
     )
 
 
-def segments(tickets: DataFrame, passengers: DataFrame, filters: PassengerFilters = PassengerFilters()) -> DataFrame:
+def segments(tickets: DataFrame, passengers: DataFrame) -> DataFrame:
     """Tickets, passengers and revenue per country, age group and VIP status, over matched tickets."""
-    buyers = _with_profiles(sales_by(filters.on_tickets(tickets), "passenger_id"), passengers, "inner")
-    return regroup(filters.on_profiles(buyers), *SEGMENT, n_passengers=F.count("*")).select(
+    buyers = _with_profiles(sales_by(tickets, "passenger_id"), passengers, "inner")
+    return regroup(buyers, *SEGMENT, n_passengers=F.count("*")).select(
         *SEGMENT,
         "n_tickets",
         "n_passengers",

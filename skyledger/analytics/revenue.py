@@ -3,6 +3,7 @@
 Tickets are cleaned but keep their repeated rows, and refunds count as negative revenue.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from skyledger.analytics.sales import regroup, sales_by
 from skyledger.functions.dates import week_start, year_and_month
 from skyledger.functions.measures import MONEY, TICKET_TAX, money_total, or_zero, ratio, total
-from skyledger.operators.filters import Between, Choice, apply_filters, matches
-from skyledger.operators.joins import lookup
+from skyledger.operators.filters import Between, Choice, apply_filters, is_open, matches
+from skyledger.operators.joins import among, lookup
 from skyledger.operators.quantiles import MEDIAN, interpolated, series_quantiles
 from skyledger.operators.ranking import highest_first, subtotals, top_n_per_group
 from skyledger.rules import CABINS, UPPER_CABINS
@@ -24,6 +25,10 @@ from skyledger.session import materialize
 VALUE_FIGURES = ("n_tickets", "total_revenue", "avg_ticket_value")
 CITY_PAIR = ("origin_city", "origin_country", "destination_city", "destination_country")
 
+# What tells the places of each level apart; cities in several countries may share a name.
+PLACE_KEYS = {"continent": ("continent",), "country": ("country",), "city": ("city", "country")}
+MAX_MATRIX_COLUMNS = 1000
+
 
 @dataclass(frozen=True)
 class RevenueFilters:
@@ -47,7 +52,7 @@ class RevenueFilters:
     def on_tickets(self, tickets: DataFrame) -> DataFrame:
         chosen = apply_filters(tickets, {"class": self.cabin, "route_code": self.route_code})
         chosen = chosen.where(matches(F.to_date("departure"), self.departure_date))
-        if self.tax_share in (None, Between()):
+        if is_open(self.tax_share):
             return chosen
         paid = F.col("total_amount")
         limits = (self.tax_share.low, self.tax_share.high)
@@ -55,8 +60,22 @@ class RevenueFilters:
         return chosen.where((paid > 0) & matches(F.expr(TICKET_TAX), taxes))
 
     def on_routes(self, routes_with_airports: DataFrame) -> DataFrame:
+        return apply_filters(routes_with_airports, self._route_choices())
+
+    def in_view(self, tickets: DataFrame, routes: DataFrame, airports: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The tickets and the routes that pass, to stand in for the whole tables in any report."""
+        if not self.chooses_routes():
+            return self.on_tickets(tickets), routes
+        chosen = self.on_routes(with_airports(routes, airports)).select(*routes.columns).distinct()
+        return among(self.on_tickets(tickets), "route_code", chosen), chosen
+
+    def chooses_routes(self) -> bool:
+        """Whether any filter needs the routes and airports."""
+        return not all(map(is_open, self._route_choices().values()))
+
+    def _route_choices(self) -> dict[str, Choice]:
         places = (f"{end}{part}" for end in ("origin", "destination") for part in ("", "_country", "_continent"))
-        return apply_filters(routes_with_airports, {name: getattr(self, name) for name in ("distance", *places)})
+        return {name: getattr(self, name) for name in ("distance", *places)}
 
 
 def by_route(tickets: DataFrame, routes: DataFrame) -> DataFrame:
@@ -136,21 +155,31 @@ def by_city_pair(tickets: DataFrame, routes: DataFrame, airports: DataFrame) ->
 
 
 def place_matrix(
-    tickets: DataFrame, routes: DataFrame, airports: DataFrame, place: str, destinations: Sequence[str]
+    tickets: DataFrame, routes: DataFrame, airports: DataFrame, place: str, max_columns: int = MAX_MATRIX_COLUMNS
 ) -> DataFrame:
-    """Revenue as a heat-map table: a row per origin ``place`` (city, country or continent).
+    """Revenue as a heat-map table: a row per origin ``place``, and a column for every destination in the data.
 
-    There is a column for each of the named destinations, and ``elsewhere`` for all the others.
+    ``place`` is one of the ``PLACE_KEYS``. A city's column is called ``Madrid, Spain``, and a missing part
+    ``unknown``. Spark cannot tell columns apart by case, so later spellings of a name are numbered. More
+    than ``max_columns`` destinations are refused; filter the view, or use ``by_city_pair``.
     """
-    reached = F.col(f"destination_{place}")
-    return (
-        _route_sales_with_airports(tickets, routes, airports)
-        .withColumn("reached", F.when(reached.isin(*destinations), reached).otherwise("elsewhere"))
-        .groupBy(f"origin_{place}")
-        .pivot("reached", [*destinations, "elsewhere"])
-        .agg(money_total("total_revenue"))
-        .fillna(0)
-    )
+    if place not in PLACE_KEYS:
+        raise ValueError(f"A place is one of {', '.join(PLACE_KEYS)}, not {place}.")
+    origin = [f"origin_{key}" for key in PLACE_KEYS[place]]
+    reached = F.concat_ws(", ", *(F.coalesce(f"destination_{key}", F.lit("unknown")) for key in PLACE_KEYS[place]))
+    sales = regroup(_route_sales_with_airports(tickets, routes, airports), *origin, reached.alias("reached"))
+    cells = materialize(sales.select(*origin, "reached", "total_revenue"))
+    destinations = sorted(row.reached for row in cells.select("reached").distinct().take(max_columns + 1))
+    if len(destinations) > max_columns:
+        raise ValueError(f"A matrix by {place} would have more than {max_columns} columns.")
+
+    spellings, columns = Counter(), []
+    for name in destinations:
+        spellings[name.lower()] += 1
+        title = name if spellings[name.lower()] == 1 else f"{name} ({spellings[name.lower()]})"
+        columns.append(or_zero(F.col("row")[name]).alias(title))
+    rows = cells.groupBy(*origin).agg(F.expr("map_from_entries(collect_list((reached, total_revenue))) AS row"))
+    return rows.select(*origin, *columns)
 
 
 def by_airport(tickets: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:
@@ -226,6 +255,12 @@ def premium_routes(tickets: DataFrame) -> DataFrame:
     )
 
 
+def with_airports(routes: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add the columns of both airports, under ``origin_`` and ``destination_``, to rows that name them."""
+    origins = lookup(routes, airports, "origin", "iata_code", "origin_")
+    return lookup(origins, airports, "destination", "iata_code", "destination_")
+
+
 def _labelled(sales: DataFrame, routes: DataFrame) -> DataFrame:
     labels = routes.withColumnsRenamed({"origin": "route_origin", "destination": "route_destination"})
     return sales.join(labels, "route_code", "left")
@@ -236,8 +271,4 @@ def _route_sales(tickets: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _route_sales_with_airports(tickets: DataFrame, routes: DataFrame, airports: DataFrame) -> DataFrame:
-    return (
-        _route_sales(tickets, routes)
-        .transform(lookup, airports, "origin", "iata_code", "origin_")
-        .transform(lookup, airports, "destination", "iata_code", "destination_")
-    )
+    return with_airports(_route_sales(tickets, routes), airports)

@@ -9,23 +9,23 @@ import ast
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields
+from dataclasses import fields, is_dataclass
 from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics.dashboard import DashboardFilters
-from skyledger.jobs import build, clean, extract, inspection, outputs
+from skyledger.jobs import audit, build, clean, extract, inspection, outputs
 from skyledger.jobs.serve import PreparedData
 from skyledger.operators.enrichment import business_columns
-from skyledger.operators.filters import ALL
+from skyledger.operators.filters import ALL, Between
 from skyledger.plans.registry import REPORTS
 from skyledger.rules import AS_OF
 from skyledger.schemas import CLEAN_SUFFIX, RAW_TABLES
 from skyledger.session import build_session
 from skyledger.sources.catalog import list_user_objects
-from skyledger.sources.database import PASSWORD_VARIABLE, USER_VARIABLE, DatabaseSource
+from skyledger.sources.database import DB2_CATALOG_QUERY, PASSWORD_VARIABLE, USER_VARIABLE, DatabaseSource
 from skyledger.sources.folder import Folder
 from skyledger.sources.source import FileSource, Source
 from skyledger.streaming import jobs as streams
@@ -72,6 +72,12 @@ def _catalog(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(spark, arguments, {"catalog": list_user_objects(_source(spark, arguments))})
 
 
+def _inventory(spark: SparkSession, arguments: Arguments) -> None:
+    """Size every user table of the source, and optionally ask each one the same question."""
+    findings = audit.inventory(_source(spark, arguments), arguments.question, dict(arguments.set), arguments.needs)
+    _deliver(spark, arguments, {"inventory": findings})
+
+
 def _preview(spark: SparkSession, arguments: Arguments) -> None:
     """Show the size, schema and first rows of a source table."""
     source = _source(spark, arguments)
@@ -82,7 +88,7 @@ def _preview(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run Spark SQL over the source tables; :name in the text is a parameter."""
+    """Run Spark SQL over any tables that the source lists; :name in the text is a parameter."""
     _deliver(spark, arguments, {"query": _source(spark, arguments).query(arguments.text, dict(arguments.set))})
 
 
@@ -102,6 +108,12 @@ def _check_raw(spark: SparkSession, arguments: Arguments) -> bool:
     return _shows_fault(inspection.check_raw_files(Folder(spark, arguments.raw)))
 
 
+def _verify(spark: SparkSession, arguments: Arguments) -> bool:
+    """Compare the raw tables with the source, row for row."""
+    findings = audit.verify_extract(_source(spark, arguments), Folder(spark, arguments.raw), arguments.tables)
+    return _shows_fault(findings, sound="equal")
+
+
 def _clean(spark: SparkSession, arguments: Arguments) -> bool:
     """Clean every table of the raw folder into a checkpoint."""
     outcome = clean.clean_folder(
@@ -142,7 +154,7 @@ def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
     """Serve the dashboard's panels for one choice of filters from the prepared data."""
     prepared = PreparedData.open(Folder(spark, arguments.processed), Folder(spark, arguments.output)).condensed()
     filters = DashboardFilters(arguments.continent, arguments.distance_band, arguments.model_family)
-    panels = prepared.page(filters, arguments.top, arguments.as_of)
+    panels = prepared.page(filters, arguments.top, arguments.as_of, arguments.lowest_first)
     if unknown := [name for name in arguments.panels if name not in panels]:
         raise ValueError(f"There is no panel {', '.join(unknown)}; the panels are: {', '.join(panels)}.")
     if filters.view(prepared.master).isEmpty():
@@ -160,18 +172,40 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     start(feed, Folder(spark, arguments.to), *static).query.awaitTermination()
 
 
+def _view(spark: SparkSession, arguments: Arguments) -> None:
+    """Store every panel of the revenue, tax or passenger view for one choice of filters."""
+    chosen = {**dict(arguments.set), "filters": dict(arguments.filter), "output_dir": arguments.to}
+    _run_report(spark, f"{arguments.name}_view_build", arguments.raw, chosen)
+
+
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Run one of the ready-made reports on the raw tables."""
-    report, parameters = REPORTS[arguments.name], dict(arguments.set)
-    offered = list(inspect.signature(report).parameters)[2:]
-    if unknown := [name for name in parameters if name not in offered]:
-        raise ValueError(f"{arguments.name} has no parameter {', '.join(unknown)}; it has {offered}.")
-    _deliver(spark, arguments, {arguments.name: report(spark, arguments.raw, **parameters)})
+    chosen = dict(arguments.set) | ({"filters": dict(arguments.filter)} if arguments.filter else {})
+    _deliver(spark, arguments, {arguments.name: _run_report(spark, arguments.name, arguments.raw, chosen)})
+
+
+def _run_report(spark: SparkSession, name: str, raw_dir: str, chosen: dict[str, Any]) -> DataFrame:
+    """Call a report. A dictionary stands for the filters or limits that the parameter takes, with just those set."""
+    offered = dict(list(inspect.signature(REPORTS[name]).parameters.items())[2:])
+    _refuse_unknown(name, "parameter", chosen, list(offered))
+    for parameter, value in chosen.items():
+        if is_dataclass(usual := offered[parameter].default):
+            if not isinstance(value, dict):
+                raise ValueError(f"{parameter} takes a dictionary, not {value}.")
+            _refuse_unknown(name, parameter.removesuffix("s"), value, [field.name for field in fields(usual)])
+            chosen[parameter] = type(usual)(**value)
+    return REPORTS[name](spark, raw_dir, **chosen)
+
+
+def _refuse_unknown(report: str, kind: str, chosen: Mapping[str, Any], offered: Sequence[str]) -> None:
+    if unknown := [name for name in chosen if name not in offered]:
+        raise ValueError(f"{report} has no {kind} {', '.join(unknown)}; it has {offered}.")
 
 
 def _source(spark: SparkSession, arguments: Arguments) -> Source:
     if arguments.source.startswith("jdbc:"):
-        return DatabaseSource(spark, arguments.source, arguments.schema, connections=arguments.connections)
+        chosen = {name: getattr(arguments, name) for name in ("connections", "rows_per_task", "catalog_query")}
+        return DatabaseSource(spark, arguments.source, arguments.schema, **chosen)
     return FileSource(spark, arguments.source)
 
 
@@ -184,9 +218,9 @@ def _deliver(spark: SparkSession, arguments: Arguments, results: Mapping[str, Da
         df.show(arguments.rows, truncate=False)
 
 
-def _shows_fault(findings: DataFrame) -> bool:
+def _shows_fault(findings: DataFrame, sound: str = "ok") -> bool:
     findings.show(findings.count(), truncate=False)
-    return not findings.where("status != 'ok'").isEmpty()
+    return not findings.where(findings.status != sound).isEmpty()
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -197,14 +231,28 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _parameter(text: str) -> tuple[str, Any]:
-    """NAME=VALUE, the value being read as a Python literal, a date or a time if it is one, and else as text."""
     name, value = _setting(text)
+    return name, _value(value)
+
+
+def _choice(text: str) -> tuple[str, Any]:
+    """Like ``_parameter``, but LOW..HIGH is a range whose ends may be left out, and A,B is a list."""
+    name, value = _setting(text)
+    if _value(value) != value:
+        return name, _value(value)
+    if ".." in value:
+        return name, Between(*(_value(end) if end else None for end in value.split("..", 1)))
+    return name, [_value(part) for part in value.split(",")] if "," in value else value
+
+
+def _value(text: str) -> Any:
+    """The text as a Python literal, a date or a time if it is one, and else as it stands."""
     for read in (ast.literal_eval, date.fromisoformat, datetime.fromisoformat):
         try:
-            return name, read(value)
+            return read(text)
         except (SyntaxError, ValueError):
             continue
-    return name, value
+    return text
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -215,15 +263,19 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_setting, help="a Spark setting", **repeated)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    source, shown, dated, bound = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, shown, dated, bound, filtered = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     login = f"a folder of Parquet tables, or a JDBC URL; the login comes from {USER_VARIABLE} and {PASSWORD_VARIABLE}"
     source.add_argument("--source", required=True, help=login)
     source.add_argument("--schema", help="the database schema that holds the tables")
     source.add_argument("--connections", type=int, default=DatabaseSource.connections, help="per large table")
+    source.add_argument("--rows-per-task", type=int, default=DatabaseSource.rows_per_task)
+    source.add_argument("--catalog-query", default=DB2_CATALOG_QUERY, help="lists each object's schema, name and type")
     shown.add_argument("--to", help="store whole results in this folder instead of printing their first rows")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
     dated.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help=f"the day for ages (default {AS_OF})")
     bound.add_argument("--set", type=_parameter, help="a parameter", **repeated)
+    choices = "a value, a list A,B or a range LOW..HIGH; once any is given, the filters not named are open"
+    filtered.add_argument("--filter", type=_choice, help=choices, **repeated)
 
     def command(run: Command, folders: Sequence[str], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = run.__name__.strip("_").replace("_", "-"), run.__doc__
@@ -237,6 +289,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_preview, [], source, shown).add_argument("table")
     command(_query, [], source, shown, bound).add_argument("text")
 
+    listing = command(_inventory, [], source, shown, bound)
+    listing.add_argument("--question", help="Spark SQL that counts rows of each_table; :name is a parameter")
+    listing.add_argument("--needs", nargs="+", default=[], metavar="COLUMN", help="ask only tables with these")
+
     exporting = command(_export, ["to"], source)
     exporting.add_argument("table")
     exporting.add_argument("--columns", nargs="+", default=[])
@@ -248,6 +304,7 @@ def _parser() -> argparse.ArgumentParser:
     extracting.add_argument("--again", action="store_true", help="also copy the tables that are complete")
 
     command(_check_raw, ["raw"])
+    command(_verify, ["raw"], source).add_argument("--tables", nargs="+", default=RAW_TABLES)
 
     cleaning = command(_clean, ["raw", "processed"])
     cleaning.add_argument("--exclude", nargs="+", default=[], metavar="TABLE")
@@ -265,6 +322,7 @@ def _parser() -> argparse.ArgumentParser:
     for choice in ("--continent", "--distance-band", "--model-family"):
         serving.add_argument(choice, default=ALL)
     serving.add_argument("--top", type=int, default=10, help="bars per chart, from 5 to 30")
+    serving.add_argument("--lowest-first", action="store_true", help="list each chart's bars from the shortest")
     serving.add_argument("--panels", nargs="+", default=[], metavar="PANEL", help="by default all")
 
     streaming = command(_stream, ["arrivals", "checkpoint", "to"])
@@ -273,8 +331,11 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--interval", help="such as '5 minutes'; without it the job stops once it has caught up")
     streaming.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
     streaming.add_argument("--state-partitions", type=int, help="fixed by the first start")
+    streaming.add_argument("--file-horizon", help="such as 30d; forget and ignore files so much older than the newest")
+
+    command(_view, ["raw", "to"], bound, filtered).add_argument("name", choices=["revenue", "tax", "passenger"])
 
-    reporting = command(_report, ["raw"], shown, bound)
+    reporting = command(_report, ["raw"], shown, bound, filtered)
     reporting.add_argument("name", choices=REPORTS, metavar="NAME")
     reporting.epilog = "reports:\n" + "\n".join(f"  {name:33}{report.__doc__}" for name, report in REPORTS.items())
     return parser

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.columns import union_all
 from skyledger.operators.ranking import highest_first
 from skyledger.schemas import OUTPUT_COLUMNS
 from skyledger.session import small_table
@@ -48,6 +49,11 @@ def publish_all(output: Folder, results: Mapping[str, DataFrame]) -> dict[str, D
     return output.for_each(results, lambda name: publish(output, name, results[name])).done
 
 
+def publish_view(folder: Folder, view: str, panels: Mapping[str, DataFrame]) -> DataFrame:
+    """Store each panel as ``<view>_view_<panel>`` in place of an earlier one, and return them all as read back."""
+    return union_all(folder.write_all({f"{view}_view_{name}": panel for name, panel in panels.items()}).values())
+
+
 def load_outputs(output: Folder, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
     """The strict form of ``check_outputs``: the named outputs, or all expected or found, if each is valid."""
     names = _expected_or_found(output) if names is None else list(names)

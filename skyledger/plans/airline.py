@@ -33,6 +33,10 @@ class Airline:
     def output(self) -> Folder:
         return Folder(self.spark, f"{self.work_dir}/output")
 
+    def views(self, output_dir: str | None) -> Folder:
+        """The folder for the panels of a view, by default one under ``work_dir``."""
+        return Folder(self.spark, output_dir or f"{self.work_dir}/views")
+
     def table(self, name: str) -> DataFrame:
         """A raw table, cleaned and enriched. Tickets keep their repeated rows: every one counts as a sale."""
         return enrich_table(name, clean_table(name, self.raw.read(name), drop_repeats=name != "tickets"))

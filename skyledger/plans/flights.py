@@ -1,5 +1,7 @@
 """Reports on routes, the network and the fleet."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import fleet, network, route_review, traffic
@@ -9,6 +11,7 @@ from skyledger.analytics.traffic import NetworkFilters
 from skyledger.jobs.outputs import publish
 from skyledger.operators.filters import Between
 from skyledger.plans.airline import Airline
+from skyledger.rules import AS_OF
 
 OLDER_LARGE_AIRCRAFT = FleetFilters(
     total_seats=Between(low=60), build_year=Between(high=2015), maintenance_flight_hours=Between(low=1000)
@@ -113,6 +116,11 @@ def fleet_review_list(spark: SparkSession, raw_dir: str, limits: FleetLimits = F
     return fleet.review_list(*Airline(spark, raw_dir).tables("airplanes", "flights"), limits)
 
 
+def fleet_use_since_check(spark: SparkSession, raw_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The days, flights, hours and distance that each aircraft has run up since its last two checks."""
+    return fleet.use_since_checks(*Airline(spark, raw_dir).tables("airplanes", "flights", "routes"), as_of)
+
+
 def seat_capacity_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Aircraft and their flights per model and ten-seat bin of capacity."""
     return fleet.seat_capacity_histogram(*Airline(spark, raw_dir).tables("airplanes", "flights"))

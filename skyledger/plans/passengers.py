@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import demand, passengers
+from skyledger.analytics import demand, passengers, views
 from skyledger.analytics.passengers import PassengerFilters
+from skyledger.jobs.outputs import publish_view
 from skyledger.models import clusters
 from skyledger.plans.airline import Airline
 from skyledger.rules import UPPER_CABINS
 
 UPPER_CABINS_WITHOUT_CARD = PassengerFilters(cabin=UPPER_CABINS, has_vip_card=False)
+WORKING_AGE_FROM_EUROPE = PassengerFilters(age_group=("18-34", "35-54"), continent="Europe")
 
 
 def revenue_by_passenger_country(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -40,7 +42,20 @@ def passenger_filtered_segments(
     spark: SparkSession, raw_dir: str, filters: PassengerFilters = UPPER_CABINS_WITHOUT_CARD
 ) -> DataFrame:
     """Every segment under the filters of the passenger view; by default upper-cabin buyers without a card."""
-    return passengers.segments(*_tickets_and_passengers(spark, raw_dir), filters)
+    tickets, people, *places = Airline(spark, raw_dir).tables("tickets", "passengers", "routes", "airports")
+    return filters.on_profiles(passengers.segments(filters.on_tickets(tickets, *places), people))
+
+
+def passenger_view_build(
+    spark: SparkSession,
+    raw_dir: str,
+    filters: PassengerFilters = WORKING_AGE_FROM_EUROPE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store every panel of the passenger view for one choice of filters."""
+    airline = Airline(spark, raw_dir)
+    panels = views.passenger_view(*airline.tables("tickets", "passengers", "routes", "airports"), filters)
+    return publish_view(airline.views(output_dir), "passenger", panels)
 
 
 def market_cabin_index(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Reports on ticket revenue, demand and taxes."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import demand, revenue, taxes
+from skyledger.analytics import assurance, demand, revenue, taxes, views
 from skyledger.analytics.revenue import RevenueFilters
-from skyledger.jobs.outputs import publish
+from skyledger.analytics.taxes import TaxFilters
+from skyledger.jobs.outputs import publish, publish_view
 from skyledger.models import fares, forecast
 from skyledger.operators.filters import Between
 from skyledger.plans.airline import Airline
-from skyledger.rules import CONTINENTS, LAST_FULL_YEAR
+from skyledger.rules import LAST_FULL_YEAR, UPPER_CABINS
 
 EUROPEAN_LEISURE_VIEW = RevenueFilters(
     departure_date=Between(date(2024, 1, 1), date(2025, 6, 30)),
@@ -20,68 +20,107 @@ EUROPEAN_LEISURE_VIEW = RevenueFilters(
     distance=Between(low=1000),
     tax_share=Between(0.05, 0.4),
 )
+UPPER_CABINS_FROM_EUROPE = RevenueFilters(
+    departure_date=Between(date(2024, 1, 1), date(2025, 6, 30)), cabin=UPPER_CABINS, origin_continent="Europe"
+)
+HIGH_TAXES_IN_EUROPE = TaxFilters(continent="Europe", tax_percent=Between(10, 50))
+ALL_REVENUE = RevenueFilters()
+ALL_TAXES = TaxFilters()
 
 
-def revenue_by_route(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+def revenue_by_route(
+    spark: SparkSession, raw_dir: str, work_dir: str | None = None, filters: RevenueFilters = ALL_REVENUE
+) -> DataFrame:
     """Publish tickets, revenue and mean fare per route, with its airports and distance band."""
     airline = Airline(spark, raw_dir, work_dir)
-    return publish(airline.output, "revenue_by_route", revenue.by_route(*airline.tables("tickets", "routes")))
+    return publish(airline.output, "revenue_by_route", revenue.by_route(*_in_view(airline, filters, "routes")))
 
 
-def revenue_by_month(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+def revenue_by_month(
+    spark: SparkSession, raw_dir: str, work_dir: str | None = None, filters: RevenueFilters = ALL_REVENUE
+) -> DataFrame:
     """Publish tickets and revenue per month of departure."""
     airline = Airline(spark, raw_dir, work_dir)
-    return publish(airline.output, "revenue_by_month", revenue.by_month(airline.table("tickets")))
+    return publish(airline.output, "revenue_by_month", revenue.by_month(*_in_view(airline, filters)))
 
 
-def revenue_by_class(spark: SparkSession, raw_dir: str, work_dir: str | None = None) -> DataFrame:
+def revenue_by_class(
+    spark: SparkSession, raw_dir: str, work_dir: str | None = None, filters: RevenueFilters = ALL_REVENUE
+) -> DataFrame:
     """Publish tickets, revenue and mean fare per cabin class."""
     airline = Airline(spark, raw_dir, work_dir)
-    return publish(airline.output, "revenue_by_class", revenue.by_class(airline.table("tickets")))
+    return publish(airline.output, "revenue_by_class", revenue.by_class(*_in_view(airline, filters)))
 
 
-def revenue_by_week(spark: SparkSession, raw_dir: str) -> DataFrame:
+def revenue_by_week(spark: SparkSession, raw_dir: str, filters: RevenueFilters = ALL_REVENUE) -> DataFrame:
     """Tickets, revenue and mean ticket value per week of departure."""
-    return revenue.by_week(Airline(spark, raw_dir).table("tickets"))
+    return revenue.by_week(*_in_view(Airline(spark, raw_dir), filters))
 
 
-def revenue_month_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+def revenue_month_trend(spark: SparkSession, raw_dir: str, filters: RevenueFilters = ALL_REVENUE) -> DataFrame:
     """Monthly revenue as a dated series, with growth on the year before and year-to-date totals."""
-    return revenue.month_trend(revenue.by_month(Airline(spark, raw_dir).table("tickets")))
+    return revenue.month_trend(revenue.by_month(*_in_view(Airline(spark, raw_dir), filters)))
 
 
-def revenue_route_cabin_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+def revenue_route_cabin_matrix(spark: SparkSession, raw_dir: str, filters: RevenueFilters = ALL_REVENUE) -> DataFrame:
     """Each route's revenue spread over the cabins."""
-    return revenue.route_cabin_matrix(Airline(spark, raw_dir).table("tickets"))
+    return revenue.route_cabin_matrix(*_in_view(Airline(spark, raw_dir), filters))
 
 
-def revenue_by_city_pair(spark: SparkSession, raw_dir: str) -> DataFrame:
+def revenue_by_city_pair(spark: SparkSession, raw_dir: str, filters: RevenueFilters = ALL_REVENUE) -> DataFrame:
     """Routes, tickets and revenue from each city to each other."""
-    return revenue.by_city_pair(*_tickets_and_places(spark, raw_dir))
+    return revenue.by_city_pair(*_tickets_and_places(spark, raw_dir, filters))
 
 
 def revenue_place_matrix(
-    spark: SparkSession, raw_dir: str, place: str = "continent", destinations: Sequence[str] = CONTINENTS
+    spark: SparkSession, raw_dir: str, place: str = "continent", filters: RevenueFilters = ALL_REVENUE
 ) -> DataFrame:
-    """Revenue as a heat-map table from each continent, country or city to the named ones."""
-    return revenue.place_matrix(*_tickets_and_places(spark, raw_dir), place, destinations)
+    """Revenue as a heat-map table from each continent, country or city to each other."""
+    return revenue.place_matrix(*_tickets_and_places(spark, raw_dir, filters), place)
 
 
-def revenue_by_airport(spark: SparkSession, raw_dir: str) -> DataFrame:
+def revenue_by_airport(spark: SparkSession, raw_dir: str, filters: RevenueFilters = ALL_REVENUE) -> DataFrame:
     """Each airport's departing and arriving tickets and revenue, with its position for a map."""
-    return revenue.by_airport(*_tickets_and_places(spark, raw_dir))
+    return revenue.by_airport(*_tickets_and_places(spark, raw_dir, filters))
 
 
 def revenue_filtered_summary(
-    spark: SparkSession, raw_dir: str, filters: RevenueFilters = EUROPEAN_LEISURE_VIEW
+    spark: SparkSession, raw_dir: str, filters: RevenueFilters = EUROPEAN_LEISURE_VIEW, by: str = "destination_country"
 ) -> DataFrame:
-    """Revenue per destination country under the filters of the revenue view."""
-    return revenue.filtered_summary(*_tickets_and_places(spark, raw_dir), filters)
+    """Revenue per destination country, or another column of the route, under the filters of the revenue view."""
+    return revenue.filtered_summary(*_tickets_and_places(spark, raw_dir), filters, by)
+
+
+def revenue_view_build(
+    spark: SparkSession,
+    raw_dir: str,
+    filters: RevenueFilters = UPPER_CABINS_FROM_EUROPE,
+    output_dir: str | None = None,
+    n: int = 10,
+    period: str = "month",
+    lowest_first: bool = False,
+) -> DataFrame:
+    """Store every panel of the revenue view for one choice of filters."""
+    tables = _tickets_and_places(spark, raw_dir)
+    panels = views.revenue_view(*tables, filters, n=n, period=period, lowest_first=lowest_first)
+    return publish_view(Airline(spark, raw_dir).views(output_dir), "revenue", panels)
 
 
-def top_routes_per_continent(spark: SparkSession, raw_dir: str, n: int = 10) -> DataFrame:
+def top_routes_per_continent(
+    spark: SparkSession, raw_dir: str, n: int = 10, filters: RevenueFilters = ALL_REVENUE
+) -> DataFrame:
     """The highest-revenue routes out of each continent, with their share of its revenue."""
-    return revenue.top_routes_per_continent(*_tickets_and_places(spark, raw_dir), n)
+    return revenue.top_routes_per_continent(*_tickets_and_places(spark, raw_dir, filters), n)
+
+
+def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per route, why the dashboard's revenue differs from that of the distinct tickets."""
+    return assurance.reconciliation(*Airline(spark, raw_dir).tables("tickets", "routes", "flights"))
+
+
+def fare_realization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The fares paid against their flights' list fares, per route and cabin."""
+    return assurance.fare_realization(*Airline(spark, raw_dir).tables("tickets", "flights"))
 
 
 def premium_routes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -104,19 +143,28 @@ def approx_ticket_value_percentiles(spark: SparkSession, raw_dir: str) -> DataFr
     return demand.approx_ticket_value_percentiles(Airline(spark, raw_dir).table("tickets"))
 
 
-def airport_tax_by_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
+def airport_tax_by_geography(spark: SparkSession, raw_dir: str, filters: TaxFilters = ALL_TAXES) -> DataFrame:
     """Listed airport tax beside the tax paid on departing tickets, by airport, country and continent."""
-    return taxes.by_geography(*_tickets_and_places(spark, raw_dir))
+    tickets, routes, airports = _tickets_and_places(spark, raw_dir, filters.as_revenue_filters())
+    return taxes.by_geography(tickets, routes, filters.on_airports(airports))
 
 
-def route_tax_burden(spark: SparkSession, raw_dir: str) -> DataFrame:
+def route_tax_burden(spark: SparkSession, raw_dir: str, filters: TaxFilters = ALL_TAXES) -> DataFrame:
     """Routes ranked by the share of their revenue that goes to taxes."""
-    return taxes.route_burden(*Airline(spark, raw_dir).tables("tickets", "routes"))
+    return taxes.route_burden(*_in_view(Airline(spark, raw_dir), filters.as_revenue_filters(), "routes"))
 
 
-def tax_share_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+def tax_share_distribution(spark: SparkSession, raw_dir: str, filters: TaxFilters = ALL_TAXES) -> DataFrame:
     """Tickets and their value per cabin and five-point bin of tax as a percentage of the amount paid."""
-    return taxes.share_distribution(Airline(spark, raw_dir).table("tickets"))
+    return taxes.share_distribution(*_in_view(Airline(spark, raw_dir), filters.as_revenue_filters()))
+
+
+def tax_view_build(
+    spark: SparkSession, raw_dir: str, filters: TaxFilters = HIGH_TAXES_IN_EUROPE, output_dir: str | None = None
+) -> DataFrame:
+    """Store every panel of the tax view for one choice of filters."""
+    panels = views.tax_view(*_tickets_and_places(spark, raw_dir), filters)
+    return publish_view(Airline(spark, raw_dir).views(output_dir), "tax", panels)
 
 
 def fare_distance_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -134,5 +182,14 @@ def route_demand_forecast(spark: SparkSession, raw_dir: str, year: int = LAST_FU
     return forecast.route_demand(Airline(spark, raw_dir).table("tickets"), year)
 
 
-def _tickets_and_places(spark: SparkSession, raw_dir: str) -> list[DataFrame]:
-    return Airline(spark, raw_dir).tables("tickets", "routes", "airports")
+def _tickets_and_places(spark: SparkSession, raw_dir: str, filters: RevenueFilters = ALL_REVENUE) -> list[DataFrame]:
+    return _in_view(Airline(spark, raw_dir), filters, "routes", "airports")
+
+
+def _in_view(airline: Airline, filters: RevenueFilters, *places: str) -> list[DataFrame]:
+    """The tickets in view, followed by as many as are asked for of the routes in view and the airports."""
+    if not filters.chooses_routes():
+        tickets, *others = airline.tables("tickets", *places)
+        return [filters.on_tickets(tickets), *others]
+    tickets, routes, airports = airline.tables("tickets", "routes", "airports")
+    return [*filters.in_view(tickets, routes, airports), airports][: 1 + len(places)]

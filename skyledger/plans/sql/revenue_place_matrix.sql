@@ -1,14 +1,14 @@
-SELECT o.continent AS origin_continent,
-    coalesce(sum(total_amount) FILTER (d.continent = 'Africa'), 0)::DECIMAL(28, 2) AS "Africa",
-    coalesce(sum(total_amount) FILTER (d.continent = 'Asia'), 0)::DECIMAL(28, 2) AS "Asia",
-    coalesce(sum(total_amount) FILTER (d.continent = 'Europe'), 0)::DECIMAL(28, 2) AS "Europe",
-    coalesce(sum(total_amount) FILTER (d.continent = 'North America'), 0)::DECIMAL(28, 2) AS "North America",
-    coalesce(sum(total_amount) FILTER (d.continent = 'Oceania'), 0)::DECIMAL(28, 2) AS "Oceania",
-    coalesce(sum(total_amount) FILTER (d.continent = 'South America'), 0)::DECIMAL(28, 2) AS "South America",
-    (coalesce(sum(total_amount), 0) - "Africa" - "Asia" - "Europe" - "North America" - "Oceania" - "South America")
-        ::DECIMAL(28, 2) AS elsewhere
-FROM sold
-LEFT JOIN clean_routes USING (route_code)
-LEFT JOIN clean_airports o ON origin = o.iata_code
-LEFT JOIN clean_airports d ON destination = d.iata_code
-GROUP BY o.continent
+PIVOT (
+    SELECT origin_continent, revenue, if(spelling = 1, reached, reached || ' (' || spelling || ')') AS title
+    FROM (
+        SELECT *, dense_rank() OVER (PARTITION BY lower(reached) ORDER BY reached) AS spelling
+        FROM (
+            SELECT o.continent AS origin_continent, ifnull(d.continent, 'unknown') AS reached, total_amount AS revenue
+            FROM sold
+            LEFT JOIN clean_routes USING (route_code)
+            LEFT JOIN clean_airports o ON origin = o.iata_code
+            LEFT JOIN clean_airports d ON destination = d.iata_code
+        )
+    )
+)
+ON title USING coalesce(sum(revenue), 0)::DECIMAL(28, 2) GROUP BY origin_continent

@@ -29,9 +29,6 @@ AS_OF = date(2026, 1, 1)
 LAST_FULL_YEAR = AS_OF.year - 1
 DAYS_PER_YEAR = 365.25
 
-# The continents, as airports spell them.
-CONTINENTS = ("Africa", "Asia", "Europe", "North America", "Oceania", "South America")
-
 # The cabins on sale, as tickets spell them, and the aircraft's seat columns.
 CABINS = ("economy", "premium", "business")
 UPPER_CABINS = ("premium", "business")

@@ -8,6 +8,7 @@ from skyledger.analytics.dashboard import DashboardFilters
 from skyledger.analytics.fleet import FleetFilters, FleetLimits
 from skyledger.analytics.passengers import PassengerFilters
 from skyledger.analytics.revenue import RevenueFilters
+from skyledger.analytics.taxes import TaxFilters
 from skyledger.analytics.traffic import NetworkFilters
 from skyledger.operators.filters import Between
 from skyledger.plans.registry import REPORTS, with_cleaned_tables
@@ -17,6 +18,7 @@ SOLD_BETWEEN_AIRPORTS = """
     sold LEFT JOIN clean_routes USING (route_code)
     LEFT JOIN clean_airports o ON origin = o.iata_code LEFT JOIN clean_airports d ON destination = d.iata_code
 """
+FROM_SPAIN = "SELECT route_code FROM clean_routes JOIN clean_airports ON origin = iata_code WHERE country = 'Spain'"
 
 # A report, its parameters, and SQL for some of its columns.
 CASES = [
@@ -58,15 +60,88 @@ CASES = [
         GROUP BY ALL
         """,
     ),
+    (
+        "revenue_filtered_summary",
+        {"filters": RevenueFilters(), "by": "origin_city"},
+        f"SELECT o.city AS origin_city, count(*) AS n_tickets FROM {SOLD_BETWEEN_AIRPORTS} GROUP BY ALL",
+    ),
     (
         "revenue_place_matrix",
-        {"place": "city", "destinations": ["London"]},
+        {"place": "country"},
         f"""
-        SELECT o.city AS origin_city,
-            coalesce(sum(total_amount) FILTER (d.city = 'London'), 0)::DECIMAL(28, 2) AS London
+        SELECT o.country AS origin_country,
+            coalesce(sum(total_amount) FILTER (d.country = 'Spain'), 0)::DECIMAL(28, 2) AS Spain
         FROM {SOLD_BETWEEN_AIRPORTS} GROUP BY ALL
         """,
     ),
+    (
+        "revenue_by_class",
+        {"filters": RevenueFilters(origin_country="Spain")},
+        f"SELECT class, count(*) AS n_tickets FROM sold WHERE route_code IN ({FROM_SPAIN}) GROUP BY ALL",
+    ),
+    (
+        "revenue_by_month",
+        {"filters": RevenueFilters(cabin="business")},
+        "SELECT count(*) AS n_tickets FROM sold WHERE class = 'business' GROUP BY year(departure), month(departure)",
+    ),
+    (
+        "revenue_by_route",
+        {"filters": RevenueFilters(origin="MAD", cabin="economy")},
+        """
+        SELECT route_code, n_tickets FROM clean_routes
+        JOIN (SELECT route_code, count(*) AS n_tickets FROM sold WHERE class = 'economy' GROUP BY 1) USING (route_code)
+        WHERE origin = 'MAD'
+        """,
+    ),
+    (
+        "revenue_by_airport",
+        {"filters": RevenueFilters(destination="LHR")},
+        """
+        SELECT iata_code, (
+            SELECT count(*) FROM sold JOIN clean_routes USING (route_code)
+            WHERE origin = iata_code AND destination = 'LHR'
+        ) AS departing_tickets
+        FROM clean_airports
+        """,
+    ),
+    (
+        "route_tax_burden",
+        {"filters": TaxFilters(origin="MAD", tax_percent=Between(high=10))},
+        """
+        SELECT route_code, origin, destination, count(*) AS n_tickets FROM sold JOIN clean_routes USING (route_code)
+        WHERE origin = 'MAD' AND total_amount > 0 AND 10 * (airport_tax::DECIMAL(28, 2) + local_tax) <= total_amount
+        GROUP BY ALL
+        """,
+    ),
+    (
+        "airport_tax_by_geography",
+        {"filters": TaxFilters(country="Spain")},
+        """
+        SELECT iata_code, count(*) AS n_airports FROM clean_airports WHERE country = 'Spain'
+        GROUP BY continent, ROLLUP (country, iata_code)
+        """,
+    ),
+    (
+        "tax_share_distribution",
+        {"filters": TaxFilters(country="Spain", tax_percent=Between(5, 9))},
+        f"""
+        SELECT class, 5 AS pct_from, count(*) AS n_tickets FROM sold
+        WHERE route_code IN ({FROM_SPAIN}) AND total_amount > 0
+            AND (airport_tax::DOUBLE + local_tax) / total_amount BETWEEN 0.05 AND 0.09
+        GROUP BY ALL
+        """,
+    ),
+    (
+        "passenger_filtered_segments",
+        {"filters": PassengerFilters(continent="Europe")},
+        """
+        SELECT country, age_group, has_vip_card, count(*) AS n_tickets FROM sold_to
+        WHERE matched AND route_code IN (
+            SELECT route_code FROM clean_routes JOIN clean_airports ON origin = iata_code WHERE continent = 'Europe'
+        )
+        GROUP BY ALL
+        """,
+    ),
     (
         "route_filtered_yield",
         {"filters": NetworkFilters(destination_continent="Europe", distance=Between(high=4000))},

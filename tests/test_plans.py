@@ -4,12 +4,15 @@ import re
 
 import pytest
 
-from skyledger.analytics import fleet, revenue
+from skyledger.analytics import assurance, fleet, revenue
 from skyledger.operators.cleaning import distinct_rows
+from skyledger.operators.explore import numeric_summary_by_category
 from skyledger.operators.joins import lookup
 from skyledger.plans.airline import Airline
 from skyledger.plans.registry import REPORTS
-from tests.comparison import plan_of
+from skyledger.rules import CABINS
+from skyledger.schemas import MASTER
+from tests.comparison import plan_of, rows_of
 
 
 def final_plan(df):
@@ -93,10 +96,43 @@ def test_a_much_listed_flight_is_split_when_it_meets_its_tickets(crowded):
     assert "skew=true" in final_plan(loads)[0]
 
 
-def test_tickets_are_totalled_in_integers_before_they_are_joined(spark, awkward_dir):
+def test_a_much_booked_flight_is_split_when_tickets_meet_their_fares(crowded):
+    tickets = crowded.selectExpr("*", "airplane AS class", "1.00 AS price")
+    flights = crowded.selectExpr("*", *(f"2.00 AS price_{cabin}" for cabin in CABINS))
+    assert "skew=true" in final_plan(assurance.fare_realization(tickets, flights))[0]
+
+
+@pytest.mark.parametrize(
+    ("report", "table"),
+    [
+        ("duplicate_keys", "tickets"),
+        ("revenue_reconciliation", "tickets"),
+        ("fare_realization", "tickets"),
+        ("dashboard_kpis", MASTER),
+        ("dashboard_kpi_cards", MASTER),
+    ],
+)
+def test_one_scan_suffices_without_any_broadcast(spark, awkward_dir, report, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = REPORTS[report](session, awkward_dir)
+    assert len(columns_scanned(result, table)) == 1
+    assert "Broadcast" not in plan_of(result) and "ExistingRDD" not in plan_of(result)
+
+
+def test_medians_of_any_number_of_categories_collect_nothing(spark, monkeypatch):
+    rows = spark.range(9000).selectExpr("id % 3000 AS category", "id AS amount")
+    with monkeypatch.context() as patched:
+        for fetch in ("collect", "toArrow", "toPandas"):
+            patched.setattr(type(rows), fetch, None)
+        summary = numeric_summary_by_category(rows, "category", "amount", n=10**6)
+    assert dict(rows_of(summary, "category", "median_amount")) == {key: key + 3000 for key in range(3000)}
+
+
+def test_tickets_are_totalled_in_full_width_before_they_are_joined(spark, awkward_dir):
     tree, details = final_plan(revenue.by_route(*Airline(spark, awkward_dir).tables("tickets", "routes")))
     assert "Join" not in tree[tree.index("HashAggregate") : tree.index("Scan parquet")]
-    assert "partial_sum(UnscaledValue(" in details and "isEmpty#" not in details
+    assert "partial_sum(total_amount#" in details and "UnscaledValue" not in details
 
 
 def test_query_parameters_reach_the_scan(spark, awkward_dir):
