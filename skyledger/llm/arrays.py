@@ -1,6 +1,9 @@
 """Small NumPy idioms for hashes and for arrays that hold many runs end to end."""
 
+from itertools import pairwise
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -36,6 +39,15 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def window_minima(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """The places that are least in some window of one run. A run shorter than the window gives its least."""
+    chosen = np.zeros(len(values), bool)
+    for start, stop in pairwise(bounds.tolist()):
+        windows = sliding_window_view(values[start:stop], min(width, stop - start))
+        chosen[start + np.arange(len(windows)) + windows.argmin(axis=1)] = True
+    return np.flatnonzero(chosen)
+
+
 class HashLookup:
     """Finds hashes among sorted ones. A table of their low bits turns most misses away before the search."""
 

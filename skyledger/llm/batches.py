@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 Columns = Mapping[str, object]
 
@@ -63,7 +63,9 @@ def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema:
     return map_batches(df, lambda batch: (work(batch[part]) for part in text_slices(batch["text"])), schema)
 
 
-def text_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[str], Column]:
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns: str | DataType
+) -> Callable[[str], Column]:
     """Turn a function of an array of texts, such as a model's method, into a function of a text column."""
     expose_package(spark)
     shared = spark.sparkContext.broadcast(work)

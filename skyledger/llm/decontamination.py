@@ -17,15 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.alignment import MATCH, SeedIndex
-from skyledger.llm.arrays import HashLookup
+from skyledger.llm.arrays import HashLookup, run_bounds, window_minima
 from skyledger.llm.batches import Columns, identified, map_partitions, map_texts, text_slices, valid_text
 from skyledger.llm.words import Words
 from skyledger.session import materialize
 
 SEED_WORDS = 3
-MAX_SEED_FREQUENCY = 1e-7
+RARE_ONE_IN = 10_000_000
 MAX_ITEMS_PER_SEED = 16
-MIN_SEEDS_PER_ITEM = 4
+SEED_WINDOW = 4
 MIN_EVIDENCE_WORDS = 7
 BLOCK_BYTES = 16 << 20
 
@@ -76,24 +76,29 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity:
     return rows.join(leaked, "doc_id", "left_anti").select("row.*")
 
 
-def rare_seeds(items: Words, frequencies: np.ndarray) -> np.ndarray:
-    """The first words of the trigrams that are rare in the corpus and in the benchmark.
+def rare_seeds(items: Words, counts: np.ndarray, corpus_words: int) -> np.ndarray:
+    """The first words of the trigrams that are rare in the corpus, or the rarest of ``SEED_WINDOW`` in a row.
 
-    Every item keeps its rarest few in any case, so that one made of common words is still found.
+    ``counts`` gives each word's occurrences in the corpus. A trigram is rare if chance would make it no more
+    than once there, or once in ``RARE_ONE_IN`` words. Any six words of an item hold a seed, however common
+    they are. Stock phrases that many items share are left out, unless an item has too little else.
     """
     first, hashes = items.grams(SEED_WORDS)
     item = items.text_of[first]
-    chance = np.prod([frequencies[first + word] for word in range(SEED_WORDS)], axis=0)
+    chance = np.prod([counts[first + word] / max(corpus_words, 1) for word in range(SEED_WORDS)], axis=0)
+    is_rare = chance * min(corpus_words, RARE_ONE_IN) <= 1
+    is_rare[window_minima(chance, run_bounds(item), SEED_WINDOW)] = True
+
     distinct, gram = np.unique(hashes, return_inverse=True)
     holders = np.bincount(np.unique(np.stack([gram, item]), axis=1)[0], minlength=len(distinct))
     is_stock = holders[gram] > MAX_ITEMS_PER_SEED
     rank = np.empty(len(first), np.int64)
     rank[np.lexsort((chance, is_stock, item))] = first - items.bounds[item]
-    return first[(chance <= MAX_SEED_FREQUENCY) & ~is_stock | (rank < MIN_SEEDS_PER_ITEM)]
+    return first[is_rare & ~is_stock | (rank < SEED_WINDOW)]
 
 
-def _word_frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """The share that each of these words has of all the words in the corpus."""
+def _word_counts(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """How often each of these words occurs in the corpus, and how many words that has in all."""
     vocabulary, numbers = np.unique(words, return_inverse=True)
     shared = texts.sparkSession.sparkContext.broadcast(HashLookup(vocabulary))
     others = len(vocabulary)
@@ -112,13 +117,13 @@ def _word_frequencies(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     totals = partial.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
     shared.destroy()
     counts = np.bincount(totals["word"].to_numpy(), totals["n"].to_numpy(), others + 1)
-    return counts[numbers] / max(counts.sum(), 1)
+    return counts[numbers], int(counts.sum())
 
 
 def _copies(texts: DataFrame, items: pa.Table, min_similarity: float, enough_words: int) -> DataFrame:
     """The passages of the corpus that score high enough against some item of one block."""
     words = Words.folded(items["text"])
-    seeds = rare_seeds(words, _word_frequencies(texts, words.hashes))
+    seeds = rare_seeds(words, *_word_counts(texts, words.hashes))
     index = SeedIndex.of(words, SEED_WORDS, seeds, drift=0.5)
     needed = np.maximum(np.minimum(words.counts, MIN_EVIDENCE_WORDS), min_similarity * words.counts)
     block = index, items["item_id"].to_numpy(), MATCH * np.minimum(needed, enough_words)

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.alignment import SeedIndex
-from skyledger.llm.batches import arrow_schema, text_function
+from skyledger.llm.arrays import run_bounds, window_minima
+from skyledger.llm.batches import text_function
 from skyledger.llm.license_templates import DEFAULT_TEMPLATES, Template
 from skyledger.llm.words import Words
 
@@ -22,7 +23,15 @@ GRAM_WORDS = 3
 WINDOW_GRAMS = 3
 MAX_TEMPLATE_CHARS = 32 << 20
 
-_MATCHES = "array<struct<license: string, template: int, coverage: double, matched_words: int, start: int, end: int>>"
+_MATCH = {
+    "license": pa.string(),
+    "template": pa.int32(),
+    "coverage": pa.float64(),
+    "matched_words": pa.int32(),
+    "start": pa.int32(),
+    "end": pa.int32(),
+}
+_MATCHES = pa.list_(pa.struct(_MATCH))
 
 
 def with_licenses(
@@ -40,7 +49,7 @@ def with_licenses(
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Templates are sent to every task, and may have {MAX_TEMPLATE_CHARS} characters in all.")
-    scan = text_function(docs.sparkSession, LicenseScanner(templates, min_coverage).scan, _MATCHES)
+    scan = text_function(docs.sparkSession, LicenseScanner(templates, min_coverage).scan, from_arrow_type(_MATCHES))
     names = F.array_sort(F.array_distinct(F.col("matches")["license"]))
     return docs.withColumn("matches", scan("text")).withColumn("licenses", names)
 
@@ -48,13 +57,7 @@ def with_licenses(
 def winnowed(words: Words) -> np.ndarray:
     """The first words of the n-grams that are least in some window. A shorter text gives its least n-gram."""
     first, hashes = words.grams(GRAM_WORDS)
-    bounds = np.searchsorted(first, words.bounds)
-    chosen = [np.empty(0, np.int64)]
-    for start, stop in zip(bounds, bounds[1:]):
-        if stop > start:
-            windows = sliding_window_view(hashes[start:stop], min(WINDOW_GRAMS, stop - start))
-            chosen.append(start + np.arange(len(windows)) + windows.argmin(axis=1))
-    return first[np.unique(np.concatenate(chosen))]
+    return first[window_minima(hashes, run_bounds(words.text_of[first]), WINDOW_GRAMS)]
 
 
 class LicenseScanner:
@@ -68,7 +71,6 @@ class LicenseScanner:
         self._licenses = [template.license for template in templates]
         self._marks = [[_folded([mark]).hashes.tobytes() for mark in template.marks] for template in templates]
         self._min_coverage = min_coverage
-        self._type = arrow_schema(f"matches {_MATCHES}").field(0).type
 
     def scan(self, texts: pa.Array) -> pa.Array:
         words = Words.folded(texts)
@@ -82,7 +84,7 @@ class LicenseScanner:
         for match, share, span in zip(aligned[chosen], coverage[chosen], spans):
             template = match["reference"]
             matches[match["text"]].append((self._licenses[template], template, share, match["matched"], *span))
-        return pa.array(matches, self._type)
+        return pa.array(matches, _MATCHES)
 
     def _without_overlaps(self, words: Words, aligned: np.ndarray, best_first: np.ndarray) -> list[int]:
         """Those alignments that have their marks and overlap no better one, in order of position."""

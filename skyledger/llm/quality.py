@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from skyledger.llm.batches import text_function
 from skyledger.llm.sampling import training_sample
 
-# A long text is compressed in chunks; in one go, its own beginning would soon outweigh any dictionary.
-CHUNK_BYTES = 2048
+# Texts are compressed in chunks of about this size. In one go, a long one would soon outweigh any dictionary.
+CHUNK_BYTES = 1024
 DICTIONARY_BYTES = 110 << 10
 LEVEL = 3
 CALIBRATION_FOLDS = 5
 # The length at which a text's own evidence counts half, and the share of good documents for the rest.
 HALF_EVIDENCE_BYTES = 100
-_MIN_CHUNKS_TO_TRAIN = 16
+_MIN_CHUNKS_TO_TRAIN = 12
 _RIDGE = 1e-3
 _NEWTON_STEPS = 100
 
@@ -103,7 +103,7 @@ def _certainty(texts: Sequence[bytes]) -> np.ndarray:
 
 
 def _chunks(text: bytes) -> list[bytes]:
-    size = math.ceil(len(text) / math.ceil(len(text) / CHUNK_BYTES)) if text else 1
+    size = math.ceil(len(text) / max(round(len(text) / CHUNK_BYTES), 1)) or 1
     return [text[start : start + size] for start in range(0, len(text), size)]
 
 
