@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang), and as needed ``labels`` (d
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,3 +106,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the documents that hold a copy of a benchmark item, with the item and the aligned passage."""
     tables = Folder(spark, folder)
     return benchmark_overlaps(tables.read("documents"), tables.read("benchmark"))
+
+
+def query_sql(name: str) -> str:
+    """DuckDB SQL over the same tables that gives the named query's rows, for those that SQL can state."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
