@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import with_totals
 from skyledger.session import materialize
 
 
@@ -35,7 +36,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+    return with_totals(edges, "a", least=F.min("b"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

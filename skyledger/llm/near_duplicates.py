@@ -38,6 +38,7 @@ from skyledger.llm.batches import (
 from skyledger.llm.chosen_path import DEPTHS, Forest
 from skyledger.llm.components import connected_components, relabelled
 from skyledger.llm.shingles import SKETCH_SIZE, TOKEN_TYPE, ShingleSets
+from skyledger.operators.joins import join_groups, with_totals
 from skyledger.session import materialize
 
 BLOCK_DOCS = 256
@@ -109,9 +110,8 @@ def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
     sketches = map_texts(texts, sketch, "doc_id long, version long, n_shingles long, digest binary, sketch binary")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
     sketches = materialize(sketches.withColumn("place", place).where("place = 1"))
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     filled = F.col("n_shingles") > 0
-    return sketches.join(firsts, "digest").select(
+    return with_totals(sketches, "digest", first_id=F.min("doc_id")).select(
         "doc_id",
         "version",
         "n_shingles",
@@ -140,7 +140,7 @@ def _descended(sketches: DataFrame, forest: Forest, levels: int) -> DataFrame:
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes with more than one, each with the ``least_id`` in its node."""
     extremes = members.groupBy("node").agg(F.min("doc_id").alias("least_id"), F.max("doc_id").alias("greatest_id"))
-    return members.join(extremes.where("least_id < greatest_id").drop("greatest_id"), "node")
+    return join_groups(members, extremes.where("least_id < greatest_id").drop("greatest_id"), ["node"])
 
 
 def _suspects(members: DataFrame, distinct: DataFrame, texts: DataFrame, block_docs: int) -> DataFrame:
@@ -154,7 +154,7 @@ def _suspects(members: DataFrame, distinct: DataFrame, texts: DataFrame, block_d
 def _in_blocks(docs: DataFrame, group: str, name: str, block_docs: int) -> DataFrame:
     """Deal each group into blocks of bounded documents and shingles, and put the block's id in ``name``."""
     blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / BLOCK_SHINGLES))
-    sized = docs.join(docs.groupBy(group).agg(blocks.alias("blocks")), group)
+    sized = with_totals(docs, group, blocks=blocks)
     return sized.withColumn(name, F.xxhash64(group, _dealt(F.col("blocks")))).drop("blocks")
 
 
@@ -208,7 +208,7 @@ def _open_nodes(members: DataFrame, standing: DataFrame) -> DataFrame:
         (F.min("least_home") < F.max("greatest_home")).alias("spans_homes"),
     )
     still_open = nodes.where(F.col("spans_homes") & (F.col("main_size") < F.col("size")))
-    return members.select("node", "doc_id").join(still_open.drop("spans_homes"), "node")
+    return join_groups(members.select("node", "doc_id"), still_open.drop("spans_homes"), ["node"])
 
 
 def _screened(leaves: DataFrame, standing: DataFrame, forest: Forest, block_docs: int) -> DataFrame:
