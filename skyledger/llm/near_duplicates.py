@@ -8,8 +8,9 @@
    further. In the rest, members that are not yet linked are compared exhaustively: by sketch first,
    and by full sets if the sketches agree.
 
-Comparisons happen in tiles of two bounded blocks. A tile returns only enough links to connect its
-documents, so no list of pairs is ever made, and no task holds a whole group.
+Exact comparisons happen in tiles: a bounded block of documents, and a bounded number of visitors to it.
+A tile returns only enough links to connect its documents, so no list of pairs is ever shuffled, and no
+task holds a whole group. Totals of a group are joined back as groups, which lets Spark split a large one.
 """
 
 from collections.abc import Iterator
@@ -77,8 +78,8 @@ def near_duplicate_groups(
 
     families = connected_components(confirmed(_family_tiles(suspects)))
     standing = materialize(_standing(suspects, families, block_docs))
-    unsettled = _screened(_open_leaves(members, standing, forest, block_docs), standing, forest, block_docs)
-    merged = connected_components(confirmed(unsettled.join(suspects.select("doc_id", "text"), "doc_id")))
+    visits = materialize(_visits(_open_leaves(members, standing, forest, block_docs), standing, forest, block_docs))
+    merged = connected_components(confirmed(_visit_tiles(visits, standing, suspects, block_docs)))
 
     labelled = sets.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"))
     labelled = relabelled(relabelled(labelled, "component_id", families), "component_id", merged)
@@ -152,14 +153,14 @@ def _suspects(members: DataFrame, distinct: DataFrame, texts: DataFrame, block_d
 
 
 def _in_blocks(docs: DataFrame, group: str, name: str, block_docs: int) -> DataFrame:
-    """Deal each group into blocks of bounded documents and shingles, and put the block's id in ``name``."""
+    """Deal each group into blocks of bounded documents and shingles, adding ``group_size`` and the block's id."""
     blocks = F.ceil(F.greatest(F.count("*") / block_docs, F.sum("n_shingles") / BLOCK_SHINGLES))
-    sized = with_totals(docs, group, blocks=blocks)
-    return sized.withColumn(name, F.xxhash64(group, _dealt(F.col("blocks")))).drop("blocks")
+    sized = with_totals(docs, group, blocks=blocks, group_size=F.count("*"))
+    return sized.withColumn(name, F.xxhash64(group, _dealt("doc_id", F.col("blocks")))).drop("blocks")
 
 
-def _dealt(ways: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), ways)
+def _dealt(key: str, ways: Column) -> Column:
+    return F.pmod(F.xxhash64(key), ways)
 
 
 def _family_tiles(suspects: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def _standing(suspects: DataFrame, families: DataFrame, block_docs: int) -> Data
     crowds = families.groupBy(F.col("component_id").alias("component")).count().where(F.col("count") >= block_docs)
     group = F.when(F.col("count").isNull(), F.col("family")).otherwise(F.bitwise_not("component"))
     grouped = materialize(known.join(crowds, "component", "left").withColumn("group", group))
-    return _in_blocks(grouped, "group", "block", block_docs).select("doc_id", "sketch", "home", "component", "block")
+    return _in_blocks(grouped, "group", "block", block_docs).drop("family", "count", "group")
 
 
 def _open_leaves(members: DataFrame, standing: DataFrame, forest: Forest, block_docs: int) -> DataFrame:
@@ -211,52 +212,60 @@ def _open_nodes(members: DataFrame, standing: DataFrame) -> DataFrame:
     return join_groups(members.select("node", "doc_id"), still_open.drop("spans_homes"), ["node"])
 
 
-def _screened(leaves: DataFrame, standing: DataFrame, forest: Forest, block_docs: int) -> DataFrame:
-    """Compare sketches within each leaf, and name the tiles in which documents must be compared exactly.
+def _visits(leaves: DataFrame, standing: DataFrame, forest: Forest, block_docs: int) -> DataFrame:
+    """Compare sketches within each leaf, and name each ``block`` that a document must be compared with exactly.
 
     A leaf's strays fill its first parts and its main component the later ones. A part of strays meets
-    every part, and two parts of the main component never meet.
+    every part, and two parts of the main component never meet. A block stays within one part, so that a
+    leaf names each visit once.
     """
     stray_parts = F.ceil((F.col("size") - F.col("main_size")) / block_docs)
     main_parts = F.when(F.col("size") > block_docs, F.ceil(F.col("main_size") / block_docs)).otherwise(0)
     is_stray = (F.col("component") != F.col("main")) | (main_parts == 0)
-    own = F.when(is_stray, _dealt(stray_parts)).otherwise(stray_parts + _dealt(main_parts))
+    own = F.when(is_stray, _dealt("block", stray_parts)).otherwise(stray_parts + _dealt("block", main_parts))
     partners = F.when(is_stray, stray_parts + main_parts).otherwise(stray_parts)
     meetings = leaves.join(standing, "doc_id").select(
         "node",
         own.alias("own"),
         F.explode(F.sequence(F.lit(0), partners - 1)).alias("other"),
-        F.struct(*standing.columns).alias("member"),
+        F.struct(own.alias("part"), *standing.columns).alias("member"),
     )
     met = meetings.groupBy("node", F.least("own", "other"), F.greatest("own", "other"))
     parts = met.agg(F.collect_list("member").alias("members")).select("members")
-    schema = "block long, other long, doc_id long, component long"
-    wanted = map_batches(parts, partial(_agreeing, least=forest.least_agreement), schema)
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-    return wanted.select(tile.alias("tile"), "doc_id", "component").distinct()
+    agreeing = partial(_agreeing, least=forest.least_agreement)
+    return map_batches(parts, agreeing, "block long, doc_id long, n_shingles long").distinct()
 
 
 def _agreeing(batch: pa.RecordBatch, least: int) -> Iterator[Columns]:
-    """Each document with the blocks of those whose sketches agree with its own and that it has not yet met."""
+    """Where two sketches agree and their documents have not met, that of the smaller group visits the other's block."""
     members, bounds = _unnested(batch["members"])
-    ids, components, homes, blocks = (members[name].to_numpy() for name in ("doc_id", "component", "home", "block"))
+    components, homes, blocks, parts = (members[name].to_numpy() for name in ("component", "home", "block", "part"))
+    precedence = np.argsort(np.lexsort((blocks, members["group_size"])))
     sketches = _tokens(members["sketch"])
-    found = [np.empty((4, 0), np.int64)]
     for start, stop in pairwise(bounds.tolist()):
-        own = slice(start, stop)
-        unmet = (components[own, None] != components[own]) & (homes[own, None] != homes[own])
-        pairs = np.argwhere(np.triu(unmet)) + start
-        agreeing = [pairs[:0]]
-        for part in np.split(pairs, range(_SKETCHES_PER_SLICE, len(pairs), _SKETCHES_PER_SLICE)):
-            agreement = (sketches[part[:, 0]] == sketches[part[:, 1]]).sum(axis=1, dtype=np.uint8)
-            agreeing.append(part[agreement >= least])
-        left, right = np.concatenate(agreeing).T - start
-        names, block_of = np.unique(blocks[own], return_inverse=True)
-        meets = np.zeros((stop - start, len(names)), bool)
-        meets[left, block_of[right]] = meets[right, block_of[left]] = True
-        member, other = np.nonzero(meets)
-        found.append(np.stack([blocks[own][member], names[other], ids[own][member], components[own][member]]))
-    yield dict(zip(("block", "other", "doc_id", "component"), np.unique(np.hstack(found), axis=1).copy()))
+        rows = start + np.argsort(precedence[start:stop])
+        unmet = (components[rows, None] != components[rows]) & (homes[rows, None] != homes[rows])
+        if np.ptp(parts[rows]):
+            unmet &= parts[rows, None] != parts[rows]
+        pairs = np.argwhere(np.triu(unmet))
+        hosts, host_of = np.unique(blocks[rows], return_inverse=True)
+        visits = np.zeros((len(rows), len(hosts)), bool)
+        for left, right in np.array_split(pairs.T, len(pairs) // _SKETCHES_PER_SLICE + 1, axis=1):
+            agrees = (sketches[rows[left]] == sketches[rows[right]]).sum(axis=1, dtype=np.uint8) >= least
+            visits[left[agrees], host_of[right[agrees]]] = True
+        visitor, host = np.nonzero(visits)
+        if len(visitor):
+            visitors = members.select(["doc_id", "n_shingles"]).take(rows[visitor])
+            yield {"block": hosts[host], "doc_id": visitors["doc_id"], "n_shingles": visitors["n_shingles"]}
+
+
+def _visit_tiles(visits: DataFrame, standing: DataFrame, suspects: DataFrame, block_docs: int) -> DataFrame:
+    """Deal each block's visitors into tiles, and add the block's own documents to every one."""
+    visitors = _in_blocks(visits, "block", "tile", block_docs)
+    hosts = join_groups(visitors.select("block", "tile").distinct(), standing.select("block", "doc_id"), ["block"])
+    places = visitors.select("tile", "doc_id").union(hosts.select("tile", "doc_id")).distinct()
+    labelled = places.join(standing.select("doc_id", "component"), "doc_id")
+    return materialize(labelled).join(suspects.select("doc_id", "text"), "doc_id")
 
 
 def _confirmed_links(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
