@@ -4,6 +4,9 @@ Each step is a join. The result is checkpointed every few steps, so plans stay s
 executor costs only those. All three run until the answer stops changing; none limits path length.
 """
 
+from itertools import pairwise, product
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import materialize
 
 PATH_STEPS_PER_CHECKPOINT = 4
-RANK_STEPS_PER_CHECKPOINT = 8
+RANK_STEPS_PER_CHECKPOINT = 6
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
@@ -92,9 +95,10 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     Returns ``node``, ``weight_out``, ``weight_in`` and a ``score`` that sums to 1. It steps until the
     last change proves that the errors of all scores add up to no more than about ``tolerance``.
 
-    A step is one join and one aggregation; a link without weight from each node to itself keeps the node
-    and its earlier score. What all nodes get alike, from random jumps and from nodes without outgoing
-    links, only scales the result, so it is brought up to date at the checkpoints and not in every step.
+    A step is one join and one aggregation. A node without outgoing links spreads its score evenly, which
+    only scales the result, so that share is left out until the scores are normalised. At a checkpoint the
+    walk jumps to the blend of its last steps that changes least, which about halves the steps needed. It
+    jumps only after the change has halved, so a poor jump cannot keep it from converging.
     """
     if not 0 < damping < 1 or tolerance < 1e-13:
         raise ValueError("The damping must lie between 0 and 1, and the tolerance be at least 1e-13.")
@@ -104,27 +108,43 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
         .groupBy("node")
         .agg(F.expr("sum(leaving) AS weight_out"), F.expr("sum(entering) AS weight_in"))
     )
-    onward = links.join(nodes, F.expr("origin = node")).selectExpr(
-        "origin", "destination", "weight / weight_out AS share", "false AS is_dead_end"
-    )
-    shares = broadcast_if_small(materialize(onward.union(nodes.selectExpr("node", "node", "0D", "weight_out = 0"))))
-
-    scores, even_share = nodes.selectExpr("node", "1D AS score"), 1 - damping
+    onward = links.join(nodes, F.expr("origin = node")).selectExpr("origin", "destination", "weight / weight_out")
+    shares = onward.union(nodes.selectExpr("node", "node", "0D")).toDF("origin", "destination", "share")
+    shares = broadcast_if_small(materialize(shares))
+
+    steps = [f"score_{step}" for step in range(RANK_STEPS_PER_CHECKPOINT + 1)]
+    changes = [f"({after} - {before})" for before, after in pairwise(steps)]
+    overlaps = "array({})".format(", ".join(f"sum({a} * {b})" for a, b in product(changes, repeat=2)))
+    scores, change_at_jump = nodes.selectExpr("node", f"1D AS {steps[0]}"), np.inf
     while True:
-        for _ in range(RANK_STEPS_PER_CHECKPOINT):
-            scores = _rank_step(scores, shares, damping, even_share)
+        for step in steps[1:]:
+            scores = _rank_step(scores, shares, damping, step)
         scores = materialize(scores)
-        totals = "count(*)", "sum(score)", "sum(if(is_dead_end, score, 0))", "sum(abs(score - earlier))"
-        count, overall, stranded, change = scores.selectExpr(*totals).first()
-        if not count or change * damping / (1 - damping) <= tolerance * overall:
-            return nodes.join(scores.select("node", (F.col("score") / F.lit(overall)).alias("score")), "node")
-        even_share = ((1 - damping) * overall + damping * stranded) / count
-
-
-def _rank_step(scores: DataFrame, shares: DataFrame, damping: float, even_share: float) -> DataFrame:
-    flows = scores.select("node", "score").join(shares, F.expr("node = origin"))
-    return flows.groupBy(F.col("destination").alias("node")).agg(
-        (even_share + damping * F.expr("sum(score * share)")).alias("score"),
-        F.expr("sum(if(share = 0, score, 0)) AS earlier"),
-        F.expr("bool_or(is_dead_end) AS is_dead_end"),
+        overall, change, products = scores.selectExpr(f"sum({steps[-1]})", f"sum(abs{changes[-1]})", overlaps).first()
+        if overall is None or change * damping / (1 - damping) <= tolerance * overall:
+            return nodes.join(scores.select("node", (F.col(steps[-1]) / F.lit(overall)).alias("score")), "node")
+        start = steps[-1]
+        if 2 * change <= change_at_jump:
+            start = " + ".join(f"{weight!r}D * {step}" for weight, step in zip(_steadiest_blend(products), steps[1:]))
+            change_at_jump = change
+        scores = scores.selectExpr("node", f"{start} AS {steps[0]}")
+
+
+def _rank_step(scores: DataFrame, shares: DataFrame, damping: float, name: str) -> DataFrame:
+    """Add the scores that follow from the last column. A node's link to itself has no share, and keeps its row."""
+    _, *earlier = scores.columns
+    return (
+        scores.join(shares, F.expr("node = origin"))
+        .groupBy(F.col("destination").alias("node"))
+        .agg(
+            *(F.expr(f"sum(if(share = 0, {step}, 0)) AS {step}") for step in earlier),
+            (1 - damping + damping * F.expr(f"sum({earlier[-1]} * share)")).alias(name),
+        )
     )
+
+
+def _steadiest_blend(products: list[float]) -> list[float]:
+    """Weights that add up to 1 and give the shortest sum of the changes, from the changes' inner products."""
+    gram = np.reshape(products, (RANK_STEPS_PER_CHECKPOINT, -1))
+    weights = np.linalg.solve(gram / gram.trace() + 1e-14 * np.eye(len(gram)), np.ones(len(gram)))
+    return (weights / weights.sum()).tolist()

@@ -44,7 +44,11 @@ TABLES = {
         ("F1", "A", str(JAN_2025), "X", 100, None),
         ("F2", "B", str(JUL_2024), "Y", 500, 2000),
     ),
-    "passengers": ("id birth_date country vipcard", (1, "1990-06-01", "Spain", "made-up"), (2, "2000-06-01", "Peru", "")),
+    "passengers": (
+        "id birth_date country vipcard",
+        (1, "1990-06-01", "Spain", "made-up"),
+        (2, "2000-06-01", "Peru", ""),
+    ),
     "tickets": (
         "ticket_id passenger_id flight_id route_code departure class price airport_tax local_tax total_amount",
         (1, 1, "F1", "A", JAN_2024, "economy", 80, 10, 10, 100),

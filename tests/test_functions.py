@@ -38,7 +38,8 @@ def test_money_totals_are_exact_at_every_size(spark, ansi):
 def test_revenue_above_ten_to_the_sixteenth_survives_regrouping(spark, ansi):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    tickets = session.range(3000).selectExpr("id % 3 AS route_code", f"cast({LARGEST} AS decimal(18,2)) AS total_amount")
+    paid = f"cast({LARGEST} AS decimal(18,2)) AS total_amount"
+    tickets = session.range(3000).selectExpr("id % 3 AS route_code", paid)
     assert values_of(regroup(sales_by(tickets, "route_code")), "total_revenue") == [3000 * LARGEST]
 
 
