@@ -5,6 +5,9 @@ that its documents show there. Two documents at the threshold then share one chi
 stay together somewhere in the tree with a chance that falls only slowly with depth, while less similar
 ones part at a geometric rate. A node's choices follow from its id, so every document finds its own
 paths without seeing any other.
+
+All documents descend to ``FIRST_DEPTH``, and only those in large nodes go deeper. There nodes select enough
+positions to keep any two sketches together that would pass the final test, so the recall holds at every depth.
 """
 
 import math
@@ -16,9 +19,10 @@ import numpy as np
 from skyledger.llm.arrays import bounds_of, mix, owners, ranges
 from skyledger.llm.shingles import SKETCH_SIZE
 
-# All documents descend to the first depth, and those in large nodes on to the next.
-DEPTHS = (5, 7, 9)
-MAX_TREES = 200
+FIRST_DEPTH = 5
+MAX_TREES = 500
+# The chance of staying together has settled long before this depth.
+_ANY_DEPTH = 200
 
 
 @dataclass(frozen=True)
@@ -40,16 +44,15 @@ class Forest:
     @cached_property
     def n_trees(self) -> int:
         for trees in range(1, MAX_TREES + 1):
-            if self.recall_with(trees, DEPTHS[-1]) >= self.recall:
+            if self.recall_with(trees, _ANY_DEPTH) >= self.recall:
                 return trees
         raise ValueError(f"A recall of {self.recall} needs more than {MAX_TREES} trees.")
 
     def recall_with(self, trees: int, depth: int) -> float:
         """The chance that a pair at the threshold shares a node at ``depth`` and passes the sketch test."""
         agreement = np.arange(SKETCH_SIZE + 1) / SKETCH_SIZE
-        certain, extra = divmod(1 / self.threshold, 1)
         together = np.ones(SKETCH_SIZE + 1)
-        for _ in range(depth):
+        for certain, extra in map(self._branching, reversed(range(depth))):
             parted = 1 - agreement * together
             together = 1 - parted**certain * (1 - extra + extra * parted)
         found = self._agreement_chances * (1 - (1 - together) ** trees)
@@ -59,20 +62,22 @@ class Forest:
         return mix(np.arange(1, self.n_trees + 1, dtype=np.uint64))
 
     def descend(
-        self, sketches: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: int
+        self, sketches: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: range
     ) -> tuple[np.ndarray, np.ndarray]:
-        """From sketch ``rows`` at their ``nodes``, the same for all the nodes they reach some levels down."""
-        certain, extra = divmod(1 / self.threshold, 1)
-        for _ in range(levels):
+        """From sketch ``rows`` at their ``nodes``, the same for all the nodes they reach through these levels."""
+        for certain, extra in map(self._branching, levels):
             branches = int(certain) + (mix(nodes) >> 40 < extra * (1 << 24))
             parent = owners(bounds_of(branches))
             rows, nodes = rows[parent], nodes[parent]
             choice = mix(nodes + ranges(np.ones_like(branches), branches).view(np.uint64))
-            # An id ends in the position last used. Short steps from it never use one twice on a path.
-            position = (nodes + 1 + choice % (SKETCH_SIZE // DEPTHS[-1])) % SKETCH_SIZE
-            nodes = mix(choice ^ sketches[rows, position.view(np.int64)]) * SKETCH_SIZE + position
+            nodes = mix(choice ^ sketches[rows, (choice % SKETCH_SIZE).view(np.int64)])
         return rows, nodes
 
+    def _branching(self, level: int) -> tuple[float, float]:
+        """How many positions every node of a level selects, and the chance that it selects one more."""
+        kept_together = self.threshold if level < FIRST_DEPTH else (self.least_agreement - 2) / SKETCH_SIZE
+        return divmod(1 / kept_together, 1)
+
     @cached_property
     def _agreement_chances(self) -> np.ndarray:
         same, size = self.threshold, SKETCH_SIZE

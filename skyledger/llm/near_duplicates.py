@@ -16,7 +16,7 @@ task holds a whole group. Totals of a group are joined back as groups, which let
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ from skyledger.llm.batches import (
     slices,
     valid_text,
 )
-from skyledger.llm.chosen_path import DEPTHS, Forest
+from skyledger.llm.chosen_path import FIRST_DEPTH, Forest
 from skyledger.llm.components import connected_components, relabelled
 from skyledger.llm.shingles import SKETCH_SIZE, TOKEN_TYPE, ShingleSets
 from skyledger.operators.joins import join_groups, with_totals
@@ -44,6 +44,7 @@ from skyledger.session import materialize
 
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 200_000
+LEVELS_PER_PASS = 3
 _SKETCHES_PER_SLICE = 4096
 
 
@@ -73,7 +74,7 @@ def near_duplicate_groups(
 
     sets = materialize(_sketched(texts, shingle_words))
     distinct = sets.where(F.col("sketch").isNotNull())
-    members = materialize(_in_shared_nodes(_descended(distinct.select("doc_id", "sketch"), forest, DEPTHS[0])))
+    members = materialize(_in_shared_nodes(_descended(distinct, forest, range(FIRST_DEPTH))))
     suspects = materialize(_suspects(members, distinct, texts, block_docs))
 
     families = connected_components(confirmed(_family_tiles(suspects)))
@@ -121,21 +122,22 @@ def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _descended(sketches: DataFrame, forest: Forest, levels: int) -> DataFrame:
-    """The nodes that documents reach some levels below their ``node``, or below every root if they have none."""
-    roots = forest.roots()
+def _descended(members: DataFrame, forest: Forest, levels: range, *carried: str) -> DataFrame:
+    """The nodes that documents reach through these levels, from their ``node`` or else from every root."""
+    roots, kept = forest.roots(), ("doc_id", *carried)
 
     def descend(batch: pa.RecordBatch) -> Iterator[Columns]:
         for first in range(0, len(batch), _SKETCHES_PER_SLICE):
             part = batch.slice(first, _SKETCHES_PER_SLICE)
-            if "node" in part.column_names:
+            if levels.start:
                 rows, nodes = np.arange(len(part)), part["node"].to_numpy().view(np.uint64)
             else:
                 rows, nodes = np.repeat(np.arange(len(part)), len(roots)), np.tile(roots, len(part))
             rows, nodes = forest.descend(_tokens(part["sketch"]), rows, nodes, levels)
-            yield {"node": nodes.view(np.int64), "doc_id": part["doc_id"].take(rows)}
+            yield {"node": nodes.view(np.int64)} | {name: part[name].take(rows) for name in kept}
 
-    return map_batches(sketches, descend, "node long, doc_id long")
+    needed = members.select("sketch", *kept, *(["node"] if levels.start else []))
+    return map_batches(needed, descend, ", ".join(f"{name} long" for name in ("node", *kept)))
 
 
 def _in_shared_nodes(members: DataFrame) -> DataFrame:
@@ -182,23 +184,25 @@ def _standing(suspects: DataFrame, families: DataFrame, block_docs: int) -> Data
 def _open_leaves(members: DataFrame, standing: DataFrame, forest: Forest, block_docs: int) -> DataFrame:
     """The members of the nodes that may still hide a link, once large nodes have branched further.
 
-    A node that is mostly one component does not branch, because its children would be much the same.
+    A node stops branching when it is small. It also stops when it is mostly one component, or has kept
+    over half of its parent: its members are then so alike that comparing them costs less than parting them.
     """
     leaves = []
-    for levels in [*np.diff(DEPTHS).tolist(), 0]:
-        nodes = materialize(_open_nodes(members, standing))
-        branches = (F.col("size") > block_docs) & (2 * F.col("main_size") < F.col("size")) & F.lit(levels > 0)
+    members = members.withColumn("parent_size", F.lit(None).cast("long"))
+    is_mixed = F.expr("2 * main_size < size AND (parent_size IS NULL OR 2 * size <= parent_size)")
+    branches = (F.col("size") > block_docs) & is_mixed
+    for depth in count(FIRST_DEPTH, LEVELS_PER_PASS):
+        nodes = materialize(_open_nodes(members.select("node", "doc_id", "parent_size"), standing))
         leaves.append(nodes.where(~branches))
-        large = nodes.where(branches).select("node", "doc_id")
-        if large.isEmpty():
-            break
-        members = materialize(_descended(large.join(standing.select("doc_id", "sketch"), "doc_id"), forest, levels))
-    return reduce(DataFrame.union, leaves)
+        if nodes.where(branches).isEmpty():
+            return reduce(DataFrame.union, leaves)
+        large = nodes.where(branches).withColumn("parent_size", F.col("size")).join(standing, "doc_id")
+        members = materialize(_descended(large, forest, range(depth, depth + LEVELS_PER_PASS), "parent_size"))
 
 
 def _open_nodes(members: DataFrame, standing: DataFrame) -> DataFrame:
     """Members of nodes that span several components and homes, with the node's size and ``main`` component."""
-    known = members.select("node", "doc_id").join(standing.select("doc_id", "component", "home"), "doc_id")
+    known = members.join(standing.select("doc_id", "component", "home"), "doc_id")
     shares = known.groupBy("node", "component").agg(
         F.count("*").alias("n"), F.min("home").alias("least_home"), F.max("home").alias("greatest_home")
     )
@@ -209,7 +213,7 @@ def _open_nodes(members: DataFrame, standing: DataFrame) -> DataFrame:
         (F.min("least_home") < F.max("greatest_home")).alias("spans_homes"),
     )
     still_open = nodes.where(F.col("spans_homes") & (F.col("main_size") < F.col("size")))
-    return join_groups(members.select("node", "doc_id"), still_open.drop("spans_homes"), ["node"])
+    return join_groups(members, still_open.drop("spans_homes"), ["node"])
 
 
 def _visits(leaves: DataFrame, standing: DataFrame, forest: Forest, block_docs: int) -> DataFrame:

@@ -83,7 +83,7 @@ def test_languages_of_odd_rows_whole_texts_and_an_unknown_script(corpus):
         return prose(seed, words, letters="hjqvwxz", vowels="äöüy")
 
     examples = [(seed, second(seed, 80) if seed % 2 else prose(seed, 80)) for seed in range(100, 160)]
-    tagged = F.expr("CASE WHEN doc_id < 100 THEN if(doc_id < 3, 'aa', NULL) WHEN doc_id % 2 = 0 THEN 'aa' ELSE 'bb' END")
+    tagged = F.expr("if(doc_id < 100, if(doc_id < 3, 'aa', NULL), if(doc_id % 2 = 0, 'aa', 'bb'))")
     model = fit_language_model(corpus(*examples, *ODD_ROWS).withColumn("lang", tagged))
 
     unknown = prose(1, 50, letters="бвгдж", vowels="аои")

@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import queries
-from skyledger.llm.chosen_path import DEPTHS, Forest
+from skyledger.llm import near_duplicates, queries
+from skyledger.llm.chosen_path import Forest
 from skyledger.llm.components import connected_components
 from skyledger.llm.near_duplicates import near_duplicate_groups
 from skyledger.llm.shingles import ShingleSets
@@ -47,6 +47,15 @@ def test_crowds_chains_and_near_misses(corpus, size, block_docs):
     assert bag_of(groups) == grouped_by_all_pairs(rows, size)
 
 
+def test_nodes_full_of_boilerplate_branch_further_and_lose_no_pair(corpus, monkeypatch):
+    originals = [f"{prose(0, 60)} {prose(seed, 40)}" for seed in range(1, 151)]
+    rows = list(enumerate([*originals, *(edited(text, seed, 5) for seed, text in enumerate(originals[::5]))]))
+    depths, descended = [], near_duplicates._descended
+    monkeypatch.setattr(near_duplicates, "_descended", lambda *given: depths.append(given[2].stop) or descended(*given))
+    assert bag_of(near_duplicate_groups(corpus(*rows), 2, block_docs=6)) == grouped_by_all_pairs(rows, 2)
+    assert max(depths) > 8
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(corpus):
     ties = [(20, "a b c d e f"), (21, "A B\tC D\nE"), (22, "b c d e f g"), (23, "É x"), (24, "é x")]
     groups = near_duplicate_groups(corpus(*ODD_ROWS, *ties, (30, edited(LONG_TEXT, 1, 500))), 2)
@@ -70,11 +79,11 @@ def test_the_forest_reaches_its_recall_at_the_threshold():
     texts = [" ".join(side) for own in words for side in (own[:90], own[10:])]
     sketches = ShingleSets.of(pa.array(texts), 1).sketches()
     starts = np.repeat(np.arange(len(texts)), forest.n_trees), np.tile(forest.roots(), len(texts))
-    rows, nodes = forest.descend(sketches, *starts, DEPTHS[-1])
+    rows, nodes = forest.descend(sketches, *starts, range(12))
     met = {pair for (pair, _), count in Counter(zip((rows // 2).tolist(), nodes.tolist())).items() if count == 2}
     agreeing = np.flatnonzero((sketches[::2] == sketches[1::2]).sum(axis=1) >= forest.least_agreement)
-    assert len(met.intersection(agreeing)) / pairs == pytest.approx(forest.recall_with(forest.n_trees, 9), abs=0.015)
-    assert Forest(0.8, 0.999).n_trees > forest.n_trees
+    assert len(met.intersection(agreeing)) / pairs == pytest.approx(forest.recall_with(forest.n_trees, 12), abs=0.015)
+    assert Forest(0.5, 0.999).n_trees > Forest(0.8, 0.999).n_trees > forest.n_trees > Forest(1, 0.999).n_trees
 
 
 def test_components_of_long_paths_and_a_hub(table):
