@@ -9,9 +9,10 @@ repeat contains a whole block of its source.
    share costs a million lookups and not their square.
 3. Extensions that an earlier document confirms are chained into maximal repeats and cut out.
 
-Documents are handled in groups of a few megabytes, and the index in as many buckets. A group sends each
-fingerprint once, packed with its other ones for that bucket, which keeps frequent passages from
-loading any one task. The text is shuffled once, and all three steps read that shuffle.
+Documents are handled in groups of bounded size, and the index in as many buckets. A group sends each
+fingerprint once, packed with its other ones for that bucket. Groups grow with the root of the corpus,
+so that these parcels stay full, and a passage that every group holds is still a small part of its bucket.
+The text is shuffled once, and all three steps read that shuffle.
 """
 
 import math
@@ -28,7 +29,9 @@ from skyledger.llm.arrays import HashLookup, bounds_of, owners, run_bounds
 from skyledger.llm.batches import arrow_schema, as_binary, expose_package, from_binary, valid_text
 from skyledger.llm.words import Words
 
-GROUP_BYTES = 4 << 20
+MIN_GROUP_BYTES = 4 << 20
+MAX_GROUP_BYTES = 64 << 20
+_TEXT_BYTES_PER_PARCEL = 256
 _ROW_BYTES = 64
 _BUCKET_BASE = 0xD6E8FEB86659FD93
 
@@ -45,12 +48,13 @@ _RESULT = (
 
 
 def cut_repeats(
-    docs: DataFrame, min_words: int = 50, *, carry: Column | None = None, group_bytes: int = GROUP_BYTES
+    docs: DataFrame, min_words: int = 50, *, carry: Column | None = None, max_group_bytes: int = MAX_GROUP_BYTES
 ) -> DataFrame:
     """Cut from each document every run of ``min_words`` or more words that one with a smaller id also has.
 
     Words lie between ASCII white space and must be equal as they stand. Runs are judged on the input,
-    and compared by 64-bit fingerprints within buckets that a second hash chooses.
+    and compared by 64-bit fingerprints within buckets that a second hash chooses. A task needs about
+    thirty times its group's text in memory, which ``max_group_bytes`` limits.
 
     Returns ``doc_id``, the remaining ``text`` with its own spacing, ``n_words`` before the cut,
     ``n_removed``, ``repeats`` (the maximal word ranges removed, end excluded, each with the earliest
@@ -70,6 +74,7 @@ def cut_repeats(
         (F.lit(None).cast("boolean") if carry is None else carry).alias("carried"),
     )
     size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    group_bytes = min(max(math.isqrt(size * _TEXT_BYTES_PER_PARCEL), MIN_GROUP_BYTES), max_group_bytes)
     search = _AnchorSearch(min_words, max(math.ceil(size / group_bytes), 4 * spark.sparkContext.defaultParallelism))
     grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(search.buckets)).cast("int"))
 
