@@ -1,20 +1,22 @@
 """Packing tokenised documents into training sequences without cutting any that fits in one.
 
 Spark counts the pieces of each length, a plan is fitted to that histogram, and the n-th piece of a
-length takes the plan's n-th place for it. No task ever holds more than a slice of one length.
+length takes the plan's n-th place for it. No task ever holds more than a slice of one length. Places are
+worked out on a few numbers per piece, so the tokens themselves are shuffled only once.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, owners, ranges
 from skyledger.llm.batches import Columns, as_binary, expose_package, identified, map_texts
 from skyledger.llm.packing_plan import Packs, plan_packs
 from skyledger.llm.tokenizing import encoder_for, share_vocabulary
+from skyledger.operators.ranking import sum_of_earlier
 from skyledger.session import materialize
 
 # Longer sequences are planned on lengths rounded up to this many steps, which bounds the patterns.
@@ -63,13 +65,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     expose_package(spark)
     steps = min(capacity, MAX_PLANNED_LENGTHS)
-    length = F.col("length").cast("long")
+    stored = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    length = F.col("row.length").cast("long")
     sized = materialize(
-        pieces.select(
+        stored.select(
+            "number",
+            F.struct("row.doc_id", "row.piece").alias("name"),
+            length.alias("length"),
             F.when(length.between(1, capacity), F.ceil(length * steps / capacity)).otherwise(0).alias("size"),
-            F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLICES_PER_LENGTH)).alias("slice"),
-            F.struct("*").alias("row"),
-        )
+        ).withColumn("slice", F.pmod(F.xxhash64("name"), F.lit(SLICES_PER_LENGTH)))
     )
     histogram = np.zeros(steps + 1, np.int64)
     for size, count in sized.groupBy("size").count().collect():
@@ -81,11 +85,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     def sequence_of(size: pa.Array, rank: pa.Array) -> pa.Array:
         return pa.array(places.value.sequence_of(size.to_numpy(), rank.to_numpy()))
 
-    placed = _ranked(sized).select("row", F.arrow_udf(sequence_of, "long")("size", "rank").alias("sequence_id"))
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("row.length"), "row.doc_id", "row.piece")
-    offset = _total_before(F.col("row.length"), in_sequence)
+    offset = sum_of_earlier("length", Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank"))
+    placed = _ranked(sized).withColumn("sequence_id", F.arrow_udf(sequence_of, "long")("size", "rank"))
+    layout = placed.select("number", "sequence_id", offset.alias("offset"))
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return placed.withColumn("offset", offset).select(row.alias("row")).select("row.*")
+    return stored.join(layout, "number").select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -122,11 +126,7 @@ class _Places:
 
 def _ranked(sized: DataFrame) -> DataFrame:
     """Number the pieces of each size from 0, slice by slice, since one size may hold most of them."""
-    earlier = _total_before(F.col("count"), Window.partitionBy("size").orderBy("slice"))
+    earlier = sum_of_earlier("count", Window.partitionBy("size").orderBy("slice"))
     firsts = sized.groupBy("size", "slice").count().select("size", "slice", earlier.alias("first"))
-    within = F.row_number().over(Window.partitionBy("size", "slice").orderBy("row.doc_id", "row.piece"))
+    within = F.row_number().over(Window.partitionBy("size", "slice").orderBy("name", "number"))
     return sized.join(firsts, ["size", "slice"]).withColumn("rank", F.col("first") + within - 1)
-
-
-def _total_before(amount: Column, window) -> Column:
-    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount

@@ -62,13 +62,14 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and give each piece's place and checksum."""
-    return packing_layout(Folder(spark, folder).read("documents"), tokenizer_dir)
+    pieces = training_pieces(Folder(spark, folder).read("documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of any documents, with a checksum in place of their ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Any documents as pieces that fit a training sequence, with their ids and a checksum of them."""
     pieces = split_into_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), 0, SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
