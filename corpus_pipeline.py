@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.llm.decontamination import without_contaminated
 from skyledger.llm.language import fit_language_model, without_rejected
 from skyledger.llm.near_duplicates import without_near_duplicates
-from skyledger.llm.queries import packing_layout
+from skyledger.llm.packing import pack_pieces
+from skyledger.llm.queries import SEQUENCE_TOKENS, training_pieces
 from skyledger.llm.repeats import without_repeats
 from skyledger.session import build_session, new_work_folder
 from skyledger.sources.folder import Folder
@@ -49,8 +50,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row with an id in a sequence of 2,048 tokens. A null text is the end token."""
-    return packing_layout(docs)
+    """Place every piece of every row with an id in a sequence of 2,048 tokens. A null text is the end token.
+
+    Returns the pieces with their places and their token ``ids``.
+    """
+    packed = pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
