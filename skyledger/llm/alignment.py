@@ -65,7 +65,6 @@ class SeedIndex:
         slacks = self.slacks[candidates[1]]
         for slack in np.unique(slacks).tolist():
             alike = candidates[:, slacks == slack]
-            alike = alike[:, np.argsort(-self.lengths[alike[1]], kind="stable")]
             step = _CELLS_PER_ROW // (2 * slack + 1)
             found += [self._banded(texts, *alike[:, at : at + step], slack) for at in range(0, alike.shape[1], step)]
         aligned = np.concatenate(found)
@@ -85,13 +84,17 @@ class SeedIndex:
     def _banded(
         self, texts: Words, text: np.ndarray, reference: np.ndarray, diagonal: np.ndarray, slack: int
     ) -> np.ndarray:
-        """Align candidates, longest reference first, one reference word at a time.
+        """Align candidates one reference word at a time, for the words whose band touches the text.
 
         A cell is one integer that holds its score, its matches and the cell it started from, in that order
         of weight. Taking maxima therefore carries the rest along, and no traceback is needed.
         """
-        lengths, band = self.lengths[reference], np.arange(2 * slack + 1)
-        longest = int(lengths[0])
+        skipped = np.maximum(texts.bounds[text] - diagonal - slack, 0)
+        lengths = np.minimum(self.lengths[reference], texts.bounds[text + 1] - diagonal + slack) - skipped
+        candidates = np.stack([text, reference, skipped, lengths, diagonal + skipped - slack])
+        text, reference, skipped, lengths, corner = candidates[:, np.argsort(-lengths)]
+
+        band, longest = np.arange(2 * slack + 1), int(lengths[0])
         per_match = longest * len(band)
         per_point = per_match * (longest + 1)
         kind = np.int64 if per_point * MATCH * (longest + len(band)) < 1 << 62 else object
@@ -102,9 +105,9 @@ class SeedIndex:
         best, last = np.zeros(len(text), kind), np.zeros(len(text), np.int64)
         for row in range(longest):
             live = slice(np.count_nonzero(lengths > row))
-            position = (diagonal[live] + row - slack)[:, None] + band
+            position = corner[live, None] + row + band
             inside = (position >= texts.bounds[text[live], None]) & (position < texts.bounds[text[live] + 1, None])
-            word = self.hashes[self.bounds[reference[live]] + row, None]
+            word = self.hashes[self.bounds[reference[live]] + skipped[live] + row, None]
             equal = inside & (texts.hashes.take(position, mode="clip") == word)
 
             above = cells[live]
@@ -122,7 +125,7 @@ class SeedIndex:
         aligned = np.empty(len(text), ALIGNMENT)
         aligned["text"], aligned["reference"] = text, reference
         aligned["score"], aligned["matched"] = best // per_point, best % per_point // per_match
-        aligned["reference_first"], aligned["reference_stop"] = first_row, last_row + 1
-        aligned["first"] = diagonal - slack + first_row + first_column
-        aligned["stop"] = diagonal - slack + last_row + last_column + 1
+        aligned["reference_first"], aligned["reference_stop"] = skipped + first_row, skipped + last_row + 1
+        aligned["first"] = corner + first_row + first_column
+        aligned["stop"] = corner + last_row + last_column + 1
         return aligned

@@ -139,6 +139,12 @@ def test_overlaps_among_odd_rows(corpus, benchmark):
     ]
 
 
+def test_a_passage_from_the_middle_of_a_very_long_item(corpus, benchmark):
+    passage = " ".join(LONG_TEXT.split()[70_000:70_030])
+    found = benchmark_overlaps(corpus((1, f"before {passage} after")), benchmark((1, LONG_TEXT)))
+    assert rows_of(found, "matched_words", "item_words", "start", "end") == [(30, 120_000, 7, 7 + len(passage))]
+
+
 def test_an_empty_table_on_either_side(corpus, benchmark):
     assert rows_of(benchmark_overlaps(corpus(), benchmark((1, "a b c")))) == []
     assert rows_of(benchmark_overlaps(corpus((1, "a b c")), benchmark())) == []

@@ -13,7 +13,7 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer, normalizers
 
-from skyledger.llm import queries
+from skyledger.llm.__main__ import main
 from skyledger.llm.seekable import CorruptTokenFile, FrameReader, FrameWriter
 from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.tokenizing import Encoder, tokenizer_file
@@ -110,7 +110,10 @@ def test_an_empty_table(spark, corpus, table, tmp_path):
     assert rows_of(read_token_files(spark, str(tmp_path), table("doc_id long", 1))) == []
 
 
-def test_the_query_equals_plain_tokenising(spark, typical_dir):
+def test_the_query_equals_plain_tokenising(spark, typical_dir, folder):
     expected = expected_rows(rows_of(Folder(spark, typical_dir).read("documents"), "doc_id", "text"), 2)
     digests = [(*row[:3], zlib.crc32(row[3])) for row in expected]
-    assert rows_of(queries.seekable_tokens(spark, typical_dir).orderBy("doc_id")) == digests
+    results = folder("results")
+    main(["seekable_tokens", "--tables", typical_dir, "--to", results.root], spark)
+    assert rows_of(results.read("seekable_tokens").orderBy("doc_id")) == digests
+    assert read_token_files(spark, f"{results.root}/seekable_tokens").count() == len(digests)
