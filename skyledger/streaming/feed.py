@@ -1,9 +1,7 @@
 """Reading arriving files as a stream, and starting a query on them that can be resumed."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.cleaning import clean_table
 from skyledger.schemas import ARRIVAL_SCHEMAS
+from skyledger.session import brief_settings
 from skyledger.sources.folder import Folder
 
 # State lives on disk instead of the heap, and each batch uploads only what it changed.
@@ -21,7 +20,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -54,7 +52,7 @@ class Feed:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with _STARTING, _settings(spark, {**STATE_SETTINGS, **partitions}):
+        with brief_settings(spark, {**STATE_SETTINGS, **partitions}):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
@@ -78,19 +76,3 @@ class LiveTable:
         """Wait for the query to stop, raising its error if it failed, and read the table."""
         self.query.awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A query copies them when it starts, so the session need not keep them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
