@@ -47,7 +47,14 @@ class Directory:
 
     def shard_of(self, spark: SparkSession) -> Column:
         """The id of the shard for a row's key, whether or not the directory was built with that row."""
-        return _looked_up(spark, self.buckets["start"], self.shard_ids(), key_hash(self.key))
+        expose_package(spark)
+        shared = spark.sparkContext.broadcast((self.buckets["start"].copy(), self.shard_ids()))
+
+        def look_up(hashes: pa.Array) -> pa.Array:
+            starts, ids = shared.value
+            return pa.array(ids[np.searchsorted(starts, hashes.to_numpy(), "right") - 1])
+
+        return F.arrow_udf(look_up, "long")(key_hash(self.key))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per shard: ``shard_id``, ``prefix`` in bits, depths, size, and whether it is ``oversized``."""
@@ -110,7 +117,10 @@ def write_shards(docs: DataFrame, directory: Directory, folder: str) -> DataFram
 
 
 def _totals(sizes: DataFrame, buckets: np.ndarray, depth: int) -> pa.Table:
-    """Rows, bytes and the extreme hashes under each prefix of ``depth`` bits inside the buckets, in order."""
+    """Rows, bytes and the extreme hashes under each prefix of ``depth`` bits inside the buckets, in order.
+
+    The buckets can be broadcast, because the caller has checked that they are no more than ``max_shards``.
+    """
     starts = sizes.sparkSession.createDataFrame(pa.table({"start": buckets["start"].copy()}))
     inside = sizes.join(F.broadcast(starts), _prefix_start(int(buckets["depth"][0])) == F.col("start"), "left_semi")
     totals = inside.groupBy(_prefix_start(depth).alias("start")).agg(
@@ -145,14 +155,3 @@ def _split(buckets: np.ndarray, totals: pa.Table, depth: int, max_bytes: int) ->
 
 def _prefix_start(depth: int) -> Column:
     return F.shiftleft(F.shiftright("hash", HASH_BITS - depth), HASH_BITS - depth)
-
-
-def _looked_up(spark: SparkSession, starts: np.ndarray, values: np.ndarray, hashes: Column) -> Column:
-    expose_package(spark)
-    shared = spark.sparkContext.broadcast((starts.copy(), values))
-
-    def look_up(column: pa.Array) -> pa.Array:
-        bucket_starts, bucket_values = shared.value
-        return pa.array(bucket_values[np.searchsorted(bucket_starts, column.to_numpy(), "right") - 1])
-
-    return F.arrow_udf(look_up, "long")(hashes)

@@ -1,8 +1,8 @@
 """A tokenised corpus as seekable Zstandard files, from which single documents can be read.
 
-Tasks write their files under names of their own, and Spark commits a manifest of them last. Files of
-failed or repeated attempts are not in the manifest and are never read. The folder may be on any file
-system that both Spark and PyArrow reach.
+Tasks write their files under unique names that sort in order of ``doc_id``, and Spark commits a manifest
+of them last. Files of failed or repeated attempts are not in the manifest and are never read. The folder
+may be on any file system that both Spark and PyArrow reach.
 """
 
 import uuid
@@ -12,6 +12,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,29 +51,15 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = encoder_for(vocabulary.value)
         id_bytes = 2 if max(encoder.vocabulary_size - 1, end_id) <= 0xFFFF else 4
-        files, root = _file_system(address)
         documents = _encoded(batches, encoder, end_id)
-        for number, opening in enumerate(documents):
-            name = f"tokens-{opening[0]:07d}-{number:05d}-{uuid.uuid4().hex[:12]}.zst"
-            files.create_dir(root)
-            with files.open_output_stream(f"{root}/{name}", compression=None, buffer_size=_WRITE_BUFFER_BYTES) as file:
-                writer = FrameWriter(file, id_bytes, level)
-                for _, doc_id, ids in chain([opening], documents):
-                    writer.add(doc_id, ids)
-                    if writer.n_bytes >= file_bytes:
-                        break
-                writer.finish()
-            yield {
-                "file": [name],
-                "first_id": [writer.doc_ids[0]],
-                "last_id": [writer.doc_ids[-1]],
-                "n_docs": [len(writer.doc_ids)],
-                "n_tokens": [writer.n_tokens],
-                "n_bytes": [writer.n_bytes],
-            }
+        for number, first in enumerate(documents):
+            name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}-{uuid.uuid4().hex[:12]}.zst"
+            with _created(address, name) as file:
+                entry = _fill(FrameWriter(file, id_bytes, level), chain([first], documents), file_bytes)
+            yield {"file": [name]} | entry
 
     ordered = identified(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return target.write(MANIFEST, map_partitions(ordered.withColumn("range", F.spark_partition_id()), write, _FILES))
+    return target.write(MANIFEST, map_partitions(ordered, write, _FILES))
 
 
 def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -100,12 +87,28 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     return map_batches(manifest.repartition(shuffle_partitions(spark)), read, _DOCUMENTS)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for part in text_slices(batch["text"]):
             rows = batch[part]
             ids, bounds = encoder.encode(rows["text"], end_id)
-            yield from zip(rows["range"].to_pylist(), rows["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]))
+            yield from zip(rows["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]))
+
+
+def _fill(writer: FrameWriter, documents: Iterator[tuple[int, np.ndarray]], file_bytes: int) -> Columns:
+    """Take documents until the file is full or they run out, finish it, and describe it for the manifest."""
+    for doc_id, ids in documents:
+        writer.add(doc_id, ids)
+        if writer.n_bytes >= file_bytes:
+            break
+    writer.finish()
+    return {
+        "first_id": [writer.doc_ids[0]],
+        "last_id": [writer.doc_ids[-1]],
+        "n_docs": [len(writer.doc_ids)],
+        "n_tokens": [writer.n_tokens],
+        "n_bytes": [writer.n_bytes],
+    }
 
 
 def _documents(reader: FrameReader, start: int, wanted: list[int] | None) -> Iterator[Columns]:
@@ -140,6 +143,12 @@ def _wanted_by_file(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
     return located.groupBy("number").agg(F.collect_set("doc_id").alias("wanted"))
 
 
+def _created(address: str, name: str) -> pa.NativeFile:
+    files, root = _file_system(address)
+    files.create_dir(root)
+    return files.open_output_stream(f"{root}/{name}", compression=None, buffer_size=_WRITE_BUFFER_BYTES)
+
+
 def _file_system(address: str) -> tuple[fs.FileSystem, str]:
     if address.startswith("/"):
         return fs.LocalFileSystem(), address

@@ -21,7 +21,7 @@ MEMORY_IDS = 1 << 23
 
 _KEY_BYTES = 23
 _PIECES_PER_CALL = 4096
-_TRIAL_TEXT = "It's one of the  best,\n\n  in New York.\nSo: 12 345   été... (a) \t <b> e.g. ΟΔΟΣ 東京 ́x "
+_TRIAL_TEXT = "It's of the  best,\n\n  in a way.\nSo: 12 345 \u00a0 été... (a) \t <b> e.g. ΟΔΟΣ 東京 \u0301x "
 
 # What a byte can be beside a cut. Every Unicode space outside ASCII begins with C2, E1, E2 or E3.
 _GAP, _INK, _LETTER, _MARK = 1, 2, 4, 8

@@ -13,7 +13,7 @@ from skyledger.llm.packing_plan import best_fit, fit_repeats, full_patterns, pla
 from skyledger.llm.tokenizing import tokenizer_file
 from tests.comparison import bag_of, rows_of
 from tests.llm.corpora import IDENTIFIED_ROWS, ODD_ROWS, with_clashing_columns
-from tests.llm.test_token_files import BYTES, plain_ids
+from tests.llm.vocabularies import BYTES, plain_ids
 
 
 def sequences_in(packs):

@@ -3,7 +3,6 @@
 import io
 import random
 import zlib
-from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -20,21 +19,7 @@ from skyledger.llm.tokenizing import Encoder, tokenizer_file
 from skyledger.sources.folder import Folder
 from tests.comparison import rows_of, values_of
 from tests.llm.corpora import IDENTIFIED_ROWS, ODD_ROWS, prose
-
-WORDS = "word_bpe_49k.json"
-BYTES = "byte_bpe_50k.json"
-
-
-@cache
-def plain_tokenizer(name):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def plain_ids(name, texts, end_id):
-    encodings = plain_tokenizer(name).encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
-    return [np.array([*encoding.ids, end_id], "<u4") for encoding in encodings]
+from tests.llm.vocabularies import BYTES, WORDS, plain_ids
 
 
 def expected_rows(rows, end_id):
@@ -46,7 +31,7 @@ def expected_rows(rows, end_id):
 @pytest.mark.parametrize("name", [WORDS, BYTES])
 @pytest.mark.parametrize("memory", [{}, {"slots": 16, "max_ids": 200}])
 def test_remembered_words_give_the_ids_of_whole_texts(name, memory):
-    parts = [*"  \n\t\raBé's.!1Σ\x00\x1c\x85  　́", "<|endoftext|>", "a" * 22]
+    parts = [*"  \n\t\raBé's.!1Σ\x00\x1c\x85  \u3000\u0301", "<|endoftext|>", "a" * 22]
     encoder, chance = Encoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), **memory), random.Random(3)
     for _ in range(100):
         texts = [None, *("".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(20))]
@@ -77,6 +62,14 @@ def test_odd_rows_make_the_round_trip_in_order_of_id(spark, corpus, tmp_path, en
     )
 
 
+def test_the_order_holds_across_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = session.range(200, numPartitions=3).selectExpr("id * 37 % 200 - 50 AS doc_id", "repeat('go ', id) AS text")
+    assert write_token_files(docs, str(tmp_path), tokenizer_file(WORDS), 2).count() == 8
+    assert rows_of(read_token_files(session, str(tmp_path)).orderBy("start")) == expected_rows(rows_of(docs), 2)
+
+
 def test_only_the_files_of_wanted_documents_are_opened(spark, corpus, table, tmp_path):
     rows = [(number // 2 * 10, prose(number, 5)) for number in range(12)]
     manifest = write_token_files(corpus(*rows), str(tmp_path), tokenizer_file(WORDS), 2, file_bytes=1)
