@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import distinct_rows
-from skyledger.operators.joins import join_groups
+from skyledger.operators.joins import MAX_BROADCAST_ROWS, join_groups
 from skyledger.sources.folder import WRITE_SUCCESS_MARKER, Folder
 
 STAGED = "merged_partitions"
@@ -43,13 +43,20 @@ class AppendNew:
         replace_partitions(laid_out.hint("rebalance", KEY_RANGE), self.path, LAYOUT)
 
     def stored_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier batches stored in the ranges of these rows. No other range is listed or opened."""
+        """The rows of earlier batches that may equal these. No other range than theirs is listed or opened.
+
+        A few late rows can touch many ranges, so a small batch sends its row hashes to thin them out in place.
+        """
         spark = arrived.sparkSession
-        touched = {f"{KEY_RANGE}={row[0]}" for row in arrived.select(self._range()).distinct().collect()}
-        paths = [f"{self.path}/{name}" for name in Folder(spark, self.path).entries() if name in touched]
+        counts = {f"{KEY_RANGE}={number}": rows for number, rows in arrived.groupBy(self._range()).count().collect()}
+        paths = [f"{self.path}/{name}" for name in Folder(spark, self.path).entries() if name in counts]
         reader = spark.read.schema(arrived.withColumn(BATCH, F.lit(0).cast("long")).schema)
         stored = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
-        return stored.where(F.col(BATCH) < batch_id).select(*arrived.columns)
+        earlier = stored.where(F.col(BATCH) < batch_id).select(*arrived.columns)
+        if not paths or sum(counts.values()) > MAX_BROADCAST_ROWS:
+            return earlier
+        row_hash = F.xxhash64(*arrived.columns)
+        return earlier.join(F.broadcast(arrived.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "semi")
 
     def _range(self) -> Column:
         """Ranges wrap around, which bounds their number. Rows without a key go with the first."""

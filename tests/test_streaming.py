@@ -148,6 +148,7 @@ def test_a_batch_reads_only_the_ranges_it_touches_and_drops_a_very_late_repeat(s
         sink(spark.range(300 * batch, 300 * batch + 300).selectExpr("id", "string(NULL) AS note"), batch)
     late = table("id long, note string", (7, None), (7, "other"), (7, "other"), (899, None), (None, None))
     assert {Path(file).parts[-3] for file in sink.stored_near(late, 3).inputFiles()} == {"key_range=0", "key_range=8"}
+    assert bag_of(sink.stored_near(late, 3)) == {(7, None): 1, (899, None): 1}
     sink(late, 3)
     added = spark.read.parquet(sink.path).where("batch = 3")
     assert bag_of(added, "id", "note") == {(7, "other"): 1, (None, None): 1}
