@@ -6,7 +6,6 @@ Tickets are cleaned but keep their repeated rows, and refunds count as negative
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.sales import regroup, sales_by
 from skyledger.functions.dates import week_start, year_and_month
 from skyledger.functions.measures import MONEY, TICKET_TAX, money_total, or_zero, ratio, total
-from skyledger.operators.filters import Between, Choice, apply_filters, is_open, matches
+from skyledger.operators.filters import Between, Choice, apply_filters, exact_limits, is_open, matches
 from skyledger.operators.joins import among, lookup
 from skyledger.operators.quantiles import MEDIAN, interpolated, series_quantiles
 from skyledger.operators.ranking import highest_first, subtotals, top_n_per_group
@@ -55,8 +54,7 @@ class RevenueFilters:
         if is_open(self.tax_share):
             return chosen
         paid = F.col("total_amount")
-        limits = (self.tax_share.low, self.tax_share.high)
-        taxes = Between(*(None if limit is None else paid * Decimal(str(limit)) for limit in limits))
+        taxes = Between(*(None if limit is None else paid * limit for limit in exact_limits(self.tax_share)))
         return chosen.where((paid > 0) & matches(F.expr(TICKET_TAX), taxes))
 
     def on_routes(self, routes_with_airports: DataFrame) -> DataFrame:

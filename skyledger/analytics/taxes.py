@@ -1,7 +1,6 @@
 """What airport and local taxes add to tickets, by place, by route and by cabin."""
 
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.revenue import RevenueFilters
 from skyledger.analytics.sales import regroup, sales_by
 from skyledger.functions.measures import TICKET_TAX, money_total, ratio, ratio_if_positive, total
-from skyledger.operators.filters import Between, Choice, apply_filters, is_open
+from skyledger.operators.filters import Between, Choice, apply_filters, exact_limits
 from skyledger.operators.ranking import subtotals, with_rank
 from skyledger.session import materialize
 
@@ -35,13 +34,12 @@ class TaxFilters:
     tax_percent: Between | None = None
 
     def as_revenue_filters(self) -> RevenueFilters:
-        limits = () if is_open(self.tax_percent) else (self.tax_percent.low, self.tax_percent.high)
         return RevenueFilters(
             origin_continent=self.continent,
             origin_country=self.country,
             origin=self.origin,
             destination=self.destination,
-            tax_share=Between(*(None if limit is None else Decimal(str(limit)) / 100 for limit in limits)),
+            tax_share=Between(*(None if limit is None else limit / 100 for limit in exact_limits(self.tax_percent))),
         )
 
     def on_airports(self, airports: DataFrame) -> DataFrame:

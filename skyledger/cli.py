@@ -287,7 +287,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_catalog, [], source, shown)
     command(_preview, [], source, shown).add_argument("table")
-    command(_query, [], source, shown, bound).add_argument("text")
+    command(_query, [], source, shown, bound).add_argument("text", help="a table is NAME, or `SCHEMA.NAME` in quotes")
 
     listing = command(_inventory, [], source, shown, bound)
     listing.add_argument("--question", help="Spark SQL that counts rows of each_table; :name is a parameter")

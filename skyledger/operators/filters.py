@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -36,6 +37,15 @@ def is_open(choice: Choice) -> bool:
     return choice in (None, "", ALL)
 
 
+def exact_limits(choice: Choice) -> tuple[Decimal | None, Decimal | None]:
+    """The two ends of a choice that must be open or a range of numbers, as decimals."""
+    if is_open(choice):
+        return None, None
+    if not isinstance(choice, Between):
+        raise ValueError(f"This filter takes a range, not {choice}.")
+    return tuple(None if limit is None else Decimal(str(limit)) for limit in (choice.low, choice.high))
+
+
 def matches(value: Column, choice: Choice) -> Column:
     """Whether the value is the chosen one, among the chosen ones, or in the chosen range.
 

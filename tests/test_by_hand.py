@@ -274,6 +274,7 @@ def test_filters_from_the_command_line(spark, raw_dir, tmp_path, options, datase
     assert run_sql(tmp_path, f"FROM {dataset}")[column].to_pylist() == values
 
 
-def test_an_unknown_filter_is_refused(spark, raw_dir, caplog):
-    assert main(["report", "revenue_by_week", "--raw", raw_dir, "--filter", "colour=red"], spark) == 1
-    assert "no filter colour" in caplog.text
+@pytest.mark.parametrize(("choice", "answer"), [("colour=red", "no filter colour"), ("tax_share=1", "takes a range")])
+def test_a_filter_that_makes_no_sense_is_refused(spark, raw_dir, caplog, choice, answer):
+    assert main(["report", "revenue_by_week", "--raw", raw_dir, "--filter", choice], spark) == 1
+    assert answer in caplog.text
