@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.checkpoints import checkpointed
 from skyledger.operators.joins import with_totals
-from skyledger.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,13 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least document of a component has no row. The rounds grow with the logarithm of a component's
     size, and each is an aggregate and a join, which Spark splits where one document has very many links.
     """
-    edges = materialize(_downward(links))
+    edges = checkpointed(_downward(links))
     while not _are_stars(edges):
         both_ways = edges.union(edges.select("b", "a"))
         larger = _with_least_neighbour(both_ways).where(F.col("b") > F.col("a"))
         edges = _downward(larger.select("b", F.least("a", "least")))
         smaller = _with_least_neighbour(edges)
-        edges = materialize(_downward(smaller.select(F.explode(F.array("a", "b")), "least")))
+        edges = checkpointed(_downward(smaller.select(F.explode(F.array("a", "b")), "least")))
     return edges.toDF("doc_id", "component_id")
 
 

@@ -36,11 +36,11 @@ from skyledger.llm.batches import (
     slices,
     valid_text,
 )
+from skyledger.llm.checkpoints import checkpointed
 from skyledger.llm.chosen_path import FIRST_DEPTH, Forest
 from skyledger.llm.components import connected_components, relabelled
 from skyledger.llm.shingles import SKETCH_SIZE, TOKEN_TYPE, ShingleSets
 from skyledger.operators.joins import join_groups, with_totals
-from skyledger.session import materialize
 
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 200_000
@@ -72,14 +72,14 @@ def near_duplicate_groups(
     confirmed = partial(_confirmed_links, shingle_words=shingle_words, threshold=threshold)
     texts = identified(docs).withColumn("version", F.xxhash64("text"))
 
-    sets = materialize(_sketched(texts, shingle_words))
+    sets = checkpointed(_sketched(texts, shingle_words))
     distinct = sets.where(F.col("sketch").isNotNull())
-    members = materialize(_in_shared_nodes(_descended(distinct, forest, range(FIRST_DEPTH))))
-    suspects = materialize(_suspects(members, distinct, texts, block_docs))
+    members = checkpointed(_in_shared_nodes(_descended(distinct, forest, range(FIRST_DEPTH))))
+    suspects = checkpointed(_suspects(members, distinct, texts, block_docs))
 
     families = connected_components(confirmed(_family_tiles(suspects)))
-    standing = materialize(_standing(suspects, families, block_docs))
-    visits = materialize(_visits(_open_leaves(members, standing, forest, block_docs), standing, forest, block_docs))
+    standing = checkpointed(_standing(suspects, families, block_docs))
+    visits = checkpointed(_visits(_open_leaves(members, standing, forest, block_docs), standing, forest, block_docs))
     merged = connected_components(confirmed(_visit_tiles(visits, standing, suspects, block_docs)))
 
     labelled = sets.select("doc_id", "n_shingles", F.col("first_id").alias("component_id"))
@@ -111,7 +111,7 @@ def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     sketches = map_texts(texts, sketch, "doc_id long, version long, n_shingles long, digest binary, sketch binary")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))
-    sketches = materialize(sketches.withColumn("place", place).where("place = 1"))
+    sketches = checkpointed(sketches.withColumn("place", place).where("place = 1"))
     filled = F.col("n_shingles") > 0
     return with_totals(sketches, "digest", first_id=F.min("doc_id")).select(
         "doc_id",
@@ -177,7 +177,7 @@ def _standing(suspects: DataFrame, families: DataFrame, block_docs: int) -> Data
     known = relabelled(known, "component", families)
     crowds = families.groupBy(F.col("component_id").alias("component")).count().where(F.col("count") >= block_docs)
     group = F.when(F.col("count").isNull(), F.col("family")).otherwise(F.bitwise_not("component"))
-    grouped = materialize(known.join(crowds, "component", "left").withColumn("group", group))
+    grouped = checkpointed(known.join(crowds, "component", "left").withColumn("group", group))
     return _in_blocks(grouped, "group", "block", block_docs).drop("family", "count", "group")
 
 
@@ -192,12 +192,12 @@ def _open_leaves(members: DataFrame, standing: DataFrame, forest: Forest, block_
     is_mixed = F.expr("2 * main_size < size AND (parent_size IS NULL OR 2 * size <= parent_size)")
     branches = (F.col("size") > block_docs) & is_mixed
     for depth in count(FIRST_DEPTH, LEVELS_PER_PASS):
-        nodes = materialize(_open_nodes(members.select("node", "doc_id", "parent_size"), standing))
+        nodes = checkpointed(_open_nodes(members.select("node", "doc_id", "parent_size"), standing))
         leaves.append(nodes.where(~branches))
         if nodes.where(branches).isEmpty():
             return reduce(DataFrame.union, leaves)
         large = nodes.where(branches).withColumn("parent_size", F.col("size")).join(standing, "doc_id")
-        members = materialize(_descended(large, forest, range(depth, depth + LEVELS_PER_PASS), "parent_size"))
+        members = checkpointed(_descended(large, forest, range(depth, depth + LEVELS_PER_PASS), "parent_size"))
 
 
 def _open_nodes(members: DataFrame, standing: DataFrame) -> DataFrame:
@@ -269,7 +269,7 @@ def _visit_tiles(visits: DataFrame, standing: DataFrame, suspects: DataFrame, bl
     hosts = join_groups(visitors.select("block", "tile").distinct(), standing.select("block", "doc_id"), ["block"])
     places = visitors.select("tile", "doc_id").union(hosts.select("tile", "doc_id")).distinct()
     labelled = places.join(standing.select("doc_id", "component"), "doc_id")
-    return materialize(labelled).join(suspects.select("doc_id", "text"), "doc_id")
+    return checkpointed(labelled).join(suspects.select("doc_id", "text"), "doc_id")
 
 
 def _confirmed_links(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
