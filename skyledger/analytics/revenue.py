@@ -4,7 +4,6 @@ Tickets are cleaned but keep their repeated rows, and refunds count as negative
 """
 
 from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
