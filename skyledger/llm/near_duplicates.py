@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets are folded into their first, so copies cost nothing further.
 2. Every distinct set descends the trees of a :class:`Forest`. Only those that share a node go on.
 3. Each joins the family of the least id that it met, and families are compared exactly, a block at a
-   time. That links most of a crowd of near copies with work in proportion to its size.
+   time. Large components that still share a node then compare a few delegates. That links most of a
+   crowd of near copies with work in proportion to its size.
 4. A node whose members are all linked by now is finished. Of the others, large and mixed ones branch
    further. In the rest, members that are not yet linked are compared exhaustively: by sketch first,
    and by full sets if the sketches agree.
@@ -45,6 +46,7 @@ from skyledger.operators.joins import join_groups, with_totals
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 200_000
 LEVELS_PER_PASS = 3
+_LARGE_PER_BLOCK = 8
 _SKETCHES_PER_SLICE = 4096
 
 
@@ -78,6 +80,10 @@ def near_duplicate_groups(
     suspects = checkpointed(_suspects(members, distinct, texts, block_docs))
 
     families = connected_components(confirmed(_family_tiles(suspects)))
+    delegates = checkpointed(_delegates(members, families, block_docs))
+    if not delegates.isEmpty():
+        families = connected_components(families.union(confirmed(_delegate_tiles(delegates, suspects, block_docs))))
+
     standing = checkpointed(_standing(suspects, families, block_docs))
     visits = checkpointed(_visits(_open_leaves(members, standing, forest, block_docs), standing, forest, block_docs))
     merged = connected_components(confirmed(_visit_tiles(visits, standing, suspects, block_docs)))
@@ -171,6 +177,22 @@ def _family_tiles(suspects: DataFrame) -> DataFrame:
     return places.distinct().join(suspects.select("doc_id", "text"), "doc_id").withColumn("component", F.col("doc_id"))
 
 
+def _delegates(members: DataFrame, families: DataFrame, block_docs: int) -> DataFrame:
+    """In each node that holds several large components, one member of each; other nodes choose others.
+
+    A family's head may be a stranger that shared a node by chance, and then has not tied its blocks together.
+    """
+    delegate = F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("doc_id")
+    shares = members.join(families.toDF("doc_id", "component"), "doc_id").groupBy("node", "component")
+    large = shares.agg(F.count("*").alias("n"), delegate).where(F.col("n") * _LARGE_PER_BLOCK >= block_docs)
+    return with_totals(large, "node", rivals=F.count("*")).where("rivals > 1").select("node", "component", "doc_id")
+
+
+def _delegate_tiles(delegates: DataFrame, suspects: DataFrame, block_docs: int) -> DataFrame:
+    known = checkpointed(delegates.join(suspects.select("doc_id", "n_shingles", "text"), "doc_id"))
+    return _in_blocks(known, "node", "tile", block_docs)
+
+
 def _standing(suspects: DataFrame, families: DataFrame, block_docs: int) -> DataFrame:
     """Each suspect's ``component`` so far, and a new ``block`` that keeps a linked crowd apart from its strays."""
     known = suspects.select("doc_id", "n_shingles", "sketch", "family", "home", F.col("doc_id").alias("component"))

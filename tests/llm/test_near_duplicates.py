@@ -56,6 +56,16 @@ def test_nodes_full_of_boilerplate_branch_further_and_lose_no_pair(corpus, monke
     assert max(depths) > 8
 
 
+def test_a_crowd_headed_by_a_stranger_is_linked_without_visits(corpus, monkeypatch):
+    original = prose(1, 200)
+    stranger = " ".join([*original.split()[:160], prose(2, 40)])
+    visits, screen = [], near_duplicates._visits
+    monkeypatch.setattr(near_duplicates, "_visits", lambda *given: visits.append(screen(*given)) or visits[-1])
+    docs = corpus((0, stranger), *((seed, edited(original, seed, 1)) for seed in range(1, 400)))
+    assert bag_of(near_duplicate_groups(docs, block_docs=16), "component_id") == {(0,): 1, (1,): 399}
+    assert visits[0].where("doc_id != 0").isEmpty()
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(corpus):
     ties = [(20, "a b c d e f"), (21, "A B\tC D\nE"), (22, "b c d e f g"), (23, "É x"), (24, "é x")]
     groups = near_duplicate_groups(corpus(*ODD_ROWS, *ties, (30, edited(LONG_TEXT, 1, 500))), 2)
