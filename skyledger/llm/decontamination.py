@@ -20,6 +20,7 @@ from skyledger.llm.alignment import MATCH, SeedIndex
 from skyledger.llm.arrays import HashLookup, run_bounds, window_minima
 from skyledger.llm.batches import Columns, identified, map_partitions, map_texts, text_slices, valid_text
 from skyledger.llm.words import Words
+from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import materialize
 
 SEED_WORDS = 3
@@ -71,7 +72,7 @@ def benchmark_overlaps(
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """The rows, unchanged, of the documents that have no :func:`benchmark_overlaps`. Those without an id go too."""
-    leaked = benchmark_overlaps(docs, benchmark, min_similarity).select("doc_id")
+    leaked = broadcast_if_small(materialize(benchmark_overlaps(docs, benchmark, min_similarity).select("doc_id")))
     rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.col("doc_id").isNotNull())
     return rows.join(leaked, "doc_id", "left_anti").select("row.*")
 
