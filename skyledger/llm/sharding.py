@@ -8,6 +8,7 @@ Spark totals the bytes under finer prefixes, several bits per pass and only insi
 still too large. Just those totals and the directory, one entry per shard, leave the executors.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -15,15 +16,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import bounds_of
 from skyledger.llm.batches import expose_package
-from skyledger.session import materialize
+from skyledger.session import materialize, small_table
 from skyledger.sources.folder import Folder
 
 HASH_BITS = 62
 MAX_SHARDS = 2_000_000
 _BITS_PER_PASS = 3
+_SHARDS, _SETTINGS, _DIRECTORY = "shards", "settings", "directory"
 
 _BUCKET = np.dtype([("start", "i8"), ("depth", "i8"), ("n_docs", "i8"), ("n_bytes", "i8")])
 
@@ -47,14 +50,12 @@ class Directory:
 
     def shard_of(self, spark: SparkSession) -> Column:
         """The id of the shard for a row's key, whether or not the directory was built with that row."""
-        expose_package(spark)
-        shared = spark.sparkContext.broadcast((self.buckets["start"].copy(), self.shard_ids()))
-
-        def look_up(hashes: pa.Array) -> pa.Array:
-            starts, ids = shared.value
-            return pa.array(ids[np.searchsorted(starts, hashes.to_numpy(), "right") - 1])
+        return self._looked_up(spark, self.shard_ids())
 
-        return F.arrow_udf(look_up, "long")(key_hash(self.key))
+    def part_of(self, spark: SparkSession) -> Column:
+        """Which of its shard's writers takes a row. Only an oversized shard has more than one."""
+        ways = self._looked_up(spark, np.maximum(-(-self.buckets["n_bytes"] // self.max_bytes), 1))
+        return F.when(ways > 1, F.pmod(F.xxhash64("text", F.spark_partition_id()), ways))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per shard: ``shard_id``, ``prefix`` in bits, depths, size, and whether it is ``oversized``."""
@@ -70,6 +71,16 @@ class Directory:
         }
         return spark.createDataFrame(pa.table(columns))
 
+    def _looked_up(self, spark: SparkSession, per_shard: np.ndarray) -> Column:
+        expose_package(spark)
+        shared = spark.sparkContext.broadcast((self.buckets["start"].copy(), per_shard))
+
+        def look_up(hashes: pa.Array) -> pa.Array:
+            starts, values = shared.value
+            return pa.array(values[np.searchsorted(starts, hashes.to_numpy(), "right") - 1])
+
+        return F.arrow_udf(look_up, "long")(key_hash(self.key))
+
 
 def key_hash(key: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 64 - HASH_BITS)
@@ -106,14 +117,49 @@ def build_directory(docs: DataFrame, max_bytes: int, *, key: str = "doc_id", max
 def write_shards(docs: DataFrame, directory: Directory, folder: str) -> DataFrame:
     """Write the rows into one subfolder per shard, then the directory beside them, and read the rows back.
 
-    Every row and column is kept, repeats included. A column ``shard_id`` is added or replaced.
+    Every row and column is kept, repeats included. A column ``shard_id`` is added or replaced. A shard is
+    one file, but the oversized one of a very frequent key is dealt over several tasks and their files.
+    A folder that already holds shards is refused.
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
     placed = docs.withColumn("shard_id", directory.shard_of(spark))
-    placed.repartition("shard_id").write.partitionBy("shard_id").parquet(target.path("shards"), compression="zstd")
-    target.write("directory", directory.table(spark))
-    return spark.read.schema(placed.schema).parquet(target.path("shards"))
+    dealt = placed.repartition("shard_id", directory.part_of(spark))
+    dealt.write.partitionBy("shard_id").parquet(target.path(_SHARDS), compression="zstd")
+    settings = directory.key, directory.max_bytes, placed.schema.json()
+    target.write(_SETTINGS, small_table(spark, [settings], "key string, max_bytes long, schema string"))
+    target.write(_DIRECTORY, directory.table(spark))
+    return spark.read.schema(placed.schema).parquet(target.path(_SHARDS))
+
+
+def read_directory(spark: SparkSession, folder: str) -> Directory:
+    """The directory that :func:`write_shards` stored, which has one row per shard."""
+    source = Folder(spark, folder)
+    shards, settings = source.read(_DIRECTORY).drop("prefix").toArrow(), source.read(_SETTINGS).first()
+    buckets = np.empty(len(shards), _BUCKET)
+    for field, column in {"depth": "local_depth", "n_docs": "shard_docs", "n_bytes": "shard_bytes"}.items():
+        buckets[field] = shards[column].to_numpy()
+    buckets["start"] = (shards["shard_id"].to_numpy() - (1 << buckets["depth"])) << (HASH_BITS - buckets["depth"])
+    return Directory(buckets[np.argsort(buckets["start"])], settings["max_bytes"], settings["key"])
+
+
+def read_shards(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Read all stored rows, or only those whose key is in the column of that name in ``wanted``.
+
+    Only the shards that the directory names for the wanted keys are opened. A null key finds the rows
+    without one; keys that repeat or are not stored add no rows. Shards of a stopped write are refused.
+    """
+    source = Folder(spark, folder)
+    source.require([_DIRECTORY])
+    schema = StructType.fromJson(json.loads(source.read(_SETTINGS).first()["schema"]))
+    stored = spark.read.schema(schema).parquet(source.path(_SHARDS))
+    if wanted is None:
+        return stored
+    directory = read_directory(spark, folder)
+    key = directory.key
+    keys = wanted.select(F.col(key).cast(schema[key].dataType).alias(key)).distinct()
+    needed = keys.select(directory.shard_of(spark)).distinct().toArrow()[0].to_pylist()
+    return stored.where(F.col("shard_id").isin(needed)).join(keys, stored[key].eqNullSafe(keys[key]), "left_semi")
 
 
 def _totals(sizes: DataFrame, buckets: np.ndarray, depth: int) -> pa.Table:

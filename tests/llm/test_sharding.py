@@ -1,10 +1,20 @@
 """Extendible hashing, against splitting buckets one at a time."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import queries
-from skyledger.llm.sharding import HASH_BITS, build_directory, key_hash, text_bytes, write_shards
-from skyledger.sources.folder import Folder
+from skyledger.llm.sharding import (
+    HASH_BITS,
+    build_directory,
+    key_hash,
+    read_directory,
+    read_shards,
+    text_bytes,
+    write_shards,
+)
+from skyledger.session import brief_settings
+from skyledger.sources.folder import Folder, MissingDatasetError
 from tests.comparison import bag_of, rows_of, values_of
 from tests.llm.corpora import ODD_ROWS, prose
 
@@ -48,6 +58,40 @@ def test_an_empty_table_has_one_empty_shard(spark, corpus, tmp_path):
     directory = build_directory(corpus(), 10)
     assert rows_of(directory.table(spark), "prefix", "shard_docs") == [("", 0)]
     assert write_shards(corpus(), directory, str(tmp_path)).isEmpty()
+    assert read_shards(spark, str(tmp_path), corpus((1, None))).isEmpty()
+
+
+def test_only_the_shard_of_a_frequent_key_is_written_by_several_tasks(spark, corpus, tmp_path):
+    docs = corpus(*((number * (number % 3 > 0), prose(number, 20)) for number in range(150)))
+    directory = build_directory(docs, 1500)
+    with brief_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = write_shards(docs, directory, str(tmp_path))
+    files = stored.groupBy("shard_id").agg(F.count_distinct("_metadata.file_path").alias("files"))
+    assert bag_of(files.where("files > 1"), "shard_id") == bag_of(directory.table(spark).where("oversized"), "shard_id")
+    assert stored.where("doc_id = 0").count() == 50
+
+
+def test_a_lookup_opens_only_the_shards_of_its_keys(spark, corpus, table, tmp_path):
+    docs = corpus(*((number, prose(number, 20)) for number in range(60)), (7, None), (None, "no id"))
+    directory = build_directory(docs, 1000)
+    expected = bag_of(write_shards(docs, directory, str(tmp_path)).where("doc_id IN (7, 30) OR doc_id IS NULL"))
+    assert read_directory(spark, str(tmp_path)).buckets.tolist() == directory.buckets.tolist()
+    assert read_shards(spark, str(tmp_path)).count() == 62
+
+    keys = (7, 7, 30, 999, None)
+    needed = {f"shard_id={shard}" for (shard,) in rows_of(table("doc_id long", *keys).select(directory.shard_of(spark)))}
+    for file in tmp_path.glob("shards.parquet/*/*.parquet"):
+        if file.parent.name not in needed:
+            # Damage made up for the test: reading any of these files would fail.
+            file.write_bytes(b"not parquet")
+    assert bag_of(read_shards(spark, str(tmp_path), table("doc_id int", *keys))) == expected
+    assert read_shards(spark, str(tmp_path), table("doc_id int")).isEmpty()
+
+
+def test_shards_without_their_directory_are_refused(spark, corpus, tmp_path):
+    Folder(spark, tmp_path).write("shards", corpus((1, "half written")))
+    with pytest.raises(MissingDatasetError, match="directory"):
+        read_shards(spark, str(tmp_path))
 
 
 def test_too_many_shards_are_refused(corpus):
