@@ -91,6 +91,14 @@ class Folder:
         path = self.path(name)
         return self._holds(f"{path}/{SUCCESS_MARKER}") or self._files.isFile(self._location(path))
 
+    def committed_at(self, name: str) -> int | None:
+        """When the dataset was finished, in milliseconds on its file system's clock; None if it is not committed."""
+        if not self.is_committed(name):
+            return None
+        marker = f"{self.path(name)}/{SUCCESS_MARKER}"
+        last_written = marker if self._holds(marker) else self.path(name)
+        return self._files.getFileStatus(self._location(last_written)).getModificationTime()
+
     def is_unfinished(self, name: str) -> bool:
         """Whether a writer began the dataset and has not committed it, or left nothing but its folder."""
         path = self.path(name)

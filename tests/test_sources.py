@@ -25,6 +25,16 @@ def test_datasets_are_written_under_lower_case_names_and_replaced(folder, table)
         store.write_all({"A": table("n int"), "a": table("n int")})
 
 
+def test_only_a_committed_dataset_has_a_time(folder, table):
+    store = folder("raw")
+    store.write("gates", table("n int", 1))
+    store.write("lounges", table("n int", 1))
+    Path(store.path("begun")).mkdir()
+    Path(store.path("single")).touch()
+    assert store.committed_at("gates") < store.committed_at("lounges") <= store.committed_at("single")
+    assert store.committed_at("begun") is None and store.committed_at("absent") is None
+
+
 def test_part_of_a_stopped_write_is_not_read_as_the_whole(folder, table):
     store = folder("raw")
     stopped = table("n int", 1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
