@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages that each start from a stored table.
 
-    spark-submit --py-files skyledger.zip corpus_pipeline.py TABLES_FOLDER WORK_FOLDER
+    spark-submit --py-files skyledger.zip corpus_pipeline.py TABLES_FOLDER WORK_FOLDER [--resume]
 
 The tables folder holds ``documents`` and ``benchmark``. The first four stages return the columns that
 they were given, whatever those are called, and every stage turns an empty table into an empty one.
@@ -16,7 +16,7 @@ from skyledger.llm.near_duplicates import without_near_duplicates
 from skyledger.llm.packing import pack_pieces
 from skyledger.llm.queries import SEQUENCE_TOKENS, training_pieces
 from skyledger.llm.repeats import without_repeats
-from skyledger.session import build_session, new_work_folder
+from skyledger.session import build_session, new_work_folder, small_table
 from skyledger.sources.folder import Folder
 
 
@@ -67,18 +67,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result under the stage's name, and return the last."""
-    work = Folder(spark, work_dir or new_work_folder(spark, "corpus"))
-    docs = Folder(spark, sf_dir).read("documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result under the stage's name, and return the last.
+
+    With ``resume``, a stage is not run again if ``work_dir`` holds its whole result, and that is no older
+    than the result before it or than the two input tables, where their writers left a time.
+    """
+    tables, work = Folder(spark, sf_dir), Folder(spark, work_dir or new_work_folder(spark, "corpus"))
+    finished = _finished_stages(tables, work) if resume else []
+    docs = tables.read("documents")
     for name, stage in STAGES:
-        docs = work.write(name, stage(spark, docs, sf_dir))
+        docs = work.read(name) if name in finished else work.write(name, stage(spark, docs, sf_dir))
     return docs
 
 
+def stage_counts(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """The rows that each stage of a finished run took and gave, from the files' footers. The last gives pieces."""
+    names = [name for name, _ in STAGES]
+    counts = [df.count() for df in (Folder(spark, sf_dir).read("documents"), *map(Folder(spark, work_dir).read, names))]
+    return small_table(spark, list(zip(names, counts, counts[1:])), "stage string, rows_in long, rows_out long")
+
+
+def _finished_stages(tables: Folder, work: Folder) -> list[str]:
+    finished, earliest = [], max(tables.committed_at(name) or 0 for name in ("documents", "benchmark"))
+    for name, _ in STAGES:
+        committed = work.committed_at(name)
+        if committed is None or committed < earliest:
+            break
+        finished.append(name)
+        earliest = committed
+    return finished
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("tables")
     parser.add_argument("work")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that an earlier run finished")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables, arguments.work)
+    session = build_session()
+    run(session, arguments.tables, arguments.work, resume=arguments.resume)
+    stage_counts(session, arguments.tables, arguments.work).show()
