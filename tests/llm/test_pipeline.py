@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+import corpus_pipeline
+from corpus_pipeline import STAGES, run, stage_counts
 from tests.comparison import rows_of, values_of
 from tests.llm.corpora import LONG_TEXT, edited, prose
 
@@ -51,6 +52,31 @@ def test_an_empty_table_stays_empty(run_on):
     assert rows_of(run_on()[1]) == []
 
 
+def test_a_resumed_run_redoes_only_stages_that_are_unfinished_or_stale(spark, corpus, folder, monkeypatch):
+    ran, places = [], (folder("tables").root, folder("work").root)
+
+    def stages_run(*conditions):
+        def stage(condition):
+            return lambda spark, docs, sf_dir: ran.append(condition) or docs.where(condition)
+
+        ran.clear()
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), map(stage, conditions))))
+        assert values_of(run(spark, *places, resume=True), "doc_id") == [3]
+        return ran
+
+    docs = corpus((1, "a"), (2, "b"), (3, "c"))
+    folder("tables").write("documents", docs)
+    with pytest.raises(Exception, match="stopped"):
+        stages_run("doc_id > 1", "doc_id > CAST(raise_error('stopped') AS LONG)")
+    assert stages_run("doc_id > 1", "doc_id > 2") == ["doc_id > 2"]
+    assert stages_run("doc_id > 1", "doc_id > 2") == []
+    assert rows_of(stage_counts(spark, *places)) == [("first", 3, 2), ("second", 2, 1)]
+    folder("work").write("first", docs)
+    assert stages_run("doc_id > 1", "doc_id > 2") == ["doc_id > 2"]
+    folder("tables").write("documents", docs)
+    assert stages_run("doc_id > 1", "doc_id > 2") == ["doc_id > 1", "doc_id > 2"]
+
+
 @pytest.mark.parametrize(("name", "stage"), STAGES[1:])
 def test_later_stages_keep_null_and_empty_texts(spark, corpus, typical_dir, name, stage):
     docs = corpus((1, None), (2, ""), (3, "twice"), (3, "twice"), (None, None))
