@@ -12,10 +12,11 @@ repeat contains a whole block of its source.
 Documents are handled in groups of bounded size, and the index in as many buckets. A group sends each
 fingerprint once, packed with its other ones for that bucket. Groups grow with the root of the corpus,
 so that these parcels stay full, and a passage that every group holds is still a small part of its bucket.
-The text is shuffled once, and all three steps read that shuffle.
+The text is shuffled once, and all three steps read that shuffle, splitting a slice of it into words at a time.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,11 +27,11 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.text import named
 from skyledger.llm.arrays import HashLookup, bounds_of, owners, run_bounds
-from skyledger.llm.batches import arrow_schema, as_binary, expose_package, from_binary, valid_text
+from skyledger.llm.batches import Columns, arrow_schema, as_binary, expose_package, from_binary, text_slices, valid_text
 from skyledger.llm.words import Words
 
 MIN_GROUP_BYTES = 4 << 20
-MAX_GROUP_BYTES = 64 << 20
+MAX_GROUP_BYTES = 160 << 20
 _TEXT_BYTES_PER_PARCEL = 256
 _ROW_BYTES = 64
 _BUCKET_BASE = 0xD6E8FEB86659FD93
@@ -54,7 +55,7 @@ def cut_repeats(
 
     Words lie between ASCII white space and must be equal as they stand. Runs are judged on the input,
     and compared by 64-bit fingerprints within buckets that a second hash chooses. A task needs about
-    thirty times its group's text in memory, which ``max_group_bytes`` limits.
+    five times its group's text in memory, and twelve if all of it repeats; ``max_group_bytes`` limits that.
 
     Returns ``doc_id``, the remaining ``text`` with its own spacing, ``n_words`` before the cut,
     ``n_removed``, ``repeats`` (the maximal word ranges removed, end excluded, each with the earliest
@@ -119,64 +120,70 @@ class _AnchorSearch:
 
     def probes(self, group: pa.Table) -> pa.Table:
         """The group's distinct rolling windows, flagged where they are reference blocks or recur in it."""
-        words = Words.exact(group["text"])
-        first, anchors = self._anchors(words)
-        is_block = (first - words.bounds[words.text_of[first]]) % self.block_words == 0
-        flagged = np.sort(anchors | is_block.astype(np.uint64) * _IS_BLOCK)
-        runs = run_bounds(flagged | _FLAGS)
-        distinct = flagged[runs[1:] - 1] | (np.diff(runs) > 1).astype(np.uint64) * _RECURS
-        return _to_buckets(group, distinct >> 32, distinct.astype(_PROBE))
+        flagged = np.concatenate([self._flagged_anchors(words) for _, words in _in_slices(group)])
+        flagged.sort()
+        is_last = np.ones(len(flagged), bool)
+        is_last[:-1] = (flagged[:-1] ^ flagged[1:]) > _FLAGS
+        flagged[1:][~is_last[:-1]] |= _RECURS
+        flagged = flagged[is_last]
+        return _to_buckets(group, flagged >> 32, flagged.astype(_PROBE))
 
     def extend(self, group: pa.Table, hits: pa.Table) -> pa.Table:
         """The distinct runs of ``min_words`` around the group's hits, with the first document to hold each."""
-        words = Words.exact(group["text"])
-        probes, bounds = from_binary(hits["records"], _PROBE)
-        shared = hits["bucket"].to_numpy().astype(np.uint64)[owners(bounds)] << 32 | probes >> 2 << 2
+        shared = _hit_anchors(hits)
+        around = (self._runs_around(rows, words, shared) for rows, words in _in_slices(group))
+        extensions, buckets = _distinct_extensions(*map(np.concatenate, zip(*around)))
+        order = np.lexsort((extensions["first_id"], buckets))
+        return _to_buckets(group, buckets[order], extensions.take(order))
+
+    def cut(self, group: pa.Table, confirmed: pa.Table, types: pa.Schema) -> pa.Table:
+        """The group's documents without their maximal repeats."""
+        extensions, _ = from_binary(confirmed["records"], _EXTENSION)
+        order = np.argsort(extensions["fingerprint"])
+        known, first_ids = HashLookup(extensions["fingerprint"][order]), extensions["first_id"][order]
+        parts = (self._shortened(rows, words, known, first_ids) for rows, words in _in_slices(group))
+        return pa.concat_tables(pa.table(part, schema=types) for part in parts)
+
+    def _flagged_anchors(self, words: Words) -> np.ndarray:
         first, anchors = self._anchors(words)
-        is_hit = np.zeros(len(words.hashes), bool)
-        is_hit[first[HashLookup(np.sort(shared)).find(anchors)[0]]] = True
+        is_block = (first - words.bounds[words.text_of[first]]) % self.block_words == 0
+        return anchors << 2 | is_block.astype(np.uint64) * _IS_BLOCK
 
+    def _runs_around(self, rows: pa.Table, words: Words, shared: HashLookup) -> tuple[np.ndarray, ...]:
+        """The fingerprint, document and bucket of every run of ``min_words`` that holds a shared anchor."""
+        first, anchors = self._anchors(words)
+        is_hit = np.zeros(len(words.hashes), bool)
+        is_hit[first[shared.find(anchors)[0]]] = True
         hits_before = bounds_of(is_hit)
         first, fingerprints = words.grams(self.min_words)
-        around = np.flatnonzero(hits_before[first + self.min_words - self.block_words + 1] > hits_before[first])
-        around = around[np.argsort(fingerprints[around])]
-        first, fingerprints = first[around], fingerprints[around]
-        ids = group["doc_id"].to_numpy()[words.text_of[first]]
-        heads = run_bounds(fingerprints)[:-1]
-        extensions = np.empty(len(heads), _EXTENSION)
-        extensions["fingerprint"] = fingerprints[heads]
-        extensions["first_id"] = np.minimum.reduceat(ids, heads)
-        extensions["recurs"] = np.maximum.reduceat(ids, heads) > extensions["first_id"]
-        buckets = self._bucket(words.span_hashes(first[heads], self.min_words, _BUCKET_BASE))
-        order = np.lexsort((extensions["first_id"], buckets))
-        return _to_buckets(group, buckets[order], extensions[order])
+        around = hits_before[first + self.min_words - self.block_words + 1] > hits_before[first]
+        first = first[around]
+        buckets = self._bucket(words.span_hashes(first, self.min_words, _BUCKET_BASE))
+        return fingerprints[around], rows["doc_id"].to_numpy()[words.text_of[first]], buckets.astype(np.int32)
 
-    def cut(self, group: pa.Table, confirmed: pa.Table, types: pa.Schema) -> pa.Table:
-        """The group's documents without their maximal repeats."""
-        words = Words.exact(group["text"])
-        starts, ends, sources = self._maximal_repeats(words, group["doc_id"].to_numpy(), confirmed)
+    def _shortened(self, rows: pa.Table, words: Words, known: HashLookup, first_ids: np.ndarray) -> Columns:
+        starts, ends, sources = self._maximal_repeats(words, rows["doc_id"].to_numpy(), known, first_ids)
         holder = words.text_of[starts]
-        per_text = np.searchsorted(holder, np.arange(len(group) + 1))
+        per_text = np.searchsorted(holder, np.arange(len(rows) + 1))
         spans = [starts - words.bounds[holder], ends - words.bounds[holder], sources]
-        result = {
-            "doc_id": group["doc_id"],
-            "text": _remaining_texts(group["text"], words, starts, ends, per_text),
+        return {
+            "doc_id": rows["doc_id"],
+            "text": _remaining_texts(rows["text"], words, starts, ends, per_text),
             "n_words": words.counts,
             "n_removed": np.diff(bounds_of(ends - starts)[per_text]),
             "repeats": pa.ListArray.from_arrays(
                 per_text, pa.StructArray.from_arrays(spans, ["start", "end", "source_id"])
             ),
-            "carried": group["carried"],
+            "carried": rows["carried"],
         }
-        return pa.table(result, schema=types)
 
-    def _maximal_repeats(self, words: Words, ids: np.ndarray, confirmed: pa.Table) -> tuple[np.ndarray, ...]:
+    def _maximal_repeats(
+        self, words: Words, ids: np.ndarray, known: HashLookup, first_ids: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
         """Chain confirmed extensions that overlap or touch. Gives first words, ends and earliest sources."""
-        extensions, _ = from_binary(confirmed["records"], _EXTENSION)
-        order = np.argsort(extensions["fingerprint"])
         first, fingerprints = words.grams(self.min_words)
-        found, places = HashLookup(extensions["fingerprint"][order]).find(fingerprints)
-        first, sources = first[found], extensions["first_id"][order[places]]
+        found, places = known.find(fingerprints)
+        first, sources = first[found], first_ids[places]
         is_later = sources < ids[words.text_of[first]]
         first, sources = first[is_later], sources[is_later]
         breaks = np.ones(len(first) + 1, bool)
@@ -185,14 +192,39 @@ class _AnchorSearch:
         return first[chains[:-1]], first[chains[1:] - 1] + self.min_words, np.minimum.reduceat(sources, chains[:-1])
 
     def _anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each block-sized window, and its bucket above its unflagged probe."""
+        """The first word of each block-sized window, and its bucket above 30 bits of its hash."""
         first, hashes = words.grams(self.block_words)
-        return first, self._bucket(hashes) << 32 | hashes & (0xFFFFFFFF ^ _FLAGS)
+        return first, self._bucket(hashes) << 30 | (hashes & 0xFFFFFFFF) >> 2
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * self.buckets >> 32
 
 
+def _in_slices(group: pa.Table) -> Iterator[tuple[pa.Table, Words]]:
+    for part in text_slices(group["text"]):
+        yield group[part], Words.exact(group["text"][part])
+
+
+def _hit_anchors(hits: pa.Table) -> HashLookup:
+    probes, bounds = from_binary(hits["records"], _PROBE)
+    buckets = np.repeat(hits["bucket"].to_numpy().astype(np.uint64), np.diff(bounds))
+    return HashLookup(np.sort(buckets << 30 | probes >> 2))
+
+
+def _distinct_extensions(
+    fingerprints: np.ndarray, ids: np.ndarray, buckets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One record for each distinct run, and the bucket that it goes to."""
+    order = np.argsort(fingerprints)
+    heads, ids = run_bounds(fingerprints[order])[:-1], ids[order]
+    order = order[heads]
+    extensions = np.empty(len(heads), _EXTENSION)
+    extensions["fingerprint"] = fingerprints[order]
+    extensions["first_id"] = np.minimum.reduceat(ids, heads)
+    extensions["recurs"] = np.maximum.reduceat(ids, heads) > extensions["first_id"]
+    return extensions, buckets[order]
+
+
 def _hits(parcels: pa.Table) -> pa.Table:
     """One bucket of the index: return the probes that match a reference block and are not alone."""
     probes, bounds = from_binary(parcels["records"], _PROBE)

@@ -1,13 +1,15 @@
 """Fixed-block anchors, against looking every window up."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.repeats import cut_repeats, without_repeats
+from skyledger.llm.repeats import _AnchorSearch, cut_repeats, without_repeats
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpora import IDENTIFIED_ROWS, LONG_TEXT, ODD_ROWS, edited, prose
 
@@ -55,6 +57,24 @@ def test_odd_rows(corpus):
     assert summary(cut) == cut_by_windows(IDENTIFIED_ROWS + more, 3)
 
 
+def test_repeats_in_every_slice_of_a_large_group(corpus):
+    words = LONG_TEXT.split()
+    same_group = [(2, edited(" ".join(words[part * 9000 :][:40_000]), part, 3000)) for part in range(8)]
+    rows = [(1, LONG_TEXT), *same_group, (2, None), (3, same_group[-1][1])]
+    assert summary(cut_repeats(corpus(*rows), 13)) == cut_by_windows(rows, 13)
+
+
+def test_probing_needs_a_small_multiple_of_the_text():
+    group = pa.table({"group": [0] * 24, "text": [f"{number} {LONG_TEXT}" for number in range(24)]})
+    tracemalloc.start()
+    try:
+        _AnchorSearch(13, 100).probes(group)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * group.nbytes
+
+
 def test_other_columns_and_spacing_are_kept_and_emptied_documents_go(corpus):
     rows = [(1, "p q r"), (2, " a\n\nb p  q\tr\nc "), (3, "p q r"), (4, None), (5, " ")]
     docs = corpus(*rows).selectExpr("*", "99 AS n_chars", "TIMESTAMP '2024-03-31 01:30' AS seen", "map(1, 2) AS tags")
