@@ -8,6 +8,8 @@ under the pivot ``p``, the triangle inequality gives ``|q - x| >= | |q - p| - |x
 A query first searches a cell of its own pivot, which gives a floor for its k-th score. It then visits only
 the pivots whose bound reaches that floor. Within a cell it expands annuli of the sorted distances from the
 most promising one outwards, and stops when the bound falls below its k-th best so far.
+
+Sending queries to cells is the largest shuffle, so components travel in the narrowest integers that hold them.
 """
 
 import math
@@ -27,7 +29,7 @@ from skyledger.session import materialize
 
 MAX_PIVOTS = 1024
 SAMPLE_PER_PIVOT = 16
-CELL_COMPONENTS = 1 << 20
+CELL_COMPONENTS = 1 << 22
 ANNULUS_ROWS = 256
 _LLOYD_STEPS = 5
 _ROWS_PER_BLOCK = 1024
@@ -61,6 +63,7 @@ class _Directory:
     farthest: np.ndarray
     squared_norm: np.ndarray
     cell_bounds: np.ndarray
+    entry_type: np.dtype
 
 
 @dataclass(frozen=True)
@@ -78,9 +81,11 @@ class PivotIndex:
         They decide only how much can be skipped, never the result.
         """
         context = vectors.sparkSession.sparkContext
-        count, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-        pivots = _fitted_pivots(vectors, count, width)
-        keyed = materialize(_keyed(vectors, context.broadcast(pivots)))
+        count, width, largest = vectors.selectExpr(
+            "count(*)", "greatest(max(size(vector)), 1)", "greatest(max(array_max(vector)), -min(array_min(vector)), 0)"
+        ).first()
+        pivots, entry_type = _fitted_pivots(vectors, count, width), _record_type(width, _bytes_for(largest), "id")
+        keyed = materialize(_keyed(vectors, context.broadcast(pivots), entry_type))
 
         summary = keyed.groupBy("pivot").agg(F.min("distance"), F.max("distance"), F.max("squared_norm"), F.count("*"))
         extents = np.zeros((4, len(pivots)))
@@ -90,7 +95,7 @@ class PivotIndex:
         first, stop = (F.lit(bounds)[F.col("pivot")] for bounds in (cell_bounds[:-1], cell_bounds[1:]))
         cell = first + F.pmod(F.xxhash64("record"), stop - first)
         entries = keyed.select(cell.alias("cell"), "distance", "record")
-        return cls(entries, context.broadcast(_Directory(pivots, *extents[:3], cell_bounds)))
+        return cls(entries, context.broadcast(_Directory(pivots, *extents[:3], cell_bounds, entry_type)))
 
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """For each query (``vec_id``, ``vector``), the ``k`` highest inner products among rows of other ids.
@@ -173,7 +178,7 @@ def _fitted_pivots(vectors: DataFrame, count: int, width: int) -> np.ndarray:
     return pivots
 
 
-def _keyed(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
+def _keyed(vectors: DataFrame, pivots: Broadcast, entry_type: np.dtype) -> DataFrame:
     """Each vector's nearest ``pivot`` and ``distance``, and a ``record`` of its id and components."""
 
     def key(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -181,12 +186,12 @@ def _keyed(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
             block = batch.slice(first, _ROWS_PER_BLOCK)
             matrix = _matrix(block["vector"], pivots.value.shape[1])
             nearest = _distances(matrix, pivots.value).argmin(axis=1)
-            records = np.column_stack([block["vec_id"], matrix])
+            records = np.rec.fromarrays([block["vec_id"], matrix], entry_type)
             yield {
                 "pivot": nearest,
                 "distance": np.linalg.norm(matrix - pivots.value[nearest], axis=1),
                 "squared_norm": _squared_norms(matrix),
-                "record": as_binary(records, np.arange(len(block) + 1) * records.shape[1]),
+                "record": as_binary(records, np.arange(len(block) + 1)),
             }
 
     schema = "pivot int, distance double, squared_norm double, record binary"
@@ -194,20 +199,22 @@ def _keyed(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
 
 
 def _visits(block: pa.RecordBatch, directory: _Directory, home_only: bool) -> Iterator[Columns]:
-    """For each cell that some of the queries must search, one record of their ids, floors and components."""
-    queries = _matrix(block["vector"], directory.pivots.shape[1])
-    records = np.column_stack([block["query_id"], block["floor"], queries])
+    """For each cell that some queries must search: the size of a component, then their ids, floors and vectors."""
+    width = directory.pivots.shape[1]
+    ids, floors, queries = block["query_id"].to_numpy(), block["floor"].to_numpy(), _matrix(block["vector"], width)
+    size = _bytes_for(int(np.abs(queries).max()))
+    records = np.rec.fromarrays([ids, floors, queries], _record_type(width, size, "id", "floor"))
     distances, n_cells = _distances(queries, directory.pivots), np.diff(directory.cell_bounds)
     if home_only:
         home = np.where(n_cells > 0, distances, np.inf).argmin(axis=1)
-        cells = directory.cell_bounds[home] + records[:, 0] % np.maximum(n_cells[home], 1)
+        cells = directory.cell_bounds[home] + ids % np.maximum(n_cells[home], 1)
         for cell in np.unique(cells[n_cells[home] > 0]):
-            yield {"cell": [cell], "record": [records[cells == cell].tobytes()]}
+            yield {"cell": [cell], "record": [bytes([size]) + records[cells == cell].tobytes()]}
         return
     bounds = _score_bounds(queries, distances, directory.nearest, directory.farthest, directory.squared_norm)
-    reaches = bounds >= records[:, 1, None]
+    reaches = bounds >= floors[:, None]
     for pivot in np.flatnonzero(reaches.any(axis=0)):
-        visitors = records[reaches[:, pivot]].tobytes()
+        visitors = bytes([size]) + records[reaches[:, pivot]].tobytes()
         for cell in range(*directory.cell_bounds[pivot : pivot + 2]):
             yield {"cell": [cell], "record": [visitors]}
 
@@ -222,14 +229,24 @@ def _search_cells(batches: Iterator[pa.RecordBatch], directory: _Directory, k: i
             if numbers[start] != current:
                 current, parts, cell = numbers[start], [], None
             first_visit = stop - batch["distance"][start:stop].null_count
-            parts.append(from_binary(batch["record"][start:first_visit], np.int64)[0])
+            parts.append(from_binary(batch["record"][start:first_visit], directory.entry_type)[0])
             for visit in batch["record"][first_visit:stop]:
                 if cell is None:
-                    stored = np.concatenate(parts).reshape(-1, width + 1)
+                    stored = np.concatenate(parts)
                     pivot = directory.pivots[np.searchsorted(directory.cell_bounds, current, "right") - 1]
-                    cell = Cell(pivot, stored[:, 0], stored[:, 1:])
-                asked = np.frombuffer(visit.as_py(), np.int64).reshape(-1, width + 2)
-                yield cell.search(asked[:, 0], asked[:, 1], asked[:, 2:], k)
+                    cell = Cell(pivot, stored["id"], stored["vector"])
+                packed = visit.as_py()
+                asked = np.frombuffer(packed, _record_type(width, packed[0], "id", "floor"), offset=1)
+                yield cell.search(asked["id"], asked["floor"], asked["vector"].astype(np.int64), k)
+
+
+def _bytes_for(magnitude: int) -> int:
+    """The size of the narrowest signed integer that holds this value and its negative."""
+    return np.min_scalar_type(-magnitude - 1).itemsize
+
+
+def _record_type(width: int, component_bytes: int, *leading: str) -> np.dtype:
+    return np.dtype([*((name, "<i8") for name in leading), ("vector", f"<i{component_bytes}", (width,))])
 
 
 def _score_bounds(

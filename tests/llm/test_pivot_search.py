@@ -40,6 +40,13 @@ def test_the_search_is_exact(table, shape):
     assert sorted(rows_of(found)) == scored_by_hand(rows, rows[::20], 7)
 
 
+@pytest.mark.parametrize(("indexed", "asked"), [(127, 2**31), (128, 32_767), (2**40, 32_768)])
+def test_components_at_the_limits_of_an_integer_size(table, indexed, asked):
+    rows, wanted = [(1, [indexed]), (2, [-indexed]), (3, [1])], [(8, [asked]), (9, [-asked])]
+    found = PivotIndex.build(table(VECTORS, *rows)).search(table(VECTORS, *wanted))
+    assert sorted(rows_of(found)) == scored_by_hand(rows, wanted, 10)
+
+
 def test_annuli_beyond_the_bound_are_not_expanded():
     angles = np.linspace(0, math.pi, 20_000)
     vectors = (np.column_stack([np.cos(angles), np.sin(angles)]) * 10**6).astype(np.int64)
