@@ -9,6 +9,7 @@ that hardly rises when the item has leaked into thousands of documents, which is
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -29,6 +30,8 @@ MAX_ITEMS_PER_SEED = 16
 SEED_WINDOW = 4
 MIN_EVIDENCE_WORDS = 7
 BLOCK_BYTES = 16 << 20
+# Words are counted under this many bits of their hash, which bounds the counters for a benchmark of any size.
+COUNTER_BITS = 24
 
 _OVERLAPS = (
     "doc_id long, item_id long, score long, similarity double, matched_words long, item_words long, "
@@ -52,18 +55,18 @@ def benchmark_overlaps(
     score as much as ``MIN_EVIDENCE_WORDS``, or be copied whole. ``start`` and ``end`` give the best passage
     in characters, the earliest of equally good ones.
 
-    The benchmark goes to the tasks in blocks of about ``block_bytes``, and the corpus is read twice per
-    block and never shuffled. Texts that are null or under three words match nothing. Rows without an id
-    are left out, rows that share one count together, and other columns are ignored. An empty table on
-    either side gives an empty result.
+    The benchmark goes to the tasks in blocks of about ``block_bytes``, and the corpus is never shuffled: it
+    is read once to count words and once per block. Texts that are null or under three words match nothing.
+    Rows without an id are left out, rows that share one count together, and other columns are ignored.
+    An empty table on either side gives an empty result.
     """
     texts = identified(docs)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text")).dropna().distinct()
     n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes), 1)
-    found = []
+    found, counts = [], WordCounts.of(texts, items)
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        found.append(_copies(texts, block.combine_chunks(), min_similarity, enough_words))
+        found.append(_copies(texts, block.combine_chunks(), counts, min_similarity, enough_words))
 
     passage = F.struct("score", -F.col("start"), "similarity", "matched_words", "item_words", "start", "end")
     best = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max(passage).alias("best"))
@@ -98,33 +101,58 @@ def rare_seeds(items: Words, counts: np.ndarray, corpus_words: int) -> np.ndarra
     return first[is_rare & ~is_stock | (rank < SEED_WINDOW)]
 
 
-def _word_counts(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
-    """How often each of these words occurs in the corpus, and how many words that has in all."""
-    vocabulary, numbers = np.unique(words, return_inverse=True)
-    shared = texts.sparkSession.sparkContext.broadcast(HashLookup(vocabulary))
-    others = len(vocabulary)
+@dataclass(frozen=True)
+class WordCounts:
+    """How often the benchmark's words occur in the corpus, and how many words that has in all.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(others + 1, np.int64)
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                hashes = Words.folded(batch["text"][part]).hashes
-                _, known = shared.value.find(hashes)
-                np.add.at(counts, known, 1)
-                counts[others] += len(hashes) - len(known)
-        yield {"word": np.flatnonzero(counts), "n": counts[counts > 0]}
+    The few words that share a counter count together, which only affects the choice among an item's seeds.
+    """
+
+    counters: np.ndarray
+    counts: np.ndarray
+    corpus_words: int
+
+    @classmethod
+    def of(cls, texts: DataFrame, items: DataFrame) -> "WordCounts":
+        def used_by(rows: pa.RecordBatch) -> Columns:
+            return {"counter": np.unique(_counters(Words.folded(rows["text"])))}
+
+        used = map_texts(items.select("text"), used_by, "counter long").distinct()
+        counters = np.sort(used.toArrow()["counter"].to_numpy())
+        shared = texts.sparkSession.sparkContext.broadcast(HashLookup(counters))
+        others = len(counters)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            counts = np.zeros(others + 1, np.int64)
+            for batch in batches:
+                for part in text_slices(batch["text"]):
+                    words = _counters(Words.folded(batch["text"][part]))
+                    _, known = shared.value.find(words)
+                    np.add.at(counts, known, 1)
+                    counts[others] += len(words) - len(known)
+            yield {"word": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    partial = map_partitions(texts.select("text"), count, "word long, n long")
-    totals = partial.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    shared.destroy()
-    counts = np.bincount(totals["word"].to_numpy(), totals["n"].to_numpy(), others + 1)
-    return counts[numbers], int(counts.sum())
+        partial = map_partitions(texts.select("text"), count, "word long, n long")
+        totals = partial.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+        shared.destroy()
+        counts = np.bincount(totals["word"].to_numpy(), totals["n"].to_numpy(), others + 1)
+        return cls(counters, counts[:others], int(counts.sum()))
 
+    def for_words(self, words: Words) -> np.ndarray:
+        """The count for each of some words of the benchmark."""
+        return self.counts[np.searchsorted(self.counters, _counters(words))]
 
-def _copies(texts: DataFrame, items: pa.Table, min_similarity: float, enough_words: int) -> DataFrame:
+
+def _counters(words: Words) -> np.ndarray:
+    return (words.hashes >> 64 - COUNTER_BITS).view(np.int64)
+
+
+def _copies(
+    texts: DataFrame, items: pa.Table, counts: WordCounts, min_similarity: float, enough_words: int
+) -> DataFrame:
     """The passages of the corpus that score high enough against some item of one block."""
     words = Words.folded(items["text"])
-    seeds = rare_seeds(words, *_word_counts(texts, words.hashes))
+    seeds = rare_seeds(words, counts.for_words(words), counts.corpus_words)
     index = SeedIndex.of(words, SEED_WORDS, seeds, drift=0.5)
     needed = np.maximum(np.minimum(words.counts, MIN_EVIDENCE_WORDS), min_similarity * words.counts)
     block = index, items["item_id"].to_numpy(), MATCH * np.minimum(needed, enough_words)

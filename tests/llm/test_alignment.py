@@ -9,7 +9,7 @@ import pytest
 
 from skyledger.llm import queries
 from skyledger.llm.alignment import GAP, MATCH, MISMATCH, SeedIndex
-from skyledger.llm.decontamination import benchmark_overlaps, rare_seeds
+from skyledger.llm.decontamination import WordCounts, benchmark_overlaps, rare_seeds
 from skyledger.llm.license_templates import DEFAULT_TEMPLATES, Template
 from skyledger.llm.licenses import GRAM_WORDS, WINDOW_GRAMS, LicenseScanner, winnowed, with_licenses
 from skyledger.llm.words import Words
@@ -121,6 +121,11 @@ def test_an_item_that_is_most_of_the_corpus_is_still_found(corpus, benchmark):
     assert benchmark_overlaps(docs, benchmark((1, item))).count() == 200
 
 
+def test_the_benchmarks_words_are_counted_over_the_whole_corpus(corpus, benchmark):
+    counts = WordCounts.of(corpus((1, "A b, a"), (2, None), (3, "c a d")), benchmark((1, "a b"), (2, "unseen c")))
+    assert (counts.for_words(folded("unseen c", "a b")).tolist(), counts.corpus_words) == ([0, 1, 3, 1], 6)
+
+
 def test_trigrams_of_common_words_and_stock_phrases_are_no_seeds():
     items = folded(*(f"answer this question {prose(seed, 8)} of the and" for seed in range(20)))
     counts = np.tile([1000] * 11 + [50_000_000] * 3, 20)
