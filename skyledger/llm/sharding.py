@@ -52,9 +52,13 @@ class Directory:
         """The id of the shard for a row's key, whether or not the directory was built with that row."""
         return self._looked_up(spark, self.shard_ids())
 
+    def part_counts(self) -> np.ndarray:
+        """Into how many parts each shard is dealt for writing. Only an oversized one has more than one."""
+        return np.maximum(np.minimum(-(-self.buckets["n_bytes"] // self.max_bytes), self.buckets["n_docs"]), 1)
+
     def part_of(self, spark: SparkSession) -> Column:
-        """Which of its shard's writers takes a row. Only an oversized shard has more than one."""
-        ways = self._looked_up(spark, np.maximum(-(-self.buckets["n_bytes"] // self.max_bytes), 1))
+        """The part of its shard that a row is in, or null if that has only one."""
+        ways = self._looked_up(spark, self.part_counts())
         return F.when(ways > 1, F.pmod(F.xxhash64("text", F.spark_partition_id()), ways))
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -124,7 +128,7 @@ def write_shards(docs: DataFrame, directory: Directory, folder: str) -> DataFram
     spark = docs.sparkSession
     target = Folder(spark, folder)
     placed = docs.withColumn("shard_id", directory.shard_of(spark))
-    dealt = placed.repartition("shard_id", directory.part_of(spark))
+    dealt = placed.repartition(int(directory.part_counts().sum()), "shard_id", directory.part_of(spark))
     dealt.write.partitionBy("shard_id").parquet(target.path(_SHARDS), compression="zstd")
     settings = directory.key, directory.max_bytes, placed.schema.json()
     target.write(_SETTINGS, small_table(spark, [settings], "key string, max_bytes long, schema string"))

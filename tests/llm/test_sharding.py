@@ -13,7 +13,6 @@ from skyledger.llm.sharding import (
     text_bytes,
     write_shards,
 )
-from skyledger.session import brief_settings
 from skyledger.sources.folder import Folder, MissingDatasetError
 from tests.comparison import bag_of, rows_of, values_of
 from tests.llm.corpora import ODD_ROWS, prose
@@ -64,8 +63,7 @@ def test_an_empty_table_has_one_empty_shard(spark, corpus, tmp_path):
 def test_only_the_shard_of_a_frequent_key_is_written_by_several_tasks(spark, corpus, tmp_path):
     docs = corpus(*((number * (number % 3 > 0), prose(number, 20)) for number in range(150)))
     directory = build_directory(docs, 1500)
-    with brief_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        stored = write_shards(docs, directory, str(tmp_path))
+    stored = write_shards(docs, directory, str(tmp_path))
     files = stored.groupBy("shard_id").agg(F.count_distinct("_metadata.file_path").alias("files"))
     assert bag_of(files.where("files > 1"), "shard_id") == bag_of(directory.table(spark).where("oversized"), "shard_id")
     assert stored.where("doc_id = 0").count() == 50
@@ -79,7 +77,8 @@ def test_a_lookup_opens_only_the_shards_of_its_keys(spark, corpus, table, tmp_pa
     assert read_shards(spark, str(tmp_path)).count() == 62
 
     keys = (7, 7, 30, 999, None)
-    needed = {f"shard_id={shard}" for (shard,) in rows_of(table("doc_id long", *keys).select(directory.shard_of(spark)))}
+    shards = table("doc_id long", *keys).select(directory.shard_of(spark))
+    needed = {f"shard_id={shard}" for (shard,) in rows_of(shards)}
     for file in tmp_path.glob("shards.parquet/*/*.parquet"):
         if file.parent.name not in needed:
             # Damage made up for the test: reading any of these files would fail.
