@@ -38,11 +38,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser.add_argument("job", choices=JOBS, metavar="JOB")
     parser.add_argument("--tables", required=True, help="the folder that holds the documents")
     parser.add_argument("--to", required=True, help="the folder to write to")
+    parser.add_argument("--shard-bytes", type=int, default=queries.SHARD_BYTES, help="the most text in one shard")
     arguments = parser.parse_args(argv)
 
     spark, job = spark or build_session(), JOBS[arguments.job]
-    own_folder = {"work_dir": f"{arguments.to}/{arguments.job}"} if job in WRITERS else {}
-    Folder(spark, arguments.to).write(arguments.job, job(spark, arguments.tables, **own_folder))
+    options = {"work_dir": f"{arguments.to}/{arguments.job}"} if job in WRITERS else {}
+    if job is queries.hash_shards:
+        options["shard_bytes"] = arguments.shard_bytes
+    Folder(spark, arguments.to).write(arguments.job, job(spark, arguments.tables, **options))
 
 
 if __name__ == "__main__":

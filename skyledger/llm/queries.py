@@ -29,10 +29,12 @@ SEQUENCE_TOKENS = 2048
 GOOD_FROM = 0.7
 
 
-def hash_shards(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    """Write the documents into shards of at most 8 MiB of text, and list where each one is found."""
+def hash_shards(
+    spark: SparkSession, folder: str, work_dir: str | None = None, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Write the documents into shards of limited size, by default 8 MiB of text, and list where each one is."""
     docs = Folder(spark, folder).read("documents")
-    directory = sharding.build_directory(docs, SHARD_BYTES)
+    directory = sharding.build_directory(docs, shard_bytes)
     stored = sharding.write_shards(docs, directory, work_dir or new_work_folder(spark, "shards"))
     shards = directory.table(spark)
     placed = stored.select("doc_id", sharding.text_bytes().alias("n_bytes"), "shard_id")
