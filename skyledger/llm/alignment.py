@@ -4,16 +4,20 @@ An inverted index of chosen word n-grams names a reference and a diagonal for ea
 diagonal, Smith-Waterman alignment of words runs in a band, for all of a batch's candidates at once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from skyledger.llm.arrays import HashLookup, bounds_of, owners, ranges, run_bounds
+from skyledger.llm.arrays import HashLookup, bounds_of, mix, owners, ranges, run_bounds
+from skyledger.llm.batches import slices
 from skyledger.llm.words import Words
 
 MATCH, MISMATCH, GAP = 2, 1, 1
 MAX_SLACK = 128
 _CELLS_PER_ROW = 1 << 16
+_POSTINGS_AT_ONCE = 1 << 18
 
 # Word ranges have their end excluded. Those of texts are numbered across the batch.
 ALIGNMENT = np.dtype(
@@ -60,7 +64,21 @@ class SeedIndex:
 
     def align(self, texts: Words) -> np.ndarray:
         """The best local alignment in the band of every candidate that the texts' n-grams hit, without repeats."""
-        candidates = self._candidates(texts)
+        return self._aligned(texts, self._candidates(texts, *self._hits(texts)))
+
+    def copies(self, texts: Words, least_scores: np.ndarray) -> Iterator[np.ndarray]:
+        """Those of :meth:`align`'s alignments that reach their reference's least score. Some may come twice.
+
+        The hits are taken a few at a time, so that seeds which many references hold do not fill the memory.
+        """
+        hits = self._hits(texts)
+        for part in slices(hits[2], _POSTINGS_AT_ONCE):
+            candidates = self._candidates(texts, *hits[:, part])
+            possible = self._ceilings(texts, *candidates) >= least_scores[candidates[1]]
+            aligned = self._aligned(texts, candidates[:, possible])
+            yield aligned[aligned["score"] >= least_scores[aligned["reference"]]]
+
+    def _aligned(self, texts: Words, candidates: np.ndarray) -> np.ndarray:
         found = [np.empty(0, ALIGNMENT)]
         slacks = self.slacks[candidates[1]]
         for slack in np.unique(slacks).tolist():
@@ -70,17 +88,46 @@ class SeedIndex:
         aligned = np.concatenate(found)
         return np.unique(aligned[aligned["score"] > 0])
 
-    def _candidates(self, texts: Words) -> np.ndarray:
-        """Distinct columns of text, reference and diagonal. Diagonals within half a slack count as one."""
+    def _hits(self, texts: Words) -> np.ndarray:
+        """A column for each seed in the texts: its first word, its first posting and its number of postings."""
         first, hashes = texts.grams(self.seed_words)
         hits, seeds = self.seeds.find(hashes)
-        counts = self.posting_bounds[seeds + 1] - self.posting_bounds[seeds]
-        first, postings = first[hits[owners(bounds_of(counts))]], ranges(self.posting_bounds[seeds], counts)
+        starts = self.posting_bounds[seeds]
+        return np.stack([first[hits], starts, self.posting_bounds[seeds + 1] - starts])
+
+    def _candidates(self, texts: Words, first: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Distinct columns of text, reference and diagonal. Diagonals within half a slack count as one."""
+        first, postings = np.repeat(first, counts), ranges(starts, counts)
         text, reference = texts.text_of[first], self.posting_references[postings]
         diagonal = first - self.posting_offsets[postings]
         diagonal -= (diagonal - texts.bounds[text]) % (self.slacks[reference] // 2)
         return np.unique(np.stack([text, reference, diagonal]), axis=1)
 
+    @cached_property
+    def _vocabularies(self) -> HashLookup:
+        return HashLookup(np.unique(_word_keys(self.hashes, owners(self.bounds))))
+
+    def _ceilings(self, texts: Words, text: np.ndarray, reference: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """For each candidate, a score that no alignment in its band exceeds.
+
+        It is that of the best passage if every word matched that the reference holds anywhere. This takes
+        one step per word of the text, where aligning takes one per cell of the band.
+        """
+        slack = self.slacks[reference]
+        first = np.maximum(diagonal - slack, texts.bounds[text])
+        widths = np.minimum(diagonal + self.lengths[reference] + slack, texts.bounds[text + 1]) - first
+        ceilings = np.empty(len(text), np.int64)
+        for part in slices(widths, _CELLS_PER_ROW):
+            bounds = bounds_of(widths[part])
+            candidate = owners(bounds)
+            keys = _word_keys(texts.hashes[ranges(first[part], widths[part])], reference[part][candidate])
+            gains = np.full(len(keys), -min(MISMATCH, GAP))
+            gains[self._vocabularies.find(keys)[0]] = MATCH
+            # Each candidate's sums start below all earlier ones, so no passage reaches back into another's words.
+            sums = np.cumsum(gains) - candidate * MATCH * len(gains)
+            ceilings[part] = np.maximum.reduceat(sums - np.minimum.accumulate(sums - gains), bounds[:-1])
+        return ceilings
+
     def _banded(
         self, texts: Words, text: np.ndarray, reference: np.ndarray, diagonal: np.ndarray, slack: int
     ) -> np.ndarray:
@@ -129,3 +176,7 @@ class SeedIndex:
         aligned["first"] = corner + first_row + first_column
         aligned["stop"] = corner + last_row + last_column + 1
         return aligned
+
+
+def _word_keys(hashes: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    return hashes ^ mix(reference.view(np.uint64))

@@ -8,9 +8,11 @@ that hardly rises when the item has leaked into thousands of documents, which is
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.alignment import MATCH, SeedIndex
-from skyledger.llm.arrays import HashLookup, run_bounds, window_minima
-from skyledger.llm.batches import Columns, identified, map_partitions, map_texts, text_slices, valid_text
+from skyledger.llm.arrays import HashLookup, bounds_of, ranges, run_bounds, window_minima
+from skyledger.llm.batches import (
+    Columns,
+    identified,
+    map_batches,
+    map_partitions,
+    map_texts,
+    slices,
+    text_slices,
+    valid_text,
+)
 from skyledger.llm.words import Words
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import materialize
 
 SEED_WORDS = 3
 RARE_ONE_IN = 10_000_000
-MAX_ITEMS_PER_SEED = 16
 SEED_WINDOW = 4
 MIN_EVIDENCE_WORDS = 7
 BLOCK_BYTES = 16 << 20
 # Words are counted under this many bits of their hash, which bounds the counters for a benchmark of any size.
 COUNTER_BITS = 24
 
+_ROWS_AT_ONCE = 1 << 16
 _OVERLAPS = (
     "doc_id long, item_id long, score long, similarity double, matched_words long, item_words long, "
     "start long, end long"
@@ -85,20 +96,17 @@ def rare_seeds(items: Words, counts: np.ndarray, corpus_words: int) -> np.ndarra
 
     ``counts`` gives each word's occurrences in the corpus. A trigram is rare if chance would make it no more
     than once there, or once in ``RARE_ONE_IN`` words. Any six words of an item hold a seed, however common
-    they are. Stock phrases that many items share are left out, unless an item has too little else.
+    they are and however many items share them. An item's ``SEED_WINDOW`` rarest trigrams are seeds too.
     """
-    first, hashes = items.grams(SEED_WORDS)
+    first, _ = items.grams(SEED_WORDS)
     item = items.text_of[first]
     chance = np.prod([counts[first + word] / max(corpus_words, 1) for word in range(SEED_WORDS)], axis=0)
     is_rare = chance * min(corpus_words, RARE_ONE_IN) <= 1
     is_rare[window_minima(chance, run_bounds(item), SEED_WINDOW)] = True
 
-    distinct, gram = np.unique(hashes, return_inverse=True)
-    holders = np.bincount(np.unique(np.stack([gram, item]), axis=1)[0], minlength=len(distinct))
-    is_stock = holders[gram] > MAX_ITEMS_PER_SEED
     rank = np.empty(len(first), np.int64)
-    rank[np.lexsort((chance, is_stock, item))] = first - items.bounds[item]
-    return first[is_rare & ~is_stock | (rank < SEED_WINDOW)]
+    rank[np.lexsort((chance, item))] = first - items.bounds[item]
+    return first[is_rare | (rank < SEED_WINDOW)]
 
 
 @dataclass(frozen=True)
@@ -147,35 +155,54 @@ def _counters(words: Words) -> np.ndarray:
     return (words.hashes >> 64 - COUNTER_BITS).view(np.int64)
 
 
+def _wordings(items: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The distinct word sequences among the items, the ids of each end to end, and the bounds of those."""
+    words, rows = Words.folded(items["text"]), defaultdict(list)
+    for row, (first, stop) in enumerate(pairwise(words.bounds.tolist())):
+        rows[words.hashes[first:stop].tobytes()].append(row)
+    order = np.fromiter(chain.from_iterable(rows.values()), np.int64)
+    bounds = bounds_of([len(alike) for alike in rows.values()])
+    return Words.folded(items["text"].take(order[bounds[:-1]])), items["item_id"].to_numpy()[order], bounds
+
+
 def _copies(
     texts: DataFrame, items: pa.Table, counts: WordCounts, min_similarity: float, enough_words: int
 ) -> DataFrame:
-    """The passages of the corpus that score high enough against some item of one block."""
-    words = Words.folded(items["text"])
+    """The passages of the corpus that score high enough against some item of one block.
+
+    Items with the same words are aligned once, and the passage is reported under each of their ids.
+    """
+    words, *ids = _wordings(items)
     seeds = rare_seeds(words, counts.for_words(words), counts.corpus_words)
     index = SeedIndex.of(words, SEED_WORDS, seeds, drift=0.5)
     needed = np.maximum(np.minimum(words.counts, MIN_EVIDENCE_WORDS), min_similarity * words.counts)
-    block = index, items["item_id"].to_numpy(), MATCH * np.minimum(needed, enough_words)
+    block = index, *ids, MATCH * np.minimum(needed, enough_words)
     shared = texts.sparkSession.sparkContext.broadcast(block)
 
-    def align(rows: pa.RecordBatch) -> Columns:
-        seeded, item_ids, least_scores = shared.value
-        passages = Words.folded(rows["text"])
-        aligned = seeded.align(passages)
-        copies = aligned[aligned["score"] >= least_scores[aligned["reference"]]]
-        lengths = seeded.lengths[copies["reference"]]
-        start, end = passages.characters(copies["first"], copies["stop"])
-        return {
-            "doc_id": rows["doc_id"].take(copies["text"]),
-            "item_id": item_ids[copies["reference"]],
-            "score": copies["score"],
-            "similarity": copies["score"] / (MATCH * lengths),
-            "matched_words": copies["matched"],
-            "item_words": lengths,
-            "start": start,
-            "end": end,
-        }
-
-    stored = materialize(map_texts(texts, align, _OVERLAPS))
+    def align(rows: pa.RecordBatch) -> Iterator[Columns]:
+        seeded, item_ids, id_bounds, least_scores = shared.value
+        passages, n_ids = Words.folded(rows["text"]), np.diff(id_bounds)
+        for aligned in seeded.copies(passages, least_scores):
+            for part in slices(n_ids[aligned["reference"]], _ROWS_AT_ONCE):
+                wording = aligned["reference"][part]
+                copies = np.repeat(aligned[part], n_ids[wording])
+                lengths = seeded.lengths[copies["reference"]]
+                start, end = passages.characters(copies["first"], copies["stop"])
+                yield {
+                    "doc_id": rows["doc_id"].take(copies["text"]),
+                    "item_id": item_ids[ranges(id_bounds[wording], n_ids[wording])],
+                    "score": copies["score"],
+                    "similarity": copies["score"] / (MATCH * lengths),
+                    "matched_words": copies["matched"],
+                    "item_words": lengths,
+                    "start": start,
+                    "end": end,
+                }
+
+    def in_slices(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for part in text_slices(batch["text"]):
+            yield from align(batch[part])
+
+    stored = materialize(map_batches(texts, in_slices, _OVERLAPS))
     shared.unpersist()
     return stored

@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyledger.llm import queries
+from skyledger.llm import alignment, queries
 from skyledger.llm.alignment import GAP, MATCH, MISMATCH, SeedIndex
-from skyledger.llm.decontamination import WordCounts, benchmark_overlaps, rare_seeds
+from skyledger.llm.decontamination import WordCounts, benchmark_overlaps, rare_seeds, without_contaminated
 from skyledger.llm.license_templates import DEFAULT_TEMPLATES, Template
 from skyledger.llm.licenses import GRAM_WORDS, WINDOW_GRAMS, LicenseScanner, winnowed, with_licenses
 from skyledger.llm.words import Words
@@ -44,6 +44,19 @@ def test_a_wide_band_gives_the_score_and_span_of_full_alignment():
         assert (part[0], part[-1]) == (passage[0], passage[-1])
 
 
+@pytest.mark.parametrize("postings_at_once", [50, 10**6])
+def test_neither_score_ceilings_nor_slices_of_hits_lose_an_alignment(monkeypatch, postings_at_once):
+    monkeypatch.setattr(alignment, "_POSTINGS_AT_ONCE", postings_at_once)
+    chance, vocabulary = random.Random(3), prose(1, 40).split()
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randrange(60))) for _ in range(200)]
+    words, passages, least_scores = folded(*texts[:30]), folded(*texts[20:]), np.arange(30) % 6 + 4
+    index = SeedIndex.of(words, 2, words.grams(2)[0], drift=0.5)
+    aligned = index.align(passages)
+    expected = aligned[aligned["score"] >= least_scores[aligned["reference"]]]
+    assert 0 < len(expected) < len(aligned)
+    assert np.unique(np.concatenate(list(index.copies(passages, least_scores)))).tolist() == expected.tolist()
+
+
 def test_winnowing_keeps_a_fingerprint_in_every_window_and_drops_many():
     chosen = winnowed(folded(prose(1, 500)))
     assert np.diff([-1, *chosen, 500 - GRAM_WORDS + 1]).max() <= WINDOW_GRAMS
@@ -126,10 +139,28 @@ def test_the_benchmarks_words_are_counted_over_the_whole_corpus(corpus, benchmar
     assert (counts.for_words(folded("unseen c", "a b")).tolist(), counts.corpus_words) == ([0, 1, 3, 1], 6)
 
 
-def test_trigrams_of_common_words_and_stock_phrases_are_no_seeds():
+def test_rare_trigrams_are_seeds_however_many_items_hold_them():
     items = folded(*(f"answer this question {prose(seed, 8)} of the and" for seed in range(20)))
     counts = np.tile([1000] * 11 + [50_000_000] * 3, 20)
-    assert set(rare_seeds(items, counts, 10**9) % 14) == set(range(1, 11))
+    assert set(rare_seeds(items, counts, 10**9) % 14) == set(range(11))
+
+
+@pytest.mark.parametrize("holders", [17, 300])
+def test_a_passage_that_many_items_share_is_found_for_each(corpus, benchmark, holders):
+    context = prose(1, 50)
+    items = benchmark(*((key, f"{context} {prose(key + 10, 8)}") for key in range(holders)))
+    docs = corpus((1, f"{prose(2, 30)} {context} {prose(3, 30)}"), (2, prose(4, 100)))
+    found = benchmark_overlaps(docs, items).orderBy("item_id")
+    assert rows_of(found, "doc_id", "item_id", "score") == [(1, key, 100) for key in range(holders)]
+    assert rows_of(without_contaminated(docs, items), "doc_id") == [(2,)]
+
+
+def test_any_part_of_an_item_with_many_ids_is_found_under_each(corpus, benchmark):
+    item, other = prose(1, 60), prose(2, 20)
+    parts = [" ".join(item.split()[at : at + 15]) for at in range(0, 60, 15)]
+    items = benchmark(*((key, item.upper() if key % 2 else item) for key in range(40)), (40, other))
+    found = benchmark_overlaps(corpus(*enumerate([*parts, other])), items).orderBy("doc_id", "item_id")
+    assert rows_of(found, "doc_id", "item_id", "score") == [*product(range(4), range(40), [30]), (4, 40, 40)]
 
 
 def test_overlaps_among_odd_rows(corpus, benchmark):
