@@ -42,19 +42,23 @@ class SeedIndex:
     slacks: np.ndarray
 
     @classmethod
-    def of(cls, references: Words, seed_words: int, first: np.ndarray, drift: float) -> "SeedIndex":
+    def of(
+        cls, references: Words, seed_words: int, first: np.ndarray, drift: float, *, repeats: bool = False
+    ) -> "SeedIndex":
         """Index the n-grams that begin at ``first``, each once per reference.
 
         A copy may drift from its seed's diagonal by ``drift`` times the reference's length, rounded up to
         a power of two, and by at most ``MAX_SLACK`` words. Beyond that it is found in parts.
+        With ``repeats``, an n-gram that recurs in a reference is indexed once in each half slack of words.
         """
         hashes, reference = references.span_hashes(first, seed_words), references.text_of[first]
-        order = np.lexsort((first, hashes))
-        order = order[np.union1d(run_bounds(hashes[order]), run_bounds(reference[order]))[:-1]]
-        hashes, reference, first = hashes[order], reference[order], first[order]
-        postings = run_bounds(hashes)
         slacks = 2 ** np.ceil(np.log2(np.clip(references.counts * drift, 2, MAX_SLACK))).astype(np.int64)
         offsets = first - references.bounds[reference]
+        stretch = first - offsets % (slacks[reference] // 2) if repeats else reference
+        order = np.lexsort((first, hashes))
+        order = order[np.union1d(run_bounds(hashes[order]), run_bounds(stretch[order]))[:-1]]
+        hashes, reference, offsets = hashes[order], reference[order], offsets[order]
+        postings = run_bounds(hashes)
         seeds = HashLookup(hashes[postings[:-1]])
         return cls(references.hashes, references.bounds, seed_words, seeds, postings, reference, offsets, slacks)
 

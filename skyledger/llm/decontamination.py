@@ -1,16 +1,15 @@
 """Finding benchmark items in training documents, even where they were edited or paraphrased in places.
 
-The rare word trigrams of each item are its seeds. Every trigram of every document is joined to them, and
+All word trigrams of each item are its seeds. Every trigram of every document is joined to them, and
 the passage around a hit is scored against the item by Smith-Waterman alignment.
 
-A trigram's rarity is the product of its words' frequencies in the whole corpus. Unlike its own count,
-that hardly rises when the item has leaked into thousands of documents, which is when it matters most.
+Common trigrams are seeds like any other, so what is found in a document does not depend on the rest of
+the corpus. A cheap upper bound on the score spares chance hits the alignment where it can.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, pairwise
 
@@ -20,28 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.alignment import MATCH, SeedIndex
-from skyledger.llm.arrays import HashLookup, bounds_of, ranges, run_bounds, window_minima
-from skyledger.llm.batches import (
-    Columns,
-    identified,
-    map_batches,
-    map_partitions,
-    map_texts,
-    slices,
-    text_slices,
-    valid_text,
-)
+from skyledger.llm.arrays import bounds_of, ranges
+from skyledger.llm.batches import Columns, identified, map_batches, slices, text_slices, valid_text
 from skyledger.llm.words import Words
 from skyledger.operators.joins import broadcast_if_small
 from skyledger.session import materialize
 
 SEED_WORDS = 3
-RARE_ONE_IN = 10_000_000
-SEED_WINDOW = 4
 MIN_EVIDENCE_WORDS = 7
 BLOCK_BYTES = 16 << 20
-# Words are counted under this many bits of their hash, which bounds the counters for a benchmark of any size.
-COUNTER_BITS = 24
 
 _ROWS_AT_ONCE = 1 << 16
 _OVERLAPS = (
@@ -64,20 +50,21 @@ def benchmark_overlaps(
     costs 1. ``similarity`` is the ``score`` as a share of an exact copy's. A passage is a copy if that
     reaches ``min_similarity``, or if it scores as much as ``enough_words`` exact words. A short item must
     score as much as ``MIN_EVIDENCE_WORDS``, or be copied whole. ``start`` and ``end`` give the best passage
-    in characters, the earliest of equally good ones.
+    in characters, the earliest of equally good ones. A copy must keep three of the item's words in a row to be
+    sure of being aligned.
 
     The benchmark goes to the tasks in blocks of about ``block_bytes``, and the corpus is never shuffled: it
-    is read once to count words and once per block. Texts that are null or under three words match nothing.
+    is read once per block. Texts that are null or under three words match nothing.
     Rows without an id are left out, rows that share one count together, and other columns are ignored.
     An empty table on either side gives an empty result.
     """
     texts = identified(docs)
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text")).dropna().distinct()
     n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) / block_bytes), 1)
-    found, counts = [], WordCounts.of(texts, items)
+    found = []
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        found.append(_copies(texts, block.combine_chunks(), counts, min_similarity, enough_words))
+        found.append(_copies(texts, block.combine_chunks(), min_similarity, enough_words))
 
     passage = F.struct("score", -F.col("start"), "similarity", "matched_words", "item_words", "start", "end")
     best = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(F.max(passage).alias("best"))
@@ -91,70 +78,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity:
     return rows.join(leaked, "doc_id", "left_anti").select("row.*")
 
 
-def rare_seeds(items: Words, counts: np.ndarray, corpus_words: int) -> np.ndarray:
-    """The first words of the trigrams that are rare in the corpus, or the rarest of ``SEED_WINDOW`` in a row.
-
-    ``counts`` gives each word's occurrences in the corpus. A trigram is rare if chance would make it no more
-    than once there, or once in ``RARE_ONE_IN`` words. Any six words of an item hold a seed, however common
-    they are and however many items share them. An item's ``SEED_WINDOW`` rarest trigrams are seeds too.
-    """
-    first, _ = items.grams(SEED_WORDS)
-    item = items.text_of[first]
-    chance = np.prod([counts[first + word] / max(corpus_words, 1) for word in range(SEED_WORDS)], axis=0)
-    is_rare = chance * min(corpus_words, RARE_ONE_IN) <= 1
-    is_rare[window_minima(chance, run_bounds(item), SEED_WINDOW)] = True
-
-    rank = np.empty(len(first), np.int64)
-    rank[np.lexsort((chance, item))] = first - items.bounds[item]
-    return first[is_rare | (rank < SEED_WINDOW)]
-
-
-@dataclass(frozen=True)
-class WordCounts:
-    """How often the benchmark's words occur in the corpus, and how many words that has in all.
-
-    The few words that share a counter count together, which only affects the choice among an item's seeds.
-    """
-
-    counters: np.ndarray
-    counts: np.ndarray
-    corpus_words: int
-
-    @classmethod
-    def of(cls, texts: DataFrame, items: DataFrame) -> "WordCounts":
-        def used_by(rows: pa.RecordBatch) -> Columns:
-            return {"counter": np.unique(_counters(Words.folded(rows["text"])))}
-
-        used = map_texts(items.select("text"), used_by, "counter long").distinct()
-        counters = np.sort(used.toArrow()["counter"].to_numpy())
-        shared = texts.sparkSession.sparkContext.broadcast(HashLookup(counters))
-        others = len(counters)
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            counts = np.zeros(others + 1, np.int64)
-            for batch in batches:
-                for part in text_slices(batch["text"]):
-                    words = _counters(Words.folded(batch["text"][part]))
-                    _, known = shared.value.find(words)
-                    np.add.at(counts, known, 1)
-                    counts[others] += len(words) - len(known)
-            yield {"word": np.flatnonzero(counts), "n": counts[counts > 0]}
-
-        partial = map_partitions(texts.select("text"), count, "word long, n long")
-        totals = partial.groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-        shared.destroy()
-        counts = np.bincount(totals["word"].to_numpy(), totals["n"].to_numpy(), others + 1)
-        return cls(counters, counts[:others], int(counts.sum()))
-
-    def for_words(self, words: Words) -> np.ndarray:
-        """The count for each of some words of the benchmark."""
-        return self.counts[np.searchsorted(self.counters, _counters(words))]
-
-
-def _counters(words: Words) -> np.ndarray:
-    return (words.hashes >> 64 - COUNTER_BITS).view(np.int64)
-
-
 def _wordings(items: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
     """The distinct word sequences among the items, the ids of each end to end, and the bounds of those."""
     words, rows = Words.folded(items["text"]), defaultdict(list)
@@ -165,16 +88,13 @@ def _wordings(items: pa.Table) -> tuple[Words, np.ndarray, np.ndarray]:
     return Words.folded(items["text"].take(order[bounds[:-1]])), items["item_id"].to_numpy()[order], bounds
 
 
-def _copies(
-    texts: DataFrame, items: pa.Table, counts: WordCounts, min_similarity: float, enough_words: int
-) -> DataFrame:
+def _copies(texts: DataFrame, items: pa.Table, min_similarity: float, enough_words: int) -> DataFrame:
     """The passages of the corpus that score high enough against some item of one block.
 
     Items with the same words are aligned once, and the passage is reported under each of their ids.
     """
     words, *ids = _wordings(items)
-    seeds = rare_seeds(words, counts.for_words(words), counts.corpus_words)
-    index = SeedIndex.of(words, SEED_WORDS, seeds, drift=0.5)
+    index = SeedIndex.of(words, SEED_WORDS, words.grams(SEED_WORDS)[0], drift=0.5, repeats=True)
     needed = np.maximum(np.minimum(words.counts, MIN_EVIDENCE_WORDS), min_similarity * words.counts)
     block = index, *ids, MATCH * np.minimum(needed, enough_words)
     shared = texts.sparkSession.sparkContext.broadcast(block)

@@ -9,7 +9,7 @@ import pytest
 
 from skyledger.llm import alignment, queries
 from skyledger.llm.alignment import GAP, MATCH, MISMATCH, SeedIndex
-from skyledger.llm.decontamination import WordCounts, benchmark_overlaps, rare_seeds, without_contaminated
+from skyledger.llm.decontamination import benchmark_overlaps, without_contaminated
 from skyledger.llm.license_templates import DEFAULT_TEMPLATES, Template
 from skyledger.llm.licenses import GRAM_WORDS, WINDOW_GRAMS, LicenseScanner, winnowed, with_licenses
 from skyledger.llm.words import Words
@@ -134,15 +134,23 @@ def test_an_item_that_is_most_of_the_corpus_is_still_found(corpus, benchmark):
     assert benchmark_overlaps(docs, benchmark((1, item))).count() == 200
 
 
-def test_the_benchmarks_words_are_counted_over_the_whole_corpus(corpus, benchmark):
-    counts = WordCounts.of(corpus((1, "A b, a"), (2, None), (3, "c a d")), benchmark((1, "a b"), (2, "unseen c")))
-    assert (counts.for_words(folded("unseen c", "a b")).tolist(), counts.corpus_words) == ([0, 1, 3, 1], 6)
-
-
-def test_rare_trigrams_are_seeds_however_many_items_hold_them():
-    items = folded(*(f"answer this question {prose(seed, 8)} of the and" for seed in range(20)))
-    counts = np.tile([1000] * 11 + [50_000_000] * 3, 20)
-    assert set(rare_seeds(items, counts, 10**9) % 14) == set(range(11))
+@pytest.mark.parametrize("intact, score", [(3, 51), (4, 57), (5, 62)])
+def test_a_copy_with_short_runs_of_common_words_is_found_at_any_corpus_size(corpus, benchmark, intact, score):
+    item = prose(1, 40)
+    # A made-up edited copy, and made-up filler that makes each of its words common.
+    words = [word if place % (intact + 1) else "changed" for place, word in enumerate(item.split(), 1)]
+    copy, filler = (0, " ".join(words)), [(key, f"{word} " * 3000) for key, word in enumerate(words, 1)]
+    for docs in (corpus(copy), corpus(copy, *filler)):
+        assert rows_of(benchmark_overlaps(docs, benchmark((7, item))), "doc_id", "score") == [(0, score)]
+
+
+def test_a_copy_is_found_when_all_its_intact_runs_also_stand_earlier_in_the_item(corpus, benchmark):
+    words = prose(1, 40).split()
+    runs = [" ".join(words[at : at + 3]) for at in range(0, 40, 4)]
+    item = " ".join([*reversed(runs), prose(2, 300), *words])
+    # A made-up edited copy of the item's end.
+    copy = " changed ".join(runs)
+    assert rows_of(benchmark_overlaps(corpus((1, copy)), benchmark((7, item))), "doc_id", "score") == [(1, 51)]
 
 
 @pytest.mark.parametrize("holders", [17, 300])
