@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skyledger.operators import copies
 from skyledger.plans.airline import Airline
 from skyledger.plans.registry import report_sql, with_cleaned_tables
 from skyledger.streaming import jobs, sinks
@@ -154,6 +155,28 @@ def test_a_batch_reads_only_the_ranges_it_touches_and_drops_a_very_late_repeat(s
     assert bag_of(added, "id", "note") == {(7, "other"): 1, (None, None): 1}
 
 
+def test_a_batch_is_shuffled_once(spark, tmp_path, monkeypatch, capsys):
+    sink = sinks.AppendNew(str(tmp_path / "live"), F.expr("id DIV 100"))
+    sink(spark.range(300), 0)
+    monkeypatch.setattr(sinks, "replace_partitions", lambda rows, *_target: rows.explain())
+    sink(spark.range(200, 500), 1)
+    assert capsys.readouterr().out.count("- Exchange ") == 1
+
+
+def test_a_large_batch_is_stored_once_in_few_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_ROWS", 500)
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 500)
+    sink = sinks.AppendNew(str(tmp_path / "live"), F.expr("id DIV 1500"))
+    rows = spark.range(6000).selectExpr("nullif(id, 0) AS id", "if(id % 3 = 0, NULL, 'note') AS note")
+    sink(rows.where("id IS NULL OR id % 2 = 0"), 0)
+    sink(rows.union(rows.where("id < 1000")), 1)
+    assert bag_of(spark.read.parquet(sink.path), "id", "note") == bag_of(rows)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(sink.path).glob("*/batch=1/*.parquet")]
+    tasks, ranges = 20, 4
+    assert len(sizes) < tasks + ranges
+    assert max(sizes) <= 500
+
+
 @pytest.mark.parametrize("writer", ["batch", "stream"])
 def test_a_dataset_of_another_job_is_refused(spark, awkward_dir, feed, folder, tmp_path, writer):
     deliver(feed, pq.read_table(f"{awkward_dir}/tickets.parquet").slice(0, 3))
