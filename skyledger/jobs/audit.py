@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import total
 from skyledger.operators.columns import lower_case_names
+from skyledger.operators.copies import count_copies
 from skyledger.schemas import RAW_TABLES
 from skyledger.session import map_concurrently, small_table
 from skyledger.sources.folder import READ_ERRORS, Folder
@@ -51,7 +52,8 @@ def verify_extract(source: Source, raw: Folder, tables: Sequence[str] = RAW_TABL
             copy = lower_case_names(raw.read(name))
             if copy.dtypes != original.dtypes:
                 return name, "schema_differs", source.count_rows(table), copy.count(), None, None
-            *sizes, missing, surplus = row_differences(original, copy).first()
+            rows = source.count_rows(table) + copy.count()
+            *sizes, missing, surplus = row_differences(original, copy, rows).first()
         except READ_ERRORS:
             if raw.for_each([name], raw.count_readable, skip_unreadable=True).done:
                 raise
@@ -63,17 +65,15 @@ def verify_extract(source: Source, raw: Folder, tables: Sequence[str] = RAW_TABL
     return small_table(raw.spark, list(findings.values()), f"table string, status string, {counts}")
 
 
-def row_differences(original: DataFrame, copy: DataFrame) -> DataFrame:
-    """The rows of both tables, and how many each has that the other lacks, from one scan and one shuffle of each."""
-    sides = original.select(F.struct("*"), F.lit(True)).union(copy.select(F.struct("*"), F.lit(False)))
-    return (
-        sides.toDF("row", "is_original")
-        .groupBy("row")
-        .agg(F.expr("count_if(is_original) AS wanted"), F.expr("count_if(NOT is_original) AS held"))
-        .agg(
-            total("wanted").alias("source_rows"),
-            total("held").alias("raw_rows"),
-            total(F.expr("greatest(wanted - held, 0)")).alias("missing_rows"),
-            total(F.expr("greatest(held - wanted, 0)")).alias("surplus_rows"),
-        )
+def row_differences(original: DataFrame, copy: DataFrame, rows: int | None = None) -> DataFrame:
+    """The rows of both tables, and how many each has that the other lacks, from one shuffle of each.
+
+    ``rows`` is about how many they hold together, which saves counting them to size that shuffle.
+    """
+    copies = count_copies(original, copy, original.count() + copy.count() if rows is None else rows)
+    return copies.agg(
+        total("in_left").alias("source_rows"),
+        total("in_right").alias("raw_rows"),
+        total(F.expr("greatest(in_left - in_right, 0)")).alias("missing_rows"),
+        total(F.expr("greatest(in_right - in_left, 0)")).alias("surplus_rows"),
     )

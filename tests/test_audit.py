@@ -1,9 +1,12 @@
 """Taking stock of an unfamiliar source, and comparing a raw folder with its source."""
 
+import re
+
 import pytest
 
 from skyledger.cli import main
-from skyledger.jobs.audit import inventory, verify_extract
+from skyledger.jobs.audit import inventory, row_differences, verify_extract
+from skyledger.operators import copies
 from skyledger.sources.source import FileSource
 from tests.comparison import rows_of
 
@@ -60,3 +63,19 @@ def test_verification_counts_what_a_copy_lacks_and_adds(spark, folder, table):
     ]
     command = ["verify", "--source", folder("source").root, "--raw", folder("raw").root, "--tables"]
     assert (main([*command, "same"], spark), main([*command, "same", "altered"], spark)) == (0, 1)
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(500_000, 2), (5_000_000, 20)])
+def test_larger_tables_are_compared_by_more_tasks_and_not_held_before_the_shuffle(spark, capsys, rows, tasks):
+    row_differences(spark.range(rows), spark.range(1, rows + 1)).explain()
+    _, partitions, before_shuffle = re.split(r"Exchange hashpartitioning\(row#\d+, (\d+)\)", capsys.readouterr().out)
+    assert int(partitions) == tasks
+    assert "Aggregate" not in before_shuffle
+
+
+def test_verification_is_exact_over_many_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 1000)
+    folder("source").write("tickets", spark.range(6000).selectExpr("if(id < 2000, NULL, id) AS id"))
+    folder("raw").write("tickets", spark.range(500, 6030).selectExpr("if(id < 2000, NULL, id) AS id"))
+    found = verify_extract(FileSource(spark, folder("source").root), folder("raw"), ["tickets"])
+    assert rows_of(found) == [("tickets", "rows_differ", 6000, 5530, 500, 30)]
