stream_tickets_clean: read a large batch twice, not four times

Symptom: A large batch, and the stored tickets it is compared with, were each read four times.
Evidence: Counting rows, sampling for much repeated rows and finding the shuffle's range bounds were separate scans. On 0.1 GB (4,655,200 tickets) the query read 41,092,195 rows.
Fix: One scan now counts and samples the batch. Tasks are cut from those counts, so the scan for bounds is gone. Stored rows are only counted by key before the shuffle. stream_flight_master shares this step and was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2194 -> 1924 s, shuffle 4.04 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 5.73 GB, longest task 27 -> 46 s, peak JVM execution memory of a task 470 -> 352 MB; at 6 GB of input CPU 11038 -> 8777 s, shuffle 24.48 -> 24.53 GB, spill 0.25 -> 0.25 GB, read 57.65 -> 34.59 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2078 -> 1974 s, shuffle 3.99 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 5.63 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 470 -> 352 MB.

@@ -6,24 +6,57 @@ Only a row frequent enough to overload its task is counted before the shuffle.
 """
 
 import math
+from collections import Counter
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import SLICES_PER_PARTITION, hot_keys
+from skyledger.operators.joins import SLICES_PER_PARTITION, broadcast_if_small, hot_keys
+from skyledger.session import small_table
 
 ROWS_PER_TASK = 500_000
 
 
-def count_copies(left: DataFrame, right: DataFrame, rows: int, cluster_by: Column | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Census:
+    """The exact rows per cluster, and the hashes of the rows that would each fill much of a task (a few per task)."""
+
+    sizes: Counter
+    frequent: list[int]
+
+
+def take_census(table: DataFrame, cluster_by: Column | None = None, tasks: int | None = None) -> Census:
+    """All that is needed to spread the table over ``tasks``, by default as many as its rows fill, from one scan."""
+    cluster = F.lit(0) if cluster_by is None else cluster_by
+    packed = table.select(cluster.alias("_cluster"), F.struct("*").alias("row"))
+    hashes = packed.select("_cluster", _row_hash(table).alias("_hash"))
+    slices = None if tasks is None else SLICES_PER_PARTITION * tasks
+    found = hot_keys(hashes, "_hash", slices, slice_rows=ROWS_PER_TASK / SLICES_PER_PARTITION, count_by="_cluster")
+    sizes, frequent = Counter(), []
+    for value, row_hash, ways, rows in found.collect():
+        sizes[value] += rows
+        if ways > 1:
+            frequent.append(row_hash)
+    return Census(sizes, frequent)
+
+
+def count_copies(
+    left: DataFrame, right: DataFrame, rows: int, cluster_by: Column | None = None, census: Census | None = None
+) -> DataFrame:
     """Each distinct ``row`` of two tables with the same columns, and its copies ``in_left`` and ``in_right``.
 
     Null equals null. ``rows`` is about how many both tables hold together, and decides only how the work is spread.
-    Rows with the same ``cluster_by``, an expression over their columns, end up in as few partitions as hold them.
+    So does their ``census``, which saves a scan if it was taken already. Rows with the same non-null ``cluster_by``,
+    an expression over their columns with a bounded number of values, end up in as few partitions as hold them.
     """
     tasks = max(1, math.ceil(rows / ROWS_PER_TASK))
-    keys = {**({} if cluster_by is None else {"_cluster": cluster_by}), "row": F.struct("*")}
-    packed = [value.alias(name) for name, value in keys.items()]
+    if census is None:
+        census = Census(Counter(), []) if tasks == 1 else take_census(left.union(right), cluster_by, tasks)
+    packed = [F.struct("*").alias("row"), *([] if cluster_by is None else [cluster_by.alias("_cluster")])]
+    is_clustered = cluster_by is not None and tasks > 1
+    keys = ["_task", "row"] if is_clustered else ["row"]
 
     def side(df: DataFrame, in_left: int, in_right: int) -> DataFrame:
         return df.select(*packed, F.lit(in_left).alias("in_left"), F.lit(in_right).alias("in_right"))
@@ -33,21 +66,29 @@ def count_copies(left: DataFrame, right: DataFrame, rows: int, cluster_by: Colum
 
     both = side(left, 1, 0).union(side(right, 0, 1))
     row_hash = _row_hash(left)
-    if frequent := _frequent_values(both, row_hash, tasks):
-        is_frequent = row_hash.isin(frequent)
-        both = both.where(~is_frequent).union(summed(both.where(is_frequent)))
-    deal = both.repartition if cluster_by is None else both.repartitionByRange
-    return summed(deal(tasks, *keys)).drop("_cluster")
+    if is_clustered:
+        both = _with_task(both, row_hash, census.sizes, tasks)
+    if tasks > 1 and census.frequent:
+        is_frequent = row_hash.isin(census.frequent)
+        both = both.where(~is_frequent).unionByName(summed(both.where(is_frequent)))
+    dealt = both.repartitionById(tasks, "_task") if is_clustered else both.repartition(tasks, "row")
+    return summed(dealt).drop("_task")
+
+
+def _with_task(df: DataFrame, row_hash: Column, sizes: Counter, tasks: int) -> DataFrame:
+    """Replace ``_cluster`` by a ``_task``: the clusters are laid end to end and cut into equal shares.
+
+    A row's hash gives its place within its cluster. Unlike ``repartitionByRange``, this needs no scan to find
+    the cuts. Rows whose cluster is null or not in ``sizes`` are spread over all tasks.
+    """
+    extents = list(zip(sizes, accumulate(sizes.values(), initial=0), sizes.values()))
+    schema = f"_cluster {dict(df.dtypes)['_cluster']}, _start bigint, _size bigint"
+    layout = broadcast_if_small(small_table(df.sparkSession, extents, schema), rows=len(extents))
+    place = (F.col("_start") + F.pmod(row_hash, F.col("_size"))) / max(1, sizes.total())
+    task = F.coalesce(F.floor(place * tasks), F.pmod(row_hash, F.lit(tasks))).cast("int")
+    return df.join(layout, "_cluster", "left").withColumn("_task", task).drop(*layout.columns)
 
 
 def _row_hash(table: DataFrame) -> Column:
     """A hash of the table's packed ``row``. It leaves out maps, which Spark can group by but cannot hash."""
     return F.xxhash64(F.lit(0), *(F.col("row")[name] for name, kind in table.dtypes if "map<" not in kind))
-
-
-def _frequent_values(df: DataFrame, value: Column, tasks: int) -> list:
-    """The values that would each fill much of a task; there are at most a few per task."""
-    if tasks == 1:
-        return []
-    hot = hot_keys(df.select(value.alias("value")), "value", SLICES_PER_PARTITION * tasks)
-    return [row.value for row in hot.collect()]

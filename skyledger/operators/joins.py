@@ -63,15 +63,28 @@ def with_totals(df: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
     return df.withColumn("_totals", df.agg(F.struct(*figures)).scalar()).select("*", "_totals.*").drop("_totals")
 
 
-def hot_keys(df: DataFrame, key: str, slices: int) -> DataFrame:
+def hot_keys(
+    df: DataFrame, key: str, slices: int | None = None, *, slice_rows: float | None = None, count_by: str | None = None
+) -> DataFrame:
     """The values of ``key``, null included, that hold over one in ``slices`` rows, and the ``ways`` to split each.
 
     There are fewer than ``slices`` of them, and their ways add up to less than twice that. They are
     estimated from a sample, which decides only how a join is spread and never what it returns.
+
+    Where the table's size is not known yet, give the size of a slice as ``slice_rows`` instead. ``count_by``
+    has the same scan count the table: each value of that column gets a further row, with one way, for all its
+    other keys, and its ``_rows`` add up to its exact size. A key must not span several of these values.
     """
-    counts = df.select(named(key)).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(named(key)).count()
-    ways = F.ceil(F.col("count") * slices / counts.agg(F.sum("count")).scalar()).cast("int")
-    return counts.select(named(key), ways.alias("_ways")).where("_ways > 1")
+    counts = _sample_counts(df, key, count_by)
+    if slices is None:
+        filled = F.col("count") / (slice_rows * KEY_SAMPLE_FRACTION)
+    else:
+        filled = F.col("count") * slices / counts.agg(F.sum("count")).scalar()
+    rated, is_hot = counts.withColumn("_ways", F.ceil(filled).cast("int")), F.col("_ways") > 1
+    if count_by is None:
+        return rated.select(named(key), "_ways").where(is_hot)
+    pooled = rated.withColumns({key: F.when(is_hot, named(key)), "_ways": F.greatest("_ways", F.lit(1))})
+    return pooled.groupBy(named(count_by), named(key), "_ways").agg(F.expr("sum(_rows) AS _rows"))
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -89,3 +102,15 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str
     salted = join_groups(left, hot, [key], "left").withColumn("_salt", one_salt).drop("_ways")
     copied = right.join(hot, key, "left").withColumn("_salt", every_salt).drop("_ways")
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
+def _sample_counts(df: DataFrame, key: str, count_by: str | None) -> DataFrame:
+    """Each key's ``count`` in a sample. With ``count_by``, ``_rows`` also has the rows left out, under a null key."""
+    if count_by is None:
+        return df.select(named(key)).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(named(key)).count()
+    return (
+        df.withColumn("_drawn", F.rand(seed=0) < KEY_SAMPLE_FRACTION)
+        .groupBy(named(count_by), "_drawn", F.when(F.col("_drawn"), named(key)).alias(key))
+        .agg(F.expr("count(*) AS _rows"))
+        .withColumn("count", F.expr("if(_drawn, _rows, NULL)"))
+    )

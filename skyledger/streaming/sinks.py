@@ -1,12 +1,13 @@
 """Updating a partitioned Parquet table from a stream, such that replaying a batch does no harm."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.copies import count_copies
+from skyledger.operators.copies import count_copies, take_census
 from skyledger.operators.joins import MAX_BROADCAST_ROWS, join_groups
 from skyledger.sources.folder import WRITE_SUCCESS_MARKER, Folder
 
@@ -29,6 +30,7 @@ class AppendNew:
     reads only the ranges that it has rows for. Within a range each batch has a folder of its own, and is
     compared with the earlier ones alone. A replay therefore finds the same new rows and replaces its own.
 
+    One scan of the batch finds its ranges, their sizes and its much repeated rows; the stored rows are only counted.
     One shuffle drops the batch's repeats, compares it with the stored rows and gathers each range for writing.
     ``expand`` turns new rows into those to store, and must keep all their columns. Its joins may scatter the
     ranges, so its rows are gathered again.
@@ -39,24 +41,26 @@ class AppendNew:
     expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def __call__(self, arrived: DataFrame, batch_id: int) -> None:
-        counts = self._rows_per_range(arrived)
-        stored, rows = self.stored_near(arrived, batch_id, counts), sum(counts.values())
-        if rows > MAX_BROADCAST_ROWS:
-            rows += stored.count()
-        new = count_copies(arrived, stored, rows, cluster_by=self._range()).where("in_right = 0").select("row.*")
+        census = take_census(arrived, self._range())
+        stored = self.stored_near(arrived, batch_id, census.sizes)
+        if census.sizes.total() > MAX_BROADCAST_ROWS:
+            census = replace(census, sizes=census.sizes + self._rows_per_range(stored))
+        copies = count_copies(arrived, stored, census.sizes.total(), self._range(), census)
+        new = copies.where("in_right = 0").select("row.*")
         expanded = self.expand(new)
         laid_out = expanded.withColumns({KEY_RANGE: self._range(), BATCH: F.lit(batch_id)})
         replace_partitions(laid_out if expanded is new else laid_out.hint("rebalance", KEY_RANGE), self.path, LAYOUT)
 
-    def stored_near(self, arrived: DataFrame, batch_id: int, counts: Mapping[str, int] | None = None) -> DataFrame:
+    def stored_near(self, arrived: DataFrame, batch_id: int, counts: Mapping[int, int] | None = None) -> DataFrame:
         """The rows of earlier batches that may equal these. No other range than theirs is listed or opened.
 
         A few late rows can touch many ranges, so a small batch sends its row hashes to thin them out in place.
-        ``counts`` are the batch's rows per range folder, if they are known already.
+        ``counts`` are the batch's rows per range, if they are known already.
         """
         spark = arrived.sparkSession
         counts = self._rows_per_range(arrived) if counts is None else counts
-        paths = [f"{self.path}/{name}" for name in Folder(spark, self.path).entries() if name in counts]
+        touched = {f"{KEY_RANGE}={number}" for number in counts}
+        paths = [f"{self.path}/{name}" for name in Folder(spark, self.path).entries() if name in touched]
         reader = spark.read.schema(arrived.withColumn(BATCH, F.lit(0).cast("long")).schema)
         stored = (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
         earlier = stored.where(F.col(BATCH) < batch_id).select(*arrived.columns)
@@ -65,8 +69,8 @@ class AppendNew:
         row_hash = F.xxhash64(*arrived.columns)
         return earlier.join(F.broadcast(arrived.select(row_hash.alias("_hash"))), row_hash == F.col("_hash"), "semi")
 
-    def _rows_per_range(self, arrived: DataFrame) -> dict[str, int]:
-        return {f"{KEY_RANGE}={number}": rows for number, rows in arrived.groupBy(self._range()).count().collect()}
+    def _rows_per_range(self, rows: DataFrame) -> Counter:
+        return Counter(dict(rows.groupBy(self._range()).count().collect()))
 
     def _range(self) -> Column:
         """Ranges wrap around, which bounds their number. Rows without a key go with the first."""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators.copies import ROWS_PER_TASK, count_copies
+from skyledger.operators.copies import ROWS_PER_TASK, count_copies, take_census
 from tests.comparison import bag_of
 
 
@@ -26,6 +26,13 @@ def test_a_much_repeated_row_is_counted_before_it_is_dealt(spark, capsys):
     assert bag_of(counted, "in_left", "in_right") == {(1, 0): 20_000, (10_000, 10_000): 1}
 
 
+def test_a_census_counts_every_cluster_exactly_and_finds_a_much_repeated_row(spark):
+    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    census = take_census(rows, F.expr("id DIV 599999"))
+    assert census.sizes == {None: 200_000, 0: 399_999, 1: 1}
+    assert len(census.frequent) == 1
+
+
 def test_rows_may_hold_maps(spark):
     left = spark.range(1000).selectExpr("map('a', id, 'b', 0) AS tags")
     right = spark.range(1000).selectExpr("map('b', 0, 'a', id) AS tags")

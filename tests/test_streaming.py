@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -177,6 +178,28 @@ def test_a_large_batch_is_stored_once_in_few_files_of_bounded_size(spark, tmp_pa
     assert max(sizes) <= 500
 
 
+def test_a_large_batch_is_read_only_to_plan_and_to_shuffle(feed, folder, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_ROWS", 2000)
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 2000)
+    batches = [[None, *range(5000)], [], [None, None, *range(4000, 9000), 8000]]
+    deliver(feed, *(pa.table({"ticket_id": pa.array(ids, pa.int64())}) for ids in batches))
+    live = jobs.clean_tickets(feed, folder("live"), ids_per_range=3000)
+    assert bag_of(live.read_when_done(), "ticket_id") == {(ticket,): 1 for ticket in [None, *range(9000)]}
+    assert sum(progress.numInputRows for progress in live.query.recentProgress) == 2 * sum(map(len, batches))
+
+
+@pytest.mark.parametrize("key", ["7", "NULL"])
+def test_the_rows_of_a_frequent_key_are_spread_and_all_stay(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(sinks, "MAX_BROADCAST_ROWS", 2000)
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 2000)
+    sink = sinks.AppendNew(str(tmp_path / "live"), F.expr("id DIV 4000"))
+    rows = spark.range(12_000).selectExpr(f"if(id % 3 = 0, id, {key}) AS id", "if(id % 3 = 1, NULL, id) AS note")
+    sink(rows.where("note IS NULL OR note < 3000"), 0)
+    sink(rows, 1)
+    assert bag_of(spark.read.parquet(sink.path), "id", "note") == bag_of(rows.distinct())
+    assert max(pq.read_metadata(file).num_rows for file in Path(sink.path).glob("*/*/*.parquet")) <= 2000
+
+
 @pytest.mark.parametrize("writer", ["batch", "stream"])
 def test_a_dataset_of_another_job_is_refused(spark, awkward_dir, feed, folder, tmp_path, writer):
     deliver(feed, pq.read_table(f"{awkward_dir}/tickets.parquet").slice(0, 3))
