stream_tickets_clean: keep tasks even when one row is much repeated

Symptom: With a much repeated row in a batch, the tasks of its id range ran part empty while the others ran full.
Evidence: Its copies are folded before the shuffle, but still counted towards their range's share of the tasks.
Fix: Leave the folded copies out when the ranges are cut into tasks. The planning scan already estimates them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2194 -> 1924 s, shuffle 4.04 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 5.73 GB, longest task 27 -> 46 s, peak JVM execution memory of a task 470 -> 352 MB; at 6 GB of input CPU 11038 -> 8777 s, shuffle 24.48 -> 24.53 GB, spill 0.25 -> 0.25 GB, read 57.65 -> 34.59 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2078 -> 1974 s, shuffle 3.99 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 5.63 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 470 -> 352 MB.

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import SLICES_PER_PARTITION, broadcast_if_small, hot_keys
+from skyledger.operators.joins import KEY_SAMPLE_FRACTION, SLICES_PER_PARTITION, broadcast_if_small, hot_keys
 from skyledger.session import small_table
 
 ROWS_PER_TASK = 500_000
@@ -21,10 +21,14 @@ ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class Census:
-    """The exact rows per cluster, and the hashes of the rows that would each fill much of a task (a few per task)."""
+    """The exact rows per cluster, and the hashes of the rows that would each fill much of a task (a few per task).
+
+    ``folded`` is about how many of a cluster's rows are copies of those, and so never reach the shuffle.
+    """
 
     sizes: Counter
     frequent: list[int]
+    folded: Counter
 
 
 def take_census(table: DataFrame, cluster_by: Column | None = None, tasks: int | None = None) -> Census:
@@ -34,12 +38,13 @@ def take_census(table: DataFrame, cluster_by: Column | None = None, tasks: int |
     hashes = packed.select("_cluster", _row_hash(table).alias("_hash"))
     slices = None if tasks is None else SLICES_PER_PARTITION * tasks
     found = hot_keys(hashes, "_hash", slices, slice_rows=ROWS_PER_TASK / SLICES_PER_PARTITION, count_by="_cluster")
-    sizes, frequent = Counter(), []
+    sizes, frequent, folded = Counter(), [], Counter()
     for value, row_hash, ways, rows in found.collect():
         sizes[value] += rows
         if ways > 1:
             frequent.append(row_hash)
-    return Census(sizes, frequent)
+            folded[value] += round(rows / KEY_SAMPLE_FRACTION)
+    return Census(sizes, frequent, folded)
 
 
 def count_copies(
@@ -53,7 +58,7 @@ def count_copies(
     """
     tasks = max(1, math.ceil(rows / ROWS_PER_TASK))
     if census is None:
-        census = Census(Counter(), []) if tasks == 1 else take_census(left.union(right), cluster_by, tasks)
+        census = Census(Counter(), [], Counter()) if tasks == 1 else take_census(left.union(right), cluster_by, tasks)
     packed = [F.struct("*").alias("row"), *([] if cluster_by is None else [cluster_by.alias("_cluster")])]
     is_clustered = cluster_by is not None and tasks > 1
     keys = ["_task", "row"] if is_clustered else ["row"]
@@ -67,7 +72,7 @@ def count_copies(
     both = side(left, 1, 0).union(side(right, 0, 1))
     row_hash = _row_hash(left)
     if is_clustered:
-        both = _with_task(both, row_hash, census.sizes, tasks)
+        both = _with_task(both, row_hash, census.sizes - census.folded, tasks)
     if tasks > 1 and census.frequent:
         is_frequent = row_hash.isin(census.frequent)
         both = both.where(~is_frequent).unionByName(summed(both.where(is_frequent)))

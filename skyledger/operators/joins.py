@@ -72,8 +72,8 @@ def hot_keys(
     estimated from a sample, which decides only how a join is spread and never what it returns.
 
     Where the table's size is not known yet, give the size of a slice as ``slice_rows`` instead. ``count_by``
-    has the same scan count the table: each value of that column gets a further row, with one way, for all its
-    other keys, and its ``_rows`` add up to its exact size. A key must not span several of these values.
+    has the same scan count the table exactly: a hot key comes with its sampled ``_rows``, and each value of that
+    column gets a further row, with one way, for all its other ``_rows``. A key must not span several such values.
     """
     counts = _sample_counts(df, key, count_by)
     if slices is None:

@@ -33,6 +33,13 @@ def test_a_census_counts_every_cluster_exactly_and_finds_a_much_repeated_row(spa
     assert len(census.frequent) == 1
 
 
+def test_a_much_repeated_row_leaves_the_tasks_evenly_loaded(spark):
+    rows = spark.range(120_000).selectExpr("if(id < 40000, 0, id) AS id")
+    counted = count_copies(rows, rows, 4 * ROWS_PER_TASK, F.expr("id DIV 60000"))
+    loads = bag_of(counted.select(F.spark_partition_id())).values()
+    assert sum(loads) == 80_001 and max(loads) < 22_000
+
+
 def test_rows_may_hold_maps(spark):
     left = spark.range(1000).selectExpr("map('a', id, 'b', 0) AS tags")
     right = spark.range(1000).selectExpr("map('b', 0, 'a', id) AS tags")
