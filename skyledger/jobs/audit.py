@@ -52,8 +52,7 @@ def verify_extract(source: Source, raw: Folder, tables: Sequence[str] = RAW_TABL
             copy = lower_case_names(raw.read(name))
             if copy.dtypes != original.dtypes:
                 return name, "schema_differs", source.count_rows(table), copy.count(), None, None
-            rows = source.count_rows(table) + copy.count()
-            *sizes, missing, surplus = row_differences(original, copy, rows).first()
+            *sizes, missing, surplus = row_differences(original, copy).first()
         except READ_ERRORS:
             if raw.for_each([name], raw.count_readable, skip_unreadable=True).done:
                 raise
@@ -68,10 +67,10 @@ def verify_extract(source: Source, raw: Folder, tables: Sequence[str] = RAW_TABL
 def row_differences(original: DataFrame, copy: DataFrame, rows: int | None = None) -> DataFrame:
     """The rows of both tables, and how many each has that the other lacks, from one shuffle of each.
 
-    ``rows`` is about how many they hold together, which saves counting them to size that shuffle.
+    ``rows`` is about how many they hold together, and sizes that shuffle. By default they are counted in the
+    scan that looks for much repeated rows.
     """
-    copies = count_copies(original, copy, original.count() + copy.count() if rows is None else rows)
-    return copies.agg(
+    return count_copies(original, copy, rows).agg(
         total("in_left").alias("source_rows"),
         total("in_right").alias("raw_rows"),
         total(F.expr("greatest(in_left - in_right, 0)")).alias("missing_rows"),

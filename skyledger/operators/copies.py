@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.columns import union_all
 from skyledger.operators.joins import KEY_SAMPLE_FRACTION, SLICES_PER_PARTITION, broadcast_if_small, hot_keys
 from skyledger.session import small_table
 
@@ -31,34 +32,46 @@ class Census:
     folded: Counter
 
 
-def take_census(table: DataFrame, cluster_by: Column | None = None, tasks: int | None = None) -> Census:
-    """All that is needed to spread the table over ``tasks``, by default as many as its rows fill, from one scan."""
+def take_census(*tables: DataFrame, cluster_by: Column | None = None, tasks: int | None = None) -> Census:
+    """All that is needed to spread the tables over ``tasks``, by default as many as they fill, from one scan of each.
+
+    The tables are sampled one by one, because Spark would hash every row of their union and not just those drawn.
+    """
     cluster = F.lit(0) if cluster_by is None else cluster_by
-    packed = table.select(cluster.alias("_cluster"), F.struct("*").alias("row"))
-    hashes = packed.select("_cluster", _row_hash(table).alias("_hash"))
     slices = None if tasks is None else SLICES_PER_PARTITION * tasks
-    found = hot_keys(hashes, "_hash", slices, slice_rows=ROWS_PER_TASK / SLICES_PER_PARTITION, count_by="_cluster")
+    slice_rows = ROWS_PER_TASK / SLICES_PER_PARTITION / len(tables)
+
+    def of_table(table: DataFrame) -> DataFrame:
+        packed = table.select(cluster.alias("_cluster"), F.struct("*").alias("row"))
+        hashes = packed.select("_cluster", _row_hash(table).alias("_hash"))
+        return hot_keys(hashes, "_hash", slices, slice_rows=slice_rows, count_by="_cluster")
+
     sizes, frequent, folded = Counter(), [], Counter()
-    for value, row_hash, ways, rows in found.collect():
+    for value, row_hash, rows in union_all(map(of_table, tables)).groupBy("_cluster", "_hash").sum("_rows").collect():
         sizes[value] += rows
-        if ways > 1:
+        if row_hash is not None:
             frequent.append(row_hash)
             folded[value] += round(rows / KEY_SAMPLE_FRACTION)
     return Census(sizes, frequent, folded)
 
 
 def count_copies(
-    left: DataFrame, right: DataFrame, rows: int, cluster_by: Column | None = None, census: Census | None = None
+    left: DataFrame,
+    right: DataFrame,
+    rows: int | None = None,
+    cluster_by: Column | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Each distinct ``row`` of two tables with the same columns, and its copies ``in_left`` and ``in_right``.
 
-    Null equals null. ``rows`` is about how many both tables hold together, and decides only how the work is spread.
-    So does their ``census``, which saves a scan if it was taken already. Rows with the same non-null ``cluster_by``,
-    an expression over their columns with a bounded number of values, end up in as few partitions as hold them.
+    Null equals null. ``rows`` is about how many both tables hold together, by default as their ``census`` counts them.
+    The two decide only how the work is spread, and passing the census saves a scan. Rows with the same non-null
+    ``cluster_by``, an expression with a bounded number of values, end up in as few partitions as hold them.
     """
-    tasks = max(1, math.ceil(rows / ROWS_PER_TASK))
-    if census is None:
-        census = Census(Counter(), [], Counter()) if tasks == 1 else take_census(left.union(right), cluster_by, tasks)
+    tasks = None if rows is None else _tasks_for(rows)
+    if census is None and tasks != 1:
+        census = take_census(left, right, cluster_by=cluster_by, tasks=tasks)
+    tasks = tasks or _tasks_for(census.sizes.total())
     packed = [F.struct("*").alias("row"), *([] if cluster_by is None else [cluster_by.alias("_cluster")])]
     is_clustered = cluster_by is not None and tasks > 1
     keys = ["_task", "row"] if is_clustered else ["row"]
@@ -80,6 +93,10 @@ def count_copies(
     return summed(dealt).drop("_task")
 
 
+def _tasks_for(rows: int) -> int:
+    return max(1, math.ceil(rows / ROWS_PER_TASK))
+
+
 def _with_task(df: DataFrame, row_hash: Column, sizes: Counter, tasks: int) -> DataFrame:
     """Replace ``_cluster`` by a ``_task``: the clusters are laid end to end and cut into equal shares.
 

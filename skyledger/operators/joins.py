@@ -72,8 +72,8 @@ def hot_keys(
     estimated from a sample, which decides only how a join is spread and never what it returns.
 
     Where the table's size is not known yet, give the size of a slice as ``slice_rows`` instead. ``count_by``
-    has the same scan count the table exactly: a hot key comes with its sampled ``_rows``, and each value of that
-    column gets a further row, with one way, for all its other ``_rows``. A key must not span several such values.
+    has the same scan count the table exactly by that column, whose values no key may span: a hot key comes with its
+    sampled ``_rows``, and all other ``_rows`` are listed too, under a null key with one way.
     """
     counts = _sample_counts(df, key, count_by)
     if slices is None:
@@ -83,8 +83,8 @@ def hot_keys(
     rated, is_hot = counts.withColumn("_ways", F.ceil(filled).cast("int")), F.col("_ways") > 1
     if count_by is None:
         return rated.select(named(key), "_ways").where(is_hot)
-    pooled = rated.withColumns({key: F.when(is_hot, named(key)), "_ways": F.greatest("_ways", F.lit(1))})
-    return pooled.groupBy(named(count_by), named(key), "_ways").agg(F.expr("sum(_rows) AS _rows"))
+    hot_key, ways = F.when(is_hot, named(key)), F.greatest("_ways", F.lit(1))
+    return rated.select(named(count_by), hot_key.alias(key), ways.alias("_ways"), "_rows")
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:

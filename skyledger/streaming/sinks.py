@@ -41,11 +41,11 @@ class AppendNew:
     expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def __call__(self, arrived: DataFrame, batch_id: int) -> None:
-        census = take_census(arrived, self._range())
+        census = take_census(arrived, cluster_by=self._range())
         stored = self.stored_near(arrived, batch_id, census.sizes)
         if census.sizes.total() > MAX_BROADCAST_ROWS:
             census = replace(census, sizes=census.sizes + self._rows_per_range(stored))
-        copies = count_copies(arrived, stored, census.sizes.total(), self._range(), census)
+        copies = count_copies(arrived, stored, cluster_by=self._range(), census=census)
         new = copies.where("in_right = 0").select("row.*")
         expanded = self.expand(new)
         laid_out = expanded.withColumns({KEY_RANGE: self._range(), BATCH: F.lit(batch_id)})

@@ -79,3 +79,29 @@ def test_verification_is_exact_over_many_tasks(spark, folder, monkeypatch):
     folder("raw").write("tickets", spark.range(500, 6030).selectExpr("if(id < 2000, NULL, id) AS id"))
     found = verify_extract(FileSource(spark, folder("source").root), folder("raw"), ["tickets"])
     assert rows_of(found) == [("tickets", "rows_differ", 6000, 5530, 500, 30)]
+
+
+def test_compared_tables_are_not_read_just_to_be_counted(spark, folder, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_PER_TASK", 4000)
+    rows = spark.range(6000).selectExpr("nullif(id DIV 2, 0) AS id", "if(id % 4 = 0, '', NULL) AS note")
+    none = rows.limit(0)
+    folder("source").write_all({"deduplicated": rows, "emptied": rows, "filled": none, "empty": none})
+    folder("raw").write_all({"deduplicated": rows.distinct(), "emptied": none, "filled": rows, "empty": none})
+    monkeypatch.setattr(type(rows), "count", None)
+    found = verify_extract(FileSource(spark, folder("source").root), folder("raw"), folder("raw").names())
+    assert rows_of(found) == [
+        ("deduplicated", "rows_differ", 6000, 4500, 1500, 0),
+        ("emptied", "rows_differ", 6000, 0, 6000, 0),
+        ("empty", "equal", 0, 0, 0, 0),
+        ("filled", "rows_differ", 0, 6000, 0, 6000),
+    ]
+
+
+@pytest.mark.parametrize("copies_by_side", [(200_000, 0), (0, 200_000), (100_000, 100_000)])
+def test_a_row_much_repeated_on_either_side_or_on_both_is_counted_before_the_shuffle(spark, capsys, copies_by_side):
+    sides = (spark.range(400_000).selectExpr(f"if(id < {count}, NULL, id) AS id") for count in copies_by_side)
+    differences = row_differences(*sides)
+    differences.explain()
+    assert "partial_sum" in capsys.readouterr().out.split("REPARTITION_BY_NUM")[1]
+    changed = max(copies_by_side) - min(copies_by_side)
+    assert rows_of(differences) == [(400_000, 400_000, changed, changed)]

@@ -28,7 +28,7 @@ def test_a_much_repeated_row_is_counted_before_it_is_dealt(spark, capsys):
 
 def test_a_census_counts_every_cluster_exactly_and_finds_a_much_repeated_row(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, NULL, id) AS id")
-    census = take_census(rows, F.expr("id DIV 599999"))
+    census = take_census(rows, cluster_by=F.expr("id DIV 599999"))
     assert census.sizes == {None: 200_000, 0: 399_999, 1: 1}
     assert len(census.frequent) == 1
 
